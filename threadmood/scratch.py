@@ -1,0 +1,42 @@
+"""Working space on storage that all executors share, so that losing one loses no data."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from threadmood.sources import files
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = files.join(_shared_root(spark), f"threadmood-{purpose}-{uuid.uuid4().hex}")
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once, as a scratch Parquet table, and return a scan of it.
+
+    Like a checkpoint this cuts lineage, but readers also get column pruning and a true size.
+    """
+    spark = rows.sparkSession
+    path = files.join(scratch_folder(spark, purpose), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="threadmood-"))
+    return context.getCheckpointDir()

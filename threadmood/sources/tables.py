@@ -1,0 +1,33 @@
+"""Plain Parquet tables, each at ``<data folder>/<name>.parquet`` as one file or a folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from threadmood import schemas
+from threadmood.sources import files
+
+# By default a file stream passes over files a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan one table of a data folder with its declared schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(files.join(data_dir, f"{name}.parquet"))
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the same table as a stream: the files it has now, and those that arrive later."""
+    reader = spark.readStream.schema(schemas.TABLES[name]).options(**ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes a lone file only through a pattern, hence the braces.
+    return reader.parquet(files.join(data_dir, f"{{{name}}}.parquet"))
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A typed table that the optimizer knows to be empty, so that joins with it fall away."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).where(F.lit(False))

@@ -1,0 +1,10 @@
+"""Support for the few functions that run in Python workers."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def send_module_with_tasks(name: str) -> None:
+    """Ship a module's functions inside the tasks, so executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[name])
