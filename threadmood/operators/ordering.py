@@ -1,0 +1,61 @@
+"""Row numbers and ranks over more rows than one task should sort."""
+
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from threadmood.operators.skew import lookup_join
+from threadmood.scratch import materialize
+
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+_ROWS_PER_PARTITION = 1 << 33
+_BANDS_PER_UNIT = 1000
+
+
+def with_row_index(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``row_index``, each row's place from 0 in ascending order of the unique ``key``.
+
+    Key ranges are sorted and counted in parallel; each then starts where those before it end.
+    """
+    ranges = rows.repartitionByRange(key).sortWithinPartitions(key)
+    # Range limits come from a sample, so both passes below must read the same written result.
+    counted = materialize(
+        ranges.select(
+            "*",
+            F.spark_partition_id().alias("range_no"),
+            (F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias("row_index"),
+        ),
+        "sorted",
+    )
+    sizes = dict(counted.groupBy("range_no").count().collect())  # one row per partition
+    in_order = (sizes.get(range_no, 0) for range_no in range(max(sizes, default=0)))
+    starts = F.lit(list(accumulate(in_order, initial=0)))
+    row_index = F.get(starts, "range_no") + F.col("row_index")
+    return counted.withColumn("row_index", row_index).drop("range_no")
+
+
+def with_share_rank(rows: DataFrame, group: str, share: str, *, spread_by: str) -> DataFrame:
+    """Add ``rank``: 1 plus the rows of the group with a greater ``share``, which lies in [-1, 1].
+
+    Only distinct shares are ranked, each within a narrow band of values, and the bands of a
+    group, about 2,000 at most, are then stacked. ``rows`` is read more than once.
+    """
+
+    def rows_above(partition: list[str], order: str):
+        earlier = Window.partitionBy(*partition).orderBy(F.desc(order))
+        return F.sum("ties").over(earlier) - F.col("ties")
+
+    shares = (
+        rows.groupBy(group, share)
+        .agg(F.count("*").alias("ties"))
+        .withColumn("band", F.floor(F.col(share) * _BANDS_PER_UNIT))
+    )
+    bands = (
+        shares.groupBy(group, "band")
+        .agg(F.sum("ties").alias("ties"))
+        .select(group, "band", rows_above([group], "band").alias("in_higher_bands"))
+    )
+    rank = 1 + F.col("in_higher_bands") + rows_above([group, "band"], share)
+    ranks = shares.join(bands, [group, "band"]).select(group, share, rank.alias("rank"))
+    return lookup_join(rows, ranks, [group, share], "inner", spread_by=spread_by)

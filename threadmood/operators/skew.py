@@ -1,0 +1,74 @@
+"""Joins and picks that stay balanced when one post, community or id holds much of the data."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# A key with this share of the rows is hot, so at most 1 / HOT_SHARE keys are.
+HOT_SHARE = 0.005
+MAX_SALTS = 1024
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, *, spread_by: str
+) -> DataFrame:
+    """Join many ``rows`` to a ``lookup`` with one row per key, without a hot task.
+
+    If a side is within Spark's broadcast limit, this is a plain join. Otherwise one pass over
+    the key finds the hot keys; their rows are dealt over many tasks by the ``spread_by`` column,
+    and only their lookup rows are copied. ``how`` is inner, left, left_semi or left_anti.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if _fits_broadcast(lookup) or _fits_broadcast(rows):
+        return rows.join(lookup, keys, how)
+    fingerprint = F.xxhash64(*keys)
+    hot_keys = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(fingerprint.isin(hot_keys), min(4 * partitions, MAX_SALTS)).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def first_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` of each group's distinct rows, numbered from 1 in ``place``.
+
+    For a modest count Spark cuts each group within every input partition before it shuffles
+    (``WindowGroupLimit``), so a hot group never meets in one task. For a larger count the same
+    cut is made here, in salted slices of each group.
+    """
+
+    def cut(frame: DataFrame, *keys: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return frame.withColumn("place", place).where(F.col("place") <= count)
+
+    settings = rows.sparkSession.conf
+    if count > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, *group, F.pmod(F.hash(*rows.columns), F.lit(MAX_SALTS))).drop("place")
+    return cut(rows, *group)
+
+
+def one_per_key(rows: DataFrame, key: str, prefer: Sequence[str] = ()) -> DataFrame:
+    """Keep the smallest row of each key, by the ``prefer`` columns and then by all others.
+
+    This is an aggregation, so copies collapse before the shuffle, and the pick is the same
+    whatever order the rows come in.
+    """
+    ordered = [*prefer, *(name for name in rows.columns if name not in (key, *prefer))]
+    smallest = rows.groupBy(key).agg(F.min(F.struct(*ordered)).alias("row"))
+    return smallest.select(key, "row.*").select(*rows.columns)
+
+
+def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All of ``rows`` if there are at most ``max_rows``; else None, and the caller must join."""
+    probe = rows.limit(max_rows + 1).toArrow()
+    return probe if probe.num_rows <= max_rows else None
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
