@@ -9,10 +9,10 @@ TOKEN = r"[A-Za-z]+"
 NON_ASCII = r"[^\x00-\x7F]+"
 
 # Any run of ASCII white space but a lone space, which is by far the commonest and can stay.
-_IRREGULAR_SPACE = r"\s{2,}|[\t-\r]"
+_IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
 
 _SHOUTED_WORD = (
-    r"(?U)(?<!\S)(?=\S\S)"  # the start of a word of two or more characters
+    r"(?U)\s(?=[^a-z\s]\S)"  # the space before a word of two or more characters
     r"[^\s\p{Lu}\p{Ll}\p{Lt}]*+\p{Lu}"  # whose first cased letter is a capital
     r"[^\s\p{Ll}\p{Lt}]*+(?!\S)"  # and that ends without a lower-case or title-case one
 )
@@ -45,7 +45,8 @@ def url_count(text: Column | str) -> Column:
 
 def shouted_word_count(text: Column | str) -> Column:
     """The number of words in capitals of any script, such as ``OK!``; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(_SHOUTED_WORD)), F.lit(0))
+    count = F.regexp_count(F.concat(F.lit(" "), text), F.lit(_SHOUTED_WORD))
+    return F.coalesce(count, F.lit(0))
 
 
 def letter_runs(text: Column | str, max_tokens: int | None = None) -> Column:

@@ -17,7 +17,7 @@ from threadmood.jobs.inserts import unscored
 from threadmood.jobs.scoring import score_backlog
 from threadmood.models.base import TextModel
 from threadmood.operators import listings, tallies, threads
-from threadmood.scratch import materialize
+from threadmood.scratch import materialize, reusable
 from threadmood.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,8 @@ def backfill_comments(
     store: Store, nodes: DataFrame, policy: Policy = DEFAULT_POLICY, label: str | None = None
 ) -> DataFrame:
     """Store and return the valid root comments of every stored post that has none yet."""
-    return _backfill(store, threads.collectable_comments(nodes, policy.comments_per_post), label)
+    offers = threads.collectable_comments(nodes, policy.comments_per_post)
+    return _backfill(store, reusable(offers, "offers"), label)
 
 
 def _backfill(store: Store, offers: DataFrame, label: str | None) -> DataFrame:
@@ -112,7 +113,7 @@ def fetch_runs(
         if offers is None:
             # Which comments a tree offers does not depend on the store, so all runs share them.
             collectable = threads.collectable_comments(nodes, policy.comments_per_post)
-            offers = materialize(collectable, "offers") if len(runs) > 1 else collectable
+            offers = materialize(collectable, "offers")
         _backfill(store, offers, f"{FETCHED}{run_no}")
 
     for run_no in runs:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadmood.jobs.inserts import inserted
 from threadmood.operators import requests as request_rules
 from threadmood.operators.communities import holdings, priority_tiers
+from threadmood.operators.pruning import without_keys
 from threadmood.operators.skew import lookup_join
 from threadmood.scratch import materialize
 from threadmood.sources.store import Store
@@ -42,12 +43,9 @@ def purge(store: Store, requests: DataFrame) -> DataFrame:
     doomed_posts = lookup_join(posts, doomed, "subreddit_name", "left_semi", spread_by="post_id")
     doomed_posts = materialize(doomed_posts.select("post_id"), "purged-posts")
 
-    comments_left = store.comments.replace(
-        lookup_join(comments, doomed_posts, "post_id", "left_anti", spread_by="comment_id")
-    )
-    posts_left = store.posts.replace(
-        lookup_join(posts, doomed, "subreddit_name", "left_anti", spread_by="post_id")
-    )
+    kept_comments = without_keys(comments, doomed_posts, spread_by="comment_id")
+    comments_left = store.comments.replace(kept_comments)
+    posts_left = store.posts.replace(without_keys(posts, doomed, spread_by="post_id"))
     store.communities.replace(fates.where(~F.col("purged")))
 
     left = holdings(posts_left, comments_left).toDF("name", "posts_left", "comments_left")

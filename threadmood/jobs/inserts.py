@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from threadmood import schemas
 from threadmood.operators import integrity
-from threadmood.scratch import materialize
+from threadmood.scratch import materialize, reusable
 from threadmood.sources.store import Store, Table
 
 
 def offer_posts(store: Store, offers: DataFrame) -> DataFrame:
     """Store the offers, one per id, that keep the rules; return all with their ``status``."""
+    offers = reusable(offers.select(*schemas.POSTS.names), "offers")
     judged = integrity.judge_posts(offers, store.posts.read(), store.communities.read())
     judged = materialize(judged, "judged-posts")
     refused_posts(store).append(judged.where(F.col("status") != "inserted"))
@@ -20,6 +21,7 @@ def offer_posts(store: Store, offers: DataFrame) -> DataFrame:
 
 def offer_comments(store: Store, offers: DataFrame) -> DataFrame:
     """The same for comments, which are stored without sentiment."""
+    offers = reusable(offers.select(*schemas.UNSCORED_COMMENTS.names), "offers")
     judged = integrity.judge_comments(offers, store.comments.read(), store.posts.read())
     judged = materialize(judged, "judged-comments")
     refused_comments(store).append(judged.where(F.col("status") != "inserted"))

@@ -1,9 +1,12 @@
 """Write sentiment into the stored comments, from a model or from a scoring service's feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from threadmood.models.base import TextModel
 from threadmood.operators import scoring
+from threadmood.operators.pruning import possible_matches
 from threadmood.schemas import SENTIMENT_COLUMNS
 from threadmood.sources.store import Store
 
@@ -15,10 +18,11 @@ def score_backlog(
 
     The whole backlog is scored unless ``max_comments`` asks for only its next batch, by id.
     """
-    waiting = scoring.backlog(store.comments.read())
-    if max_comments is not None:
-        waiting = waiting.orderBy("comment_id").limit(max_comments)
-    return store.comments.upsert(scoring.with_sentiment(waiting, model), label)
+    score = partial(scoring.with_sentiment, model=model)
+    if max_comments is None:
+        return store.comments.fill(score, label)
+    batch = scoring.backlog(store.comments.read()).orderBy("comment_id").limit(max_comments)
+    return store.comments.upsert(score(batch), label)
 
 
 def apply_outputs(store: Store, outputs: DataFrame, label: str | None = None) -> DataFrame:
@@ -26,6 +30,7 @@ def apply_outputs(store: Store, outputs: DataFrame, label: str | None = None) ->
 
     Outputs for unknown comments are ignored; no row is added and no other column changes.
     """
-    unchanged = store.comments.read().drop(*SENTIMENT_COLUMNS)
-    updated = unchanged.join(scoring.newest_predictions(outputs), "comment_id")
+    stored = possible_matches(store.comments.read(), outputs, "comment_id")
+    predictions = scoring.newest_predictions(outputs)
+    updated = stored.drop(*SENTIMENT_COLUMNS).join(predictions, "comment_id")
     return store.comments.upsert(updated, label)

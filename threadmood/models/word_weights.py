@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.text import letter_runs
 from threadmood.models.base import MAX_TOKENS
-from threadmood.operators.skew import collect_if_small, lookup_join
+from threadmood.operators.sizes import collect_if_small
+from threadmood.operators.skew import lookup_join
 from threadmood.schemas import EMOTIONS, SENTIMENTS
 from threadmood.workers import send_module_with_tasks
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threadmood import schemas
 from threadmood.operators import normalize
+from threadmood.operators.pruning import possible_matches
 from threadmood.operators.skew import lookup_join
 
 
@@ -26,10 +27,9 @@ def judge_comments(offers: DataFrame, comments: DataFrame, posts: DataFrame) ->
 def _judge(offers: DataFrame, stored_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
     """The first that applies of ``null_field``, ``duplicate``, ``unknown_parent``, ``inserted``."""
     (key,), (parent,) = stored_keys.columns, parent_keys.columns
-    known_parents = parent_keys.withColumn("has_parent", F.lit(True))
-    looked_up = lookup_join(offers, known_parents, parent, "left", spread_by=key).join(
-        stored_keys.withColumn("is_stored", F.lit(True)), key, "left"
-    )
+    parents = possible_matches(parent_keys, offers, parent).withColumn("has_parent", F.lit(True))
+    stored = possible_matches(stored_keys, offers, key).withColumn("is_stored", F.lit(True))
+    looked_up = lookup_join(offers, parents, parent, "left", spread_by=key).join(stored, key, "left")
     lacks_field = reduce(operator.or_, (F.col(name).isNull() for name in offers.columns))
     status = (
         F.when(lacks_field, "null_field")

@@ -1,0 +1,21 @@
+"""Size checks that decide between broadcasting a table and joining it."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, from file sizes and the columns in use; no job is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All of ``rows`` if there are at most ``max_rows``; else None, and the caller must join."""
+    probe = rows.limit(max_rows + 1).toArrow()
+    return probe if probe.num_rows <= max_rows else None

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmood.operators.sizes import fits_broadcast
+
 # A key with this share of the rows is hot, so at most 1 / HOT_SHARE keys are.
 HOT_SHARE = 0.005
 MAX_SALTS = 1024
@@ -21,7 +22,7 @@ def lookup_join(
     and only their lookup rows are copied. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup) or _fits_broadcast(rows):
+    if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
     fingerprint = F.xxhash64(*keys)
     hot_keys = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
@@ -61,14 +62,3 @@ def one_per_key(rows: DataFrame, key: str, prefer: Sequence[str] = ()) -> DataFr
     ordered = [*prefer, *(name for name in rows.columns if name not in (key, *prefer))]
     smallest = rows.groupBy(key).agg(F.min(F.struct(*ordered)).alias("row"))
     return smallest.select(key, "row.*").select(*rows.columns)
-
-
-def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All of ``rows`` if there are at most ``max_rows``; else None, and the caller must join."""
-    probe = rows.limit(max_rows + 1).toArrow()
-    return probe if probe.num_rows <= max_rows else None
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

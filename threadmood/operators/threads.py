@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions import forum
+from threadmood.operators.pruning import possible_matches
 from threadmood.operators.skew import first_per_group, lookup_join, one_per_key
 from threadmood.operators.tallies import or_zero
 
@@ -64,19 +65,20 @@ def posts_without_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 def first_comments(offers: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
     """The unseen ones of ``collectable_comments`` whose stored post has no comment yet."""
-    waiting = posts_without_comments(posts.select("post_id"), comments)
-    return _unseen(offers.join(waiting, "post_id"), comments)
+    posts, on_them = (_offered("post_id", stored, offers) for stored in (posts, comments))
+    placed = offers.join(posts_without_comments(posts, on_them), "post_id")
+    return placed.join(_offered("comment_id", comments, offers), "comment_id", "left_anti")
 
 
 def further_comments(offers: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
     """The unseen offers of any stored post, however many a post is offered."""
-    post_ids = posts.select("post_id")
+    post_ids = _offered("post_id", posts, offers)
     placed = lookup_join(offers, post_ids, "post_id", "inner", spread_by="comment_id")
-    return _unseen(placed, comments)
+    return placed.join(_offered("comment_id", comments, offers), "comment_id", "left_anti")
 
 
-def _unseen(offers: DataFrame, comments: DataFrame) -> DataFrame:
-    return offers.join(comments.select("comment_id"), "comment_id", "left_anti")
+def _offered(key: str, stored: DataFrame, offers: DataFrame) -> DataFrame:
+    return possible_matches(stored.select(key), offers, key)
 
 
 def thread_counts(nodes: DataFrame, cap: int = COMMENTS_PER_POST) -> DataFrame:

@@ -1,16 +1,19 @@
 """Follow watched topics, each a list of keywords, through post titles and comment bodies."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions import calendar
 from threadmood.operators import tallies
-from threadmood.operators.skew import collect_if_small, lookup_join
+from threadmood.operators.sizes import collect_if_small
+from threadmood.operators.skew import lookup_join
 
 # Up to this many keyword rows are searched for directly; a longer list is joined.
 MAX_INLINE_KEYWORDS = 500
+# Candidates are found by at most this many first characters of a keyword, then verified in full.
 _ANCHOR_LENGTH = 8
 
 
@@ -21,48 +24,71 @@ def mentions(
     text: str,
     max_inline: int = MAX_INLINE_KEYWORDS,
 ) -> DataFrame:
-    """One row per row and ``topic`` that its text mentions, with ``keywords_matched``.
+    """One row per row and topic that its ``text`` mentions, with ``keywords_matched``.
 
-    Keywords match as literal substrings in any case; empty and repeated ones are ignored.
+    The columns of ``keywords`` other than ``keyword`` identify the topic, and are added. Keywords
+    match as literal substrings in any case; empty and repeated ones are ignored.
     """
-    watched = keywords.where(F.col("keyword") != "")
-    watched = watched.select("topic", F.lower("keyword").alias("keyword"))
+    topic = keywords.drop("keyword").columns
+    watched = keywords.where(F.col("keyword") != "").withColumn("keyword", F.lower("keyword"))
     short_list = collect_if_small(watched, max_inline)
-    if short_list is None:
+    if not short_list:
         return rows.join(_matches_by_join(rows, watched.distinct(), key, text), key)
+
     by_topic = defaultdict(set)
     for entry in short_list.to_pylist():
-        by_topic[entry["topic"]].add(entry["keyword"])
-    found = F.col("folded_text").contains
+        by_topic[tuple(entry[name] for name in topic)].add(entry["keyword"])
+    folded = F.col("folded_text")
     matches = [
-        F.struct(F.lit(topic), F.size(F.filter(F.lit(sorted(words)), lambda word: found(word))))
-        for topic, words in sorted(by_topic.items())
+        F.struct(
+            *(F.lit(value).alias(name) for name, value in zip(topic, values)),
+            F.size(F.filter(F.lit(sorted(words)), lambda word: folded.contains(word))).alias(
+                "keywords_matched"
+            ),
+        )
+        for values, words in by_topic.items()
     ]
-    per_topic = F.array(*matches).cast("array<struct<topic: string, keywords_matched: int>>")
-    searched = rows.withColumn("folded_text", F.lower(text))
-    return searched.select(*rows.columns, F.inline(per_topic)).where(F.col("keywords_matched") > 0)
+    any_anchor = _any_of({word[:_ANCHOR_LENGTH] for word in short_list["keyword"].to_pylist()})
+    candidates = rows.withColumn("folded_text", F.lower(text)).where(folded.rlike(any_anchor))
+    per_topic = candidates.select(*rows.columns, F.inline(F.array(*matches)))
+    return per_topic.where(F.col("keywords_matched") > 0)
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words, nested like a trie so that shared starts are tried once."""
+    rests = defaultdict(list)
+    for word in sorted(words):
+        if not word:
+            return ""
+        rests[word[0]].append(word[1:])
+    branches = [rf"\x{{{ord(first):x}}}{_any_of(rest)}" for first, rest in rests.items()]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
 def _matches_by_join(rows: DataFrame, watched: DataFrame, key: str, text: str) -> DataFrame:
     """Join every position of every text to the keywords that begin like it, and verify them."""
     length = F.length("keyword")
-    shortest, longest = watched.agg(F.min(length), F.max(length)).first()
+    shortest, longest = watched.agg(F.min(length), F.max(length)).fillna(1).first()
     anchor = min(shortest, _ANCHOR_LENGTH)
     # A look-ahead captures the stretch of text that starts at each position.
     stretches = F.regexp_extract_all(F.lower(text), F.lit(f"(?s)(?=(.{{{anchor},{longest}}}))."))
     positions = rows.select(key, F.explode(stretches).alias("stretch"))
-    candidates = positions.withColumn("anchor", F.substring("stretch", 1, anchor)).join(
-        watched.withColumn("anchor", F.substring("keyword", 1, anchor)), "anchor"
+    candidates = lookup_join(
+        positions.withColumn("anchor", F.substring("stretch", 1, anchor)),
+        watched.withColumn("anchor", F.substring("keyword", 1, anchor)),
+        "anchor",
+        "inner",
+        spread_by=key,
     )
     found = candidates.where(F.col("stretch").startswith(F.col("keyword")))
-    return found.groupBy(key, "topic").agg(
+    return found.groupBy(key, *watched.drop("keyword").columns).agg(
         F.count_distinct("keyword").cast("int").alias("keywords_matched")
     )
 
 
 def keyword_posts(keywords: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
     """The posts whose title mentions a topic, and how their labelled comments received them."""
-    hits = mentions(posts, keywords, "post_id", "title")
+    hits = mentions(posts, keywords.select("topic", "keyword"), "post_id", "title")
     return hits.join(tallies.tally(comments, "post_id"), "post_id", "left").select(
         "topic",
         "post_id",
@@ -75,7 +101,8 @@ def keyword_posts(keywords: DataFrame, posts: DataFrame, comments: DataFrame) ->
 
 def topic_trend(keywords: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Weekly mean scores of the labelled comments that mention a topic, across communities."""
-    hits = mentions(tallies.labelled(comments), keywords, "comment_id", "body")
+    watched = keywords.select("topic", "keyword")
+    hits = mentions(tallies.labelled(comments), watched, "comment_id", "body")
     week = calendar.bucket_start("created_datetime", "week")
     per_community = tallies.by_community(posts, hits, topic=F.col("topic"), week=week)
     reach = F.count("*").alias("communities_count")
@@ -98,8 +125,8 @@ def event_impact(keywords: DataFrame, comments: DataFrame, days: int = 7) -> Dat
     in_span = (created >= events.agg(F.min(opens)).scalar()) & (
         created < events.agg(F.max(closes)).scalar()
     )
-    hits = mentions(tallies.labelled(comments).where(in_span), keywords, "comment_id", "body")
-    dated = lookup_join(hits, events, "topic", "inner", spread_by="comment_id")
+    watched = keywords.select("topic", "keyword").join(events, "topic")
+    dated = mentions(tallies.labelled(comments).where(in_span), watched, "comment_id", "body")
     sides = {
         "before": (created >= opens) & (created < F.col("event_time")),
         "after": (created >= F.col("event_time")) & (created < closes),

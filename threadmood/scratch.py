@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmood.operators.sizes import fits_broadcast
 from threadmood.sources import files
 
 
@@ -26,6 +27,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def reusable(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` for several passes: materialized, unless too small for that to be worth a write."""
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -4,8 +4,8 @@ Parquet cannot be changed in place, so each write to a table is one more numbere
 counts once Spark has put its ``_SUCCESS`` marker there::
 
     store/forum_comments.parquet                      rows to start from (optional)
-    store/forum_comments/000001-append-run-7
-    store/forum_comments/000002-upsert-scores-run-7
+    store/forum_comments/000001-append-fetched.7
+    store/forum_comments/000002-fill-scored.7
 
 A write therefore costs what it changes, a stopped write is invisible, and a DataFrame keeps
 showing the rows that the table had when it was read. A table takes one writer at a time.
@@ -28,7 +28,7 @@ from threadmood.sources.tables import empty_table
 # A table is compacted once this many folders are needed to read it.
 MAX_LIVE_WRITES = 100
 
-_FOLDER_NAME = re.compile(r"(\d+)-(append|upsert|replace|clear)-([\w.-]+)", re.ASCII)
+_FOLDER_NAME = re.compile(r"(\d+)-(append|upsert|fill|replace|clear)-([\w.-]+)", re.ASCII)
 # Every stored row carries the number and the label of its write.
 _STAMP = {"write_no": schemas.INT, "written_by": schemas.TEXT}
 
@@ -58,6 +58,7 @@ class Table:
         schema: StructType,
         key: Sequence[str],
         *,
+        pending: str | None = None,
         base: "Table | None" = None,
         must_exist: bool = False,
     ):
@@ -66,6 +67,7 @@ class Table:
         self.name = self.folder.rpartition("/")[2]
         self.schema = schema
         self.key = list(key)
+        self._pending = pending
         self._base = base
         self._must_exist = must_exist
 
@@ -80,7 +82,7 @@ class Table:
     def read(self, *, with_label: bool = False) -> DataFrame:
         """The current rows; ``with_label`` adds ``written_by``, the label of each row's write."""
         live = self._live_writes()
-        rows = self._all_rows(live)
+        rows = self._without_filled(self._all_rows(live), live)
         upserts = [write for write in live if write.kind == "upsert"]
         if upserts:
             # An anti join, unlike picking the newest version, lets filters reach the scans.
@@ -90,8 +92,9 @@ class Table:
         return rows.drop("write_no") if with_label else rows.drop(*_STAMP)
 
     def versions(self) -> DataFrame:
-        """The current rows and those that upserts displaced: enough to look up keys, and cheaper."""
-        return self._all_rows(self._live_writes()).drop(*_STAMP)
+        """The current rows and any that upserts displaced: enough to look up keys, and cheaper."""
+        live = self._live_writes()
+        return self._without_filled(self._all_rows(live), live).drop(*_STAMP)
 
     def written(self, prefix: str) -> DataFrame:
         """What the writes whose label has this prefix brought, as it was, with ``written_by``."""
@@ -105,6 +108,14 @@ class Table:
         """Add rows that take the place of any with the same key, and return them as stored."""
         return self._write("upsert", rows, label)
 
+    def fill(self, finish: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
+        """Upsert what ``finish`` makes of all rows whose ``pending`` column is still null.
+
+        Each new row takes the place of the one with its key. As those are known to be exactly the
+        pending rows, readers drop them with a filter, where a plain upsert costs them a join.
+        """
+        return self._write("fill", finish(self.read().where(F.isnull(self._pending))), label)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write("replace", rows, label)
@@ -189,6 +200,12 @@ class Table:
         start = start.withColumns({"write_no": F.lit(0), "written_by": F.lit("")})
         return start.union(self._scan(live)) if live else start
 
+    def _without_filled(self, rows: DataFrame, live: Sequence[_Write]) -> DataFrame:
+        last_fill = max((write.number for write in live if write.kind == "fill"), default=0)
+        if not last_fill:
+            return rows
+        return rows.where(F.isnotnull(self._pending) | (F.col("write_no") >= last_fill))
+
 
 class Store:
     """The three tables under ``root``, and the side tables that jobs keep next to them.
@@ -202,7 +219,7 @@ class Store:
         self._base = base
         self.communities = self._main_table("communities", "name")
         self.posts = self._main_table("forum_posts", "post_id")
-        self.comments = self._main_table("forum_comments", "comment_id")
+        self.comments = self._main_table("forum_comments", "comment_id", pending="pred_label")
 
     @classmethod
     def working_copy(cls, spark: SparkSession, root: str) -> "Store":
@@ -234,7 +251,7 @@ class Store:
         for table in reversed(self.tables):
             table.clear()
 
-    def _main_table(self, name: str, key: str) -> Table:
-        base = self._base._main_table(name, key) if self._base else None
-        folder = files.join(self.root, name)
-        return Table(self.spark, folder, schemas.TABLES[name], [key], base=base, must_exist=True)
+    def _main_table(self, name: str, key: str, pending: str | None = None) -> Table:
+        base = self._base._main_table(name, key, pending) if self._base else None
+        folder, schema = files.join(self.root, name), schemas.TABLES[name]
+        return Table(self.spark, folder, schema, [key], pending=pending, base=base, must_exist=True)

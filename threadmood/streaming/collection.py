@@ -9,6 +9,7 @@ from threadmood.jobs.collection import DEFAULT_POLICY, Policy, fetch_runs
 from threadmood.jobs.inserts import unscored
 from threadmood.operators import threads
 from threadmood.schemas import UNSCORED_COMMENTS
+from threadmood.scratch import reusable
 from threadmood.sources.store import Store
 from threadmood.streaming.batches import for_each_batch
 
@@ -38,7 +39,7 @@ def start_top_up(store: Store, nodes: DataFrame, every: str | None = None) -> St
     """Add arriving valid root comments to their stored posts, each id once and without a cap."""
 
     def top_up(batch: DataFrame, label: str) -> None:
-        offers = threads.distinct_comments(batch)
+        offers = reusable(threads.distinct_comments(batch), "offers")
         new = threads.further_comments(offers, store.posts.read(), store.comments.versions())
         store.comments.append(unscored(new), label)
 

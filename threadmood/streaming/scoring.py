@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmood.models.base import TextModel
 from threadmood.operators import scoring
+from threadmood.operators.pruning import possible_matches
 from threadmood.operators.skew import one_per_key
 from threadmood.schemas import COMMENT_SCORES
 from threadmood.sources.store import Store, Table
@@ -23,7 +24,8 @@ def start_scoring(
     table = scores_table(store)
 
     def score(batch: DataFrame, label: str) -> None:
-        unseen = one_per_key(batch, "comment_id").join(table.read(), "comment_id", "left_anti")
+        done = possible_matches(table.read().select("comment_id"), batch, "comment_id")
+        unseen = one_per_key(batch, "comment_id").join(done, "comment_id", "left_anti")
         table.append(scoring.with_sentiment(unseen, model), label)
 
     waiting = scoring.backlog(comments).select("comment_id", "post_id", "body")

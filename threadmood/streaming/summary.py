@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmood.operators import tallies
+from threadmood.operators.pruning import possible_matches
 from threadmood.operators.scoring import newest_predictions
 from threadmood.schemas import LONG, TEXT, columns
 from threadmood.sources.store import Store, Table
@@ -68,8 +69,8 @@ def _label_changes(outputs: DataFrame, comments: DataFrame, labels: DataFrame) -
     stored = comments.select("comment_id", "post_id", F.col("pred_label").alias("stored_label"))
     known = labels.select("comment_id", F.struct("prediction_id", "current_label").alias("known"))
     return (
-        arrived.join(stored, "comment_id")
-        .join(known, "comment_id", "left")
+        arrived.join(possible_matches(stored, outputs, "comment_id"), "comment_id")
+        .join(possible_matches(known, outputs, "comment_id"), "comment_id", "left")
         .where(F.isnull("known") | (F.col("prediction_id") > F.col("known.prediction_id")))
         .withColumn("previous_label", F.coalesce("known.current_label", "stored_label"))
     )
