@@ -17,6 +17,10 @@ NOW_EPOCH = int(NOW.timestamp())
 DAY = 86_400
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def at(epoch):
     return datetime.fromtimestamp(epoch, UTC)
 
@@ -121,5 +125,6 @@ def _agree(found, wanted):
 
 
 def _sort_key(row):
-    exact = [(value is None, str(type(value)), value) for value in row if type(value) is not float]
-    return [part for part in exact if not part[0]], repr(row)
+    """Order by the exact columns first, so that noise in doubles cannot pair up the wrong rows."""
+    exact = (value for value in row if not isinstance(value, float | None))
+    return [(type(value).__name__, value) for value in exact], repr(row)

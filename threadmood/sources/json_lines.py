@@ -56,14 +56,14 @@ def _parse_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     """``file_name``, ``line`` and its ``record``, null unless it is one well-typed object."""
     text = spark.read.text(str(folder), lineSep="\n", pathGlobFilter="*.jsonl")
     lines = text.select(files.source_file_name(), F.col("value").alias("line"))
-    # Spark stops at the end of the first object and ignores whatever follows it. Inside an array
-    # that rest has to parse too, so glued or half-overwritten lines are caught.
-    wrapper = schemas.columns(records=ArrayType(schema), fault=schemas.TEXT)
-    parsed = F.from_json(F.concat(F.lit('{"records":['), "line", F.lit("]}")), wrapper, _STRICT)
-    is_sound = F.col("parsed.fault").isNull() & (F.size("parsed.records") == 1)
+    # Spark stops at the end of the first object and ignores whatever follows it. In a wrapper
+    # that must be read to its end, glued and half-overwritten lines are caught as well.
+    wrapped = F.concat(F.lit('{"records": ['), "line", F.lit('], "ended": true}'))
+    wrapper = schemas.columns(records=ArrayType(schema), ended=schemas.BOOLEAN, fault=schemas.TEXT)
+    is_sound = F.isnull("parsed.fault") & F.col("parsed.ended") & (F.size("parsed.records") == 1)
     return (
         lines.where(F.col("line").rlike(r"\S"))
-        .withColumn("parsed", parsed)
+        .withColumn("parsed", F.from_json(wrapped, wrapper, _STRICT))
         .select("file_name", "line", F.when(is_sound, F.get("parsed.records", 0)).alias("record"))
     )
 
