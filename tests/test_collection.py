@@ -4,6 +4,7 @@ from tests.support import Stopped, comment, community, entry, node, post, values
 from threadmood.jobs import collection, inserts
 from threadmood.jobs.collection import Policy
 from threadmood.operators import listings, threads
+from threadmood.operators.communities import top_priority
 
 NO_RETRIES = Policy(retries=0)
 
@@ -11,7 +12,7 @@ NO_RETRIES = Policy(retries=0)
 @pytest.fixture
 def sample(frame):
     def run(entries, posts=(), communities=(community("cats"),), **options):
-        tables = frame("communities", communities), frame("forum_posts", posts)
+        tables = top_priority(frame("communities", communities)), frame("forum_posts", posts)
         taken = listings.balanced_sample(frame("listing_entries", entries), *tables, **options)
         return values(taken, "post_id", "fetch_type", "subreddit_name")
 
@@ -41,6 +42,21 @@ def test_only_top_priority_communities_admit_and_the_first_name_keeps_a_shared_p
     assert sample(entries, communities=communities) == [("a", "hot", "bees")]
 
 
+def test_a_policy_can_favour_small_communities_and_take_new_posts(store_with, frame):
+    store = store_with(communities=[community("ants", 0), community("cats", 2)])
+    entries = frame("listing_entries", [entry("a", "new", subreddit="ants"), entry("c", "new")])
+    policy = Policy(fetch_types=("new",), smallest_first=True)
+    assert values(collection.admit_posts(store, entries, policy), "post_id") == ["a"]
+
+
+def test_depth_advice(frame):
+    entries = [entry("p1"), entry("a", rank=2), entry("a", "top", 9), entry("b", rank=13)]
+    names = frame("communities", [community("cats"), community("dogs")])
+    tables = frame("listing_entries", entries), names, frame("forum_posts", [post("p1")])
+    assert values(listings.depth_advice(*tables)) == [("cats", 1, 13, 15), ("dogs", 0, None, 15)]
+    assert values(listings.depth_advice(*tables, depth=15))[0] == ("cats", 2, 13, 14)
+
+
 def test_refused_comments_use_up_places_but_stubs_replies_and_copies_do_not(frame):
     roots = [node(f"c{at:03}", position=at + 5) for at in range(101)]
     roots[0]["author"] = "AutoModerator"

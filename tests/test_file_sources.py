@@ -63,7 +63,7 @@ def test_written_csv_reads_back_in_both_readers(spark, tmp_path):
     texts = [" edges ", '"', '""', "\\", '\\"', "a,b", "\r\n", "x\r", "#", "é😀", None]
     rows = [(str(at), text, at, None) for at, text in enumerate(texts)]
     for _ in range(2):
-        csv_files.write_folder(spark.createDataFrame(rows, SCHEMA), tmp_path)
+        csv_files.write_folder(spark.createDataFrame(rows, SCHEMA), tmp_path, "overwrite")
     assert values(csv_files.read_folder(spark, tmp_path, SCHEMA)) == sorted(rows)
     assert values(csv_files.read_raw(spark, tmp_path, SCHEMA).drop("file_name")) == sorted(rows)
 
@@ -113,7 +113,7 @@ def test_threads_drop_stubs_and_report_skipped_fetches(spark, tmp_path):
 
 def test_exported_json_keeps_types_and_text(frame, tmp_path):
     row = post("007", title=' "a"\\\x01\n😀 ', author="")
-    json_lines.write_records(frame("forum_posts", [row]), tmp_path)
+    json_lines.write_records(frame("forum_posts", [row]), tmp_path, "overwrite")
     written_time = NOW.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     assert json_records(tmp_path) == [row | {"created_datetime": written_time}]
 

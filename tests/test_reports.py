@@ -4,12 +4,24 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import DAY, NOW, NOW_EPOCH, assert_same_table, comment, community, post, values
+from tests.support import (
+    DAY,
+    NOW,
+    NOW_EPOCH,
+    assert_same_table,
+    comment,
+    community,
+    post,
+    run_sql,
+    values,
+)
 from threadmood.jobs import daily_trends
 from threadmood.operators import communities, trends
 from threadmood.plans import communities as community_plans
 from threadmood.plans import distributions as distribution_plans
 from threadmood.plans import trends as trend_plans
+from threadmood.plans.maintenance import store_audit
+from threadmood.plans.maintenance_sql import STORE_AUDIT
 from threadmood.sources.store import Store
 from threadmood.sources.tables import read_table
 
@@ -73,6 +85,24 @@ def test_exactly_half_the_largest_count_is_the_top_tier(frame):
     assert values(tiers, "name", "priority") == list(zip(sizes, (7, 0, 1, 1, 2, 2)))
 
 
+def test_the_audit_finds_every_kind_of_breach(spark, data_dir):
+    folder = data_dir(
+        communities=[community("cats"), community("cats"), community(None)],
+        forum_posts=[post("p1"), post("p1", "dogs"), post("p2", None, created_utc=0)],
+        forum_comments=[
+            comment("a", "unknown"),
+            comment("a", body=None),
+            comment("b", label=None, created_utc=0),
+            comment("c", label=None, positive_score=0.5),
+            comment("d", scores=(0.1, 0.5, 0.1)),
+            comment("e", label="positive"),
+        ],
+    )
+    audit = store_audit(spark, folder).toArrow()
+    assert set(audit["violations"].to_pylist()) == {1}
+    assert_same_table(audit, run_sql(STORE_AUDIT, folder))
+
+
 def test_a_refreshed_trend_table_equals_a_rebuilt_one(spark, awkward_dir):
     store = Store.working_copy(spark, awkward_dir)
     outputs = read_table(spark, awkward_dir, "model_logits")

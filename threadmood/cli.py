@@ -116,12 +116,7 @@ def _load(spark, store, data, retire):
 @_command("fetch")
 def _fetch(spark, store, data, run_no, depth, quota):
     """Admit posts and comments from the JSON lines in DATA/listings and DATA/threads."""
-    quarantine = files.join(data, "quarantine")
-    listings = landing.take_listings(spark, files.join(data, "listings"), quarantine)
-    comments = landing.take_threads(spark, files.join(data, "threads"), quarantine)
-    entries, nodes = landing.as_listing_entries(listings, run_no), landing.as_thread_nodes(comments)
-    policy = collection.Policy(depth, quota)
-    return collection.fetch_cycle(Store(spark, store), entries, nodes, policy)
+    return landing.fetch_landed(Store(spark, store), data, run_no, collection.Policy(depth, quota))
 
 
 @_command("score")

@@ -17,6 +17,7 @@ from threadmood.jobs.inserts import unscored
 from threadmood.jobs.scoring import score_backlog
 from threadmood.models.base import TextModel
 from threadmood.operators import listings, tallies, threads
+from threadmood.operators.communities import top_priority
 from threadmood.scratch import materialize, reusable
 from threadmood.sources.store import Store
 
@@ -25,11 +26,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Policy:
-    """How much a run may take, and how patiently a failed fetch is tried again."""
+    """What a run may take, and how patiently a failed fetch is tried again.
+
+    ``smallest_first`` visits the lowest tier instead of the highest, so new communities catch up.
+    """
 
     depth: int = listings.DEPTH
     quota: int = listings.QUOTA
     comments_per_post: int = threads.COMMENTS_PER_POST
+    fetch_types: tuple[str, ...] = listings.BALANCED_LISTINGS
+    smallest_first: bool = False
     retries: int = 10
     retry_seconds: float = 60
 
@@ -48,8 +54,9 @@ def admit_posts(
     label: str | None = None,
 ) -> DataFrame:
     """Store and return a balanced sample of the newest snapshots, or of those of ``run_no``."""
+    visited = top_priority(store.communities.read(), policy.smallest_first)
     sample = listings.balanced_sample(
-        entries, store.communities.read(), store.posts.read(), policy.depth, policy.quota, run_no
+        entries, visited, store.posts.read(), policy.depth, policy.quota, policy.fetch_types, run_no
     )
     return store.posts.append(sample, label)
 

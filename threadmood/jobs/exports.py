@@ -2,17 +2,18 @@
 
     raw/posts, raw/comments                 files as they were exported
     processed/posts, processed/comments     one clean record per id
-    processed/sources                       the raw files that those came from
+    processed/.../_sources                  the names of the raw files that those came from
     retired/<batch>/posts, .../comments     raw files whose records have been loaded
 """
 
+import json
 import posixpath
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +30,22 @@ from threadmood.sources.store import Store
 # What the store calls the columns that processed files name otherwise.
 STORED_NAMES = {"subreddit": "subreddit_name", "created_ts": "created_datetime"}
 
+_PARALLEL_MOVES = 16
+
 
 def raw_folder(data_dir: str, export: Export) -> str:
     """Where the raw files of posts or of comments land."""
     return files.join(data_dir, "raw", export.folder)
 
 
+def processed_folder(data_dir: str, export: Export) -> str:
+    """Where the clean posts or comments are written."""
+    return files.join(data_dir, "processed", export.folder)
+
+
 def read_processed(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
     """The processed posts or comments."""
-    folder = files.join(data_dir, "processed", export.folder)
-    return csv_files.read_folder(spark, folder, export.processed_schema)
+    return csv_files.read_folder(spark, processed_folder(data_dir, export), export.processed_schema)
 
 
 def process_export(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
@@ -98,13 +105,12 @@ def _process(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
     """Write the processed folder and its list of sources; return the kept version of each id."""
     raw = csv_files.read_raw(spark, raw_folder(data_dir, export), export.raw_schema)
     versions = materialize(normalize.best_versions(raw, export), f"clean-{export.folder}")
-    target = files.join(data_dir, "processed", export.folder)
-    csv_files.write_folder(_processed_rows(versions, export), target)
+    clean = _processed_rows(versions, export)
+    csv_files.write_folder(clean, processed_folder(data_dir, export), "overwrite")
 
     names = [unquote(posixpath.basename(path)) for path in raw.inputFiles()]
-    sources = spark.createDataFrame(pa.table({"file_name": names}))
-    sources = sources.withColumn("batch", F.lit(uuid.uuid4().hex))
-    sources.write.mode("overwrite").parquet(_sources_folder(data_dir, export))
+    sources = json.dumps({"batch": uuid.uuid4().hex, "file_names": names})
+    files.write_text(spark, _sources_file(data_dir, export), sources)
     return versions
 
 
@@ -112,8 +118,8 @@ def _processed_rows(versions: DataFrame, export: Export) -> DataFrame:
     return normalize.with_features(versions.dropna(subset=export.key), export)
 
 
-def _sources_folder(data_dir: str, export: Export) -> str:
-    return files.join(data_dir, "processed", "sources", export.folder)
+def _sources_file(data_dir: str, export: Export) -> str:
+    return files.join(processed_folder(data_dir, export), "_sources")
 
 
 def _account(export: Export, versions: DataFrame, read_back: DataFrame) -> DataFrame:
@@ -145,11 +151,15 @@ def _load(store: Store, data_dir: str, retire: bool) -> tuple[DataFrame, DataFra
 
 def _retire_sources(spark: SparkSession, data_dir: str, export: Export) -> None:
     """Move the raw files behind a processed folder aside; files that landed since then stay."""
-    if not files.exists(spark, _sources_folder(data_dir, export)):
+    if not files.exists(spark, _sources_file(data_dir, export)):
         return
-    sources = spark.read.schema("file_name string, batch string")
-    for name, batch in sources.parquet(_sources_folder(data_dir, export)).collect():
+    sources = json.loads(files.read_text(spark, _sources_file(data_dir, export)))
+
+    def retire(name: str) -> None:
         source = files.join(raw_folder(data_dir, export), name)
-        target = files.join(data_dir, "retired", batch, export.folder, name)
+        target = files.join(data_dir, "retired", sources["batch"], export.folder, name)
         if files.exists(spark, source) and not files.exists(spark, target):
             files.move(spark, source, target)
+
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(retire, sources["file_names"]))

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood import schemas
+from threadmood.jobs.collection import DEFAULT_POLICY, Policy, fetch_cycle
+from threadmood.scratch import materialize
 from threadmood.sources import files, json_lines
+from threadmood.sources.store import Store
 
 _OPTIONAL_FIELDS = ("selftext", "author", "num_comments")
 
@@ -12,17 +15,28 @@ _OPTIONAL_FIELDS = ("selftext", "author", "num_comments")
 def take_listings(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
     """Read a folder of listing snapshots; corrupt lines also go to ``<quarantine>/listings``."""
     landed = json_lines.read_listings(spark, folder)
-    json_lines.write_records(landed.rejects, files.join(quarantine, "listings"))
+    json_lines.write_records(landed.rejects, files.join(quarantine, "listings"), "append")
     return landed.rows
 
 
 def take_threads(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
     """Read a folder of comment trees; skipped fetches go to ``<quarantine>/threads``."""
     landed = json_lines.read_threads(spark, folder)
-    json_lines.write_records(landed.rejects, files.join(quarantine, "threads"))
+    json_lines.write_records(landed.rejects, files.join(quarantine, "threads"), "append")
     return landed.rows
 
 
+def fetch_landed(
+    store: Store, folder: str, run_no: int, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Run one ``fetch_cycle`` on the lines in ``<folder>/listings`` and ``<folder>/threads``."""
+    quarantine = files.join(folder, "quarantine")
+    listings = take_listings(store.spark, files.join(folder, "listings"), quarantine)
+    comments = take_threads(store.spark, files.join(folder, "threads"), quarantine)
+    entries = materialize(as_listing_entries(listings, run_no).drop("selftext"), "entries")
+    return fetch_cycle(store, entries, as_thread_nodes(comments), policy)
+
+
 def as_listing_entries(listings: DataFrame, run_no: int) -> DataFrame:
     """The complete lines of ``take_listings`` as the entries of one collection run."""
     required = [name for name in schemas.LISTING_LINE.names if name not in _OPTIONAL_FIELDS]

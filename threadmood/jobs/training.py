@@ -1,4 +1,7 @@
-"""Learn cheap word-weight models from the labels that an expensive model has stored."""
+"""Learn cheap word-weight models from the labels that an expensive model has stored.
+
+A model is saved to a folder of its own and never overwritten, as running jobs may be reading it.
+"""
 
 from datetime import datetime
 
@@ -43,7 +46,7 @@ def train_classifier(comments: DataFrame, model_dir: str, holdout_from: datetime
     others = comments.where(~is_training).withColumn("stored_label", F.col("pred_label"))
     scored = with_sentiment(others, load_classifier(spark, model_dir))
     scored = scored.select("comment_id", "stored_label", *schemas.SENTIMENT_COLUMNS)
-    scored.write.mode("overwrite").parquet(files.join(model_dir, "predictions"))
+    scored.write.parquet(files.join(model_dir, "predictions"))
     predictions = spark.read.schema(scored.schema).parquet(files.join(model_dir, "predictions"))
     json_lines.write_records(agreement(predictions), files.join(model_dir, "agreement"))
     return predictions
@@ -83,4 +86,4 @@ def _in_steps(weight: Column) -> Column:
 
 def _save(weights: DataFrame, model_dir: str) -> None:
     table = weights.withColumn("model", F.lit("sentiment")).select(*schemas.MODEL_WEIGHTS.names)
-    table.write.mode("overwrite").parquet(files.join(model_dir, "model_weights.parquet"))
+    table.write.parquet(files.join(model_dir, "model_weights.parquet"))

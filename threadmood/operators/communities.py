@@ -83,9 +83,13 @@ def holdings(posts: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
-def top_priority(communities: DataFrame) -> DataFrame:
-    """The communities that the collector visits: all those tied at the largest priority."""
-    return communities.where(F.col("priority") == communities.agg(F.max("priority")).scalar())
+def top_priority(communities: DataFrame, lowest: bool = False) -> DataFrame:
+    """The communities that the collector visits: all those tied at the largest priority.
+
+    With ``lowest`` they are those of the lowest tier instead, which have the least data.
+    """
+    extreme = F.min("priority") if lowest else F.max("priority")
+    return communities.where(F.col("priority") == communities.agg(extreme).scalar())
 
 
 def community_status(communities: DataFrame, posts: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """The store's rules: required fields, unique ids and an existing parent."""
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood import schemas
+from threadmood.functions.logits import leading_label
 from threadmood.operators import normalize
 from threadmood.operators.pruning import possible_matches
 from threadmood.operators.skew import lookup_join
 
+# How far three stored scores may be from summing to 1; models compute in single precision.
+SUM_TOLERANCE = 1e-4
+
 
 def judge_posts(offers: DataFrame, posts: DataFrame, communities: DataFrame) -> DataFrame:
     """Add a ``status`` to offered posts, of which there is one per id."""
@@ -29,15 +34,68 @@ def _judge(offers: DataFrame, stored_keys: DataFrame, parent_keys: DataFrame) ->
     (key,), (parent,) = stored_keys.columns, parent_keys.columns
     parents = possible_matches(parent_keys, offers, parent).withColumn("has_parent", F.lit(True))
     stored = possible_matches(stored_keys, offers, key).withColumn("is_stored", F.lit(True))
-    looked_up = lookup_join(offers, parents, parent, "left", spread_by=key).join(stored, key, "left")
-    lacks_field = reduce(operator.or_, (F.col(name).isNull() for name in offers.columns))
+    placed = lookup_join(offers, parents, parent, "left", spread_by=key)
     status = (
-        F.when(lacks_field, "null_field")
+        F.when(_lacks_any(offers.columns), "null_field")
         .when(F.col("is_stored"), "duplicate")
         .when(F.col("has_parent"), "inserted")
         .otherwise("unknown_parent")
     )
-    return looked_up.select(*offers.columns, status.alias("status"))
+    return placed.join(stored, key, "left").select(*offers.columns, status.alias("status"))
+
+
+def audit(communities: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """The number of stored rows in ``violations`` of each ``rule``, per ``table_name``.
+
+    Parquet enforces nothing, so rows that came in past the library's jobs can break any rule.
+    """
+    sentiment = [F.col(name) for name in schemas.SENTIMENT_COLUMNS]
+    scores = F.array(*schemas.SCORE_COLUMNS)
+    is_scored = ~_lacks_any(schemas.SENTIMENT_COLUMNS)
+    is_distribution = (F.array_min(scores) >= 0) & (F.abs(sum(sentiment[:-1]) - 1) <= SUM_TOLERANCE)
+    times = {"time_mismatch": F.unix_seconds("created_datetime") != F.col("created_utc")}
+    comment_rules = times | {
+        "partial_sentiment": ~is_scored & reduce(operator.or_, map(F.isnotnull, sentiment)),
+        "not_probabilities": is_scored & ~is_distribution,
+        "label_mismatch": is_scored & (sentiment[-1] != leading_label(scores, schemas.SENTIMENTS)),
+    }
+    checks = {
+        "communities": [_broken_rows(communities, schemas.COMMUNITIES.names, {})],
+        "forum_posts": [
+            _broken_rows(posts, schemas.POSTS.names, times),
+            _unknown_parents(posts.select("subreddit_name"), communities.select("name")),
+        ],
+        "forum_comments": [
+            _broken_rows(comments, schemas.UNSCORED_COMMENTS.names, comment_rules),
+            _unknown_parents(comments.select("post_id"), posts.select("post_id")),
+        ],
+    }
+    named = (
+        counts.select(F.lit(table).alias("table_name"), "rule", "violations")
+        for table in checks
+        for counts in checks[table]
+    )
+    return reduce(DataFrame.union, named)
+
+
+def _broken_rows(rows: DataFrame, required: list[str], rules: dict[str, Column]) -> DataFrame:
+    """Count the rows that break each rule; the first required column is the key."""
+    rules = {"null_field": _lacks_any(required)} | rules
+    broken = rows.agg(*(F.count_if(is_broken).alias(rule) for rule, is_broken in rules.items()))
+    surplus = F.count(required[0]) - F.count_distinct(required[0])
+    duplicates = rows.agg(F.lit("duplicate"), surplus)
+    return broken.unpivot([], list(rules), "rule", "violations").union(duplicates)
+
+
+def _unknown_parents(links: DataFrame, parents: DataFrame) -> DataFrame:
+    per_parent = links.toDF("parent").dropna().groupBy("parent").count()
+    unknown = per_parent.join(parents.toDF("parent"), "parent", "left_anti")
+    total = F.coalesce(F.sum("count"), F.lit(0))
+    return unknown.agg(F.lit("unknown_parent").alias("rule"), total.alias("violations"))
+
+
+def _lacks_any(columns: Iterable[str]) -> Column:
+    return reduce(operator.or_, map(F.isnull, columns))
 
 
 def orphan_rows(

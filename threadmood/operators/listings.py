@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from threadmood import schemas
 from threadmood.functions import forum
-from threadmood.operators.communities import top_priority
-from threadmood.operators.skew import one_per_key
+from threadmood.operators.skew import first_per_group, lookup_join, one_per_key
+from threadmood.operators.tallies import or_zero
 
 # The listings that sampling balances, in the order that settles ties; how far down a listing is
 # read; and how many posts a community may gain per run.
@@ -16,6 +16,10 @@ BALANCED_LISTINGS = ("rising", "hot", "controversial", "top")
 DEPTH = 10
 QUOTA = 2
 
+# How much deeper to read after a run that missed its quota, and the deepest page the forum serves.
+DEPTH_STEP = 5
+MAX_DEPTH = 100
+
 _SNAPSHOT = ("run_no", "subreddit_name", "fetch_type")
 
 
@@ -86,31 +90,63 @@ def listing_heads(
 
 def balanced_sample(
     entries: DataFrame,
-    communities: DataFrame,
+    visited: DataFrame,
     posts: DataFrame,
     depth: int = DEPTH,
     quota: int = QUOTA,
-    run_no: int | None = None,
     listings: Sequence[str] = BALANCED_LISTINGS,
+    run_no: int | None = None,
 ) -> DataFrame:
-    """Up to ``quota`` unseen posts per top-priority community, from its thinnest listings first.
+    """Up to ``quota`` unseen posts per ``visited`` community, from its thinnest listings first.
 
     Each listing is read from its newest snapshot, or from that of ``run_no``. A post that two
     communities take stays with the first by name.
     """
     wanted = entries.where(F.col("listing").isin(list(listings)))
     if run_no is None:
-        newest = as_posts(wanted, "run_no").groupBy("subreddit_name", "fetch_type")
-        newest = newest.agg(F.max("run_no").alias("run_no"))
-        heads = _heads(wanted, depth).join(newest, list(_SNAPSHOT))
+        heads = _heads(wanted, depth).join(_newest_snapshots(wanted), list(_SNAPSHOT))
     else:
         heads = _heads(wanted.where(F.col("run_no") == run_no), depth)
-    visits = listing_order(top_priority(communities), posts, listings)
-    visited = heads.join(visits, ["subreddit_name", "fetch_type"])
-    taken = _fill_quota(visited, posts, ["subreddit_name"], ["visit_order", "listing_rank"], quota)
+    in_turn = heads.join(listing_order(visited, posts, listings), ["subreddit_name", "fetch_type"])
+    taken = _fill_quota(in_turn, posts, ["subreddit_name"], ["visit_order", "listing_rank"], quota)
     return one_per_key(taken.select(*schemas.POSTS.names), "post_id", prefer=["subreddit_name"])
 
 
+def depth_advice(
+    entries: DataFrame, visited: DataFrame, posts: DataFrame, depth: int = DEPTH, quota: int = QUOTA
+) -> DataFrame:
+    """Per ``visited`` community: how far down the crawler should read its listings next time.
+
+    ``posts_found`` is how much of the quota the newest snapshots fill at ``depth``, and
+    ``needed_depth`` the least depth that fills it, null if no fetched one does. ``next_depth``
+    takes a step down after a shortfall, and otherwise eases back towards the default.
+    """
+    wanted = entries.where(F.col("listing").isin(*BALANCED_LISTINGS))
+    sightings = as_posts(wanted, "run_no", "listing_rank").groupBy(*_SNAPSHOT, "post_id")
+    ranks = sightings.agg(F.min("listing_rank").alias("rank"))
+    current = lookup_join(ranks, _newest_snapshots(wanted), _SNAPSHOT, "inner", spread_by="post_id")
+    best_ranks = current.groupBy("subreddit_name", "post_id").agg(F.min("rank").alias("rank"))
+    unseen = best_ranks.join(posts.select("post_id"), "post_id", "left_anti")
+    nearest = first_per_group(unseen, ["subreddit_name"], ["rank", "post_id"], quota)
+    found = nearest.groupBy("subreddit_name").agg(
+        F.count_if(F.col("rank") <= depth).alias("posts_found"),
+        F.max(F.when(F.col("place") == quota, F.col("rank"))).alias("needed_depth"),
+    )
+    deeper, eased = min(depth + DEPTH_STEP, MAX_DEPTH), max(depth - 1, DEPTH)
+    names = visited.select(F.col("name").alias("subreddit_name"))
+    return names.join(found, "subreddit_name", "left").select(
+        "subreddit_name",
+        or_zero("posts_found"),
+        "needed_depth",
+        F.when(F.col("posts_found") == quota, eased).otherwise(deeper).alias("next_depth"),
+    )
+
+
+def _newest_snapshots(entries: DataFrame) -> DataFrame:
+    listings = as_posts(entries, "run_no").groupBy("subreddit_name", "fetch_type")
+    return listings.agg(F.max("run_no").alias("run_no"))
+
+
 def _heads(entries: DataFrame, depth: int) -> DataFrame:
     """The distinct entries down to ``depth``, which bounds the rows of every snapshot."""
     shallow = entries.where(F.col("listing_rank") <= depth)

@@ -6,6 +6,7 @@ from threadmood.jobs import collection, inserts
 from threadmood.jobs.collection import DEFAULT_POLICY, Policy
 from threadmood.models.word_weights import sentiment_model
 from threadmood.operators import listings, threads, trees
+from threadmood.operators.communities import top_priority
 from threadmood.plans.inputs import communities_and_posts, posts_and_comments, stored_posts
 from threadmood.sources.store import Store
 from threadmood.sources.tables import read_table
@@ -24,6 +25,15 @@ def listing_heads(
     return listings.listing_heads(entries, posts, listing, policy.depth, policy.quota)
 
 
+def listing_depth_advice(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Where listings hold too few unseen posts for the quota, and how deep to fetch them next."""
+    communities, posts = communities_and_posts(spark, data_dir)
+    entries, visited = _entries(spark, data_dir), top_priority(communities, policy.smallest_first)
+    return listings.depth_advice(entries, visited, posts, policy.depth, policy.quota)
+
+
 def post_age_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each listed post was when it was fetched, with the start of its text."""
     return listings.age_and_preview(_entries(spark, data_dir))

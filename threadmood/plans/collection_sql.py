@@ -58,6 +58,21 @@ QUALIFY row_number() OVER (
 ) <= 2
 """
 
+LISTING_DEPTH_ADVICE = f"""
+WITH newest AS (
+    FROM {_ENTRIES} WHERE listing IN ('rising', 'hot', 'controversial', 'top')
+    QUALIFY run_no = max(run_no) OVER (PARTITION BY subreddit_name, listing)
+), unseen AS (
+    SELECT subreddit_name AS name, post_id, min(listing_rank) AS best_rank
+    FROM newest ANTI JOIN forum_posts USING (post_id) GROUP BY ALL
+)
+SELECT name AS subreddit_name, least(count(*) FILTER (best_rank <= 10), 2) AS posts_found,
+    list(best_rank ORDER BY best_rank)[2] AS needed_depth, if(posts_found < 2, 15, 10) AS next_depth
+FROM communities LEFT JOIN unseen USING (name)
+WHERE priority = (SELECT max(priority) FROM communities)
+GROUP BY name
+"""
+
 POST_AGE_PREVIEW = """
 SELECT DISTINCT run_no, subreddit, listing, listing_rank, id,
     epoch(fetched_at) - created_utc AS age_seconds, selftext[1:100] AS preview

@@ -11,14 +11,18 @@ from threadmood.plans.inputs import (
     stored_communities,
     stored_posts,
 )
-from threadmood.scratch import scratch_folder
+from threadmood.scratch import scratch_path
 from threadmood.sources import json_lines
 
 
-def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_summary(
+    spark: SparkSession, data_dir: str, community: str | None = None
+) -> DataFrame:
     """Per community: posts, analysed comments and the shares of positive and negative ones."""
     names = stored_communities(spark, data_dir)
-    return communities.community_summary(names, *posts_and_comments(spark, data_dir))
+    if community is not None:
+        names = names.where(names["name"] == community)
+    return communities.community_summary(names, *posts_and_comments(spark, data_dir, community))
 
 
 def community_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +34,7 @@ def comment_sentiment(
     spark: SparkSession, data_dir: str, community: str | None = None
 ) -> DataFrame:
     """The labelled comments of each community, with their scores."""
-    tables = communities.narrow_to(community, *posts_and_comments(spark, data_dir))
-    return communities.comment_sentiment(*tables)
+    return communities.comment_sentiment(*posts_and_comments(spark, data_dir, community))
 
 
 def post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_type_counts(spark: SparkSession, data_dir: str, json_dir: str | None = None) -> DataFrame:
     """Posts per community and listing; also written as one JSON object per community."""
     counts = communities.fetch_type_counts(stored_posts(spark, data_dir))
-    json_dir = json_dir or scratch_folder(spark, "fetch-types")
+    json_dir = json_dir or scratch_path(spark, "fetch-types")
     json_lines.write_records(communities.fetch_type_maps(counts), json_dir)
     return counts
 
@@ -54,14 +57,18 @@ def seen_post_ids(
     return communities.seen_post_ids(*communities_and_posts(spark, data_dir), names)
 
 
-def sentiment_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_listing(
+    spark: SparkSession, data_dir: str, community: str | None = None
+) -> DataFrame:
     """How sentiment depends on a post's listing: the bias that balanced sampling offsets."""
-    return communities.sentiment_by_listing(*posts_and_comments(spark, data_dir))
+    return communities.sentiment_by_listing(*posts_and_comments(spark, data_dir, community))
 
 
-def approx_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_authors(
+    spark: SparkSession, data_dir: str, community: str | None = None
+) -> DataFrame:
     """About how many people stand behind each community's sentiment, per month and overall."""
-    return communities.active_authors(*posts_and_comments(spark, data_dir))
+    return communities.active_authors(*posts_and_comments(spark, data_dir, community))
 
 
 def cluster_communities(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:

@@ -13,7 +13,7 @@ _PER_COMMUNITY = ["subreddit_name"]
 
 def scores_long(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """The scores of labelled comments with one row per sentiment, for distribution charts."""
-    tables = communities.narrow_to(community, *posts_and_comments(spark, data_dir))
+    tables = posts_and_comments(spark, data_dir, community)
     return distributions.long_form(communities.comment_sentiment(*tables), SCORE_COLUMNS)
 
 
@@ -53,7 +53,7 @@ def approx_community_kde(
 
 
 def _community_scores(spark: SparkSession, data_dir: str, community: str | None) -> DataFrame:
-    tables = communities.narrow_to(community, *posts_and_comments(spark, data_dir))
+    tables = posts_and_comments(spark, data_dir, community)
     return communities.labelled_comments(*tables).select("subreddit_name", *SCORE_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmood.operators.communities import narrow_to
 from threadmood.sources.store import Store
 
 # The default "now" of queries over a frozen data folder. None stands for the wall clock.
@@ -30,6 +31,8 @@ def communities_and_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return stored_communities(spark, data_dir), stored_posts(spark, data_dir)
 
 
-def posts_and_comments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two tables behind the sentiment reports."""
-    return stored_posts(spark, data_dir), stored_comments(spark, data_dir)
+def posts_and_comments(
+    spark: SparkSession, data_dir: str, community: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The two tables behind the sentiment reports, of one community or of all."""
+    return narrow_to(community, stored_posts(spark, data_dir), stored_comments(spark, data_dir))

@@ -77,6 +77,45 @@ FROM counted ANTI JOIN provided USING (entity, parent)
 GROUP BY ALL
 """
 
+_SCORED = "pred_label IS NOT NULL AND negative_score + neutral_score + positive_score IS NOT NULL"
+_TIME_MISMATCH = "floor(epoch(created_datetime)) <> created_utc"
+_BREACHES = {
+    ("communities", "null_field"): "WHERE name || priority IS NULL",
+    ("communities", "duplicate"): """
+        QUALIFY count(name) OVER (PARTITION BY name ROWS 1 PRECEDING) > 1""",
+    ("forum_posts", "null_field"): """WHERE post_id || title || author || score || created_utc
+        || created_datetime || fetch_type || subreddit_name IS NULL""",
+    ("forum_posts", "duplicate"): """
+        QUALIFY count(post_id) OVER (PARTITION BY post_id ROWS 1 PRECEDING) > 1""",
+    ("forum_posts", "time_mismatch"): f"WHERE {_TIME_MISMATCH}",
+    ("forum_posts", "unknown_parent"): """ANTI JOIN communities ON name = subreddit_name
+        WHERE subreddit_name IS NOT NULL""",
+    ("forum_comments", "null_field"): """WHERE comment_id || post_id || author || body || score
+        || created_utc || created_datetime IS NULL""",
+    ("forum_comments", "duplicate"): """
+        QUALIFY count(comment_id) OVER (PARTITION BY comment_id ROWS 1 PRECEDING) > 1""",
+    ("forum_comments", "time_mismatch"): f"WHERE {_TIME_MISMATCH}",
+    ("forum_comments", "unknown_parent"): """ANTI JOIN forum_posts USING (post_id)
+        WHERE post_id IS NOT NULL""",
+    ("forum_comments", "partial_sentiment"): f"""WHERE NOT ({_SCORED}) AND (pred_label IS NOT NULL
+        OR coalesce(negative_score, neutral_score, positive_score) IS NOT NULL)""",
+    ("forum_comments", "not_probabilities"): f"""WHERE {_SCORED}
+        AND (least(negative_score, neutral_score, positive_score) < 0
+            OR abs(negative_score + neutral_score + positive_score - 1) > 1e-4)""",
+    ("forum_comments", "label_mismatch"): f"""WHERE {_SCORED}
+        AND pred_label <> CASE greatest(negative_score, neutral_score, positive_score)
+            WHEN negative_score THEN 'negative' WHEN neutral_score THEN 'neutral'
+            ELSE 'positive' END""",
+}
+
+STORE_AUDIT = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS violations
+FROM (SELECT * FROM {table} {breach})
+"""
+    for (table, rule), breach in _BREACHES.items()
+)
+
 RESET_TABLES = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after,

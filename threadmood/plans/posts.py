@@ -10,48 +10,52 @@ from threadmood.scratch import materialize
 _PER_COMMUNITY = ["subreddit_name"]
 
 
-def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_features(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """Every post's analysed comments, mean scores and label shares."""
-    return posts.post_features(*posts_and_comments(spark, data_dir))
+    return posts.post_features(*posts_and_comments(spark, data_dir, community))
 
 
-def post_scores_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_scores_long(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """The mean scores of posts with one row per sentiment, for distribution charts."""
-    return posts.means_long(post_features(spark, data_dir))
+    return posts.means_long(post_features(spark, data_dir, community))
 
 
-def post_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_score_histogram(
+    spark: SparkSession, data_dir: str, community: str | None = None
+) -> DataFrame:
     """Per community and sentiment, the share of posts whose mean lies in each of 25 bins."""
-    features = post_features(spark, data_dir)
+    features = post_features(spark, data_dir, community)
     return _of_posts(distributions.histogram(features, MEAN_COLUMNS, _PER_COMMUNITY))
 
 
-def post_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_score_density(
+    spark: SparkSession, data_dir: str, community: str | None = None
+) -> DataFrame:
     """The bars under ``post_score_kde``: the density of fully scored posts' means, in 50 bins."""
-    features = posts.fully_scored(post_features(spark, data_dir))
+    features = posts.fully_scored(post_features(spark, data_dir, community))
     return _of_posts(distributions.binned_density(features, MEAN_COLUMNS, _PER_COMMUNITY))
 
 
-def post_score_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_score_kde(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """Smooth density curves of the mean scores of each community's fully scored posts."""
-    features = posts.fully_scored(post_features(spark, data_dir))
+    features = posts.fully_scored(post_features(spark, data_dir, community))
     means = materialize(features.select("subreddit_name", *MEAN_COLUMNS), "post-means")
     return _of_posts(density.density_curves(means, MEAN_COLUMNS, _PER_COMMUNITY)).drop("bandwidth")
 
 
-def top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_posts(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """The ten most discussed posts of each community, with their label shares."""
-    return posts.top_posts(*posts_and_comments(spark, data_dir))
+    return posts.top_posts(*posts_and_comments(spark, data_dir, community))
 
 
-def diverging_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def diverging_counts(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """Positive against negative comments on each community's ten most discussed posts."""
-    return posts.diverging_counts(*posts_and_comments(spark, data_dir))
+    return posts.diverging_counts(*posts_and_comments(spark, data_dir, community))
 
 
-def stacked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_counts(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """Positive and negative comments on each community's five most discussed posts."""
-    return posts.stacked_counts(*posts_and_comments(spark, data_dir))
+    return posts.stacked_counts(*posts_and_comments(spark, data_dir, community))
 
 
 def _of_posts(report: DataFrame) -> DataFrame:

@@ -66,9 +66,9 @@ def trend_long(
     return trends.long_form(means)
 
 
-def mood_shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def mood_shift_days(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """Flag days on which a community's negativity breaks from that of the 30 days before."""
-    return trends.mood_shifts(*posts_and_comments(spark, data_dir))
+    return trends.mood_shifts(*posts_and_comments(spark, data_dir, community))
 
 
 def community_mood_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

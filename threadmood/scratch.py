@@ -16,13 +16,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A free path to write to, in a new scratch folder."""
+    return files.join(scratch_folder(spark, purpose), "rows")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, as a scratch Parquet table, and return a scan of it.
 
     Like a checkpoint this cuts lineage, but readers also get column pruning and a true size.
     """
     spark = rows.sparkSession
-    path = files.join(scratch_folder(spark, purpose), "rows")
+    path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -46,9 +46,9 @@ def stream_raw(spark: SparkSession, folder: str, schema: StructType, **options)
     return records.select(files.source_file_name(), landed_at, *_typed_fields(schema))
 
 
-def write_folder(rows: DataFrame, folder: str) -> None:
-    """Overwrite a folder with the rows, one file per task."""
-    rows.write.mode("overwrite").options(**_WRITING).csv(str(folder))
+def write_folder(rows: DataFrame, folder: str, mode: str = "error") -> None:
+    """Write the rows, one file per task, in Spark's save ``mode``."""
+    rows.write.mode(mode).options(**_WRITING).csv(str(folder))
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

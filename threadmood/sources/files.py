@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system, so that any path Spark can read will do."""
 
+from contextlib import closing
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,20 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file to a path that is still free."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file to a path that is still free."""
     system, origin = _locate(spark, source)
@@ -57,5 +73,5 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

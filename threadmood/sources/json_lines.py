@@ -68,9 +68,9 @@ def _parse_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     )
 
 
-def write_records(rows: DataFrame, folder: str) -> None:
-    """Overwrite a folder with one JSON object per row; times are ISO 8601 text in UTC."""
-    rows.write.mode("overwrite").options(**_ISO_UTC).json(str(folder))
+def write_records(rows: DataFrame, folder: str, mode: str = "error") -> None:
+    """Write one JSON object per row, in Spark's save ``mode``; times are ISO 8601 text in UTC."""
+    rows.write.mode(mode).options(**_ISO_UTC).json(str(folder))
 
 
 def read_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
