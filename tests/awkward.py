@@ -49,7 +49,8 @@ class _Maker(random.Random):
         return self.choice(CUTOFFS) if self.random() < 0.1 else NOW_EPOCH - back
 
     def padded(self, value):
-        return self.choice([value] * 12 + [f" {value}  ", f"\t{value}", value.upper(), " ", "", None])
+        untidy = [f" {value}  ", f"\t{value}", value.upper(), " ", "", None]
+        return self.choice([value] * 12 + untidy)
 
     def communities(self):
         return [support.community(name, self.choice([0, 1, 2, 2, 2])) for name in NAMES]
@@ -170,7 +171,8 @@ class _Maker(random.Random):
     def community_requests(self):
         names = [*NAMES, "bees", "Bees", " bees", "ants", None]
         kinds = ["add"] * 3 + ["delete"] * 2 + ["rename"]
-        return [support.request(2**40 + n, self.choice(kinds), self.choice(names)) for n in range(45)]
+        numbers = range(2**40, 2**40 + 45)
+        return [support.request(n, self.choice(kinds), self.choice(names)) for n in numbers]
 
     def model_weights(self):
         labels = {"sentiment": schemas.SENTIMENTS, "emotion": (*schemas.EMOTIONS, "boredom")}

@@ -17,8 +17,8 @@ NOW_EPOCH = int(NOW.timestamp())
 DAY = 86_400
 
 
-class Stopped(Exception):
-    """Stands for a job being killed."""
+class Stopped(InterruptedError):
+    """Stands for a job being cut off from its cluster or storage."""
 
 
 def at(epoch):

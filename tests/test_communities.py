@@ -16,7 +16,8 @@ def store(store_with):
 @pytest.fixture
 def requests(frame):
     def build(kind, *names):
-        return frame("community_requests", [request(at, kind, name) for at, name in enumerate(names)])
+        rows = [request(at, kind, name) for at, name in enumerate(names)]
+        return frame("community_requests", rows)
 
     return build
 
@@ -43,7 +44,7 @@ def test_only_communities_without_posts_are_deleted(store, requests):
 
 
 @pytest.mark.parametrize("table", ["forum_posts", "communities"])
-def test_a_stopped_purge_leaves_no_orphans_and_can_finish(store, requests, stop_before_write, table):
+def test_a_stopped_purge_leaves_no_orphans_and_resumes(store, requests, stop_before_write, table):
     stop_before_write(table)
     with pytest.raises(Stopped):
         communities.purge(store, requests("delete", "cats"))

@@ -121,13 +121,15 @@ def assert_clusters_are_settled(clustered, groups):
 
 
 def test_clusters_explain_most_of_the_spread(spark, sample_dir):
-    within, total = assert_clusters_are_settled(communities.cluster_communities(spark, sample_dir), 4)
+    clustered = communities.cluster_communities(spark, sample_dir)
+    within, total = assert_clusters_are_settled(clustered, 4)
     assert within < 0.5 * total
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 4])
 def test_few_distinct_profiles_each_get_a_cluster(spark, distinct):
-    rows = [(0.2, 0.5, 0.3)] * 300 + [(0.2, 0.5, 0.3 + 10.0**-n) for n in (1, 6, 12)[: distinct - 1]]
+    gaps = [0.0] * 300 + [1e-1, 1e-6, 1e-12][: distinct - 1]
+    rows = [(0.2, 0.5, 0.3 + gap) for gap in gaps]
     profiles = spark.createDataFrame(rows, list(MEAN_COLUMNS))
     assert_clusters_are_settled(clustering.cluster_profiles(profiles), distinct)
 

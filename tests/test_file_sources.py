@@ -35,8 +35,8 @@ def write(folder: Path, name: str, content: str) -> str:
 
 
 def json_records(folder):
-    lines = (line for path in Path(folder).glob("*.json") for line in path.read_bytes().splitlines())
-    return [json.loads(line) for line in lines]
+    contents = (path.read_bytes() for path in Path(folder).glob("*.json"))
+    return [json.loads(line) for content in contents for line in content.splitlines()]
 
 
 @pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\r\n", "\n\n", "\r\n\r\n"]])
@@ -69,7 +69,7 @@ def test_written_csv_reads_back_in_both_readers(spark, tmp_path):
 
 
 def test_corrupt_listing_lines_are_flagged_and_quarantined(spark, tmp_path):
-    sound = ['{"id": "a\\u00e9", "title": "", "created_utc": 5, "other": [1]}', ' {"score": null}\r']
+    sound = ['{"id": "a\\u00e9", "title": "", "created_utc": 5, "more": [1]}', ' {"score": null}\r']
     corrupt = [
         '{"id": "cut',
         '{"id": "a"}{"id": "b"}',

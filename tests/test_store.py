@@ -13,7 +13,7 @@ from threadmood.sources.store import Store
 
 @pytest.fixture
 def rows(frame):
-    return lambda **priorities: frame("communities", map(community, priorities, priorities.values()))
+    return lambda **tiers: frame("communities", map(community, tiers, tiers.values()))
 
 
 def test_writes_stack_on_the_starting_rows(store_with, rows):

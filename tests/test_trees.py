@@ -19,8 +19,8 @@ def walk_up(nodes):
 
 @pytest.mark.parametrize("stretch_rows", [1, trees.STRETCH_ROWS])
 def test_roots_and_depths_equal_a_walk(frame, settings, stretch_rows):
-    order = random.Random(1)
-    chain = [node(f"d{n}", parent=n and f"d{n - 1}", position=order.randrange(99)) for n in range(70)]
+    places = random.Random(1).choices(range(99), k=70)
+    chain = [node(f"d{n}", parent=n and f"d{n - 1}", position=at) for n, at in enumerate(places)]
     star = [node(f"s{n}", parent="d3") for n in range(40)]
     circle = [node(f"o{n}", parent=f"o{(n + 1) % 5}") for n in range(9)]
     strays = [

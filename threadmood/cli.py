@@ -46,6 +46,7 @@ _ARGUMENTS = {
     "--community": {"help": "report on this community only"},
     "--now": {"type": datetime.fromisoformat, "help": "end of trends (default: the wall clock)"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this size"},
     "--retire": {"action": "store_true", "help": "move consumed raw files to DATA/retired"},
     "--depth": {"type": int, "default": collection.DEFAULT_POLICY.depth},
     "--quota": {"type": int, "default": collection.DEFAULT_POLICY.quota},
@@ -147,12 +148,13 @@ def _from_database(spark, store, url):
 
 
 @_command("stream")
-def _stream(spark, stream, store, data, model, every, retire):
+def _stream(spark, stream, store, data, model, every, files_per_batch, retire):
     """Run a streaming job on the files that arrive in DATA."""
     target = Store(spark, store)
 
     def run(start, table, *arguments):
-        return [start(target, stream_table(spark, data, table), *arguments, every=every)]
+        arrivals = stream_table(spark, data, table, files_per_batch)
+        return [start(target, arrivals, *arguments, every=every)]
 
     starters = {
         "ingest": lambda: run(

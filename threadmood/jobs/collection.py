@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from threadmood.jobs.scoring import score_backlog
 from threadmood.models.base import TextModel
 from threadmood.operators import listings, tallies, threads
 from threadmood.operators.communities import top_priority
+from threadmood.operators.pruning import possible_matches
 from threadmood.scratch import materialize, reusable
 from threadmood.sources.store import Store
 
@@ -113,27 +116,42 @@ def fetch_runs(
     """Fetch the runs of ``entries`` in ascending order, yielding each number once it is stored."""
     runs = sorted(row.run_no for row in entries.select("run_no").distinct().collect())
     offers = None
-
-    def fetch(run_no: int) -> None:
-        nonlocal offers
-        admit_posts(store, entries, policy, run_no, f"{FETCHED}{run_no}")
-        if offers is None:
-            # Which comments a tree offers does not depend on the store, so all runs share them.
-            collectable = threads.collectable_comments(nodes, policy.comments_per_post)
-            offers = materialize(collectable, "offers")
-        _backfill(store, offers, f"{FETCHED}{run_no}")
-
     for run_no in runs:
         if not store.comments.has(f"{FETCHED}{run_no}"):
-            _with_retries(partial(fetch, run_no), policy)
+            fetch = partial(_fetch_run, store, entries, nodes, policy, run_no, offers)
+            offers = _with_retries(fetch, policy)
         yield run_no
 
 
-def _with_retries(fetch: Callable[[], None], policy: Policy) -> None:
+def _fetch_run(
+    store: Store,
+    entries: DataFrame,
+    nodes: DataFrame,
+    policy: Policy,
+    run_no: int,
+    offers: DataFrame | None,
+) -> DataFrame:
+    """Fetch one run, and return the comments that the trees offer for the next run to reuse."""
+    label = f"{FETCHED}{run_no}"
+    admitted = admit_posts(store, entries, policy, run_no, label)
+    if offers is None:
+        collectable = threads.collectable_comments(nodes, policy.comments_per_post)
+        offers = materialize(collectable, "offers")
+        _backfill(store, offers, label)
+    else:
+        # Older posts have had all that these trees offer, so only the new ones can gain.
+        _backfill(store, reusable(possible_matches(offers, admitted, "post_id"), "offers"), label)
+    return offers
+
+
+def _with_retries(fetch: Callable[[], DataFrame], policy: Policy) -> DataFrame:
+    """Try again after failures of the cluster or its storage; an invalid query fails at once."""
     for _ in range(policy.retries):
         try:
             return fetch()
-        except Exception:
+        except (AnalysisException, FileNotFoundError):
+            raise
+        except (Py4JJavaError, PySparkException, OSError):
             log.exception("The fetch failed; trying again in %s seconds", policy.retry_seconds)
             time.sleep(policy.retry_seconds)
     return fetch()

@@ -7,6 +7,7 @@ from threadmood import schemas
 from threadmood.functions.calendar import bucket_start, utc_date
 from threadmood.jobs.scoring import apply_outputs
 from threadmood.operators import tallies
+from threadmood.operators.pruning import possible_matches
 from threadmood.operators.trends import MEANS
 from threadmood.scratch import materialize
 from threadmood.sources.store import Store, Table
@@ -56,7 +57,9 @@ def refresh(store: Store, outputs: DataFrame) -> DataFrame:
 
     first_day = updated.agg(bucket_start(F.min("created_datetime"), "day")).scalar()
     recent = store.comments.read().where(F.col("created_datetime") >= first_day)
-    after = table.upsert(daily_rows(posts, recent).join(touched, KEY))
+    dated = recent.withColumn("day", utc_date("created_datetime"))
+    recomputed = daily_rows(posts, possible_matches(dated, touched, "day"))
+    after = table.upsert(recomputed.join(touched, KEY))
 
     counts_before = before.select(*KEY, F.col("comments_count").alias("comments_before"))
     return (

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from threadmood import schemas
 from threadmood.functions import forum
+from threadmood.operators.pruning import possible_matches
 from threadmood.operators.skew import first_per_group, lookup_join, one_per_key
 from threadmood.operators.tallies import or_zero
+from threadmood.scratch import reusable
 
 # The listings that sampling balances, in the order that settles ties; how far down a listing is
 # read; and how many posts a community may gain per run.
@@ -85,7 +87,7 @@ def listing_heads(
     heads = _heads(entries, depth)
     if listing is not None:
         heads = heads.where(F.col("fetch_type") == listing.lower())
-    return _fill_quota(heads, posts, _SNAPSHOT, ["listing_rank"], quota).select(*heads.columns)
+    return _first_unseen(heads, posts, quota)
 
 
 def balanced_sample(
@@ -103,12 +105,26 @@ def balanced_sample(
     communities take stays with the first by name.
     """
     wanted = entries.where(F.col("listing").isin(list(listings)))
+    heads = _heads(wanted, depth)
+    names = visited.select(F.col("name").alias("subreddit_name"))
+    # No listing is ever read past its own quota, which leaves a handful of rows per community.
     if run_no is None:
-        heads = _heads(wanted, depth).join(_newest_snapshots(wanted), list(_SNAPSHOT))
+        newest = reusable(_newest_snapshots(wanted).join(names, "subreddit_name", "semi"), "newest")
+        heads = possible_matches(heads, newest, *_SNAPSHOT)
+        shortlist = _first_unseen(heads, posts, quota).join(newest, list(_SNAPSHOT))
     else:
-        heads = _heads(wanted.where(F.col("run_no") == run_no), depth)
-    in_turn = heads.join(listing_order(visited, posts, listings), ["subreddit_name", "fetch_type"])
-    taken = _fill_quota(in_turn, posts, ["subreddit_name"], ["visit_order", "listing_rank"], quota)
+        heads = possible_matches(heads.where(F.col("run_no") == run_no), names, "subreddit_name")
+        shortlist = _first_unseen(heads, posts, quota)
+
+    turn = ["visit_order", "listing_rank", "post_id"]
+    entry_no = F.row_number().over(Window.partitionBy("subreddit_name", "post_id").orderBy(*turn))
+    first_entries = (
+        shortlist.join(listing_order(visited, posts, listings), ["subreddit_name", "fetch_type"])
+        .repartition("subreddit_name")  # one shuffle serves both windows
+        .withColumn("entry_no", entry_no)
+        .where(F.col("entry_no") == 1)
+    )
+    taken = first_per_group(first_entries, ["subreddit_name"], turn, quota)
     return one_per_key(taken.select(*schemas.POSTS.names), "post_id", prefer=["subreddit_name"])
 
 
@@ -148,26 +164,16 @@ def _newest_snapshots(entries: DataFrame) -> DataFrame:
 
 
 def _heads(entries: DataFrame, depth: int) -> DataFrame:
-    """The distinct entries down to ``depth``, which bounds the rows of every snapshot."""
-    shallow = entries.where(F.col("listing_rank") <= depth)
-    return as_posts(shallow, "run_no", "listing_rank").distinct()
+    return as_posts(entries.where(F.col("listing_rank") <= depth), "run_no", "listing_rank")
 
 
-def _fill_quota(
-    heads: DataFrame, posts: DataFrame, group: Sequence[str], order: Sequence[str], quota: int
-) -> DataFrame:
-    """Each group's first unseen posts. Stored posts and second entries of a post use no quota."""
-    full_order = [*order, "post_id", "title", "author", "score", "created_utc"]
-    entry_no = F.row_number().over(Window.partitionBy(*group, "post_id").orderBy(*full_order))
-    post_no = F.row_number().over(Window.partitionBy(*group).orderBy(*order, "post_id"))
-    return (
-        heads.join(posts.select("post_id"), "post_id", "left_anti")
-        .repartition(*group)  # one shuffle serves both windows
-        .withColumn("entry_no", entry_no)
-        .where(F.col("entry_no") == 1)
-        .withColumn("post_no", post_no)
-        .where(F.col("post_no") <= quota)
-    )
+def _first_unseen(heads: DataFrame, posts: DataFrame, quota: int) -> DataFrame:
+    """Each snapshot's first unseen posts. Stored posts and repeated entries use no quota."""
+    first_entries = one_per_key(heads, *_SNAPSHOT, "post_id", prefer=["listing_rank"])
+    stored = possible_matches(posts.select("post_id"), heads, "post_id")
+    unseen = first_entries.join(stored, "post_id", "left_anti")
+    taken = first_per_group(unseen, _SNAPSHOT, ["listing_rank", "post_id"], quota)
+    return taken.select(*heads.columns)
 
 
 def age_and_preview(entries: DataFrame, preview_length: int = 100) -> DataFrame:

@@ -21,12 +21,12 @@ _BITS_PER_KEY = 3
 _MIN_SIZE_RATIO = 8
 
 
-def possible_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def possible_matches(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """All rows of ``stored`` whose ``key`` is in ``batch``, and some others, without a shuffle.
 
     ``batch`` is read once more for this, so it should be a scan rather than a costly plan.
     """
-    keys = batch.select(key)
+    keys = batch.select(*key)
     return _sieve(stored, keys, "left_semi") if _filter_pays(stored, keys) else stored
 
 

@@ -15,7 +15,7 @@ MAX_SALTS = 1024
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, *, spread_by: str
 ) -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` with one row per key, without a hot task.
+    """Join many ``rows`` to a ``lookup`` with few rows per key, without a hot task.
 
     If a side is within Spark's broadcast limit, this is a plain join. Otherwise one pass over
     the key finds the hot keys; their rows are dealt over many tasks by the ``spread_by`` column,
@@ -28,9 +28,9 @@ def lookup_join(
     hot_keys = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(fingerprint.isin(hot_keys), min(4 * partitions, MAX_SALTS)).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def first_per_group(
@@ -53,12 +53,12 @@ def first_per_group(
     return cut(rows, *group)
 
 
-def one_per_key(rows: DataFrame, key: str, prefer: Sequence[str] = ()) -> DataFrame:
+def one_per_key(rows: DataFrame, *key: str, prefer: Sequence[str] = ()) -> DataFrame:
     """Keep the smallest row of each key, by the ``prefer`` columns and then by all others.
 
     This is an aggregation, so copies collapse before the shuffle, and the pick is the same
     whatever order the rows come in.
     """
-    ordered = [*prefer, *(name for name in rows.columns if name not in (key, *prefer))]
-    smallest = rows.groupBy(key).agg(F.min(F.struct(*ordered)).alias("row"))
-    return smallest.select(key, "row.*").select(*rows.columns)
+    ordered = [*prefer, *(name for name in rows.columns if name not in (*key, *prefer))]
+    smallest = rows.groupBy(*key).agg(F.min(F.struct(*ordered)).alias("row"))
+    return smallest.select(*(name if name in key else f"row.{name}" for name in rows.columns))

@@ -17,7 +17,17 @@ from threadmood.plans import (
     trends,
 )
 
-_AREAS = (trends, communities, distributions, posts, text, scoring, collection, maintenance, streams)
+_AREAS = (
+    trends,
+    communities,
+    distributions,
+    posts,
+    text,
+    scoring,
+    collection,
+    maintenance,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

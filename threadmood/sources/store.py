@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,20 +81,12 @@ class Table:
 
     def read(self, *, with_label: bool = False) -> DataFrame:
         """The current rows; ``with_label`` adds ``written_by``, the label of each row's write."""
-        live = self._live_writes()
-        rows = self._without_filled(self._all_rows(live), live)
-        upserts = [write for write in live if write.kind == "upsert"]
-        if upserts:
-            # An anti join, unlike picking the newest version, lets filters reach the scans.
-            newer = self._scan(upserts)
-            same_key = [rows[name] == newer[name] for name in self.key]
-            rows = rows.join(newer, [*same_key, rows.write_no < newer.write_no], "left_anti")
+        rows = self._current_rows(self._live_writes())
         return rows.drop("write_no") if with_label else rows.drop(*_STAMP)
 
     def versions(self) -> DataFrame:
         """The current rows and any that upserts displaced: enough to look up keys, and cheaper."""
-        live = self._live_writes()
-        return self._without_filled(self._all_rows(live), live).drop(*_STAMP)
+        return self._unfilled_rows(self._live_writes()).drop(*_STAMP)
 
     def written(self, prefix: str) -> DataFrame:
         """What the writes whose label has this prefix brought, as it was, with ``written_by``."""
@@ -114,7 +106,9 @@ class Table:
         Each new row takes the place of the one with its key. As those are known to be exactly the
         pending rows, readers drop them with a filter, where a plain upsert costs them a join.
         """
-        return self._write("fill", finish(self.read().where(F.isnull(self._pending))), label)
+        live = self._live_writes()
+        recent = self._current_rows(live).where(_since_last_fill(live)).drop(*_STAMP)
+        return self._write("fill", finish(recent.where(F.isnull(self._pending))), label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -200,11 +194,26 @@ class Table:
         start = start.withColumns({"write_no": F.lit(0), "written_by": F.lit("")})
         return start.union(self._scan(live)) if live else start
 
-    def _without_filled(self, rows: DataFrame, live: Sequence[_Write]) -> DataFrame:
-        last_fill = max((write.number for write in live if write.kind == "fill"), default=0)
-        if not last_fill:
+    def _unfilled_rows(self, live: Sequence[_Write]) -> DataFrame:
+        rows = self._all_rows(live)
+        if not any(write.kind == "fill" for write in live):
             return rows
-        return rows.where(F.isnotnull(self._pending) | (F.col("write_no") >= last_fill))
+        return rows.where(F.isnotnull(self._pending) | _since_last_fill(live))
+
+    def _current_rows(self, live: Sequence[_Write]) -> DataFrame:
+        rows = self._unfilled_rows(live)
+        upserts = [write for write in live if write.kind == "upsert"]
+        if not upserts:
+            return rows
+        # An anti join, unlike picking the newest version, lets filters reach the scans.
+        newer = self._scan(upserts)
+        same_key = [rows[name] == newer[name] for name in self.key]
+        return rows.join(newer, [*same_key, rows.write_no < newer.write_no], "left_anti")
+
+
+def _since_last_fill(live: Sequence[_Write]) -> Column:
+    last_fill = max((write.number for write in live if write.kind == "fill"), default=0)
+    return F.col("write_no") >= last_fill
 
 
 class Store:

@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmood.jobs.exports import raw_folder
 from threadmood.operators import normalize
 from threadmood.operators.normalize import Export
+from threadmood.operators.pruning import possible_matches
 from threadmood.operators.skew import lookup_join
 from threadmood.schemas import LONG, TEXT, TIMESTAMP, columns
+from threadmood.scratch import reusable
 from threadmood.sources import csv_files, files
 from threadmood.sources.store import Store, Table
 from threadmood.streaming.batches import for_each_batch
@@ -44,9 +46,11 @@ def start_raw_files(
 
         def consume(batch: DataFrame, label: str) -> None:
             versions = normalize.best_versions(batch, export, *_ARRIVAL).dropna(subset=export.key)
+            versions = reusable(versions, "arrived")
+            stored = possible_matches(table.read(), versions, export.key)
             if landing_log is not None:
                 versions = _with_logged_times(versions, landing_log, export)
-            table.upsert(_first_versions(versions, table.read(), export), label)
+            table.upsert(_first_versions(versions, stored, export), label)
 
         files.make_folder(store.spark, folder)
         options = archive if retire else {}
@@ -87,8 +91,8 @@ def _first_versions(arrived: DataFrame, stored: DataFrame, export: Export) -> Da
     new = arrived.groupBy(export.key).agg(
         F.min(version).alias("new"), F.sum("records").alias("new_records")
     )
-    merged = new.join(stored.select(export.key, version.alias("old"), "records"), export.key, "left")
-    merged = merged.select(
+    old = stored.select(export.key, version.alias("old"), "records")
+    merged = new.join(old, export.key, "left").select(
         export.key,
         F.least("new", "old").alias("first"),
         (F.col("new_records") + F.coalesce("records", F.lit(0))).alias("records"),
