@@ -60,7 +60,7 @@ def test_only_csv_files_count(spark, tmp_path):
 
 
 def test_written_csv_reads_back_in_both_readers(spark, tmp_path):
-    texts = [" edges ", '"', '""', "\\", '\\"', "a,b", "\r\n", "x\r", "#", "é😀", None]
+    texts = [" edges ", '"', '""', "\\", '\\"', "a,b", "\r\n", "x\r", "#", "é😀", '\0"', None]
     rows = [(str(at), text, at, None) for at, text in enumerate(texts)]
     for _ in range(2):
         csv_files.write_folder(spark.createDataFrame(rows, SCHEMA), tmp_path, "overwrite")

@@ -14,12 +14,17 @@ from threadmood.sources.tables import ANY_FILE_AGE
 # Quotes are doubled and a backslash is ordinary. The line end is pinned: left to guess it, Spark
 # rewrites line breaks inside quoted text and loses records of files that mix LF and CRLF.
 DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timeZone": "UTC"}
-_READING = DIALECT | {"multiLine": True, "ignoreLeadingWhiteSpace": True, "pathGlobFilter": "*.csv"}
-# Quoting everything keeps the blanks at the edges of a value.
+_READING = DIALECT | {
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": True,
+    "charToEscapeQuoteEscaping": '"',  # unset, it is NUL, which then vanishes from quoted text
+    "pathGlobFilter": "*.csv",
+}
 _WRITING = DIALECT | {
-    "quoteAll": True,
+    "quoteAll": True,  # keeps the blanks at the edges of a value
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 250_000,
 }
 
 # Spark puts the text of a record with too few or too many fields into this column.
@@ -47,7 +52,7 @@ def stream_raw(spark: SparkSession, folder: str, schema: StructType, **options)
 
 
 def write_folder(rows: DataFrame, folder: str, mode: str = "error") -> None:
-    """Write the rows, one file per task, in Spark's save ``mode``."""
+    """Write the rows as files of bounded size, in Spark's save ``mode``."""
     rows.write.mode(mode).options(**_WRITING).csv(str(folder))
 
 
