@@ -7,7 +7,8 @@ import pytest
 from tests import awkward, support
 from threadmood.models.word_weights import sentiment_model
 from threadmood.session import get_session
-from threadmood.sources.store import Store, Table
+from threadmood.sources.store import Store
+from threadmood.sources.table import Table
 
 
 @pytest.fixture(scope="session")

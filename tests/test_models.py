@@ -14,7 +14,7 @@ from threadmood.models.base import PythonModel
 from threadmood.models.word_weights import BIAS_TOKEN, WordWeightModel
 from threadmood.operators import scoring, topics
 from threadmood.schemas import SENTIMENT_COLUMNS, SENTIMENTS
-from threadmood.sources.tables import read_table
+from threadmood.sources.parquet import read_table
 
 BODIES = ["", " ", "😀", "GOOD good", "goodbad", "bad3goodébad", " a" * 511 + " bad good"]
 BODIES += ["\N{KELVIN SIGN}good"]
@@ -39,6 +39,13 @@ def test_word_weights_equal_a_direct_sum(frame, texts, max_broadcast, max_tokens
         assert logits == list(np.add([2 * tokens.count("bad"), 0, 2 * tokens.count("good")], bias))
 
 
+@pytest.mark.parametrize(("weights", "body"), [([], "good"), (WEIGHTS, ""), (WEIGHTS, None)])
+def test_without_weights_or_text_a_comment_is_neutral(frame, weights, body):
+    model = WordWeightModel(frame("model_weights", weights), "sentiment", SENTIMENTS)
+    scored = scoring.with_sentiment(frame("forum_comments", [comment("a", body=body)]), model)
+    assert values(scored, "pred_label") == ["neutral"]
+
+
 def test_any_function_can_be_the_model_with_any_labels(texts):
     def load():
         return lambda batch: [[len(text), 3.0] if len(batch) <= 3 else None for text in batch]

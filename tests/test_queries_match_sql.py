@@ -16,7 +16,7 @@ from threadmood.plans import (
     trends_sql,
 )
 from threadmood.plans.catalog import all_queries
-from threadmood.sources.tables import read_table
+from threadmood.sources.parquet import read_table
 
 QUERIES = all_queries()
 

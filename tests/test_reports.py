@@ -22,8 +22,8 @@ from threadmood.plans import distributions as distribution_plans
 from threadmood.plans import trends as trend_plans
 from threadmood.plans.maintenance import store_audit
 from threadmood.plans.maintenance_sql import STORE_AUDIT
+from threadmood.sources.parquet import read_table
 from threadmood.sources.store import Store
-from threadmood.sources.tables import read_table
 
 
 def test_the_cutoff_is_exact_and_there_is_no_upper_bound(spark, data_dir):

@@ -1,3 +1,4 @@
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import comment, community, values
 from threadmood import schemas
 from threadmood.scratch import materialize
-from threadmood.sources import store as store_module
+from threadmood.sources import table as table_module
 from threadmood.sources.store import Store
 
 
@@ -64,13 +65,34 @@ def test_fill_replaces_only_the_rows_pending_at_the_time(store_with, frame):
     assert values(table.read(), "comment_id", "pred_label") == expected
 
 
+def folders_of(table):
+    return {Path(path).parent for path in table.read().inputFiles()}
+
+
 def test_many_writes_are_compacted(store_with, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LIVE_WRITES", 3)
+    monkeypatch.setattr(table_module, "COMPACT_AFTER_WRITES", 3)
     table = store_with().communities
     for priority in range(3):
         table.upsert(rows(dogs=priority))
     assert values(table.read()) == [("cats", 0), ("dogs", 2)]
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+    assert len(folders_of(table)) == 1
+
+
+def test_small_changes_do_not_rewrite_a_large_table(store_with, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER_WRITES", 1)
+    table = store_with(communities=[community(f"name{n}") for n in range(20_000)]).communities
+    table.append(rows(dogs=0))
+    assert len(folders_of(table)) == 2
+
+
+def test_compaction_gives_each_file_its_own_stretch_of_time(spark, awkward_dir, settings):
+    table = Store.working_copy(spark, awkward_dir).comments
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        table.compact()
+    per_file = table.read().groupBy(F.col("_metadata.file_name").alias("file"))
+    spans = values(per_file.agg(F.min("created_utc"), F.max("created_utc")).drop("file"))
+    assert len(spans) > 1
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
 
 
 def test_bad_writes_are_refused(store_with, rows):

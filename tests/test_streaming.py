@@ -23,8 +23,9 @@ from tests.support import (
 from threadmood.jobs.collection import Policy, admitted_posts
 from threadmood.models.word_weights import sentiment_model
 from threadmood.plans import streams_sql
-from threadmood.sources.store import Store, Table
-from threadmood.sources.tables import read_table, stream_table
+from threadmood.sources.parquet import read_table, stream_table
+from threadmood.sources.store import Store
+from threadmood.sources.table import Table
 from threadmood.streaming import collection, raw_files, requests, scoring, summary, trends
 
 

@@ -16,8 +16,8 @@ from threadmood.plans.catalog import all_queries
 from threadmood.session import get_session
 from threadmood.sources import csv_files, files, json_lines
 from threadmood.sources.database import Database
+from threadmood.sources.parquet import read_table, stream_table
 from threadmood.sources.store import Store
-from threadmood.sources.tables import read_table, stream_table
 from threadmood.streaming.collection import start_ingest, start_top_up
 from threadmood.streaming.raw_files import start_raw_files
 from threadmood.streaming.requests import start_requests

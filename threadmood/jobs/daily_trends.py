@@ -10,7 +10,8 @@ from threadmood.operators import tallies
 from threadmood.operators.pruning import possible_matches
 from threadmood.operators.trends import MEANS
 from threadmood.scratch import materialize
-from threadmood.sources.store import Store, Table
+from threadmood.sources.store import Store
+from threadmood.sources.table import Table
 
 KEY = ["subreddit_name", "day"]
 SCHEMA = schemas.columns(

@@ -15,7 +15,7 @@ from threadmood.models.word_weights import BIAS_TOKEN, WordWeightModel
 from threadmood.operators import terms
 from threadmood.operators.scoring import with_sentiment
 from threadmood.sources import files, json_lines
-from threadmood.sources.tables import read_table
+from threadmood.sources.parquet import read_table
 
 # Learned weights are multiples of this, so that their sums are exact in any order.
 _WEIGHT_STEP = 2.0**-20

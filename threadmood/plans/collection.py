@@ -8,8 +8,8 @@ from threadmood.models.word_weights import sentiment_model
 from threadmood.operators import listings, threads, trees
 from threadmood.operators.communities import top_priority
 from threadmood.plans.inputs import communities_and_posts, posts_and_comments, stored_posts
+from threadmood.sources.parquet import read_table
 from threadmood.sources.store import Store
-from threadmood.sources.tables import read_table
 
 
 def listing_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from threadmood.operators import scoring
 from threadmood.plans.inputs import SNAPSHOT_TIME, posts_and_comments, stored_comments
 from threadmood.schemas import SENTIMENT_COLUMNS, SENTIMENTS
 from threadmood.scratch import scratch_folder
+from threadmood.sources.parquet import read_table
 from threadmood.sources.store import Store
-from threadmood.sources.tables import read_table
 
 NEWEST_WEEK = SNAPSHOT_TIME - timedelta(days=7)
 

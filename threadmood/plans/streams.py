@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmood.jobs.collection import admitted_posts
 from threadmood.models.base import TextModel
 from threadmood.models.word_weights import sentiment_model
+from threadmood.sources.parquet import read_table, stream_table
 from threadmood.sources.store import Store
-from threadmood.sources.tables import read_table, stream_table
 from threadmood.streaming import collection, requests, scoring, summary, trends
 
 

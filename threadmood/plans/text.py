@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmood.functions.text import shouted_word_count
 from threadmood.operators import normalize, terms, topics
 from threadmood.plans.inputs import posts_and_comments, stored_comments
-from threadmood.sources.tables import read_table
+from threadmood.sources.parquet import read_table
 
 
 def caps_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmood.jobs import daily_trends
 from threadmood.operators import trends
 from threadmood.plans.inputs import SNAPSHOT_TIME, posts_and_comments
+from threadmood.sources.parquet import read_table
 from threadmood.sources.store import Store
-from threadmood.sources.tables import read_table
 
 Now = datetime | None
 
@@ -18,6 +18,7 @@ def trend_report(
 ) -> DataFrame:
     """Hourly, daily, weekly and monthly mean sentiment per community, with moving averages."""
     means = trends.sentiment_trends(*posts_and_comments(spark, data_dir), now, community)
+    # The moving averages leave each series in one partition, so a local sort puts it in order.
     return trends.with_moving_averages(means).sortWithinPartitions(*trends.SERIES, "bucket")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from threadmood import schemas
 from threadmood.sources import files
-from threadmood.sources.tables import ANY_FILE_AGE
+from threadmood.sources.parquet import ANY_FILE_AGE
 
 # Quotes are doubled and a backslash is ordinary. The line end is pinned: left to guess it, Spark
 # rewrites line breaks inside quoted text and loses records of files that mix LF and CRLF.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmood import schemas
 from threadmood.functions.calendar import HOUR
 from threadmood.scratch import is_local, scratch_folder
-from threadmood.sources.tables import empty_table
+from threadmood.sources.parquet import empty_table
 
 URL_SETTING = "spark.threadmood.jdbc.url"
 

@@ -1,223 +1,26 @@
-"""The store: communities, posts and comments as folders of Parquet.
+"""The store: communities, posts and comments, and the side tables that jobs keep next to them."""
 
-Parquet cannot be changed in place, so each write to a table is one more numbered folder, and it
-counts once Spark has put its ``_SUCCESS`` marker there::
-
-    store/forum_comments.parquet                      rows to start from (optional)
-    store/forum_comments/000001-append-fetched.7
-    store/forum_comments/000002-fill-scored.7
-
-A write therefore costs what it changes, a stopped write is invisible, and a DataFrame keeps
-showing the rows that the table had when it was read. A table takes one writer at a time.
-"""
-
-import re
-import uuid
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from threadmood import schemas
 from threadmood.scratch import scratch_folder
 from threadmood.sources import files
-from threadmood.sources.tables import empty_table
-
-# A table is compacted once this many folders are needed to read it.
-MAX_LIVE_WRITES = 100
-
-_FOLDER_NAME = re.compile(r"(\d+)-(append|upsert|fill|replace|clear)-([\w.-]+)", re.ASCII)
-# Every stored row carries the number and the label of its write.
-_STAMP = {"write_no": schemas.INT, "written_by": schemas.TEXT}
-
-
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    label: str
-    path: str
-
-    @property
-    def is_whole_table(self) -> bool:
-        return self.kind in ("replace", "clear")
-
-
-class Table:
-    """A keyed table that takes appends, upserts and replacements.
-
-    A write may carry a ``label``. A label is written once: using it again writes nothing and
-    returns the rows of the first time, which is what makes retries and replays harmless.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        key: Sequence[str],
-        *,
-        pending: str | None = None,
-        base: "Table | None" = None,
-        must_exist: bool = False,
-    ):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self.name = self.folder.rpartition("/")[2]
-        self.schema = schema
-        self.key = list(key)
-        self._pending = pending
-        self._base = base
-        self._must_exist = must_exist
-
-    def exists(self) -> bool:
-        """Whether the table has been created, with or without rows."""
-        return bool(self._live_writes()) or self._has_starting_rows()
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return bool(self._labelled(lambda other: other == label))
-
-    def read(self, *, with_label: bool = False) -> DataFrame:
-        """The current rows; ``with_label`` adds ``written_by``, the label of each row's write."""
-        rows = self._current_rows(self._live_writes())
-        return rows.drop("write_no") if with_label else rows.drop(*_STAMP)
-
-    def versions(self) -> DataFrame:
-        """The current rows and any that upserts displaced: enough to look up keys, and cheaper."""
-        return self._unfilled_rows(self._live_writes()).drop(*_STAMP)
-
-    def written(self, prefix: str) -> DataFrame:
-        """What the writes whose label has this prefix brought, as it was, with ``written_by``."""
-        return self._scan(self._labelled(lambda label: label.startswith(prefix))).drop("write_no")
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows whose keys are new, and return them as stored."""
-        return self._write("append", rows, label)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows that take the place of any with the same key, and return them as stored."""
-        return self._write("upsert", rows, label)
-
-    def fill(self, finish: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
-        """Upsert what ``finish`` makes of all rows whose ``pending`` column is still null.
-
-        Each new row takes the place of the one with its key. As those are known to be exactly the
-        pending rows, readers drop them with a filter, where a plain upsert costs them a join.
-        """
-        live = self._live_writes()
-        recent = self._current_rows(live).where(_since_last_fill(live)).drop(*_STAMP)
-        return self._write("fill", finish(recent.where(F.isnull(self._pending))), label)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write("replace", rows, label)
-
-    def clear(self) -> None:
-        """Leave the table readable, typed and empty, with all labels free again."""
-        self._write("clear", empty_table(self.spark, self.schema), None)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one folder, so that readers need no join."""
-        self.replace(self.read())
-
-    def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
-        label = label or uuid.uuid4().hex
-        finished = self._labelled(lambda other: other == label)
-        if finished:
-            return self.spark.read.schema(self.schema).parquet(finished[0].path)
-        number = max((write.number for write in self._attempts()), default=0) + 1
-        name = f"{number:06d}-{kind}-{label}"
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
-        path = files.join(self.folder, name)
-        # Selecting by name first fails on a missing column, which `to` would fill with nulls.
-        typed = rows.select(*self.schema.names).to(self.schema)
-        stamped = typed.withColumns({"write_no": F.lit(number), "written_by": F.lit(label)})
-        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        if len(self._live_writes()) >= MAX_LIVE_WRITES:
-            self.compact()
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def _attempts(self) -> list[_Write]:
-        """Every write that was begun, finished or not, oldest first."""
-        matches = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.folder))
-        return sorted(
-            _Write(int(match[1]), match[2], match[3], files.join(self.folder, match[0]))
-            for match in matches
-            if match
-        )
-
-    def _is_finished(self, write: _Write) -> bool:
-        return files.exists(self.spark, files.join(write.path, "_SUCCESS"))
-
-    def _labelled(self, is_wanted: Callable[[str], bool]) -> list[_Write]:
-        """The finished writes with a wanted label since the table was last cleared."""
-        found = []
-        for write in reversed(self._attempts()):
-            if write.kind == "clear" and self._is_finished(write):
-                break
-            if is_wanted(write.label) and self._is_finished(write):
-                found.append(write)
-        return found
-
-    def _live_writes(self) -> list[_Write]:
-        """The finished writes from the last one that set the whole table on, oldest first."""
-        live = []
-        for write in filter(self._is_finished, reversed(self._attempts())):
-            live.insert(0, write)
-            if write.is_whole_table:
-                break
-        return live
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = schemas.columns(self.schema, **_STAMP)
-        if not writes:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(write.path for write in writes))
-
-    def _has_starting_rows(self) -> bool:
-        if self._base:
-            return self._base.exists()
-        return files.exists(self.spark, f"{self.folder}.parquet")
-
-    def _all_rows(self, live: Sequence[_Write]) -> DataFrame:
-        if (live and live[0].is_whole_table) or not self._has_starting_rows():
-            if self._must_exist and not live:
-                raise FileNotFoundError(f"No table at {(self._base or self).folder}")
-            return self._scan(live)
-        if self._base:
-            start = self._base.read()
-        else:
-            start = self.spark.read.schema(self.schema).parquet(f"{self.folder}.parquet")
-        start = start.withColumns({"write_no": F.lit(0), "written_by": F.lit("")})
-        return start.union(self._scan(live)) if live else start
-
-    def _unfilled_rows(self, live: Sequence[_Write]) -> DataFrame:
-        rows = self._all_rows(live)
-        if not any(write.kind == "fill" for write in live):
-            return rows
-        return rows.where(F.isnotnull(self._pending) | _since_last_fill(live))
-
-    def _current_rows(self, live: Sequence[_Write]) -> DataFrame:
-        rows = self._unfilled_rows(live)
-        upserts = [write for write in live if write.kind == "upsert"]
-        if not upserts:
-            return rows
-        # An anti join, unlike picking the newest version, lets filters reach the scans.
-        newer = self._scan(upserts)
-        same_key = [rows[name] == newer[name] for name in self.key]
-        return rows.join(newer, [*same_key, rows.write_no < newer.write_no], "left_anti")
-
+from threadmood.sources.table import Table
 
-def _since_last_fill(live: Sequence[_Write]) -> Column:
-    last_fill = max((write.number for write in live if write.kind == "fill"), default=0)
-    return F.col("write_no") >= last_fill
+_LAYOUTS = {
+    "communities": {"key": ["name"]},
+    "forum_posts": {"key": ["post_id"], "cluster_by": "subreddit_name"},
+    "forum_comments": {
+        "key": ["comment_id"],
+        "cluster_by": "created_datetime",
+        "pending": "pred_label",
+    },
+}
 
 
 class Store:
-    """The three tables under ``root``, and the side tables that jobs keep next to them.
+    """The tables under ``root``.
 
     With a ``base`` the store starts from the rows of another store, which it only reads.
     """
@@ -226,9 +29,9 @@ class Store:
         self.spark = spark
         self.root = str(root)
         self._base = base
-        self.communities = self._main_table("communities", "name")
-        self.posts = self._main_table("forum_posts", "post_id")
-        self.comments = self._main_table("forum_comments", "comment_id", pending="pred_label")
+        self.communities = self._main_table("communities")
+        self.posts = self._main_table("forum_posts")
+        self.comments = self._main_table("forum_comments")
 
     @classmethod
     def working_copy(cls, spark: SparkSession, root: str) -> "Store":
@@ -252,15 +55,14 @@ class Store:
 
     def reset(self) -> None:
         """Empty the side tables, then the three tables, children first to leave no orphans."""
-        main = {table.name for table in self.tables}
         for name in files.names_in(self.spark, self.root):
             side_table = self.side_table(name, StructType())
-            if name not in main and side_table.exists():
+            if name not in _LAYOUTS and side_table.exists():
                 side_table.clear()
         for table in reversed(self.tables):
             table.clear()
 
-    def _main_table(self, name: str, key: str, pending: str | None = None) -> Table:
-        base = self._base._main_table(name, key, pending) if self._base else None
+    def _main_table(self, name: str) -> Table:
+        base = self._base._main_table(name) if self._base else None
         folder, schema = files.join(self.root, name), schemas.TABLES[name]
-        return Table(self.spark, folder, schema, [key], pending=pending, base=base, must_exist=True)
+        return Table(self.spark, folder, schema, **_LAYOUTS[name], base=base, must_exist=True)

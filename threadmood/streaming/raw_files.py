@@ -14,7 +14,8 @@ from threadmood.operators.skew import lookup_join
 from threadmood.schemas import LONG, TEXT, TIMESTAMP, columns
 from threadmood.scratch import reusable
 from threadmood.sources import csv_files, files
-from threadmood.sources.store import Store, Table
+from threadmood.sources.store import Store
+from threadmood.sources.table import Table
 from threadmood.streaming.batches import for_each_batch
 
 _ARRIVAL = ("landed_at", "file_name")

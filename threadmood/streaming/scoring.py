@@ -8,7 +8,8 @@ from threadmood.operators import scoring
 from threadmood.operators.pruning import possible_matches
 from threadmood.operators.skew import one_per_key
 from threadmood.schemas import COMMENT_SCORES
-from threadmood.sources.store import Store, Table
+from threadmood.sources.store import Store
+from threadmood.sources.table import Table
 from threadmood.streaming.batches import for_each_batch
 
 

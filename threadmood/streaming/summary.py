@@ -8,7 +8,8 @@ from threadmood.operators import tallies
 from threadmood.operators.pruning import possible_matches
 from threadmood.operators.scoring import newest_predictions
 from threadmood.schemas import LONG, TEXT, columns
-from threadmood.sources.store import Store, Table
+from threadmood.sources.store import Store
+from threadmood.sources.table import Table
 from threadmood.streaming.batches import for_each_batch
 
 COUNTS = ("comments_count", "relabelled_count", "positive_count", "negative_count")

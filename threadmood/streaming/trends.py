@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmood import schemas
 from threadmood.functions.calendar import GRAINS, bucket_start
 from threadmood.operators import tallies, trends
-from threadmood.sources.store import Store, Table
+from threadmood.sources.store import Store
+from threadmood.sources.table import Table
 from threadmood.streaming.batches import for_each_batch
 
 SCHEMA = schemas.columns(subreddit_name=schemas.TEXT, hour=schemas.TIMESTAMP, **tallies.TALLY_TYPES)
