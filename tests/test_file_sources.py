@@ -7,9 +7,9 @@ import pytest
 
 from tests.support import NOW, post, values
 from threadmood import schemas
-from threadmood.jobs import landing
+from threadmood.jobs import landing, transfer
 from threadmood.plans.communities import fetch_type_counts
-from threadmood.sources import csv_files, json_lines
+from threadmood.sources import csv_files
 
 SCHEMA = schemas.columns(id=schemas.TEXT, text=schemas.TEXT, votes=schemas.INT, karma=schemas.LONG)
 
@@ -111,11 +111,13 @@ def test_threads_drop_stubs_and_report_skipped_fetches(spark, tmp_path):
     assert reasons == ["fetch_failed", "no_post_id", "corrupt"]
 
 
-def test_exported_json_keeps_types_and_text(frame, tmp_path):
+def test_exported_json_keeps_types_and_text(store_with, tmp_path):
     row = post("007", title=' "a"\\\x01\n😀 ', author="")
-    json_lines.write_records(frame("forum_posts", [row]), tmp_path, "overwrite")
+    posts = store_with(forum_posts=[row]).posts
+    for _ in range(2):
+        transfer.to_json(posts, tmp_path)
     written_time = NOW.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    assert json_records(tmp_path) == [row | {"created_datetime": written_time}]
+    assert json_records(tmp_path / "forum_posts.json") == [row | {"created_datetime": written_time}]
 
 
 def test_fetch_type_counts_are_also_delivered_as_json(spark, data_dir, tmp_path):

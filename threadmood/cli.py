@@ -35,7 +35,7 @@ _STREAMS = ("ingest", "comments", "scoring", "trends", "summary", "requests", "r
 # Every parameter that a command can have after its session. Options start with dashes.
 _ARGUMENTS = {
     "store": {"help": "the store's folder"},
-    "data": {"help": "the folder with the input tables or files"},
+    "data": {"help": "the folder of tables or files"},
     "query": {"metavar": "query", "choices": sorted(all_queries()), "help": "see `queries`"},
     "stream": {"choices": _STREAMS},
     "names": {"nargs": "+", "help": "community names, exactly as stored"},
@@ -135,6 +135,13 @@ def _collect(spark, store, data, model, depth, quota):
     return collection.collection_loop(Store(spark, store), *feeds, *settings)
 
 
+@_command("export")
+def _export(spark, store, data):
+    """Write the three tables to DATA as JSON lines."""
+    for table in Store(spark, store).tables:
+        transfer.to_json(table, data)
+
+
 @_command("to-database")
 def _to_database(spark, store, url):
     """Make a database a copy of the store."""

@@ -114,6 +114,7 @@ def fetch_runs(
     store: Store, entries: DataFrame, nodes: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> Iterator[int]:
     """Fetch the runs of ``entries`` in ascending order, yielding each number once it is stored."""
+    # Runs build on each other, so their numbers, and nothing else, are needed here.
     runs = sorted(row.run_no for row in entries.select("run_no").distinct().collect())
     offers = None
     for run_no in runs:

@@ -5,6 +5,7 @@ without them.
 """
 
 import json
+import os
 import posixpath
 from collections.abc import Sequence
 from pathlib import Path
@@ -73,6 +74,8 @@ def _load_onnx(folder: str, max_tokens: int, pad_id: int) -> Predict:
     import onnxruntime
     from tokenizers import Tokenizer
 
+    # Spark already runs a task per core, so a thread pool in each task would only get in the way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     files = _local_copy(folder)
     tokenizer = Tokenizer.from_file(str(files / "tokenizer.json"))
     tokenizer.enable_truncation(max_tokens)

@@ -3,6 +3,8 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+MAX_COLLECTED_BYTES = 64 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes and the columns in use; no job is run."""
@@ -16,6 +18,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All of ``rows`` if there are at most ``max_rows``; else None, and the caller must join."""
+    """All of ``rows`` if they are few and small enough; else None, and the caller must join."""
     probe = rows.limit(max_rows + 1).toArrow()
-    return probe if probe.num_rows <= max_rows else None
+    return probe if probe.num_rows <= max_rows and probe.nbytes <= MAX_COLLECTED_BYTES else None

@@ -85,7 +85,7 @@ class Database:
         raise RuntimeError(f"Could not write exactly {expected} rows to {name}")
 
     def _slices(self, table: str, column: str, step: int) -> list[str]:
-        """Conditions that split a table evenly, from counts per step made by the database."""
+        """Conditions that split a table evenly, from the database's own counts per hour or tier."""
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         value = dialect.quoteIdentifier(column)
         cells = f"SELECT FLOOR({value} / {step}) AS cell FROM {table} WHERE {value} IS NOT NULL"

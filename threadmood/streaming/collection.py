@@ -30,7 +30,7 @@ def start_ingest(
     """
 
     def ingest(batch: DataFrame, _label: str) -> list[int]:
-        return list(fetch_runs(store, batch, read_nodes(), policy))
+        return list(fetch_runs(store, reusable(batch, "entries"), read_nodes(), policy))
 
     return for_each_batch(store, "ingest", entries.drop("selftext"), ingest, every)
 
