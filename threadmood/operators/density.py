@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.operators.skew import lookup_join
+from threadmood.scratch import reusable
 
 # Terms of the series. Wherever the density matters, 14 leave a relative error near 1e-13,
 # which is that of summing the kernels directly, and 4 leave less than 0.5%.
@@ -42,22 +43,23 @@ def density_curves(
     The ``bandwidth`` follows Scott's rule: the sample deviation times ``count ** -0.2``. Fewer
     than two values, or values that do not vary, give no curve. ``rows`` is read more than once.
     """
-    curve = [*group, "sentiment", "count", "bandwidth"]
+    curve = [*group, "sentiment"]
+    shape = [F.max(name).alias(name) for name in ("count", "bandwidth")]
     width = F.col("bandwidth") / _CELLS_PER_BANDWIDTH
     placed = (
         _with_bandwidths(rows, values, group)
         .withColumn("centre", F.rint(F.col("value") / width) * width)
         .withColumn("offset", (F.col("value") - F.col("centre")) / F.col("bandwidth"))
     )
-    cells = placed.groupBy(*curve, "centre").agg(*_moments(F.col("offset"), terms))
+    cells = placed.groupBy(*curve, "centre").agg(*shape, *_moments(F.col("offset"), terms))
     # A curve's cells are brought together first, so that cells times points is never shuffled.
     at_points = (
-        cells.repartition(*group, "sentiment")
+        cells.repartition(*curve)
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .withColumn("distance", (F.col("point") / steps - F.col("centre")) / F.col("bandwidth"))
     )
     summed = at_points.groupBy(*curve, "point").agg(
-        F.sum(_kernel_sum(F.col("distance"), terms)).alias("kernels")
+        *shape, F.sum(_kernel_sum(F.col("distance"), terms)).alias("kernels")
     )
     density = F.col("kernels") / (F.col("count") * F.col("bandwidth") * math.sqrt(2 * math.pi))
     return summed.select(
@@ -81,6 +83,8 @@ def _with_bandwidths(rows: DataFrame, values: Sequence[str], group: Sequence[str
 
     shapes = rows.groupBy(*group).agg(F.struct(*map(shape, values)).alias("shape"))
     if group:
+        # Cells follow from the bandwidth, whose last digit could change if a lost task redid it.
+        shapes = reusable(shapes, "bandwidths")
         identified = rows.withColumn("row_hash", F.hash(*rows.columns))
         shaped = lookup_join(identified, shapes, group, "inner", spread_by="row_hash")
     else:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmood.operators.sizes import fits_broadcast
 from threadmood.schemas import DOUBLE, LONG, SENTIMENTS
 
 # The order in which trend reports show the three means.
@@ -54,8 +55,10 @@ def with_community(per_post: DataFrame, posts: DataFrame) -> DataFrame:
 
 def by_community(posts: DataFrame, comments: DataFrame, **keys: Column) -> DataFrame:
     """Tally labelled comments per community and any further named keys."""
-    per_post = tally(comments.withColumns(keys), "post_id", *keys)
-    return merge(with_community(per_post, posts), "subreddit_name", *keys)
+    keyed, homes = comments.withColumns(keys), posts.select("post_id", "subreddit_name")
+    if fits_broadcast(homes):
+        return tally(keyed.join(F.broadcast(homes), "post_id"), "subreddit_name", *keys)
+    return merge(tally(keyed, "post_id", *keys).join(homes, "post_id"), "subreddit_name", *keys)
 
 
 def mean(label: str) -> Column:

@@ -36,12 +36,12 @@ def sentiment_trends(
     posts, comments = narrow_to(community, posts, comments)
     created = F.col("created_datetime")
     cutoffs = {grain: cutoff(now, days) for grain, days in look_back_days.items()}
-    starts = [
-        F.when(created >= since, bucket_start(created, grain)).alias(grain)
+    starts = {
+        grain: F.when(created >= since, bucket_start(created, grain))
         for grain, since in cutoffs.items()
-    ]
-    per_post = tallies.tally(comments.where(created >= min(cutoffs.values())), "post_id", *starts)
-    buckets = _merge_per_grain(tallies.with_community(per_post, posts), list(cutoffs))
+    }
+    recent = comments.where(created >= min(cutoffs.values()))
+    buckets = _merge_per_grain(tallies.by_community(posts, recent, **starts), list(starts))
     return buckets.select(*SERIES, "bucket", *tallies.means())
 
 
@@ -71,8 +71,12 @@ def roll_up(hourly: DataFrame, grains: Sequence[str]) -> DataFrame:
 
 def _merge_per_grain(tallied: DataFrame, grains: Sequence[str]) -> DataFrame:
     """Merge tallies that hold a bucket start per grain, null where the grain skips the row."""
-    kept = ["subreddit_name", *tallies.TALLY_TYPES]
-    per_grain = tallied.unpivot(kept, list(grains), "grain", "start").dropna(subset="start")
+    if len(grains) == 1:
+        # Without the unpivot Spark sees when the rows are grouped already, and saves a shuffle.
+        per_grain = tallied.withColumns({"grain": F.lit(grains[0]), "start": F.col(grains[0])})
+    else:
+        kept = ["subreddit_name", *tallies.TALLY_TYPES]
+        per_grain = tallied.unpivot(kept, list(grains), "grain", "start").dropna(subset="start")
     merged = tallies.merge(per_grain, *SERIES, "start")
     return merged.withColumn("bucket", bucket_label("start", F.col("grain")))
 
