@@ -46,5 +46,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
 def test_mistakes_are_explained(spark, sample_dir, tmp_path):
     with pytest.raises(SystemExit, match="exists already"):
         main(["--out", str(tmp_path), "query", "post_counts", sample_dir])
-    with pytest.raises(SystemExit, match="does not take community"):
+    with pytest.raises(SystemExit, match="unexpected .*community"):
         main(["query", "score_kde", sample_dir, "--community", "cats"])
+    with pytest.raises(SystemExit, match="missing .*model_dir"):
+        main(["query", "pretrained_sentiment", sample_dir])

@@ -1,3 +1,6 @@
+import random
+from collections import Counter, defaultdict
+
 import pytest
 
 from tests.support import Stopped, comment, community, entry, node, post, values
@@ -93,6 +96,46 @@ def test_inserts_keep_stored_rows_and_log_refusals(store_with, frame):
     assert reasons == [("a", "duplicate"), ("b", "null_field")]
 
 
+def admit_one_at_a_time(entries, names, posts, depth, quota):
+    """The post id, community, listing and run of each admission, by walking every snapshot."""
+    held = [(each["post_id"], each["subreddit_name"], each["fetch_type"]) for each in posts]
+    snapshots = defaultdict(list)
+    for each in sorted(entries, key=lambda each: (each["listing_rank"], each["id"].lower())):
+        if each["listing_rank"] <= depth:
+            snapshot = each["run_no"], each["subreddit"].lower(), each["listing"]
+            snapshots[snapshot].append(each["id"].lower())
+    for run_no in sorted({each["run_no"] for each in entries}):
+        stored_ids, sizes, winners = {row[0] for row in held}, Counter(row[1:] for row in held), {}
+        for name in sorted(names):
+            found = {}
+            for listing in sorted(listings.BALANCED_LISTINGS, key=lambda kind: sizes[name, kind]):
+                for post_id in snapshots[run_no, name, listing]:
+                    found.setdefault(post_id, (post_id, name, listing))
+            for post_id in [each for each in found if each not in stored_ids][:quota]:
+                winners.setdefault(post_id, found[post_id])
+        held += winners.values()
+        yield from ((*row, run_no) for row in winners.values())
+
+
+@pytest.mark.parametrize(("depth", "quota"), [(10, 2), (4, 5)])
+def test_runs_admit_what_walking_the_listings_does(store_with, frame, as_if_large, depth, quota):
+    draw, names = random.Random(depth), [f"name{n}" for n in range(12)]
+    entries = [
+        entry(f"P{10 * home + draw.randrange(14)}", listing, draw.randint(1, 12), name, run_no)
+        for run_no in (1, 2, 3)
+        for home, name in enumerate(names)
+        for listing in draw.choices([*listings.BALANCED_LISTINGS, "new"], k=25)
+    ]
+    kinds = draw.choices(listings.BALANCED_LISTINGS, k=40)
+    posts = [post(f"p{3 * n}", names[3 * n // 10], kind) for n, kind in enumerate(kinds)]
+    store = store_with(communities=map(community, names), forum_posts=posts)
+    feeds = frame("listing_entries", entries), frame("thread_nodes", [])
+    assert list(collection.fetch_runs(store, *feeds, Policy(depth, quota, retries=0))) == [1, 2, 3]
+    admitted = collection.admitted_posts(store)
+    expected = sorted(admit_one_at_a_time(entries, names, posts, depth, quota))
+    assert values(admitted, "post_id", "subreddit_name", "fetch_type", "run_no") == expected
+
+
 @pytest.fixture
 def feeds(frame):
     """Two runs that list the same five posts, each with one good comment."""

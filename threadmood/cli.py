@@ -182,13 +182,15 @@ def _stream(spark, stream, store, data, model, every, files_per_batch, retire):
 def _query(spark, query, data, community, now, model_dir):
     """Run a ready-made query on a store or a folder of tables, which stays unchanged."""
     plan = all_queries()[query]
-    accepted = inspect.signature(plan).parameters
-    if "now" in accepted:
+    signature = inspect.signature(plan)
+    if "now" in signature.parameters:
         now = now or datetime.now(UTC)
     options = {"community": community, "now": now, "model_dir": model_dir}
     options = {name: value for name, value in options.items() if value is not None}
-    if options.keys() - accepted:
-        raise SystemExit(f"{query} does not take {', '.join(options.keys() - accepted)}")
+    try:
+        signature.bind(spark, data, **options)
+    except TypeError as mismatch:
+        raise SystemExit(f"{query}: {mismatch}") from None
     return plan(spark, data, **options)
 
 

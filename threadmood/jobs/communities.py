@@ -14,20 +14,20 @@ from threadmood.sources.store import Store
 
 def register(store: Store, requests: DataFrame) -> DataFrame:
     """Add the names of the add requests, as typed, and return each request's outcome."""
-    judged = request_rules.judge_additions(requests, store.communities.read())
-    judged = materialize(judged, "additions")
-    store.communities.append(inserted(judged))
-    return judged
+    checked = request_rules.check_additions(requests, store.communities.read())
+    checked = materialize(checked, "additions")
+    store.communities.append(inserted(checked))
+    return checked
 
 
 def delete(store: Store, requests: DataFrame) -> DataFrame:
     """Remove the requested communities that have no posts, and return each request's outcome."""
     communities = store.communities.read()
-    judged = request_rules.judge_deletions(requests, communities, store.posts.read())
-    judged = materialize(judged, "deletions")
-    deleted = judged.where(F.col("status") == "deleted")
+    checked = request_rules.check_deletions(requests, communities, store.posts.read())
+    checked = materialize(checked, "deletions")
+    deleted = checked.where(F.col("status") == "deleted")
     store.communities.replace(communities.join(deleted, "name", "left_anti"))
-    return judged
+    return checked
 
 
 def purge(store: Store, requests: DataFrame) -> DataFrame:

@@ -81,13 +81,13 @@ def raw_to_trends(
     """Process, load and score the exports, and return the smoothed daily trend of the store."""
     for export in normalize.EXPORTS:
         _process(store.spark, data_dir, export)
-    _, judged_comments = _load(store, data_dir, retire)
+    _, checked_comments = _load(store, data_dir, retire)
     score_backlog(store, model)
 
     posts = store.posts.read()
     is_recent = F.col("created_datetime") >= trends.cutoff(now, trends.LOOK_BACK_DAYS["day"])
     daily = daily_trends.daily_rows(posts, store.comments.read().where(is_recent))
-    just_loaded = inserts.inserted(judged_comments).where(is_recent)
+    just_loaded = inserts.inserted(checked_comments).where(is_recent)
     loaded = daily_trends.daily_counts(posts, just_loaded, "loaded_count")
     days = trends.SMOOTHING_BUCKETS["day"]
     smoothed = {
@@ -142,11 +142,11 @@ def _load(store: Store, data_dir: str, retire: bool) -> tuple[DataFrame, DataFra
         read_processed(store.spark, data_dir, export).withColumnsRenamed(STORED_NAMES)
         for export in normalize.EXPORTS
     )
-    judged = inserts.offer_posts(store, posts), inserts.offer_comments(store, comments)
+    checked = inserts.offer_posts(store, posts), inserts.offer_comments(store, comments)
     if retire:
         for export in normalize.EXPORTS:
             _retire_sources(store.spark, data_dir, export)
-    return judged
+    return checked
 
 
 def _retire_sources(spark: SparkSession, data_dir: str, export: Export) -> None:

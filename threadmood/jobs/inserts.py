@@ -13,26 +13,26 @@ from threadmood.sources.table import Table
 def offer_posts(store: Store, offers: DataFrame) -> DataFrame:
     """Store the offers, one per id, that keep the rules; return all with their ``status``."""
     offers = reusable(offers.select(*schemas.POSTS.names), "offers")
-    judged = integrity.judge_posts(offers, store.posts.read(), store.communities.read())
-    judged = materialize(judged, "judged-posts")
-    refused_posts(store).append(judged.where(F.col("status") != "inserted"))
-    store.posts.append(inserted(judged))
-    return judged
+    checked = integrity.check_posts(offers, store.posts.read(), store.communities.read())
+    checked = materialize(checked, "checked-posts")
+    refused_posts(store).append(checked.where(F.col("status") != "inserted"))
+    store.posts.append(inserted(checked))
+    return checked
 
 
 def offer_comments(store: Store, offers: DataFrame) -> DataFrame:
     """The same for comments, which are stored without sentiment."""
     offers = reusable(offers.select(*schemas.UNSCORED_COMMENTS.names), "offers")
-    judged = integrity.judge_comments(offers, store.comments.read(), store.posts.read())
-    judged = materialize(judged, "judged-comments")
-    refused_comments(store).append(judged.where(F.col("status") != "inserted"))
-    store.comments.append(unscored(inserted(judged)))
-    return judged
+    checked = integrity.check_comments(offers, store.comments.read(), store.posts.read())
+    checked = materialize(checked, "checked-comments")
+    refused_comments(store).append(checked.where(F.col("status") != "inserted"))
+    store.comments.append(unscored(inserted(checked)))
+    return checked
 
 
-def inserted(judged: DataFrame) -> DataFrame:
+def inserted(checked: DataFrame) -> DataFrame:
     """The offers that the store took."""
-    return judged.where(F.col("status") == "inserted")
+    return checked.where(F.col("status") == "inserted")
 
 
 def unscored(comments: DataFrame) -> DataFrame:

@@ -17,19 +17,19 @@ from threadmood.operators.skew import lookup_join
 SUM_TOLERANCE = 1e-4
 
 
-def judge_posts(offers: DataFrame, posts: DataFrame, communities: DataFrame) -> DataFrame:
+def check_posts(offers: DataFrame, posts: DataFrame, communities: DataFrame) -> DataFrame:
     """Add a ``status`` to offered posts, of which there is one per id."""
     parents = communities.select(F.col("name").alias("subreddit_name"))
-    return _judge(offers.select(*schemas.POSTS.names), posts.select("post_id"), parents)
+    return _check(offers.select(*schemas.POSTS.names), posts.select("post_id"), parents)
 
 
-def judge_comments(offers: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFrame:
+def check_comments(offers: DataFrame, comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Add a ``status`` to offered comments, of which there is one per id."""
     required = offers.select(*schemas.UNSCORED_COMMENTS.names)
-    return _judge(required, comments.select("comment_id"), posts.select("post_id"))
+    return _check(required, comments.select("comment_id"), posts.select("post_id"))
 
 
-def _judge(offers: DataFrame, stored_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
+def _check(offers: DataFrame, stored_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
     """The first that applies of ``null_field``, ``duplicate``, ``unknown_parent``, ``inserted``."""
     (key,), (parent,) = stored_keys.columns, parent_keys.columns
     parents = possible_matches(parent_keys, offers, parent).withColumn("has_parent", F.lit(True))

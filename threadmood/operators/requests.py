@@ -18,7 +18,7 @@ def of_type(requests: DataFrame, request_type: str) -> DataFrame:
     return requests.where(F.col("request_type") == request_type).select("request_id", "name")
 
 
-def judge_additions(requests: DataFrame, communities: DataFrame) -> DataFrame:
+def check_additions(requests: DataFrame, communities: DataFrame) -> DataFrame:
     """Each add request's ``status``, and the ``priority`` that its name holds afterwards."""
     adds = of_type(requests, "add")
     facts = _first_requests(adds).join(communities, "name", "left")
@@ -31,7 +31,7 @@ def judge_additions(requests: DataFrame, communities: DataFrame) -> DataFrame:
     )
 
 
-def judge_deletions(requests: DataFrame, communities: DataFrame, posts: DataFrame) -> DataFrame:
+def check_deletions(requests: DataFrame, communities: DataFrame, posts: DataFrame) -> DataFrame:
     """Each delete request's ``status``: ``deleted``, ``not_found``, or ``has_posts`` if blocked."""
     deletes = of_type(requests, "delete")
     facts = with_post_counts(_first_requests(deletes).join(communities, "name"), posts)

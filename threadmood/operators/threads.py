@@ -11,10 +11,10 @@ from threadmood.operators.tallies import or_zero
 # How many root comments of a post the collector looks at.
 COMMENTS_PER_POST = 100
 
-VERDICTS = ("no_author", "by_moderator", "broken", "accepted")
+OUTCOMES = ("no_author", "by_moderator", "broken", "accepted")
 
 
-def verdict() -> Column:
+def outcome() -> Column:
     """Why the collector refuses a comment node, or ``accepted``."""
     is_broken = F.col("body").isNull() | F.col("score").isNull() | F.col("created_utc").isNull()
     return (
@@ -32,7 +32,7 @@ def root_comments(nodes: DataFrame) -> DataFrame:
 
 def valid_comments(nodes: DataFrame) -> DataFrame:
     """The complete comment nodes whose author is known and not a moderator."""
-    return nodes.where(forum.is_comment() & (verdict() == "accepted"))
+    return nodes.where(forum.is_comment() & (outcome() == "accepted"))
 
 
 def distinct_comments(nodes: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def _offered(key: str, stored: DataFrame, offers: DataFrame) -> DataFrame:
 
 def thread_counts(nodes: DataFrame, cap: int = COMMENTS_PER_POST) -> DataFrame:
     """Per tree: its comments, stubs and roots, and what the collector makes of those roots."""
-    judged = nodes.select(
-        "post_id", "id", "parent_id", "kind", "position", verdict().alias("verdict")
+    checked = nodes.select(
+        "post_id", "id", "parent_id", "kind", "position", outcome().alias("outcome")
     )
     is_root = forum.is_comment() & forum.is_root()
     sizes = (
@@ -98,12 +98,12 @@ def thread_counts(nodes: DataFrame, cap: int = COMMENTS_PER_POST) -> DataFrame:
         )
     )
     outcomes = (
-        _first_roots(judged, cap)
+        _first_roots(checked, cap)
         .groupBy("post_id")
-        .agg(*(F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS))
+        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES))
     )
     return sizes.join(outcomes, "post_id", "left").select(
         *sizes.columns,
         F.greatest(F.col("root_comments") - cap, F.lit(0)).alias("over_cap"),
-        *map(or_zero, VERDICTS),
+        *map(or_zero, OUTCOMES),
     )

@@ -22,12 +22,12 @@ COMMENTS = f"""(
         CASE WHEN author IS NULL THEN 'no_author'
             WHEN contains(lower(author), 'moderator') THEN 'by_moderator'
             WHEN body IS NULL OR score IS NULL OR created_utc IS NULL THEN 'broken'
-            ELSE 'accepted' END AS verdict
+            ELSE 'accepted' END AS outcome
     FROM thread_nodes WHERE kind = 'comment'
 )"""
 
 _ROOTS = f"""(
-    SELECT * REPLACE (if(row_number() OVER in_tree > 100, 'over_cap', verdict) AS verdict)
+    SELECT * REPLACE (if(row_number() OVER in_tree > 100, 'over_cap', outcome) AS outcome)
     FROM {COMMENTS} WHERE is_root
     WINDOW in_tree AS (PARTITION BY post_id ORDER BY position, comment_id)
 )"""
@@ -85,12 +85,12 @@ SELECT post_id, subreddit_name FROM forum_posts ANTI JOIN forum_comments USING (
 
 THREAD_COUNTS = f"""
 SELECT post_id, count(*) FILTER (kind = 'comment') AS all_comments,
-    count(*) FILTER (kind <> 'comment') AS stubs, count(verdict) AS root_comments,
-    count(*) FILTER (verdict = 'over_cap') AS over_cap,
-    count(*) FILTER (verdict = 'no_author') AS no_author,
-    count(*) FILTER (verdict = 'by_moderator') AS by_moderator,
-    count(*) FILTER (verdict = 'broken') AS broken,
-    count(*) FILTER (verdict = 'accepted') AS accepted
+    count(*) FILTER (kind <> 'comment') AS stubs, count(outcome) AS root_comments,
+    count(*) FILTER (outcome = 'over_cap') AS over_cap,
+    count(*) FILTER (outcome = 'no_author') AS no_author,
+    count(*) FILTER (outcome = 'by_moderator') AS by_moderator,
+    count(*) FILTER (outcome = 'broken') AS broken,
+    count(*) FILTER (outcome = 'accepted') AS accepted
 FROM (SELECT DISTINCT post_id, id AS comment_id, kind FROM thread_nodes)
 LEFT JOIN {_ROOTS} USING (post_id, comment_id)
 GROUP BY post_id
@@ -160,7 +160,7 @@ SELECT {POST_COLUMNS} FROM taken QUALIFY name = min(name) OVER (PARTITION BY pos
 # The comments that a post would gain if it were stored and had none.
 COLLECTABLE = f"""(
     SELECT {COMMENT_COLUMNS} FROM {_ROOTS}
-    WHERE verdict = 'accepted'
+    WHERE outcome = 'accepted'
         AND comment_id NOT IN (SELECT comment_id FROM forum_comments)
         AND post_id NOT IN (SELECT post_id FROM forum_comments)
 )"""

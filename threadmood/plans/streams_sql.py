@@ -19,7 +19,7 @@ GROUP BY ALL
 TOPPED_UP_COMMENTS = f"""
 SELECT {COMMENT_COLUMNS} FROM {COMMENTS}
 SEMI JOIN forum_posts USING (post_id) ANTI JOIN forum_comments USING (comment_id)
-WHERE is_root AND verdict = 'accepted'
+WHERE is_root AND outcome = 'accepted'
 """
 
 BACKLOG_SCORES = f"""

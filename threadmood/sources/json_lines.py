@@ -46,7 +46,8 @@ def read_threads(spark: SparkSession, folder: str) -> Landed:
     lines = _parse_lines(spark, folder, schemas.THREAD_LINE).withColumn("reason", reason)
     # A filter here would be pushed below the parsing and parse every line once more.
     tree = F.when(F.col("reason").isNull(), F.col("record.comments"))
-    nodes = lines.select("file_name", "record.post_id", F.posexplode(tree).alias("at", "node"))
+    trees = lines.select("file_name", "record.post_id", tree.alias("tree"))
+    nodes = trees.select("file_name", "post_id", F.posexplode("tree").alias("at", "node"))
     nodes = nodes.select("file_name", "post_id", (F.col("at") + 1).alias("position"), "node.*")
     rejects = lines.dropna(subset="reason").select("file_name", "reason", "line")
     return Landed(nodes.where(forum.is_comment()).drop("kind"), rejects)
