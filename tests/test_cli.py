@@ -1,9 +1,11 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.support import NOW_EPOCH, WEIGHTS, add_file, entry, node, values
 from threadmood.cli import main
+from threadmood.sources.database import Database
 from threadmood.sources.store import Store
 
 
@@ -38,6 +40,27 @@ def test_from_an_empty_store_to_a_report(spark, tmp_path, capsys):
     assert [table.read().count() for table in Store(spark, store).tables] == [0, 0, 0]
 
 
+def test_exports_come_in_and_go_out(spark, data_dir, tmp_path):
+    store, folder = data_dir(), str(tmp_path / "exports")
+    records = {"posts": f"p2,cats,title,ann,1,0,{NOW_EPOCH},,hot", "comments": "c1,p2,,Bob,hi,1,5"}
+    for name, record in records.items():
+        Path(folder, "raw", name).mkdir(parents=True)
+        Path(folder, "raw", name, "1.csv").write_text(f"header\n{record}\n")
+
+    main(["--out", f"{folder}/seen", "--format", "json", "watch", store, folder])
+    assert values(spark.read.json(f"{folder}/seen"), "id") == ["c1", "p2"]
+    main(["process", folder])
+    main(["load", store, folder, "--retire"])
+    assert not list(Path(folder, "raw").rglob("*.csv"))
+
+    url = Database.of_session(spark).url
+    main(["to-database", store, url])
+    main(["reset", store])
+    main(["from-database", store, url, "--tables", "COMMUNITIES", "FORUM_POSTS", "FORUM_COMMENTS"])
+    main(["export", store, folder])
+    assert values(spark.read.json(f"{folder}/forum_posts.json"), "post_id") == ["p1", "p2"]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "The ten most discussed posts" in capsys.readouterr().out

@@ -125,7 +125,9 @@ def test_trends_are_readable_between_arrivals_and_take_a_year_old_file(spark, st
     assert months_after(late, year_ago) == [("2023-01-01", 1), ("2024-01-01", 1)]
 
 
-def test_ingest_takes_one_quota_per_run_and_trees_from_any_time(spark, store_with, run_with_stops):
+def test_ingest_takes_one_quota_per_run_and_trees_from_any_time(
+    spark, store_with, model, run_with_stops
+):
     store = store_with(thread_nodes=[node("early", "n3")])
 
     def arrive(*runs):
@@ -136,6 +138,7 @@ def test_ingest_takes_one_quota_per_run_and_trees_from_any_time(spark, store_wit
                 store,
                 stream_table(spark, store.root, "listing_entries"),
                 lambda: read_table(spark, store.root, "thread_nodes"),
+                model,
                 Policy(retries=0),
             )
         )
@@ -145,6 +148,7 @@ def test_ingest_takes_one_quota_per_run_and_trees_from_any_time(spark, store_wit
     arrive(1, 2)
     expected = [("n1", 1, 1), ("n2", 1, 0), ("n3", 2, 1), ("n4", 2, 0)]
     assert values(admitted_posts(store), "post_id", "run_no", "comments_added") == expected
+    assert values(store.comments.read(), "pred_label") == ["neutral", "neutral"]
 
 
 def test_a_late_request_changes_what_later_ones_did(spark, store_with):

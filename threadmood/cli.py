@@ -18,19 +18,27 @@ from threadmood.sources import csv_files, files, json_lines
 from threadmood.sources.database import Database
 from threadmood.sources.parquet import read_table, stream_table
 from threadmood.sources.store import Store
-from threadmood.streaming.collection import start_ingest, start_top_up
-from threadmood.streaming.raw_files import start_raw_files
-from threadmood.streaming.requests import start_requests
-from threadmood.streaming.scoring import start_scoring
-from threadmood.streaming.summary import start_summary
-from threadmood.streaming.trends import start_trends
+from threadmood.streaming.collection import start_ingest, start_top_up, topped_up_comments
+from threadmood.streaming.raw_files import first_seen, start_raw_files
+from threadmood.streaming.requests import current_communities, start_requests
+from threadmood.streaming.scoring import scores_table, start_scoring
+from threadmood.streaming.summary import current_summary, start_summary
+from threadmood.streaming.trends import current_trends, start_trends
 
 _WRITERS = {
     "parquet": lambda rows, folder: rows.write.parquet(folder),
     "json": json_lines.write_records,
     "csv": csv_files.write_folder,
 }
-_STREAMS = ("ingest", "comments", "scoring", "trends", "summary", "requests", "raw-files")
+# Per stream: the table it reads, how it starts, and how its result is read.
+_STREAMS = {
+    "ingest": ("listing_entries", start_ingest, collection.admitted_posts),
+    "comments": ("thread_nodes", start_top_up, topped_up_comments),
+    "scoring": ("forum_comments", start_scoring, lambda store: scores_table(store).read()),
+    "trends": ("forum_comments", start_trends, current_trends),
+    "summary": ("model_logits", start_summary, current_summary),
+    "requests": ("community_requests", start_requests, current_communities),
+}
 
 # Every parameter that a command can have after its session. Options start with dashes.
 _ARGUMENTS = {
@@ -45,6 +53,7 @@ _ARGUMENTS = {
     "--model-dir": {"help": "where the query finds or saves a model"},
     "--community": {"help": "report on this community only"},
     "--now": {"type": datetime.fromisoformat, "help": "end of trends (default: the wall clock)"},
+    "--tables": {"nargs": 3, "help": "the database's names for communities, posts and comments"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this size"},
     "--retire": {"action": "store_true", "help": "move consumed raw files to DATA/retired"},
@@ -149,33 +158,31 @@ def _to_database(spark, store, url):
 
 
 @_command("from-database")
-def _from_database(spark, store, url):
+def _from_database(spark, store, url, tables):
     """Make the store a copy of a database."""
-    transfer.from_database(Store(spark, store), Database(spark, url))
+    transfer.from_database(Store(spark, store), Database(spark, url), tables)
 
 
 @_command("stream")
-def _stream(spark, stream, store, data, model, every, files_per_batch, retire):
-    """Run a streaming job on the files that arrive in DATA."""
-    target = Store(spark, store)
-
-    def run(start, table, *arguments):
-        arrivals = stream_table(spark, data, table, files_per_batch)
-        return [start(target, arrivals, *arguments, every=every)]
-
-    starters = {
-        "ingest": lambda: run(
-            start_ingest, "listing_entries", lambda: read_table(spark, data, "thread_nodes")
-        ),
-        "comments": lambda: run(start_top_up, "thread_nodes"),
-        "scoring": lambda: run(start_scoring, "forum_comments", _model(spark, model, data)),
-        "trends": lambda: run(start_trends, "forum_comments"),
-        "summary": lambda: run(start_summary, "model_logits"),
-        "requests": lambda: run(start_requests, "community_requests"),
-        "raw-files": lambda: start_raw_files(target, data, retire=retire, every=every),
-    }
-    for running in starters[stream]():
+def _stream(spark, stream, store, data, model, every, files_per_batch):
+    """Run a streaming job on a table's files as they arrive in DATA, and show where it stands."""
+    table, start, result = _STREAMS[stream]
+    options = {"every": every}
+    if stream == "ingest":
+        options["read_nodes"] = lambda: read_table(spark, data, "thread_nodes")
+    if stream == "scoring" or (stream == "ingest" and model):
+        options["model"] = _model(spark, model, data)
+    arrivals = stream_table(spark, data, table, files_per_batch)
+    start(Store(spark, store), arrivals, **options).awaitTermination()
+    return result(Store(spark, store))
+
+
+@_command("watch")
+def _watch(spark, store, data, every, retire):
+    """Consume the CSV files that land in DATA/raw, and show the clean records so far."""
+    for running in start_raw_files(Store(spark, store), data, retire=retire, every=every):
         running.awaitTermination()
+    return first_seen(Store(spark, store))
 
 
 @_command("query")

@@ -158,6 +158,13 @@ def _with_retries(fetch: Callable[[], DataFrame], policy: Policy) -> DataFrame:
     return fetch()
 
 
+def score_run(store: Store, model: TextModel, run_no: int) -> None:
+    """Score the backlog after a run, unless that has been done."""
+    if not store.comments.has(f"{SCORED}{run_no}"):
+        score_backlog(store, model, f"{SCORED}{run_no}")
+        log.info("Run %s is fetched and scored", run_no)
+
+
 def collection_loop(
     store: Store,
     entries: DataFrame,
@@ -168,8 +175,7 @@ def collection_loop(
     """Fetch and then score once per run, from the first unfinished step; report on all runs."""
     runs = []
     for run_no in fetch_runs(store, entries, nodes, policy):
-        score_backlog(store, model, f"{SCORED}{run_no}")
-        log.info("Run %s is fetched and scored", run_no)
+        score_run(store, model, run_no)
         runs.append(run_no)
     return cycle_report(store, runs)
 

@@ -29,7 +29,7 @@ class TextModel(Protocol):
     labels: tuple[str, ...]
 
     def with_logits(self, comments: DataFrame) -> DataFrame:
-        """Add ``logits``, in label order, to rows with a unique ``comment_id`` and a ``body``."""
+        """Add ``logits``, in label order, to every row, by its ``comment_id`` and ``body``."""
 
 
 class PythonModel:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from threadmood.functions import forum
 from threadmood.models.base import TextModel
+from threadmood.operators.pruning import possible_matches
 from threadmood.operators.scoring import with_sentiment
+from threadmood.operators.sizes import fits_broadcast
 from threadmood.operators.skew import lookup_join, one_per_key
-from threadmood.scratch import materialize
+from threadmood.scratch import materialize, reusable
 from threadmood.workers import send_module_with_tasks
 
 send_module_with_tasks(__name__)
@@ -93,13 +95,11 @@ def _jump_locally(links: pa.RecordBatch) -> pa.RecordBatch:
 def _jump_across_stretches(links: DataFrame) -> DataFrame:
     """Jump with joins until no link closes any more; those still open then are on circles."""
     is_open = F.col("open")
-    closed, active = links.where(~is_open), links.where(is_open)
+    closed, active = links.where(~is_open), reusable(links.where(is_open), "tree-links")
     still_open = active.count()
     if not still_open:
         return links
-    # No jump can land on a closed link other than those that are pointed at now.
-    wanted = active.select("post_id", F.col("ancestor").alias("id")).distinct()
-    anchors = materialize(closed.join(wanted, ["post_id", "id"]), "tree-anchors")
+    anchors = closed if fits_broadcast(closed) else _pointed_at(closed, active)
     open_before = None
     while still_open and still_open != open_before:
         jumped = _jump_once(active.where(is_open), active.unionByName(anchors))
@@ -108,6 +108,13 @@ def _jump_across_stretches(links: DataFrame) -> DataFrame:
     return closed.unionByName(active)
 
 
+def _pointed_at(closed: DataFrame, active: DataFrame) -> DataFrame:
+    """The closed links that open ones point at; no later jump can land on any other."""
+    wanted = active.select("post_id", F.col("ancestor").alias("id")).distinct()
+    candidates = possible_matches(closed, wanted, "post_id", "id")
+    return materialize(candidates.join(wanted, ["post_id", "id"]), "tree-anchors")
+
+
 def _jump_once(links: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.select(
         "post_id", F.col("id").alias("via"), F.struct("ancestor", "steps", "open").alias("onward")

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmood.jobs.collection import DEFAULT_POLICY, Policy, fetch_runs
+from threadmood.jobs.collection import DEFAULT_POLICY, Policy, fetch_runs, score_run
 from threadmood.jobs.inserts import unscored
+from threadmood.models.base import TextModel
 from threadmood.operators import threads
 from threadmood.schemas import UNSCORED_COMMENTS
 from threadmood.scratch import reusable
@@ -20,17 +21,21 @@ def start_ingest(
     store: Store,
     entries: DataFrame,
     read_nodes: Callable[[], DataFrame],
+    model: TextModel | None = None,
     policy: Policy = DEFAULT_POLICY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Fetch each run of a stream of listing entries; runs must arrive whole and in order.
 
     ``read_nodes`` is called for every batch, so a tree counts whether it landed before or after
-    its post. See ``jobs.collection.admitted_posts`` for the result.
+    its post. With a ``model`` each run is scored too, which makes this the collection loop
+    without an end. See ``jobs.collection.admitted_posts`` for the result.
     """
 
-    def ingest(batch: DataFrame, _label: str) -> list[int]:
-        return list(fetch_runs(store, reusable(batch, "entries"), read_nodes(), policy))
+    def ingest(batch: DataFrame, _label: str) -> None:
+        for run_no in fetch_runs(store, reusable(batch, "entries"), read_nodes(), policy):
+            if model is not None:
+                score_run(store, model, run_no)
 
     return for_each_batch(store, "ingest", entries.drop("selftext"), ingest, every)
 
