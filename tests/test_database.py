@@ -1,6 +1,8 @@
 """These tests use Derby inside Spark's own process; no server runs."""
 
-from tests.support import NOW_EPOCH, assert_same_table, comment
+import pytest
+
+from tests.support import NOW_EPOCH, assert_same_table, comment, values
 from threadmood.jobs import transfer
 from threadmood.sources.database import URL_SETTING, Database
 from threadmood.sources.store import Store
@@ -16,13 +18,19 @@ def test_two_copies_out_and_one_back_lose_and_repeat_nothing(spark, awkward_dir,
         assert_same_table(copied.read().toArrow(), table.read().toArrow())
 
 
-def test_reads_are_even_although_most_rows_are_recent(spark, frame):
-    epochs = [NOW_EPOCH - 3600 * step**2 for step in range(200)]
-    comments = [comment(f"c{epoch}", epoch=epoch) for epoch in epochs]
+@pytest.mark.parametrize(
+    "ages",
+    [[3600 * step**2 for step in range(800)], range(800), range(0, 48_000, 60)],
+    ids=["mostly recent", "all in one hour", "whole minutes"],
+)
+def test_reads_are_shared_out_evenly(spark, frame, ages):
+    comments = [comment(f"c{age}", epoch=NOW_EPOCH - age) for age in ages]
     database = Database.of_session(spark)
     database.replace_tables({"forum_comments": frame("forum_comments", comments)})
-    sizes = database.read_table("forum_comments").selectExpr("spark_partition_id() AS task")
-    assert {row["count"] for row in sizes.groupBy("task").count().collect()} == {25}
+    tasks = database.read_table("forum_comments").selectExpr("spark_partition_id() AS task")
+    sizes = values(tasks.groupBy("task").count(), "count")
+    assert sum(sizes) == 800
+    assert sizes == pytest.approx([100] * 8, rel=0.25)
 
 
 def test_the_session_can_name_the_database(spark):

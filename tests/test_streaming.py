@@ -1,6 +1,7 @@
 """Streams end in the batch result across micro-batches, stops, replays and late rows."""
 
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,7 @@ from tests.support import (
 from threadmood.jobs.collection import Policy, admitted_posts
 from threadmood.models.word_weights import sentiment_model
 from threadmood.plans import streams_sql
+from threadmood.sources import files
 from threadmood.sources.parquet import read_table, stream_table
 from threadmood.sources.store import Store
 from threadmood.sources.table import Table
@@ -182,5 +184,34 @@ def test_the_file_that_landed_first_wins_even_if_it_is_seen_last(spark, tmp_path
     assert consume("a.csv", NOW_EPOCH, "One", "Two") == [("a.csv", "two", 2)]
     assert consume("b.csv", NOW_EPOCH + 1, "Three") == [("a.csv", "two", 3)]
     assert consume("c.csv", NOW_EPOCH - 30 * DAY, "Four") == [("c.csv", "four", 4)]
-    assert {"a.csv", "b.csv"} <= {path.name for path in (tmp_path / "retired").rglob("*.csv")}
-    assert (folder / "not ready.csv.tmp").exists()
+    assert sorted(path.stem for path in (tmp_path / "retired").rglob("*.csv")) == ["a", "b", "c"]
+    assert [path.name for path in folder.iterdir()] == ["not ready.csv.tmp"]
+
+
+def test_files_count_once_when_stopped_before_the_write_and_between_moves(
+    spark, tmp_path, stop_before_write, monkeypatch
+):
+    store, folder = Store(spark, tmp_path / "store"), tmp_path / "raw/comments"
+    folder.mkdir(parents=True)
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_text("header\nc1")
+    move = files.move
+
+    def move_only_a(session, source, target):
+        if not source.endswith("a.csv"):
+            raise Stopped
+        move(session, source, target)
+
+    def files_left_after_a_run():
+        for query in raw_files.start_raw_files(store, str(tmp_path), retire=True):
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+        return sorted(path.name for path in folder.iterdir())
+
+    stop_before_write("processed_comments")
+    assert files_left_after_a_run() == ["a.csv", "b.csv"]
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move", move_only_a)
+        assert files_left_after_a_run() == ["b.csv"]
+    assert files_left_after_a_run() == []
+    assert values(raw_files.first_seen(store), "id", "records_seen") == [("c1", 2)]

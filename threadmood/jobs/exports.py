@@ -9,6 +9,7 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
@@ -101,6 +102,21 @@ def raw_to_trends(
     )
 
 
+def retire_files(
+    spark: SparkSession, data_dir: str, export: Export, batch: str, names: Iterable[str]
+) -> None:
+    """Move raw files to ``retired/<batch>``. Repeating a batch spares a newer file of that name."""
+
+    def retire(name: str) -> None:
+        source = files.join(raw_folder(data_dir, export), name)
+        target = files.join(data_dir, "retired", batch, export.folder, name)
+        if files.exists(spark, source) and not files.exists(spark, target):
+            files.move(spark, source, target)
+
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(retire, names))
+
+
 def _process(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
     """Write the processed folder and its list of sources; return the kept version of each id."""
     raw = csv_files.read_raw(spark, raw_folder(data_dir, export), export.raw_schema)
@@ -150,16 +166,7 @@ def _load(store: Store, data_dir: str, retire: bool) -> tuple[DataFrame, DataFra
 
 
 def _retire_sources(spark: SparkSession, data_dir: str, export: Export) -> None:
-    """Move the raw files behind a processed folder aside; files that landed since then stay."""
-    if not files.exists(spark, _sources_file(data_dir, export)):
-        return
-    sources = json.loads(files.read_text(spark, _sources_file(data_dir, export)))
-
-    def retire(name: str) -> None:
-        source = files.join(raw_folder(data_dir, export), name)
-        target = files.join(data_dir, "retired", sources["batch"], export.folder, name)
-        if files.exists(spark, source) and not files.exists(spark, target):
-            files.move(spark, source, target)
-
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(retire, sources["file_names"]))
+    """Retire the raw files behind a processed folder; files that landed since then stay."""
+    if files.exists(spark, _sources_file(data_dir, export)):
+        sources = json.loads(files.read_text(spark, _sources_file(data_dir, export)))
+        retire_files(spark, data_dir, export, sources["batch"], sources["file_names"])

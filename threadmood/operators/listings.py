@@ -18,7 +18,7 @@ BALANCED_LISTINGS = ("rising", "hot", "controversial", "top")
 DEPTH = 10
 QUOTA = 2
 
-# How much deeper to read after a run that missed its quota, and the deepest page the forum serves.
+# How much deeper to read after a run that missed its quota, and the limit to that.
 DEPTH_STEP = 5
 MAX_DEPTH = 100
 

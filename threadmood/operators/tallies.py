@@ -1,8 +1,8 @@
 """Sums and counts of comment sentiment, from which every mean and share is derived.
 
-Tallies add up. Reports therefore tally comments per post before the join that finds the post's
-community, and a post with a third of all comments enters that join as a handful of rows.
-Spark prunes the sums that a report does not use.
+Tallies add up. Unless the posts are few enough to broadcast, reports therefore tally comments per
+post before the join that finds the post's community, and a post with a third of all comments
+enters that join as one row per bucket. Spark prunes the sums that a report does not use.
 """
 
 from collections.abc import Sequence

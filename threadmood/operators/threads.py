@@ -57,10 +57,7 @@ def _as_comments(nodes: DataFrame) -> DataFrame:
 
 def posts_without_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """The posts whose comments have yet to be fetched."""
-    # Spark drops a plain distinct from the right of an anti join, and would then shuffle every
-    # comment of a hot post to one task. A count that is used afterwards stays.
-    counts = comments.groupBy("post_id").count()
-    return posts.join(counts, "post_id", "left").where(F.col("count").isNull()).drop("count")
+    return posts.join(comments.select("post_id").distinct(), "post_id", "left_anti")
 
 
 def first_comments(offers: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # One collection cycle has more distinct stages than the default cache of 100 classes holds.
+    # Cycles and micro-batches repeat their plans, so keep more than 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -43,10 +43,10 @@ def read_raw(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return records.select(files.source_file_name(), *_typed_fields(schema))
 
 
-def stream_raw(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
+def stream_raw(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """``read_raw`` as a stream of landing files, with their modification time as ``landed_at``."""
     reader = spark.readStream.schema(_as_text(schema))
-    records = reader.options(**_READING_RAW, **ANY_FILE_AGE, **options).csv(str(folder))
+    records = reader.options(**_READING_RAW, **ANY_FILE_AGE).csv(str(folder))
     landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
     return records.select(files.source_file_name(), landed_at, *_typed_fields(schema))
 

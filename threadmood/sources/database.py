@@ -2,25 +2,24 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
 from urllib.parse import urlparse
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood import schemas
-from threadmood.functions.calendar import HOUR
 from threadmood.scratch import is_local, scratch_folder
 from threadmood.sources.parquet import empty_table
 
 URL_SETTING = "spark.threadmood.jdbc.url"
 
-# Per table: the number that parallel reads are split on, and the finest step of a split.
-_SPLITS = {
-    "communities": ("priority", 1),
-    "forum_posts": ("created_utc", HOUR),
-    "forum_comments": ("created_utc", HOUR),
+# Parallel reads share out a table by remainders of this column. Ranges would be uneven, as most
+# rows are recent; dividing by a prime first evens out times that fall on whole minutes.
+_SPLIT_COLUMNS = {
+    "communities": "priority",
+    "forum_posts": "created_utc",
+    "forum_comments": "created_utc",
 }
+_SPLIT_PRIME = 1009
 _WRITE_ATTEMPTS = 3
 
 
@@ -52,7 +51,8 @@ class Database:
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Make the database hold exactly these rows; ``tables`` lists parents before children.
 
-        Missing tables are created. Existing ones are emptied, and so keep their constraints.
+        Missing tables are created. Existing ones are truncated, and so keep their constraints;
+        where foreign keys forbid that, add Spark's ``cascadeTruncate`` to the properties.
         """
         for name in reversed(tables):
             self._empty(name)
@@ -60,18 +60,16 @@ class Database:
             self._fill(name, rows)
 
     def read_table(self, name: str, stored_as: str | None = None) -> DataFrame:
-        """Read one of the three tables with its schema, in slices of about equal size."""
+        """Read one of the three tables whole, with its schema, over all connections."""
         table, schema = stored_as or name, schemas.TABLES[name]
-        slices = self._slices(table, *_SPLITS[name])
+        slices = self._slices(_SPLIT_COLUMNS[name])
         properties = {"fetchsize": "10000", **self.properties}
         rows = self.spark.read.jdbc(self.url, table, predicates=slices, properties=properties)
         return rows.select(*schema.names).to(schema)
 
     def _empty(self, name: str) -> None:
-        writer = empty_table(self.spark, schemas.TABLES[name]).write
-        writer.options(truncate=True, cascadeTruncate=self.url.startswith("jdbc:postgresql:")).jdbc(
-            self.url, name, "overwrite", dict(self.properties)
-        )
+        writer = empty_table(self.spark, schemas.TABLES[name]).write.option("truncate", True)
+        writer.jdbc(self.url, name, "overwrite", dict(self.properties))
 
     def _fill(self, name: str, rows: DataFrame) -> None:
         # A task that is lost just after its commit runs again and inserts its rows twice.
@@ -79,25 +77,18 @@ class Database:
         for _ in range(_WRITE_ATTEMPTS):
             writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
             writer.jdbc(self.url, name, "append", dict(self.properties))
-            if self._query(f"SELECT COUNT(*) AS n FROM {name}").first()[0] == expected:
+            if self._count(name) == expected:
                 return
             self._empty(name)
         raise RuntimeError(f"Could not write exactly {expected} rows to {name}")
 
-    def _slices(self, table: str, column: str, step: int) -> list[str]:
-        """Conditions that split a table evenly, from the database's own counts per hour or tier."""
+    def _count(self, table: str) -> int:
+        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
+        return reader.option("query", f"SELECT COUNT(*) AS n FROM {table}").load().first()[0]
+
+    def _slices(self, column: str) -> list[str]:
+        """One condition per connection; every row meets exactly one of them."""
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        value = dialect.quoteIdentifier(column)
-        cells = f"SELECT FLOOR({value} / {step}) AS cell FROM {table} WHERE {value} IS NOT NULL"
-        counts = self._query(f"SELECT cell, COUNT(*) AS n FROM ({cells}) cells GROUP BY cell")
-        histogram = np.array(sorted(counts.collect()), dtype=np.int64).reshape(-1, 2)
-        filled = histogram[:, 1].cumsum() * self.connections // (histogram[:, 1].sum() + 1)
-        cuts = histogram[1:, 0][np.diff(filled) > 0] * step
-        if not cuts.size:
-            return ["1 = 1"]
-        inner = (f"{value} >= {low} AND {value} < {high}" for low, high in pairwise(cuts))
-        return [f"{value} < {cuts[0]} OR {value} IS NULL", *inner, f"{value} >= {cuts[-1]}"]
-
-    def _query(self, sql: str) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self.properties)
-        return reader.options(url=self.url, query=sql).load()
+        value = f"COALESCE({dialect.quoteIdentifier(column)}, 0)"
+        slice_no = f"ABS(MOD(MOD({value}, {_SPLIT_PRIME}), {self.connections}))"
+        return [f"{slice_no} = {number}" for number in range(self.connections)]

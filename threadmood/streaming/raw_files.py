@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmood.jobs.exports import raw_folder
+from threadmood.jobs.exports import raw_folder, retire_files
 from threadmood.operators import normalize
 from threadmood.operators.normalize import Export
 from threadmood.operators.pruning import possible_matches
@@ -37,25 +37,25 @@ def start_raw_files(
     """Watch ``raw/posts`` and ``raw/comments``; the file that landed first gives an id its row.
 
     A file's landing time is its modification time, unless ``landing_log`` has a ``landed_at`` for
-    its ``file_name``. With ``retire``, Spark moves files under ``retired`` once their batch is
-    stored, at the latest when the next batch begins.
+    its ``file_name``. With ``retire``, a file is moved to ``retired`` once its records are stored.
     """
-    archive = {"cleanSource": "archive", "sourceArchiveDir": files.join(data_dir, "retired")}
 
     def start(export: Export) -> StreamingQuery:
         table, folder = processed_table(store, export), raw_folder(data_dir, export)
 
         def consume(batch: DataFrame, label: str) -> None:
-            versions = normalize.best_versions(batch, export, *_ARRIVAL).dropna(subset=export.key)
-            versions = reusable(versions, "arrived")
+            arrived = reusable(normalize.best_versions(batch, export, *_ARRIVAL), "arrived")
+            versions = arrived.dropna(subset=export.key)
             stored = possible_matches(table.read(), versions, export.key)
             if landing_log is not None:
                 versions = _with_logged_times(versions, landing_log, export)
             table.upsert(_first_versions(versions, stored, export), label)
+            if retire:
+                consumed = arrived.select("file_name").distinct().toLocalIterator()
+                retire_files(store.spark, data_dir, export, label, (row[0] for row in consumed))
 
         files.make_folder(store.spark, folder)
-        options = archive if retire else {}
-        records = csv_files.stream_raw(store.spark, folder, export.raw_schema, **options)
+        records = csv_files.stream_raw(store.spark, folder, export.raw_schema)
         return for_each_batch(store, f"raw-{export.folder}", records, consume, every)
 
     return [start(export) for export in normalize.EXPORTS]
