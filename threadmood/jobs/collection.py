@@ -236,7 +236,8 @@ def _counted(rows: DataFrame, **conditions: Column | bool) -> DataFrame:
 def admitted_posts(store: Store) -> DataFrame:
     """Every post that a run admitted, with that ``run_no`` and the comments it holds now."""
     admitted = store.posts.written(FETCHED)
-    held = store.comments.read().groupBy("post_id").agg(F.count("*").alias("comments_added"))
+    on_them = possible_matches(store.comments.read().select("post_id"), admitted, "post_id")
+    held = on_them.groupBy("post_id").agg(F.count("*").alias("comments_added"))
     return admitted.join(held, "post_id", "left").select(
         *store.posts.schema.names,
         _run_of_label().alias("run_no"),
