@@ -1,6 +1,7 @@
 """These tests use Derby inside Spark's own process; no server runs."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import NOW_EPOCH, assert_same_table, comment, values
 from threadmood.jobs import transfer
@@ -33,6 +34,20 @@ def test_reads_are_shared_out_evenly(spark, frame, ages):
     assert sizes == pytest.approx([100] * 8, rel=0.25)
 
 
+def test_rows_that_a_repeated_task_wrote_twice_do_not_stay(spark, frame, monkeypatch):
+    write, appends = DataFrameWriter.jdbc, []
+
+    def first_append_twice(writer, url, table, mode, properties):
+        if mode == "append" and not appends:
+            appends.append(write(writer, url, table, mode, properties))
+        write(writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", first_append_twice)
+    database = Database.of_session(spark)
+    database.replace_tables({"forum_comments": frame("forum_comments", [comment("a")])})
+    assert appends and values(database.read_table("forum_comments"), "comment_id") == ["a"]
+
+
 def test_the_session_can_name_the_database(spark):
     spark.conf.set(URL_SETTING, "jdbc:derby:memory:named")
     try:

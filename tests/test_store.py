@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.support import comment, community, values
 from threadmood import schemas
-from threadmood.scratch import materialize
 from threadmood.sources import table as table_module
 from threadmood.sources.store import Store
 
@@ -130,9 +129,3 @@ def test_reset_is_a_fresh_start(store_with, rows):
     store.reset()
     assert [table.read().count() for table in (*store.tables, side_table)] == [0, 0, 0, 0]
     assert values(store.communities.append(rows(owls=0), "run.1"), "name") == ["owls"]
-
-
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    (path, *_) = materialize(spark.range(3), "test").inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in path

@@ -59,6 +59,7 @@ _ARGUMENTS = {
     "--retire": {"action": "store_true", "help": "move consumed raw files to DATA/retired"},
     "--depth": {"type": int, "default": collection.DEFAULT_POLICY.depth},
     "--quota": {"type": int, "default": collection.DEFAULT_POLICY.quota},
+    "--comments-per-post": {"type": int, "default": collection.DEFAULT_POLICY.comments_per_post},
 }
 _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 
@@ -124,9 +125,10 @@ def _load(spark, store, data, retire):
 
 
 @_command("fetch")
-def _fetch(spark, store, data, run_no, depth, quota):
+def _fetch(spark, store, data, run_no, depth, quota, comments_per_post):
     """Admit posts and comments from the JSON lines in DATA/listings and DATA/threads."""
-    return landing.fetch_landed(Store(spark, store), data, run_no, collection.Policy(depth, quota))
+    policy = collection.Policy(depth, quota, comments_per_post)
+    return landing.fetch_landed(Store(spark, store), data, run_no, policy)
 
 
 @_command("score")
@@ -137,10 +139,10 @@ def _score(spark, store, model):
 
 
 @_command("collect")
-def _collect(spark, store, data, model, depth, quota):
+def _collect(spark, store, data, model, depth, quota, comments_per_post):
     """Fetch and score every unfinished run of the tables listing_entries and thread_nodes."""
     feeds = (read_table(spark, data, name) for name in ("listing_entries", "thread_nodes"))
-    settings = _model(spark, model, data), collection.Policy(depth, quota)
+    settings = _model(spark, model, data), collection.Policy(depth, quota, comments_per_post)
     return collection.collection_loop(Store(spark, store), *feeds, *settings)
 
 

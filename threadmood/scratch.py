@@ -2,20 +2,42 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.operators.sizes import fits_broadcast
 from threadmood.sources import files
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
     folder = files.join(_shared_root(spark), f"threadmood-{purpose}-{uuid.uuid4().hex}")
     files.make_temporary_folder(spark, folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that a block makes, so that a long-running job leaves no pile."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            files.release_temporary_folder(spark, folder)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A free path to write to, in a new scratch folder."""
     return files.join(scratch_folder(spark, purpose), "rows")

@@ -47,6 +47,13 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def release_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder now, but only if ``make_temporary_folder`` made it in this application."""
+    system, location = _locate(spark, folder)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file to a path that is still free."""
     system, location = _locate(spark, path)

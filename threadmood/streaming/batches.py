@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from threadmood.scratch import scratch_scope
 from threadmood.sources import files
 from threadmood.sources.store import Store
 
@@ -22,9 +23,14 @@ def for_each_batch(
     once. State lives in the store's tables, where no watermark has to expire it. The query
     ends when it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
     """
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch_scope(store.spark):
+            handle(batch, f"{name}.{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        arrivals.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}.{number}"))
+        arrivals.writeStream.foreachBatch(run)
         .option("checkpointLocation", files.join(store.root, "checkpoints", name))
         .trigger(**trigger)
         .start()
