@@ -1,10 +1,15 @@
+import uuid
 from types import SimpleNamespace
 
 import pytest
 
+from tests.support import community, values
+from threadmood import scratch
+from threadmood.jobs.communities import refresh_priorities
 from threadmood.scratch import materialize, scratch_folder, scratch_scope
 from threadmood.sources import files
 from threadmood.sources.database import URL_SETTING, Database
+from threadmood.sources.store import Store
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -30,3 +35,27 @@ def test_a_cluster_never_falls_back_to_one_machine(master):
         scratch_folder(unconfigured, "test")
     with pytest.raises(RuntimeError, match=URL_SETTING):
         Database.of_session(unconfigured)
+
+
+@pytest.fixture
+def remote_folder(spark, tmp_path, monkeypatch):
+    """Make the shared folder one that only Hadoop's file system layer can open."""
+    mount_table = f"test{uuid.uuid4().hex}"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set(f"fs.viewfs.mounttable.{mount_table}.link.{tmp_path}/remote", tmp_path.as_uri())
+    folder = f"viewfs://{mount_table}{tmp_path}/remote"
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: folder)
+    return folder
+
+
+def test_jobs_work_on_remote_storage(spark, data_dir, remote_folder):
+    store = Store.working_copy(spark, data_dir(communities=[community("cats", 2)]))
+    refresh_priorities(store)
+    assert store.root.startswith(remote_folder)
+    assert values(store.communities.read()) == [("cats", 0)]
+
+
+def test_a_remote_folder_is_never_taken_for_a_local_one(spark, tmp_path, remote_folder):
+    with pytest.raises(RuntimeError, match=URL_SETTING):
+        Database.of_session(spark)
+    assert not (tmp_path / "remote").exists()

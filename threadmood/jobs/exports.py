@@ -126,7 +126,7 @@ def _process(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
 
     names = [unquote(posixpath.basename(path)) for path in raw.inputFiles()]
     sources = json.dumps({"batch": uuid.uuid4().hex, "file_names": names})
-    files.write_text(spark, _sources_file(data_dir, export), sources)
+    files.write_bytes(spark, _sources_file(data_dir, export), sources.encode())
     return versions
 
 
@@ -168,5 +168,5 @@ def _load(store: Store, data_dir: str, retire: bool) -> tuple[DataFrame, DataFra
 def _retire_sources(spark: SparkSession, data_dir: str, export: Export) -> None:
     """Retire the raw files behind a processed folder; files that landed since then stay."""
     if files.exists(spark, _sources_file(data_dir, export)):
-        sources = json.loads(files.read_text(spark, _sources_file(data_dir, export)))
+        sources = json.loads(files.read_bytes(spark, _sources_file(data_dir, export)))
         retire_files(spark, data_dir, export, sources["batch"], sources["file_names"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmood import schemas
 from threadmood.scratch import is_local, scratch_folder
+from threadmood.sources import files
 from threadmood.sources.parquet import empty_table
 
 URL_SETTING = "spark.threadmood.jdbc.url"
@@ -37,14 +38,15 @@ class Database:
         """The database that ``spark.threadmood.jdbc.url`` names.
 
         Without that setting, local mode gets a scratch Derby database inside Spark's own process.
-        Executors elsewhere could not open it, so on a cluster the setting is required.
+        That needs a local disk and no other executors, so anywhere else the setting is required.
         """
         url = spark.conf.get(URL_SETTING, None)
         if url:
             return cls(spark, url)
-        if not is_local(spark):
+        scratch = scratch_folder(spark, "database") if is_local(spark) else None
+        if scratch is None or not files.is_on_local_disk(spark, scratch):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-        folder = urlparse(scratch_folder(spark, "database")).path
+        folder = urlparse(scratch).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/forum;create=true")
 

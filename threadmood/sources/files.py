@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether the path, read against the default file system, is one of this machine's own."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it is missing."""
     system, location = _locate(spark, folder)
@@ -54,18 +60,18 @@ def release_temporary_folder(spark: SparkSession, folder: str) -> None:
         system.delete(location, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file to a path that is still free."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file to a path that is still free."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return stream.readAllBytes().decode()
+        return stream.readAllBytes()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
