@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.support import comment, values
 from threadmood.jobs.scoring import score_backlog
-from threadmood.operators import ordering, pruning, skew
-from threadmood.operators.sizes import collect_if_small
 from threadmood.plans.catalog import all_queries
+from threadmood.scaling import ordering, pruning, skew
+from threadmood.scaling.sizes import collect_if_small
 
 ROWS = 30_000
 

@@ -4,9 +4,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import community, values
-from threadmood import scratch
 from threadmood.jobs.communities import refresh_priorities
-from threadmood.scratch import materialize, scratch_folder, scratch_scope
+from threadmood.scaling import scratch
+from threadmood.scaling.scratch import materialize, scratch_folder, scratch_scope
 from threadmood.sources import files
 from threadmood.sources.database import URL_SETTING, Database
 from threadmood.sources.store import Store

@@ -20,8 +20,8 @@ from threadmood.jobs.scoring import score_backlog
 from threadmood.models.base import TextModel
 from threadmood.operators import listings, tallies, threads
 from threadmood.operators.communities import top_priority
-from threadmood.operators.pruning import possible_matches
-from threadmood.scratch import materialize, reusable
+from threadmood.scaling.pruning import possible_matches
+from threadmood.scaling.scratch import materialize, reusable
 from threadmood.sources.store import Store
 
 log = logging.getLogger(__name__)

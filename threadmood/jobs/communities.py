@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from threadmood.jobs.inserts import inserted
 from threadmood.operators import requests as request_rules
 from threadmood.operators.communities import holdings, priority_tiers
-from threadmood.operators.pruning import without_keys
-from threadmood.operators.skew import lookup_join
-from threadmood.scratch import materialize
+from threadmood.scaling.pruning import without_keys
+from threadmood.scaling.scratch import materialize
+from threadmood.scaling.skew import lookup_join
 from threadmood.sources.store import Store
 
 

@@ -7,9 +7,9 @@ from threadmood import schemas
 from threadmood.functions.calendar import bucket_start, utc_date
 from threadmood.jobs.scoring import apply_outputs
 from threadmood.operators import tallies
-from threadmood.operators.pruning import possible_matches
 from threadmood.operators.trends import MEANS
-from threadmood.scratch import materialize
+from threadmood.scaling.pruning import possible_matches
+from threadmood.scaling.scratch import materialize
 from threadmood.sources.store import Store
 from threadmood.sources.table import Table
 

@@ -24,7 +24,7 @@ from threadmood.models.base import TextModel
 from threadmood.operators import normalize, trends
 from threadmood.operators.normalize import Export
 from threadmood.operators.tallies import or_zero
-from threadmood.scratch import materialize
+from threadmood.scaling.scratch import materialize
 from threadmood.sources import csv_files, files
 from threadmood.sources.store import Store
 

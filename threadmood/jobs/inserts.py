@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmood import schemas
 from threadmood.operators import integrity
-from threadmood.scratch import materialize, reusable
+from threadmood.scaling.scratch import materialize, reusable
 from threadmood.sources.store import Store
 from threadmood.sources.table import Table
 

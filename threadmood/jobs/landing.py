@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmood import schemas
 from threadmood.jobs.collection import DEFAULT_POLICY, Policy, fetch_cycle
-from threadmood.scratch import materialize
+from threadmood.scaling.scratch import materialize
 from threadmood.sources import files, json_lines
 from threadmood.sources.store import Store
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from threadmood.models.base import TextModel
 from threadmood.operators import scoring
-from threadmood.operators.pruning import possible_matches
+from threadmood.scaling.pruning import possible_matches
 from threadmood.schemas import SENTIMENT_COLUMNS
 from threadmood.sources.store import Store
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from threadmood.workers import send_module_with_tasks
+from threadmood.scaling.workers import send_module_with_tasks
 
 send_module_with_tasks(__name__)
 

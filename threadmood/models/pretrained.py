@@ -16,7 +16,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import SparkSession
 
 from threadmood.models.base import INFERENCE_BATCH, MAX_TOKENS, Predict, PythonModel
-from threadmood.workers import send_module_with_tasks
+from threadmood.scaling.workers import send_module_with_tasks
 
 send_module_with_tasks(__name__)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.text import letter_runs
 from threadmood.models.base import MAX_TOKENS
-from threadmood.operators.sizes import collect_if_small
-from threadmood.operators.skew import lookup_join
+from threadmood.scaling.sizes import collect_if_small
+from threadmood.scaling.skew import lookup_join
+from threadmood.scaling.workers import send_module_with_tasks
 from threadmood.schemas import EMOTIONS, SENTIMENTS
-from threadmood.workers import send_module_with_tasks
 
 send_module_with_tasks(__name__)
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.operators import tallies
+from threadmood.scaling.scratch import materialize
 from threadmood.schemas import MEAN_COLUMNS, SENTIMENTS
-from threadmood.scratch import materialize
 
 # Groups are final once no group's mean is further than this from the centre that formed it.
 TOLERANCE = 1e-3

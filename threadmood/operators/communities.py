@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.calendar import utc_date
 from threadmood.operators import tallies
-from threadmood.operators.skew import lookup_join
+from threadmood.scaling.skew import lookup_join
 
 # Collection tiers: under SMALL_COMMUNITY posts is 0, under LARGE_SHARE of the largest count is 1,
 # the rest is 2. Readers of a community in the lower tiers are shown a notice.

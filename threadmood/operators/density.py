@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.operators.skew import lookup_join
-from threadmood.scratch import reusable
+from threadmood.scaling.scratch import reusable
+from threadmood.scaling.skew import lookup_join
 
 # Terms of the series. Wherever the density matters, 14 leave a relative error near 1e-13,
 # which is that of summing the kernels directly, and 4 leave less than 0.5%.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from threadmood import schemas
 from threadmood.functions.logits import leading_label
 from threadmood.operators import normalize
-from threadmood.operators.pruning import possible_matches
-from threadmood.operators.skew import lookup_join
+from threadmood.scaling.pruning import possible_matches
+from threadmood.scaling.skew import lookup_join
 
 # How far three stored scores may be from summing to 1; models compute in single precision.
 SUM_TOLERANCE = 1e-4

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from threadmood import schemas
 from threadmood.functions import forum
-from threadmood.operators.pruning import possible_matches
-from threadmood.operators.skew import first_per_group, lookup_join, one_per_key
 from threadmood.operators.tallies import or_zero
-from threadmood.scratch import reusable
+from threadmood.scaling.pruning import possible_matches
+from threadmood.scaling.scratch import reusable
+from threadmood.scaling.skew import first_per_group, lookup_join, one_per_key
 
 # The listings that sampling balances, in the order that settles ties; how far down a listing is
 # read; and how many posts a community may gain per run.

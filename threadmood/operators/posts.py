@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.operators import tallies
-from threadmood.operators.skew import first_per_group
+from threadmood.scaling.skew import first_per_group
 from threadmood.schemas import MEAN_COLUMNS, SENTIMENTS
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.operators.communities import with_post_counts
-from threadmood.operators.skew import lookup_join
+from threadmood.scaling.skew import lookup_join
 
 NEW_PRIORITY = 0
 

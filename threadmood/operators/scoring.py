@@ -7,7 +7,7 @@ from threadmood.functions import logits as logit_math
 from threadmood.functions.calendar import utc_date
 from threadmood.models.base import TextModel
 from threadmood.operators import tallies
-from threadmood.operators.ordering import with_row_index
+from threadmood.scaling.ordering import with_row_index
 from threadmood.schemas import SCORE_COLUMNS, SENTIMENTS
 
 # How many comments one scoring batch holds.

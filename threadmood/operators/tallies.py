@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.operators.sizes import fits_broadcast
+from threadmood.scaling.sizes import fits_broadcast
 from threadmood.schemas import DOUBLE, LONG, SENTIMENTS
 
 # The order in which trend reports show the three means.

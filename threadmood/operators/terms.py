@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions.text import letter_runs
-from threadmood.operators.skew import first_per_group
 from threadmood.operators.tallies import labelled
+from threadmood.scaling.scratch import materialize
+from threadmood.scaling.skew import first_per_group
 from threadmood.schemas import SENTIMENTS
-from threadmood.scratch import materialize
 
 
 def frequent_terms(comments: DataFrame, min_share: float = 0.002) -> DataFrame:

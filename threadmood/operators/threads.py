@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions import forum
-from threadmood.operators.pruning import possible_matches
-from threadmood.operators.skew import first_per_group, lookup_join, one_per_key
 from threadmood.operators.tallies import or_zero
+from threadmood.scaling.pruning import possible_matches
+from threadmood.scaling.skew import first_per_group, lookup_join, one_per_key
 
 # How many root comments of a post the collector looks at.
 COMMENTS_PER_POST = 100

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from threadmood.functions import calendar
 from threadmood.operators import tallies
-from threadmood.operators.sizes import collect_if_small
-from threadmood.operators.skew import lookup_join
+from threadmood.scaling.sizes import collect_if_small
+from threadmood.scaling.skew import lookup_join
 
 # Up to this many keyword rows are searched for directly; a longer list is joined.
 MAX_INLINE_KEYWORDS = 500

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from threadmood.functions import forum
 from threadmood.models.base import TextModel
-from threadmood.operators.pruning import possible_matches
 from threadmood.operators.scoring import with_sentiment
-from threadmood.operators.sizes import fits_broadcast
-from threadmood.operators.skew import lookup_join, one_per_key
-from threadmood.scratch import materialize, reusable
-from threadmood.workers import send_module_with_tasks
+from threadmood.scaling.pruning import possible_matches
+from threadmood.scaling.scratch import materialize, reusable
+from threadmood.scaling.sizes import fits_broadcast
+from threadmood.scaling.skew import lookup_join, one_per_key
+from threadmood.scaling.workers import send_module_with_tasks
 
 send_module_with_tasks(__name__)
 

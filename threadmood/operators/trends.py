@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from threadmood.functions.calendar import as_utc, bucket_label, bucket_start, utc_date
 from threadmood.operators import tallies
 from threadmood.operators.communities import narrow_to
-from threadmood.operators.ordering import with_share_rank
-from threadmood.scratch import materialize
+from threadmood.scaling.ordering import with_share_rank
+from threadmood.scaling.scratch import materialize
 
 # Per grain: how far back a trend looks, and how many buckets its moving average spans.
 LOOK_BACK_DAYS = {"hour": 4, "day": 30, "week": 90, "month": 365}

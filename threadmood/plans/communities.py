@@ -11,7 +11,7 @@ from threadmood.plans.inputs import (
     stored_communities,
     stored_posts,
 )
-from threadmood.scratch import scratch_path
+from threadmood.scaling.scratch import scratch_path
 from threadmood.sources import json_lines
 
 

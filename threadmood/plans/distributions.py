@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmood.operators import communities, density, distributions
 from threadmood.operators.tallies import labelled
 from threadmood.plans.inputs import posts_and_comments, stored_comments
+from threadmood.scaling.scratch import materialize
 from threadmood.schemas import SCORE_COLUMNS
-from threadmood.scratch import materialize
 
 _PER_COMMUNITY = ["subreddit_name"]
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.operators import density, distributions, posts
 from threadmood.plans.inputs import posts_and_comments
+from threadmood.scaling.scratch import materialize
 from threadmood.schemas import MEAN_COLUMNS
-from threadmood.scratch import materialize
 
 _PER_COMMUNITY = ["subreddit_name"]
 

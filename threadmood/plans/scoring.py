@@ -12,8 +12,8 @@ from threadmood.models.pretrained import onnx_model
 from threadmood.models.word_weights import emotion_model, sentiment_model
 from threadmood.operators import scoring
 from threadmood.plans.inputs import SNAPSHOT_TIME, posts_and_comments, stored_comments
+from threadmood.scaling.scratch import scratch_folder
 from threadmood.schemas import SENTIMENT_COLUMNS, SENTIMENTS
-from threadmood.scratch import scratch_folder
 from threadmood.sources.parquet import read_table
 from threadmood.sources.store import Store
 

@@ -5,8 +5,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmood.operators.skew import lookup_join
-from threadmood.scratch import materialize
+from threadmood.scaling.scratch import materialize
+from threadmood.scaling.skew import lookup_join
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33

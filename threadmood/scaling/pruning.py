@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.operators.sizes import estimated_bytes, fits_broadcast
-from threadmood.operators.skew import lookup_join
+from threadmood.scaling.sizes import estimated_bytes, fits_broadcast
+from threadmood.scaling.skew import lookup_join
 
 # 16 MB when full. Up to ten million keys, less than a tenth of the other rows get through.
 FILTER_WORDS = 1 << 20

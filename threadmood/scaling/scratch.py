@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmood.operators.sizes import fits_broadcast
+from threadmood.scaling.sizes import fits_broadcast
 from threadmood.sources import files
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")

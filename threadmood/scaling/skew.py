@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmood.operators.sizes import fits_broadcast
+from threadmood.scaling.sizes import fits_broadcast
 
 # A key with this share of the rows is hot, so at most 1 / HOT_SHARE keys are.
 HOT_SHARE = 0.005

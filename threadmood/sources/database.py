@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood import schemas
-from threadmood.scratch import is_local, scratch_folder
+from threadmood.scaling.scratch import is_local, scratch_folder
 from threadmood.sources import files
 from threadmood.sources.parquet import empty_table
 

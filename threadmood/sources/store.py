@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from threadmood import schemas
-from threadmood.scratch import scratch_folder
+from threadmood.scaling.scratch import scratch_folder
 from threadmood.sources import files
 from threadmood.sources.table import Table
 

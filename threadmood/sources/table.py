@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmood import schemas
-from threadmood.operators.sizes import estimated_bytes
+from threadmood.scaling.sizes import estimated_bytes
 from threadmood.sources import files
 from threadmood.sources.parquet import empty_table
 

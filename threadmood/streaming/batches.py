@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmood.scratch import scratch_scope
+from threadmood.scaling.scratch import scratch_scope
 from threadmood.sources import files
 from threadmood.sources.store import Store
 

@@ -9,8 +9,8 @@ from threadmood.jobs.collection import DEFAULT_POLICY, Policy, fetch_runs, score
 from threadmood.jobs.inserts import unscored
 from threadmood.models.base import TextModel
 from threadmood.operators import threads
+from threadmood.scaling.scratch import reusable
 from threadmood.schemas import UNSCORED_COMMENTS
-from threadmood.scratch import reusable
 from threadmood.sources.store import Store
 from threadmood.streaming.batches import for_each_batch
 

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmood.jobs.exports import raw_folder, retire_files
 from threadmood.operators import normalize
 from threadmood.operators.normalize import Export
-from threadmood.operators.pruning import possible_matches
-from threadmood.operators.skew import lookup_join
+from threadmood.scaling.pruning import possible_matches
+from threadmood.scaling.scratch import reusable
+from threadmood.scaling.skew import lookup_join
 from threadmood.schemas import LONG, TEXT, TIMESTAMP, columns
-from threadmood.scratch import reusable
 from threadmood.sources import csv_files, files
 from threadmood.sources.store import Store
 from threadmood.sources.table import Table

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmood.operators.requests import NEW_PRIORITY, net_effect
-from threadmood.operators.skew import lookup_join
+from threadmood.scaling.skew import lookup_join
 from threadmood.schemas import COMMUNITIES, COMMUNITY_REQUESTS, LONG, columns
 from threadmood.sources.store import Store
 from threadmood.sources.table import Table

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmood.models.base import TextModel
 from threadmood.operators import scoring
-from threadmood.operators.pruning import possible_matches
-from threadmood.operators.skew import one_per_key
+from threadmood.scaling.pruning import possible_matches
+from threadmood.scaling.skew import one_per_key
 from threadmood.schemas import COMMENT_SCORES
 from threadmood.sources.store import Store
 from threadmood.sources.table import Table

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmood.operators import tallies
-from threadmood.operators.pruning import possible_matches
 from threadmood.operators.scoring import newest_predictions
+from threadmood.scaling.pruning import possible_matches
 from threadmood.schemas import LONG, TEXT, columns
 from threadmood.sources.store import Store
 from threadmood.sources.table import Table
