@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_same_table, run_sql
+from threadmood import schemas
 from threadmood.operators import normalize, normalize_sql
 from threadmood.plans import (
     collection_sql,
@@ -72,6 +73,25 @@ def test_on_awkward_tables_with_cluster_plans(spark, awkward_dir, as_if_large, n
     assert_same_table(QUERIES[name](spark, awkward_dir).toArrow(), run_sql(SQL[name], awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "collection_loop",
+        "comment_sentiment",
+        "fetch_cycle",
+        "keyword_posts",
+        "learn_term_weights",
+        "score_kde",
+        "scoring_batches",
+        "stream_summary_updates",
+        "thread_tree",
+    ],
+)
+def test_on_empty_tables(spark, data_dir, as_if_large, name):
+    folder = data_dir(**dict.fromkeys(schemas.TABLES, []))
+    assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(SQL[name], folder))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize(
     ("export", "sql"),

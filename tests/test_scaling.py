@@ -74,6 +74,14 @@ def test_pruning_never_loses_a_match(spark, skewed, as_if_large, monkeypatch, wo
     assert values(others, "id") == sorted(set(range(ROWS)) - matches)
 
 
+def test_keys_that_would_hash_apart_are_refused(spark, skewed, as_if_large):
+    narrow_keys = spark.range(3).select(F.col("id").cast("int").alias("key"))
+    with pytest.raises(TypeError):
+        skew.lookup_join(skewed, narrow_keys, "key", "inner", spread_by="id")
+    with pytest.raises(TypeError):
+        pruning.possible_matches(skewed, narrow_keys, "key")
+
+
 def test_only_small_tables_are_collected(spark):
     assert collect_if_small(spark.range(5), 5).num_rows == 5
     assert collect_if_small(spark.range(6), 5) is None

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from threadmood.scaling.scratch import reusable
 from threadmood.scaling.skew import lookup_join
 
-# Terms of the series. Wherever the density matters, 14 leave a relative error near 1e-13,
-# which is that of summing the kernels directly, and 4 leave less than 0.5%.
+# Terms of the series. Wherever the density matters, 14 leave a relative error below 1e-11,
+# and 4 leave less than 0.5%.
 EXACT_TERMS = 14
 APPROXIMATE_TERMS = 4
 
@@ -41,7 +41,8 @@ def density_curves(
     """The ``density`` of each value column at ``x = point / steps``, for points 0 to ``steps``.
 
     The ``bandwidth`` follows Scott's rule: the sample deviation times ``count ** -0.2``. Fewer
-    than two values, or values that do not vary, give no curve. ``rows`` is read more than once.
+    than two values, or values that do not vary, give no curve. ``rows`` is read more than once;
+    with a ``group`` it should also hold an id, by which a large group is spread over tasks.
     """
     curve = [*group, "sentiment"]
     shape = [F.max(name).alias(name) for name in ("count", "bandwidth")]

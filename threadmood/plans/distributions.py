@@ -54,7 +54,8 @@ def approx_community_kde(
 
 def _community_scores(spark: SparkSession, data_dir: str, community: str | None) -> DataFrame:
     tables = posts_and_comments(spark, data_dir, community)
-    return communities.labelled_comments(*tables).select("subreddit_name", *SCORE_COLUMNS)
+    comments = communities.labelled_comments(*tables)
+    return comments.select("comment_id", "subreddit_name", *SCORE_COLUMNS)
 
 
 def _of_comments(report: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def post_score_density(
 def post_score_kde(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """Smooth density curves of the mean scores of each community's fully scored posts."""
     features = posts.fully_scored(post_features(spark, data_dir, community))
-    means = materialize(features.select("subreddit_name", *MEAN_COLUMNS), "post-means")
+    means = materialize(features.select("post_id", "subreddit_name", *MEAN_COLUMNS), "post-means")
     return _of_posts(density.density_curves(means, MEAN_COLUMNS, _PER_COMMUNITY)).drop("bandwidth")
 
 

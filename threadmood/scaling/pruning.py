@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.scaling.sizes import estimated_bytes, fits_broadcast
-from threadmood.scaling.skew import lookup_join
+from threadmood.scaling.skew import key_hash, lookup_join
 
 # 16 MB when full. Up to ten million keys, less than a tenth of the other rows get through.
 FILTER_WORDS = 1 << 20
@@ -47,15 +47,15 @@ def _filter_pays(stored: DataFrame, keys: DataFrame) -> bool:
 
 
 def _sieve(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    word_no, bits = _word_and_bits(F.xxhash64(*keys.columns))
+    word_no, bits = _word_and_bits(key_hash(stored, keys, keys.columns))
     words = keys.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
     passes = (word_no == F.col("word_no")) & (F.col("word").bitwiseAND(bits) == bits)
     return stored.join(F.broadcast(words), passes, how)
 
 
-def _word_and_bits(key_hash: Column) -> tuple[Column, Column]:
+def _word_and_bits(hashed: Column) -> tuple[Column, Column]:
     """The word comes from the low end of the hash, and each bit from six bits of its high end."""
     one = F.lit(1).cast("long")
-    places = (F.shiftright(key_hash, 58 - 6 * at).bitwiseAND(63) for at in range(_BITS_PER_KEY))
+    places = (F.shiftright(hashed, 58 - 6 * at).bitwiseAND(63) for at in range(_BITS_PER_KEY))
     bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-    return key_hash.bitwiseAND(FILTER_WORDS - 1), reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda a, b: a.bitwiseOR(b), bits)

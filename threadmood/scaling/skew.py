@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from threadmood.scaling.sizes import fits_broadcast
 
-# A key with this share of the rows is hot, so at most 1 / HOT_SHARE keys are.
+# A key with this share of the rows is hot, so at most 1 / HOT_SHARE keys are. Milder skew is
+# left to Spark's adaptive skew join.
 HOT_SHARE = 0.005
 MAX_SALTS = 1024
 
@@ -24,7 +25,7 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
-    fingerprint = F.xxhash64(*keys)
+    fingerprint = key_hash(rows, lookup, keys)
     hot_keys = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(fingerprint.isin(hot_keys), min(4 * partitions, MAX_SALTS)).otherwise(1)
@@ -33,6 +34,14 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash on which both sides agree. Equal numbers of two types would not, so that fails."""
+    left_types, right_types = left.select(*keys).dtypes, right.select(*keys).dtypes
+    if left_types != right_types:
+        raise TypeError(f"Keys differ in type: {left_types} and {right_types}")
+    return F.xxhash64(*keys)
+
+
 def first_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
