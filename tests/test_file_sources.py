@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import NOW, post, values
 from threadmood import schemas
@@ -50,6 +51,26 @@ def test_raw_csv_records(spark, tmp_path, line_ends):
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_huge_file_is_read_in_blocks_with_the_same_result(spark, tmp_path, settings, line_end):
+    many_lines = 'k,"' + 'a ""long"" text\n\n' * 40 + '",1,2'
+    records = ["header", *[*CSV_RECORDS, "", many_lines, '"l\n","m\n",3'] * 3]
+    write(tmp_path, "huge.csv", line_end.join(records))
+    write(tmp_path, "huge.csv.tmp", line_end.join(records))
+    write(tmp_path, "small.csv", "header\nx")
+    expected = values(csv_files.read_raw(spark, tmp_path, SCHEMA))
+    with settings({"spark.sql.files.maxPartitionBytes": "97"}):
+        split = csv_files.read_raw(spark, tmp_path, SCHEMA, huge_file_bytes=100)
+        assert values(split) == expected
+    assert len(split.inputFiles()) == 2
+
+
+def test_a_stray_quote_in_a_huge_file_fails_rather_than_shifts_records(spark, tmp_path):
+    write(tmp_path, "huge.csv", 'header\na,5" tall\nb,text\nc,6" tall\n')
+    with pytest.raises(SparkRuntimeException, match="Unbalanced quote in huge.csv"):
+        csv_files.read_raw(spark, tmp_path, SCHEMA, huge_file_bytes=1).collect()
+
+
 def test_only_csv_files_count(spark, tmp_path):
     write(tmp_path, "next.csv.tmp", "id\nx\n")
     for folder in (tmp_path, tmp_path / "missing"):

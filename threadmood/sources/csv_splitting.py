@@ -1,0 +1,49 @@
+"""Find the records of a huge CSV file in parallel, although quoted fields may span lines.
+
+Quotes come in pairs, so a line with an odd number of them either opens a multi-line record or
+closes one. Counting such lines from the start of the file, first per block and then within each
+block, tells which record any line belongs to.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from threadmood.sources import files
+
+# Whole fields, quoted or bare, and then a quoted one that does not end on this line.
+_QUOTED_START = r'\s*+"(?:[^"]++|"")*+'
+_OPENS_A_FIELD = rf'\A(?:{_QUOTED_START}"\s*+,|[^",]*+,)*+{_QUOTED_START}\z'
+
+
+def records_of(text: DataFrame) -> DataFrame:
+    """``file_name`` and the text of each ``record`` after the header, from a scan of lines.
+
+    A stray quote in a bare field would shift all later records, so it fails the job instead.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    block = F.col("_metadata.file_block_start").alias("block")
+    lines = text.select(files.source_file_name(), block, line, (quotes % 2).alias("odd"))
+
+    so_far = F.sum("odd").over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = lines.groupBy("file_name", "block").agg(F.sum("odd").alias("odd"))
+    blocks = blocks.select("file_name", "block", (so_far - F.col("odd")).alias("odd_before"))
+
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_id")
+    counted = (
+        lines.withColumn("line_id", F.monotonically_increasing_id())
+        .join(blocks, ["file_name", "block"])
+        .withColumn("odd_before", F.col("odd_before") + F.sum("odd").over(in_block) - F.col("odd"))
+        .withColumn("line_no", F.row_number().over(in_block))
+        .where((F.col("block") > 0) | (F.col("line_no") > 1))
+    )
+    starts_record = F.col("odd_before") % 2 == 0
+    is_whole = starts_record & (F.col("odd") == 0)
+    whole = counted.where(is_whole & line.rlike(r"[^\x00-\x20]")).select("file_name", "value")
+
+    stray_quote = F.raise_error(F.concat(F.lit("Unbalanced quote in "), "file_name"))
+    checked = F.when(starts_record & ~line.rlike(_OPENS_A_FIELD), stray_quote).otherwise(line)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line_id", checked.alias("line"))))
+    per_record = counted.where(~is_whole).groupBy("file_name", F.floor(F.col("odd_before") / 2))
+    joined = per_record.agg(F.array_join(pieces["line"], "\n").alias("record"))
+    return joined.select("file_name", "record").union(whole)
