@@ -56,6 +56,15 @@ def test_any_function_can_be_the_model_with_any_labels(texts):
         assert long == pytest.approx(1 / (1 + np.exp(3 - len(BODIES[int(comment_id)]))))
 
 
+def test_copies_of_a_text_share_one_prediction(frame):
+    def load():
+        return lambda batch: [[len(batch), 0.0, 0.0]] * len(batch)
+
+    copies = frame("forum_comments", [comment(f"c{n}", body="same") for n in range(200)])
+    scored = PythonModel(SENTIMENTS, load).with_logits(copies)
+    assert values(scored, "logits") == [[1.0, 0.0, 0.0]] * 200
+
+
 def test_a_model_with_wrong_labels_or_logits_fails_loudly(texts):
     with pytest.raises(ValueError, match="labels"):
         scoring.with_sentiment(texts, PythonModel(["positive", "negative"], dict))

@@ -17,7 +17,7 @@ send_module_with_tasks(__name__)
 MAX_TOKENS = 512
 INFERENCE_BATCH = 32
 
-# Texts are sorted by length within this many batches, so that little of a batch is padding.
+# Within this many batches, copies are scored once and texts are sorted by length to save padding.
 _BATCHES_PER_SORT = 128
 
 Predict = Callable[[list[str]], Sequence[Sequence[float]]]
@@ -63,14 +63,13 @@ def _in_even_batches(
     predict: Predict, batch_size: int, width: int
 ) -> Callable[[np.ndarray], np.ndarray]:
     def predict_all(texts: np.ndarray) -> np.ndarray:
-        logits = np.empty((len(texts), width))
-        by_length = np.argsort([len(text) for text in texts], kind="stable")
-        for start in range(0, len(texts), batch_size):
-            batch = by_length[start : start + batch_size]
-            found = np.asarray(predict(texts[batch].tolist()), dtype=np.float64)
+        distinct, logits = sorted(dict.fromkeys(texts), key=len), {}
+        for start in range(0, len(distinct), batch_size):
+            batch = distinct[start : start + batch_size]
+            found = np.asarray(predict(batch), dtype=np.float64)
             if found.shape != (len(batch), width) or not np.isfinite(found).all():
                 raise ValueError(f"The model must return {width} finite logits for each text")
-            logits[batch] = found
-        return logits
+            logits.update(zip(batch, found))
+        return np.array([logits[text] for text in texts])
 
     return predict_all

@@ -64,6 +64,7 @@ class Table:
     base: "Table | None" = None
     must_exist: bool = False
     _known_finished: set[_Write] = field(default_factory=set, init=False, repr=False)
+    _bulk_scans: dict = field(default_factory=dict, init=False, repr=False)
 
     @property
     def name(self) -> str:
@@ -192,6 +193,10 @@ class Table:
         return files.exists(self.spark, f"{self.folder}.parquet")
 
     def _starting_rows(self) -> DataFrame:
+        if not self._has_starting_rows():
+            if self.must_exist and not self.exists():
+                raise FileNotFoundError(f"No table at {(self.base or self).folder}")
+            return self._scan([])
         if self.base:
             rows = self.base.read()
         else:
@@ -199,13 +204,14 @@ class Table:
         return rows.withColumns({"write_no": F.lit(0), "written_by": F.lit("")})
 
     def _stacked_rows(self, live: Sequence[_Write]) -> DataFrame:
-        """The rows of the start and of all live writes, less those that were filled."""
-        if not (live and live[0].is_whole_table) and self._has_starting_rows():
-            rows = self._starting_rows().union(self._scan(live)) if live else self._starting_rows()
-        elif live or not self.must_exist:
-            rows = self._scan(live)
-        else:
-            raise FileNotFoundError(f"No table at {(self.base or self).folder}")
+        """The bulk of the table and the changes on top of it, less the rows that were filled."""
+        bulk = next((write for write in live if write.is_whole_table), None)
+        # The bulk never changes and may have a million files, so it is listed only once.
+        if bulk not in self._bulk_scans:
+            self._bulk_scans = {bulk: self._scan([bulk]) if bulk else self._starting_rows()}
+        rows = self._bulk_scans[bulk]
+        if changes := [write for write in live if write != bulk]:
+            rows = rows.union(self._scan(changes))
         if any(write.kind == "fill" for write in live):
             return rows.where(F.isnotnull(self.pending) | _since_last_fill(live))
         return rows
