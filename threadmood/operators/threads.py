@@ -80,7 +80,7 @@ def _offered(key: str, stored: DataFrame, offers: DataFrame) -> DataFrame:
 
 def thread_counts(nodes: DataFrame, cap: int = COMMENTS_PER_POST) -> DataFrame:
     """Per tree: its comments, stubs and roots, and what the collector makes of those roots."""
-    checked = nodes.select(
+    without_text = nodes.select(
         "post_id", "id", "parent_id", "kind", "position", outcome().alias("outcome")
     )
     is_root = forum.is_comment() & forum.is_root()
@@ -95,7 +95,7 @@ def thread_counts(nodes: DataFrame, cap: int = COMMENTS_PER_POST) -> DataFrame:
         )
     )
     outcomes = (
-        _first_roots(checked, cap)
+        _first_roots(without_text, cap)
         .groupBy("post_id")
         .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES))
     )
