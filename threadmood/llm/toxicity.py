@@ -1,15 +1,15 @@
 """Score documents for toxicity, after undoing the disguises that evade word lists.
 
-The classifier is a noisy OR over learned cues, which are words and word beginnings: each cue makes
-a text toxic with its own probability. One slur therefore counts however long the text around it
-is, and every score can be traced to the cues behind it.
+The classifier learns a short, readable list of cues, which are words and word beginnings. A
+logistic curve then weighs the cues of a text against its length: one slur counts however long
+the text is, while words that are only sometimes insults must be frequent.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm.corpus import document_texts
@@ -17,18 +17,22 @@ from threadmood.llm.deobfuscation import restore_texts, train_character_model
 from threadmood.llm.steps import broadcast_if_small, settle
 from threadmood.scaling.scratch import scratch_scope
 
-STEM_LENGTHS = (4, 5)
-# A cue must explain more toxic examples than this, which keeps chance companions out.
-_DISCOUNT = 1.5
-_EM_STEPS = 300
+STEM_LENGTHS = (3, 5, 7)
+# A cue needs this log-likelihood ratio on the toxic examples that earlier cues leave unexplained.
+_MIN_EVIDENCE = 4.0
+# What each cue found in a toxic example leaves of that example's weight.
+_LEFT_UNEXPLAINED = 0.5
+# The curve that is assumed until examples say otherwise, and how firmly.
+_PRIOR_CURVE, _PRIOR_STRENGTH = (-4.0, 0.0, 0.0, 0.0), 0.1
+_FITTING_STEPS = 2000
 
 
 class ToxicityModel(NamedTuple):
-    """The character model, each cue's probability, and the ``baseline`` of a text without cues."""
+    """The character model, the weight of each cue, and the coefficients of the logistic curve."""
 
     characters: np.ndarray
     cues: dict[str, float]
-    baseline: float
+    curve: tuple[float, ...]
 
 
 def train_toxicity_model(
@@ -48,80 +52,113 @@ def train_toxicity_model(
     known = known.join(texts.select("doc_id"), "doc_id", "left_semi")
     with scratch_scope(docs.sparkSession):
         picked = settle(known.orderBy(F.xxhash64("doc_id")).limit(max_examples), "labels")
-        total, toxic = picked.agg(F.count("*"), F.count_if("toxic")).first()
-        examples = restore_texts(texts.join(broadcast_if_small(picked), "doc_id"), characters)
-        terms = _terms(settle(examples, "examples"))
-        candidates = _typical_terms(terms, total, toxic).limit(max_cues).toArrow()
-        numbers = pa.table({"term": candidates["term"], "cue": np.arange(len(candidates))})
-        numbered = F.broadcast(docs.sparkSession.createDataFrame(numbers))
-        found = terms.where("toxic").join(numbered, "term").groupBy("doc_id")
-        found = found.agg(F.sort_array(F.collect_list(F.col("cue").cast("int"))).alias("cues"))
-        cue_lists = found.toArrow().sort_by("doc_id")["cues"].combine_chunks()
-    strengths, baseline = _fit_noisy_or(cue_lists, candidates["examples"].to_numpy(), total, toxic)
-    cues = zip(candidates["term"].to_pylist(), strengths.tolist())
-    return ToxicityModel(characters, {term: p for term, p in cues if p > 0}, baseline)
+        restored = restore_texts(texts.join(broadcast_if_small(picked), "doc_id"), characters)
+        examples = settle(_distinct_words(restored), "examples")
+        cues = _learn_cues(examples, max_cues)
+        points = _features(examples, cues).toArrow().sort_by("doc_id")
+    features = points["features"].combine_chunks().flatten().to_numpy()
+    curve = _fit_curve(features.reshape(-1, len(_PRIOR_CURVE)), points["toxic"].to_numpy())
+    return ToxicityModel(characters, cues, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, the ``score`` from 0 to 1 of its restored text, and the ``cues`` found in it.
+    """``doc_id`` and the ``score`` of its restored text, from 0 to 1.
 
-    Only the text matters, so equal texts tie. Null or empty text scores the baseline, rows without
-    ``doc_id`` are left out, a repeated id counts once with its greatest text, and other columns
-    are ignored.
+    Only the text matters, so equal texts tie. Null or empty text scores like any without cues,
+    rows without ``doc_id`` are left out, a repeated id counts once with its greatest text, and
+    other columns are ignored.
     """
-    columns = pa.array(model.cues, pa.string()), pa.array(model.cues.values(), pa.float64())
-    cues = docs.sparkSession.createDataFrame(pa.table(columns, ["term", "strength"]))
-    terms = _terms(restore_texts(document_texts(docs), model.characters))
-    # Every document keeps its empty term, so that those without cues get a row too.
-    found = terms.join(F.broadcast(cues), "term", "left").where("strength > 0 OR term = ''")
-    cue = F.when(F.col("strength") > 0, F.struct("term", "strength"))
-    harmless = F.aggregate("cues.strength", F.lit(1 - model.baseline), lambda p, s: p * (1 - s))
-    return (
-        found.groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(cue)).alias("cues"))
-        .select("doc_id", (1 - harmless).alias("score"), F.col("cues.term").alias("cues"))
-    )
-
+    words = _distinct_words(restore_texts(document_texts(docs), model.characters))
+    logit = sum(F.col("features")[at] * factor for at, factor in enumerate(model.curve))
+    return _features(words, model.cues).select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
 
-def _terms(restored: DataFrame) -> DataFrame:
-    """A row per distinct ``term`` of each text: words, stems ending in ``*`` and the empty one."""
-
-    def stems(length: int):
-        long_enough = F.filter("words", lambda word: F.length(word) >= length)
-        return F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit("*")))
 
+def _distinct_words(restored: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0))
-    terms = F.concat(F.lit([""]), "words", F.array_distinct(F.concat(*map(stems, STEM_LENGTHS))))
-    rows = restored.withColumn("words", words).withColumn("term", F.explode(terms))
-    return rows.drop("text", "words")
-
-
-def _typical_terms(terms: DataFrame, total: int, toxic: int) -> DataFrame:
-    """``term`` and its number of ``examples``, by falling evidence that it goes with toxicity."""
-    counts = terms.groupBy("term").agg(F.count("*").alias("examples"), F.count_if("toxic").alias("hits"))
-    examples, hits = F.col("examples"), F.col("hits")
-    misses, rate = examples - hits, (toxic + 0.5) / (total + 1)
-    against = F.when(misses > 0, misses * F.log(misses / examples / (1 - rate))).otherwise(0.0)
-    evidence = hits * F.log(hits / examples / rate) + against
-    typical = counts.where((hits > _DISCOUNT) & (hits / rate > 2 * misses / (1 - rate)))
-    return typical.where("term != ''").orderBy(evidence.desc(), "term").select("term", "examples")
+    return restored.withColumn("words", words).drop("text")
+
+
+def _terms(word: Column) -> Column:
+    """The word and its stems, which end in ``*``; null where the word is too short."""
+    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in STEM_LENGTHS)
+    return F.array(word, *stems)
+
+
+def _features(rows: DataFrame, cues: dict[str, float]) -> DataFrame:
+    """Replace ``words`` by the inputs of the curve: 1, any cue, their weight, and the length."""
+    columns = pa.array(list(cues), pa.string()), pa.array(cues.values(), pa.float64())
+    weights = rows.sparkSession.createDataFrame(pa.table(columns, ["term", "weight"]))
+    words = rows.select("*", F.size("words").alias("size"), F.explode_outer("words").alias("word"))
+    terms = words.withColumn("term", F.explode(_terms(F.col("word"))))
+    weight = F.coalesce(F.sum("weight"), F.lit(0.0))
+    has_cue, length = (weight > 0).cast("double"), F.log1p(F.max("size"))
+    features = F.array(F.lit(1.0), has_cue, F.log1p(weight), has_cue * length)
+    weighed = terms.join(F.broadcast(weights), "term", "left")
+    return weighed.groupBy(rows.drop("words").columns).agg(features.alias("features"))
+
+
+def _learn_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
+    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    rate = (toxic + 0.5) / (total + 1)
+    distinct = F.array_distinct(F.flatten(F.transform("words", _terms)))
+    terms = examples.select("doc_id", "toxic", F.explode(distinct).alias("term")).dropna()
+    candidates = _typical_terms(terms, rate).limit(max_cues).toArrow()
+    numbers = pa.table({"term": candidates["term"], "cue": np.arange(len(candidates), dtype="i4")})
+    numbered = F.broadcast(examples.sparkSession.createDataFrame(numbers))
+    found = terms.where("toxic").join(numbered, "term").groupBy("doc_id")
+    found = found.agg(F.collect_list("cue").alias("cues")).toArrow().sort_by("doc_id")
+    weights = _cover(found["cues"].combine_chunks(), candidates["misses"].to_numpy(), rate)
+    return {candidates["term"][cue].as_py(): weight for cue, weight in weights.items()}
+
+
+def _typical_terms(terms: DataFrame, rate: float) -> DataFrame:
+    """``term`` and its ``misses`` among clean examples, by falling evidence; longer ones first."""
+    hits, misses = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    evidence = sum(
+        count * F.log(F.greatest(count, F.lit(1)) / F.count("*") / share)
+        for count, share in ((hits, rate), (misses, 1 - rate))
+    )
+    is_typical = (hits > 1) & (hits / rate > 2 * misses / (1 - rate))
+    counts = terms.groupBy("term").agg(
+        misses.alias("misses"), F.when(is_typical, evidence).alias("evidence")
+    )
+    return counts.dropna().orderBy(F.desc("evidence"), -F.length("term"), "term")
 
 
-def _fit_noisy_or(
-    cue_lists: pa.ListArray, examples: np.ndarray, total: int, toxic: int
-) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation, given the cues of each toxic example that has any.
+def _cover(cue_lists: pa.ListArray, misses: np.ndarray, rate: float) -> dict[int, float]:
+    """Weighted covering: take the cue that best explains the toxic examples, discount those, repeat.
 
-    Clean examples matter only through ``examples``, the number of all examples with each cue.
+    Words that merely keep a cue company, as all of a much-copied text do, are thus left out.
     """
     cues, owners = cue_lists.flatten().to_numpy(), cue_lists.value_parent_indices().to_numpy()
-    strengths = np.bincount(cues, minlength=len(examples)) / (examples + 1)
-    baseline = 0.01
-    # At first all cues share the credit, and the full discount would wipe out the real ones too.
-    for discount in _DISCOUNT * np.linspace(-1, 2, _EM_STEPS).clip(0, 1):
-        harmless = np.exp(np.bincount(owners, np.log1p(-strengths)[cues], toxic))
-        surprise = 1 / (1 - (1 - baseline) * harmless)
-        explained = strengths * np.bincount(cues, surprise[owners], len(examples))
-        strengths = np.maximum(explained - discount, 0) / (examples + 1)
-        baseline = (baseline * surprise.sum() + 0.01) / (total + 1)
-    return strengths, float(baseline)
+    hits = np.bincount(cues, minlength=len(misses))
+    unexplained, is_open, weights = np.ones(len(cue_lists)), hits > 0, {}
+    while is_open.any():
+        gain = np.bincount(cues, unexplained[owners], len(misses)) + 1e-9
+        precision = gain / (gain + misses)
+        against = misses * np.log(np.maximum(1 - precision, 1e-9) / (1 - rate))
+        evidence = (gain * np.log(precision / rate) + against) * (is_open & (precision > rate))
+        best = int(evidence.argmax())
+        if evidence[best] < _MIN_EVIDENCE:
+            break
+        weights[best] = float(np.log1p(hits[best] / (misses[best] + 1)))
+        is_covered = np.bincount(owners[cues == best], minlength=len(cue_lists)) > 0
+        unexplained[is_covered] *= _LEFT_UNEXPLAINED
+        is_open &= np.bincount(cues, is_covered[owners], len(misses)) < hits
+    return weights
+
+
+def _fit_curve(features: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression, by Newton steps under a fixed bound on the curvature.
+
+    Lengths are centred for the fit, so that they get a slope only where the examples show one.
+    """
+    centring = np.eye(len(_PRIOR_CURVE))
+    centring[1, 3] = -features[:, 3].sum() / max(features[:, 1].sum(), 1)
+    features = features @ centring
+    bound = features.T @ features / 4 + _PRIOR_STRENGTH * np.eye(len(_PRIOR_CURVE))
+    curve = np.array(_PRIOR_CURVE)
+    for _ in range(_FITTING_STEPS):
+        errors = is_toxic - 1 / (1 + np.exp(-(features @ curve)))
+        curve += np.linalg.solve(bound, errors @ features - _PRIOR_STRENGTH * (curve - _PRIOR_CURVE))
+    return tuple((centring @ curve).tolist())
