@@ -24,6 +24,14 @@ def plan_packs(histogram: np.ndarray) -> Plan:
     """
     patterns = full_patterns(histogram)
     repeats = fit_repeats(patterns, histogram)
+    # Long pieces each need a sequence anyway. Where there are many, short ones are better spent
+    # on the room beside them than on patterns of their own.
+    beside_long = repeats * (2 * patterns[:, -1] >= len(histogram))
+    plans = (_rounded(patterns, chosen, histogram) for chosen in (repeats, beside_long))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _rounded(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Plan:
     plan, left = [], histogram.copy()
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats > 0.5)]:
         pattern = Counter(length for length in patterns[index].tolist() if length)
