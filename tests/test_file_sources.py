@@ -4,13 +4,12 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from tests.support import NOW, post, values
 from threadmood import schemas
 from threadmood.jobs import landing, transfer
 from threadmood.plans.communities import fetch_type_counts
-from threadmood.sources import csv_files
+from threadmood.sources import csv_files, json_lines
 
 SCHEMA = schemas.columns(id=schemas.TEXT, text=schemas.TEXT, votes=schemas.INT, karma=schemas.LONG)
 
@@ -51,24 +50,27 @@ def test_raw_csv_records(spark, tmp_path, line_ends):
     ]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_huge_file_is_read_in_blocks_with_the_same_result(spark, tmp_path, settings, line_end):
-    many_lines = 'k,"' + 'a ""long"" text\n\n' * 40 + '",1,2'
-    records = ["header", *[*CSV_RECORDS, "", many_lines, '"l\n","m\n",3'] * 3]
-    write(tmp_path, "huge.csv", line_end.join(records))
-    write(tmp_path, "huge.csv.tmp", line_end.join(records))
-    write(tmp_path, "small.csv", "header\nx")
-    expected = values(csv_files.read_raw(spark, tmp_path, SCHEMA))
-    with settings({"spark.sql.files.maxPartitionBytes": "97"}):
-        split = csv_files.read_raw(spark, tmp_path, SCHEMA, huge_file_bytes=100)
-        assert values(split) == expected
-    assert len(split.inputFiles()) == 2
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_records_are_the_same_at_any_file_size(spark, tmp_path, settings, split_bytes):
+    write(tmp_path, "a.csv", '\nheader\na,ab\uffffcd,5,100\nb,5" tall,1,2\nc,"two\nlines",3')
+    with settings({"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert values(csv_files.read_raw(spark, tmp_path, SCHEMA).drop("file_name")) == [
+            ("a", "ab\uffffcd", 5, 100),
+            ("b", '5" tall', 1, 2),
+            ("c", "two\nlines", 3, None),
+        ]
 
 
-def test_a_stray_quote_in_a_huge_file_fails_rather_than_shifts_records(spark, tmp_path):
-    write(tmp_path, "huge.csv", 'header\na,5" tall\nb,text\nc,6" tall\n')
-    with pytest.raises(SparkRuntimeException, match="Unbalanced quote in huge.csv"):
-        csv_files.read_raw(spark, tmp_path, SCHEMA, huge_file_bytes=1).collect()
+@pytest.mark.parametrize("name", ["_b", ".b"])
+def test_no_hidden_file_is_skipped_in_silence(spark, tmp_path, name):
+    for file_name in ("a.csv", f"{name}.csv", f"{name}.jsonl"):
+        write(tmp_path, file_name, "id\nx\n")
+    for read in (csv_files.read_raw, csv_files.stream_raw):
+        with pytest.raises(ValueError, match="b.csv"):
+            read(spark, tmp_path, SCHEMA)
+    for read in (json_lines.read_listings, json_lines.read_threads):
+        with pytest.raises(ValueError, match="b.jsonl"):
+            read(spark, tmp_path)
 
 
 def test_only_csv_files_count(spark, tmp_path):
@@ -97,6 +99,8 @@ def test_corrupt_listing_lines_are_flagged_and_quarantined(spark, tmp_path):
         '{"id": "a"}, {"id": "b"}',
         '{"id": "a"} and more',
         '{"id": "a"}]}',
+        '{"id": "a"}], "x": [1',
+        '{"id": "a"}], "ended": true}',
         '[{"id": "a"}]',
         "null",
         "{'id': 'a'}",

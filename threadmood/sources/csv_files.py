@@ -1,7 +1,7 @@
 """Folders of headed CSV files, in one dialect for reading and writing.
 
-A quoted field may span lines, so Spark reads each file in one task. Written files are therefore
-kept modest, and a huge raw file is cut into records first.
+A quoted field may span lines, so Spark reads each file in one task, whatever its size, and
+parallelism comes from the number of files. Written files are therefore kept modest.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmood import schemas
-from threadmood.scaling.sizes import estimated_bytes
-from threadmood.sources import csv_splitting, files
+from threadmood.sources import files
 from threadmood.sources.parquet import ANY_FILE_AGE
 
 # Quotes are doubled and a backslash is ordinary. The line end is pinned: left to guess it, Spark
@@ -29,39 +28,26 @@ _WRITING = DIALECT | {
     "maxRecordsPerFile": 250_000,
 }
 
-# A raw file beyond this size is worth the shuffle that it takes to read it in parallel.
-HUGE_FILE_BYTES = 1 << 30
-
 # Spark puts the text of a record with too few or too many fields into this column.
 _UNEVEN = "uneven_record"
 _READING_RAW = _READING | {"columnNameOfCorruptRecord": _UNEVEN}
 
 
-def read_raw(
-    spark: SparkSession, folder: str, schema: StructType, huge_file_bytes: int = HUGE_FILE_BYTES
-) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """``file_name`` and the fields, by position, of every record in a folder's ``*.csv`` files.
 
     Records end in LF or CRLF. Empty or missing fields and malformed numbers are null, and the
-    rest of their record stays. A folder without any CSV file is an error.
+    rest of their record stays. A folder without any CSV file, or with a hidden one, is an error.
     """
+    files.refuse_hidden_files(spark, folder, ".csv")
     reader = spark.read.schema(_as_text(schema)).options(**_READING_RAW)
     records = _require_files(spark, folder, reader)
-    if estimated_bytes(records) <= huge_file_bytes:
-        return records.select(files.source_file_name(), *_typed_fields(schema))
-
-    is_huge = F.col("_metadata.file_size") > huge_file_bytes
-    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter="*.csv").where(is_huge)
-    options = {name: str(value) for name, value in _READING_RAW.items()} | {"header": "false"}
-    fields = F.from_csv("record", _as_text(schema).toDDL(), options)
-    split = csv_splitting.records_of(lines).select("file_name", fields.alias("fields"))
-    unsplit = records.where(~is_huge).select(files.source_file_name(), "*")
-    both = unsplit.union(split.select("file_name", "fields.*"))
-    return both.select("file_name", *_typed_fields(schema))
+    return records.select(files.source_file_name(), *_typed_fields(schema))
 
 
 def stream_raw(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """``read_raw`` as a stream of landing files, with their modification time as ``landed_at``."""
+    files.refuse_hidden_files(spark, folder, ".csv")
     reader = spark.readStream.schema(_as_text(schema))
     records = reader.options(**_READING_RAW, **ANY_FILE_AGE).csv(str(folder))
     landed_at = F.col("_metadata.file_modification_time").alias("landed_at")

@@ -35,7 +35,25 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    statuses = system.listStatus(location)
+    # Joined in the JVM, as asking for each name would cost several calls into it.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def refuse_hidden_files(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Fail on input files whose names start with ``_`` or ``.``, which Spark would pass over."""
+    for name in names_in(spark, folder):
+        if name.startswith(("_", ".")) and name.endswith(suffix):
+            raise ValueError(f"Spark does not read hidden files; rename {join(folder, name)}")
+
+
+def fingerprint(spark: SparkSession, folder: str, suffix: str) -> str:
+    """A name for a folder's files that stays the same until one lands, changes or leaves."""
+    found = spark.read.load(str(folder), "binaryFile", pathGlobFilter=f"*{suffix}")
+    digest = found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(digest or 0) % 2**64:016x}"
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
