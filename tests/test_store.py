@@ -5,10 +5,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import comment, community, values
+from tests.support import comment, community, output, values
 from threadmood import schemas
+from threadmood.jobs.scoring import apply_outputs
+from threadmood.plans.trends import trend_report
+from threadmood.sources import files
 from threadmood.sources import table as table_module
 from threadmood.sources.store import Store
+from threadmood.sources.table import WriteConflict
 
 
 @pytest.fixture
@@ -64,6 +68,58 @@ def test_fill_replaces_only_the_rows_pending_at_the_time(store_with, frame):
     assert values(table.read(), "comment_id", "pred_label") == expected
 
 
+@pytest.mark.parametrize("moment", ["after the read", "during the write"])
+@pytest.mark.parametrize("job", ["fill", "replace", "compact"])
+def test_an_overtaken_job_fails_and_loses_no_row(spark, store_with, frame, monkeypatch, job, moment):
+    store = store_with(forum_comments=[comment("a", label=None)])
+    table, rival = store.comments, Store(spark, store.root).comments
+    step = "_current_rows" if moment == "after the read" else "_commit"
+    original = getattr(table, step)
+
+    def overtaken(*arguments):
+        rival.append(frame("forum_comments", [comment("b", label=None)]), "once")
+        return original(*arguments)
+
+    run = {
+        "fill": lambda: table.fill(lambda rows: rows.withColumn("pred_label", F.lit("positive"))),
+        "replace": lambda: table.replace(table.read()),
+        "compact": table.compact,
+    }[job]
+    monkeypatch.setattr(table, step, overtaken)
+    with pytest.raises(WriteConflict):
+        run()
+    assert values(rival.read(), "comment_id", "pred_label") == [("a", None), ("b", None)]
+    run()
+    assert values(rival.read(), "comment_id") == ["a", "b"]
+
+
+def test_no_report_shuffles_comments_by_id_after_a_large_upsert(spark, store_with, frame, settings):
+    store = store_with(forum_comments=[comment(f"c{number}") for number in range(2000)])
+    outputs = [output(number, f"c{number}", [0.0, 0.0, 900.0]) for number in range(1000)]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        apply_outputs(store, frame("model_logits", outputs))
+        report = trend_report(spark, store.root)
+        assert "comment_id" not in report._jdf.queryExecution().executedPlan().toString()
+        assert set(values(report, "avg_positive")) == {0.625}
+
+
+def test_a_write_asks_the_file_system_no_more_after_thousands_of_others(store_with, rows, monkeypatch):
+    table, calls, locate = store_with().communities, [], files._locate
+    monkeypatch.setattr(files, "_locate", lambda *where: calls.append(where) or locate(*where))
+
+    def calls_of_a_write():
+        table.append(rows(dogs=0))
+        calls.clear()
+        table.append(rows(owls=0))
+        return len(calls)
+
+    at_first = calls_of_a_write()
+    for number in range(3, 2003):
+        Path(table.folder, f"{number:06d}-append-{number}").mkdir()
+        Path(table.folder, f"{number:06d}-append-{number}", "_SUCCESS").touch()
+    assert calls_of_a_write() == at_first
+
+
 def folders_of(table):
     return {Path(path).parent for path in table.read().inputFiles()}
 

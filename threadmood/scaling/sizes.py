@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_COLLECTED_BYTES = 64 << 20
 
@@ -19,5 +20,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of ``rows`` if they are few and small enough; else None, and the caller must join."""
-    probe = rows.limit(max_rows + 1).toArrow()
+    head = rows.limit(max_rows + 1)
+    if not fits_broadcast(rows):
+        size = head.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        if (size or 0) > MAX_COLLECTED_BYTES:
+            return None
+    probe = head.toArrow()
     return probe if probe.num_rows <= max_rows and probe.nbytes <= MAX_COLLECTED_BYTES else None

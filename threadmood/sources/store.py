@@ -43,9 +43,16 @@ class Store:
         """The three tables, parents first."""
         return self.communities, self.posts, self.comments
 
-    def side_table(self, name: str, schema: StructType, *key: str) -> Table:
+    def side_table(
+        self, name: str, schema: StructType, *key: str, cluster_by: str | None = None
+    ) -> Table:
         """A table of a job's own, which reads as empty until it is first written."""
-        return Table(self.spark, files.join(self.root, name), schema, key)
+        return Table(self.spark, files.join(self.root, name), schema, key, cluster_by)
+
+    def checkpoint_folder(self, stream: str) -> str:
+        """Where a stream keeps its progress. After a reset that is a new place, so it starts over."""
+        resets = self._resets().version()
+        return files.join(self.root, f"checkpoints.{resets}" if resets else "checkpoints", stream)
 
     def create_missing_tables(self) -> None:
         """Start-up: create whichever of the three tables is missing, and keep existing rows."""
@@ -57,11 +64,14 @@ class Store:
         """Empty the side tables, then the three tables, children first to leave no orphans."""
         for name in files.names_in(self.spark, self.root):
             side_table = self.side_table(name, StructType())
-            if name not in _LAYOUTS and side_table.exists():
+            if name not in (*_LAYOUTS, self._resets().name) and side_table.exists():
                 side_table.clear()
-        for table in reversed(self.tables):
+        for table in (*reversed(self.tables), self._resets()):
             table.clear()
 
+    def _resets(self) -> Table:
+        return self.side_table("resets", StructType())
+
     def _main_table(self, name: str) -> Table:
         base = self._base._main_table(name) if self._base else None
         folder, schema = files.join(self.root, name), schemas.TABLES[name]

@@ -1,14 +1,15 @@
 """A Parquet table that jobs can change safely.
 
 Parquet cannot be changed in place, so each write is one more numbered folder, and it counts once
-Spark has put its ``_SUCCESS`` marker there::
+it has its ``_SUCCESS`` marker::
 
     forum_comments.parquet                      rows to start from (optional)
     forum_comments/000001-append-fetched.7
     forum_comments/000002-fill-scored.7
 
 A write therefore costs what it changes, a stopped write is invisible, and a DataFrame keeps
-showing the rows that the table had when it was read. A table takes one writer at a time.
+showing the rows that the table had when it was read. A table takes one writer at a time: a write
+fails with ``WriteConflict``, and changes nothing, if another has got in since its rows were read.
 """
 
 import re
@@ -22,19 +23,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmood import schemas
-from threadmood.scaling.sizes import estimated_bytes
+from threadmood.scaling.sizes import estimated_bytes, fits_broadcast
 from threadmood.sources import files
 from threadmood.sources.parquet import empty_table
 
-# A table compacts itself once it has this many changes and they make up this share of it.
+# After every so many changes, a table compacts itself if they make up this share of it.
 COMPACT_AFTER_WRITES = 100
 COMPACT_FROM_SHARE = 0.1
 
 _FOLDER_NAME = re.compile(r"(\d+)-(append|upsert|fill|replace|clear)-([\w.-]+)", re.ASCII)
+_COMPACTED = "compacted."
 # Every stored row carries the number and the label of its write.
 _STAMP = {"write_no": schemas.INT, "written_by": schemas.TEXT}
 
 
+class WriteConflict(OSError):
+    """Another job wrote to the table meanwhile. Nothing was changed, so run the job again."""
+
+
 class _Write(NamedTuple):
     number: int
     kind: str
@@ -65,6 +71,7 @@ class Table:
     must_exist: bool = False
     _known_finished: set[_Write] = field(default_factory=set, init=False, repr=False)
     _bulk_scans: dict = field(default_factory=dict, init=False, repr=False)
+    _last_read: list[_Write] | None = field(default=None, init=False, repr=False)
 
     @property
     def name(self) -> str:
@@ -73,31 +80,58 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return bool(self._live_writes()) or self._has_starting_rows()
+        return bool(self._history()) or self._has_starting_rows()
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(self._labelled(lambda other: other == label))
+        return label in self.labels()
+
+    def labels(self) -> list[str]:
+        """The labels of the finished writes, oldest first."""
+        return [write.label for write in self._history()]
+
+    def version(self) -> int:
+        """The number of the latest write, which changes whenever the rows may have; 0 if none."""
+        return max((write.number for write in self._history()), default=0)
 
     def read(self, *, with_label: bool = False) -> DataFrame:
         """The current rows; ``with_label`` adds ``written_by``, the label of each row's write."""
-        rows = self._current_rows(self._live_writes())
+        rows = self._current_rows(self._snapshot())
         return rows.drop("write_no") if with_label else rows.drop(*_STAMP)
 
     def versions(self) -> DataFrame:
         """The current rows and any that upserts displaced: enough to look up keys, and cheaper."""
-        return self._stacked_rows(self._live_writes()).drop(*_STAMP)
+        return self._stacked_rows(self._snapshot()).drop(*_STAMP)
 
     def written(self, prefix: str) -> DataFrame:
         """What the writes whose label has this prefix brought, as it was, with ``written_by``."""
-        return self._scan(self._labelled(lambda label: label.startswith(prefix))).drop("write_no")
+        wanted = [write for write in self._history() if write.label.startswith(prefix)]
+        return self._scan(wanted).drop("write_no")
+
+    def read_at(self, version: int) -> DataFrame:
+        """The rows as they were at an earlier ``version``."""
+        earlier = [write for write in self._history() if write.number <= version]
+        return self._current_rows(_live(earlier)).drop(*_STAMP)
+
+    def changed_between(self, old: int, new: int) -> DataFrame | None:
+        """The rows written after one version, as of another; None if the table was replaced."""
+        between = [write for write in self._history() if old < write.number <= new]
+        changes = [write for write in between if not write.label.startswith(_COMPACTED)]
+        if any(write.is_whole_table for write in changes):
+            return None
+        newest = F.max_by(F.struct(*self.schema.names), "write_no").alias("row")
+        return self._scan(changes).groupBy(*self.key).agg(newest).select("row.*")
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys are new, and return them as stored."""
         return self._write("append", rows, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows that take the place of any with the same key, and return them as stored."""
+        """Add rows that take the place of any with the same key, and return them as stored.
+
+        Readers drop the displaced rows with a broadcast join. Once the keys of all upserts outgrow
+        a broadcast the table is compacted, so no reader ever shuffles it by key.
+        """
         return self._write("upsert", rows, label)
 
     def fill(self, finish: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
@@ -106,9 +140,11 @@ class Table:
         Each new row takes the place of the one with its key. As those are known to be exactly the
         pending rows, readers drop them with a filter, where a plain upsert costs them a join.
         """
-        live = self._live_writes()
+        live = self._snapshot()
         recent = self._current_rows(live).where(_since_last_fill(live)).drop(*_STAMP)
-        return self._write("fill", finish(recent.where(F.isnull(self.pending))), label)
+        finished = finish(recent.where(F.isnull(self.pending)))
+        self._last_read = live
+        return self._write("fill", finished, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -116,70 +152,80 @@ class Table:
 
     def clear(self) -> None:
         """Leave the table readable, typed and empty, with all labels free again."""
+        self._last_read = None
         self._write("clear", empty_table(self.spark, self.schema), None)
 
     def compact(self) -> None:
         """Rewrite the rows as one folder, sorted so that a filter on ``cluster_by`` skips files."""
-        rows = self.read()
-        self.replace(rows.orderBy(self.cluster_by, *self.key) if self.cluster_by else rows)
+        rows = self.read(with_label=True)
+        in_order = rows.orderBy(self.cluster_by, *self.key) if self.cluster_by else rows
+        self._commit("replace", in_order, _COMPACTED + uuid.uuid4().hex, self._attempts())
 
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
-        label = label or uuid.uuid4().hex
-        if finished := self._labelled(lambda other: other == label):
+        label, attempts = label or uuid.uuid4().hex, self._attempts()
+        if finished := [write for write in self._history(attempts) if write.label == label]:
+            self._last_read = None
             return self._scan(finished).drop(*_STAMP)
-        number = max((write.number for write in self._attempts()), default=0) + 1
-        name = f"{number:06d}-{kind}-{label}"
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
-        path = files.join(self.folder, name)
         # Selecting by name first fails on a missing column, which `to` would fill with nulls.
         typed = rows.select(*self.schema.names).to(self.schema)
-        stamped = typed.withColumns({"write_no": F.lit(number), "written_by": F.lit(label)})
-        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        if self._is_worth_compacting(self._live_writes()):
+        live = self._commit(kind, typed.withColumn("written_by", F.lit(label)), label, attempts)
+        if self._is_worth_compacting(live):
             self.compact()
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self._scan(live[-1:]).drop(*_STAMP)
+
+    def _commit(self, kind: str, rows: DataFrame, label: str, before: list[_Write]) -> list[_Write]:
+        """Write the folder after those ``before`` it, unless overtaken; return the live writes."""
+        number = max((write.number for write in before), default=0) + 1
+        write = self._parse(f"{number:06d}-{kind}-{label}")
+        if write is None:
+            raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
+        basis = _live(self._history(before)) if self._last_read is None else self._last_read
+        self._last_read = None
+        writer = rows.withColumn("write_no", F.lit(number)).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(write.path)
+        others = [other for other in self._attempts() if other != write]
+        if others != before or _live(self._history(others)) != basis:
+            raise WriteConflict(f"Another job has written to {self.folder} meanwhile")
+        files.write_bytes(self.spark, files.join(write.path, "_SUCCESS"), b"")
+        return _live([*basis, write])
 
     def _is_worth_compacting(self, live: Sequence[_Write]) -> bool:
+        if live[-1].kind == "upsert" and not fits_broadcast(self._upserted_keys(live)):
+            return True
         changes = [write for write in live if not write.is_whole_table]
-        if len(changes) < COMPACT_AFTER_WRITES:
+        if not changes or len(changes) % COMPACT_AFTER_WRITES:
             return False
         whole = estimated_bytes(self._stacked_rows(live))
         return estimated_bytes(self._scan(changes)) >= COMPACT_FROM_SHARE * whole
 
+    def _parse(self, name: str) -> _Write | None:
+        match = _FOLDER_NAME.fullmatch(name)
+        return match and _Write(int(match[1]), match[2], match[3], files.join(self.folder, name))
+
     def _attempts(self) -> list[_Write]:
         """Every write that was begun, finished or not, oldest first."""
-        matches = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.folder))
-        return sorted(
-            _Write(int(match[1]), match[2], match[3], files.join(self.folder, match[0]))
-            for match in matches
-            if match
-        )
+        return sorted(filter(None, map(self._parse, files.names_in(self.spark, self.folder))))
 
     def _is_finished(self, write: _Write) -> bool:
-        marker = files.join(write.path, "_SUCCESS")
-        if write not in self._known_finished and files.exists(self.spark, marker):
-            self._known_finished.add(write)
+        if write not in self._known_finished:
+            if files.exists(self.spark, files.join(write.path, "_SUCCESS")):
+                self._known_finished.add(write)
         return write in self._known_finished
 
-    def _labelled(self, is_wanted: Callable[[str], bool]) -> list[_Write]:
-        """The finished writes with a wanted label since the table was last cleared."""
-        found = []
-        for write in reversed(self._attempts()):
-            if write.kind == "clear" and self._is_finished(write):
-                break
-            if is_wanted(write.label) and self._is_finished(write):
-                found.append(write)
-        return found
-
-    def _live_writes(self) -> list[_Write]:
-        """The finished writes from the last one that set the whole table on, oldest first."""
-        live = []
-        for write in filter(self._is_finished, reversed(self._attempts())):
-            live.insert(0, write)
-            if write.is_whole_table:
+    def _history(self, attempts: list[_Write] | None = None) -> list[_Write]:
+        """The finished writes from the last ``clear`` on, oldest first."""
+        newest_first = []
+        attempts = self._attempts() if attempts is None else attempts
+        for write in filter(self._is_finished, reversed(attempts)):
+            newest_first.append(write)
+            if write.kind == "clear":
                 break
-        return live
+        return newest_first[::-1]
+
+    def _snapshot(self) -> list[_Write]:
+        """The live writes, which the next write is taken to build on."""
+        self._last_read = _live(self._history())
+        return self._last_read
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         schema = schemas.columns(self.schema, **_STAMP)
@@ -216,17 +262,25 @@ class Table:
             return rows.where(F.isnotnull(self.pending) | _since_last_fill(live))
         return rows
 
+    def _upserted_keys(self, live: Sequence[_Write]) -> DataFrame:
+        upserts = [write for write in live if write.kind == "upsert"]
+        return self._scan(upserts).select(*self.key, "write_no")
+
     def _current_rows(self, live: Sequence[_Write]) -> DataFrame:
         rows = self._stacked_rows(live)
-        upserts = [write for write in live if write.kind == "upsert"]
-        if not upserts:
+        if not any(write.kind == "upsert" for write in live):
             return rows
         # An anti join, unlike picking the newest version, lets filters reach the scans.
-        newer = self._scan(upserts)
+        newer = self._upserted_keys(live)
         same_key = [rows[name] == newer[name] for name in self.key]
         return rows.join(newer, [*same_key, rows.write_no < newer.write_no], "left_anti")
 
 
+def _live(history: list[_Write]) -> list[_Write]:
+    """The writes from the last one that set the whole table on."""
+    return history[max((at for at, write in enumerate(history) if write.is_whole_table), default=0) :]
+
+
 def _since_last_fill(live: Sequence[_Write]) -> Column:
     last_fill = max((write.number for write in live if write.kind == "fill"), default=0)
     return F.col("write_no") >= last_fill

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmood.scaling.scratch import scratch_scope
-from threadmood.sources import files
 from threadmood.sources.store import Store
 
 
@@ -31,7 +30,7 @@ def for_each_batch(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         arrivals.writeStream.foreachBatch(run)
-        .option("checkpointLocation", files.join(store.root, "checkpoints", name))
+        .option("checkpointLocation", store.checkpoint_folder(name))
         .trigger(**trigger)
         .start()
     )
