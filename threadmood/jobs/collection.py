@@ -64,31 +64,46 @@ def admit_posts(
     return store.posts.append(sample, label)
 
 
-def backfill_comments(
-    store: Store, nodes: DataFrame, policy: Policy = DEFAULT_POLICY, label: str | None = None
-) -> DataFrame:
-    """Store and return the valid root comments of every stored post that has none yet."""
-    offers = threads.collectable_comments(nodes, policy.comments_per_post)
-    return _backfill(store, reusable(offers, "offers"), label)
+def waiting_posts(store: Store, among: DataFrame | None = None) -> DataFrame:
+    """The ids of the posts without comments: of all stored ones, or only of those ``among``."""
+    commented = store.comments.versions().select("post_id")
+    if among is None:
+        among = store.posts.read()
+    else:
+        commented = possible_matches(commented, among, "post_id")
+    return reusable(threads.posts_without_comments(among.select("post_id"), commented), "waiting")
 
 
-def _backfill(store: Store, offers: DataFrame, label: str | None) -> DataFrame:
-    new = threads.first_comments(offers, store.posts.read(), store.comments.versions())
+def add_comments(store: Store, offers: DataFrame, label: str | None = None) -> DataFrame:
+    """Store and return the offered comments of stored posts whose ids are new."""
+    new = threads.unseen_comments(reusable(offers, "offers"), store.comments.versions())
     return store.comments.append(unscored(new), label).select(*offers.columns)
 
 
+def backfill_comments(
+    store: Store,
+    nodes: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    label: str | None = None,
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """Store and return the valid root comments of the ``waiting_posts``."""
+    roots = threads.roots_of(nodes, waiting_posts(store, among))
+    return add_comments(store, threads.collectable_comments(roots, policy.comments_per_post), label)
+
+
 def fetch_cycle(
     store: Store, entries: DataFrame, nodes: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One pass over the newest snapshots: admit posts, then add comments where there are none.
-
-    Returns one row per post that was without comments after the first step.
-    """
+    """One pass over the newest snapshots: admit posts, then add comments where there are none."""
     newest_run = entries.agg(F.max("run_no")).first()[0]
     label = None if newest_run is None else f"{FETCHED}{newest_run}"
     admitted = admit_posts(store, entries, policy, label=label)
-    added = backfill_comments(store, nodes, policy, label)
+    return fetch_report(store, admitted, backfill_comments(store, nodes, policy, label))
+
 
+def fetch_report(store: Store, admitted: DataFrame, added: DataFrame) -> DataFrame:
+    """One row per post that was without comments once a pass had ``admitted`` its posts."""
     gains = added.groupBy("post_id").agg(
         F.count("*").alias("comments_added"), F.max("created_utc").alias("newest_comment_utc")
     )
@@ -116,33 +131,22 @@ def fetch_runs(
     """Fetch the runs of ``entries`` in ascending order, yielding each number once it is stored."""
     # Runs build on each other, so their numbers, and nothing else, are needed here.
     runs = sorted(row.run_no for row in entries.select("run_no").distinct().collect())
-    offers = None
+    is_first = True
     for run_no in runs:
         if not store.comments.has(f"{FETCHED}{run_no}"):
-            fetch = partial(_fetch_run, store, entries, nodes, policy, run_no, offers)
-            offers = _with_retries(fetch, policy)
+            fetch = partial(_fetch_run, store, entries, nodes, policy, run_no, is_first)
+            _with_retries(fetch, policy)
+            is_first = False
         yield run_no
 
 
 def _fetch_run(
-    store: Store,
-    entries: DataFrame,
-    nodes: DataFrame,
-    policy: Policy,
-    run_no: int,
-    offers: DataFrame | None,
+    store: Store, entries: DataFrame, nodes: DataFrame, policy: Policy, run_no: int, is_first: bool
 ) -> DataFrame:
-    """Fetch one run, and return the comments that the trees offer for the next run to reuse."""
     label = f"{FETCHED}{run_no}"
     admitted = admit_posts(store, entries, policy, run_no, label)
-    if offers is None:
-        collectable = threads.collectable_comments(nodes, policy.comments_per_post)
-        offers = materialize(collectable, "offers")
-        _backfill(store, offers, label)
-    else:
-        # Older posts have had all that these trees offer, so only the new ones can gain.
-        _backfill(store, reusable(possible_matches(offers, admitted, "post_id"), "offers"), label)
-    return offers
+    # After one run, older posts have had all that these trees offer, and only new ones can gain.
+    return backfill_comments(store, nodes, policy, label, None if is_first else admitted)
 
 
 def _with_retries(fetch: Callable[[], DataFrame], policy: Policy) -> DataFrame:

@@ -4,50 +4,99 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood import schemas
-from threadmood.jobs.collection import DEFAULT_POLICY, Policy, fetch_cycle
+from threadmood.jobs import collection
+from threadmood.jobs.collection import DEFAULT_POLICY, Policy
+from threadmood.operators import threads
+from threadmood.scaling.ordering import with_row_index
 from threadmood.scaling.scratch import materialize
+from threadmood.scaling.skew import lookup_join
 from threadmood.sources import files, json_lines
+from threadmood.sources.json_lines import Landed
 from threadmood.sources.store import Store
 
 _OPTIONAL_FIELDS = ("selftext", "author", "num_comments")
+_SET_ASIDE = schemas.columns(file_name=schemas.TEXT, line=schemas.TEXT)
+_NEWNESS = ("landed_at", "file_name", "place")
 
 
 def take_listings(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
     """Read a folder of listing snapshots; corrupt lines also go to ``<quarantine>/listings``."""
     landed = json_lines.read_listings(spark, folder)
-    json_lines.write_records(landed.rejects, files.join(quarantine, "listings"), "append")
-    return landed.rows
+    return _set_aside(landed, quarantine, "listings").drop("landed_at")
 
 
 def take_threads(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
-    """Read a folder of comment trees; skipped fetches go to ``<quarantine>/threads``."""
-    landed = json_lines.read_threads(spark, folder)
-    json_lines.write_records(landed.rejects, files.join(quarantine, "threads"), "append")
-    return landed.rows
+    """Read the comments of a folder of trees; skipped fetches go to ``<quarantine>/threads``."""
+    fetches = _set_aside(json_lines.read_threads(spark, folder), quarantine, "threads")
+    return json_lines.comments_in(fetches).drop("kind")
 
 
 def fetch_landed(
-    store: Store, folder: str, run_no: int, policy: Policy = DEFAULT_POLICY
+    store: Store, folder: str, policy: Policy = DEFAULT_POLICY, landing_log: DataFrame | None = None
 ) -> DataFrame:
-    """Run one ``fetch_cycle`` on the lines in ``<folder>/listings`` and ``<folder>/threads``."""
-    quarantine = files.join(folder, "quarantine")
-    listings = take_listings(store.spark, files.join(folder, "listings"), quarantine)
-    comments = take_threads(store.spark, files.join(folder, "threads"), quarantine)
-    entries = materialize(as_listing_entries(listings, run_no).drop("selftext"), "entries")
-    return fetch_cycle(store, entries, as_thread_nodes(comments), policy)
+    """Run one fetch cycle on the lines in ``<folder>/listings`` and ``<folder>/threads``.
 
+    Each listing is read from the newest file that has it, and each post's tree from its newest
+    fetch alone. Files are ordered by ``with_logged_times``, then by name. The same listing files
+    never admit a second quota, so a stopped cycle can be run again.
 
-def as_listing_entries(listings: DataFrame, run_no: int) -> DataFrame:
-    """The complete lines of ``take_listings`` as the entries of one collection run."""
-    required = [name for name in schemas.LISTING_LINE.names if name not in _OPTIONAL_FIELDS]
-    return listings.dropna(subset=required).select(
-        *schemas.LISTING_LINE.names,
-        F.lit(run_no).alias("run_no"),
-        F.current_timestamp().alias("fetched_at"),
+    Returns ``collection.fetch_report`` with the ``listing_file`` and ``tree_file`` that were used.
+    """
+    spark, quarantine = store.spark, files.join(folder, "quarantine")
+    listings, trees = files.join(folder, "listings"), files.join(folder, "threads")
+    posts_label = f"landed.{files.fingerprint(spark, listings, '.jsonl')}"
+    comments_label = f"{posts_label}.{files.fingerprint(spark, trees, '.jsonl')}"
+    lines = _set_aside(json_lines.read_listings(spark, listings), quarantine, "listings")
+    fetches = _set_aside(json_lines.read_threads(spark, trees), quarantine, "threads")
+
+    entries = _as_runs(lines, landing_log)
+    admitted = collection.admit_posts(store, entries, policy, label=posts_label)
+
+    fetches = materialize(fetches.withColumn("is_sound", F.isnotnull("tree")), "fetches")
+    dated = with_logged_times(fetches.where("is_sound").drop("tree"), landing_log, "post_id")
+    newest = dated.groupBy("post_id").agg(F.max(F.struct(*_NEWNESS)).alias("newest"))
+    newest = materialize(newest.select("post_id", "newest.file_name", "newest.place"), "newest")
+    wanted = newest.join(collection.waiting_posts(store), "post_id", "left_semi")
+    comments = json_lines.comments_in(fetches.join(wanted, wanted.columns, "left_semi"))
+    offers = threads.collectable_from_fetches(comments, policy.comments_per_post)
+    added = collection.add_comments(store, offers, comments_label)
+
+    snapshot = {"subreddit_name": F.lower("subreddit"), "fetch_type": F.col("listing")}
+    listing_files = entries.withColumns(snapshot).groupBy(*snapshot)
+    listing_files = listing_files.agg(F.max_by("file_name", "run_no").alias("listing_file"))
+    report = collection.fetch_report(store, admitted, added)
+    origins = admitted.join(listing_files, list(snapshot))
+    return report.join(origins.select("post_id", "listing_file"), "post_id", "left").join(
+        newest.select("post_id", F.col("file_name").alias("tree_file")), "post_id", "left"
     )
 
 
-def as_thread_nodes(comments: DataFrame) -> DataFrame:
-    """The comments of ``take_threads`` that can be placed in a tree, as its nodes."""
-    placed = comments.dropna(subset=["id", "parent_id"])
-    return placed.withColumn("kind", F.lit("comment")).select(*schemas.THREAD_NODES.names)
+def with_logged_times(rows: DataFrame, landing_log: DataFrame | None, key: str) -> DataFrame:
+    """Take ``landed_at`` from the log where it has the ``file_name``; copying resets file times."""
+    if landing_log is None:
+        return rows
+    times = landing_log.select("file_name", F.col("landed_at").alias("logged_at"))
+    logged = lookup_join(rows, times, "file_name", "left", spread_by=key)
+    return logged.withColumn("landed_at", F.coalesce("logged_at", "landed_at")).drop("logged_at")
+
+
+def _as_runs(lines: DataFrame, landing_log: DataFrame | None) -> DataFrame:
+    """The complete listing lines, with a ``run_no`` per file that is greater for newer files."""
+    required = [name for name in schemas.LISTING_LINE.names if name not in _OPTIONAL_FIELDS]
+    entries = materialize(lines.drop("selftext"), "entries").dropna(subset=required)
+    arrivals = entries.select("file_name", "landed_at").distinct()
+    arrivals = with_logged_times(arrivals, landing_log, "file_name")
+    arrivals = arrivals.select(F.struct("landed_at", "file_name").alias("arrival"))
+    runs = with_row_index(arrivals, "arrival")
+    runs = runs.select("arrival.file_name", F.col("row_index").alias("run_no"))
+    return materialize(lookup_join(entries, runs, "file_name", "left", spread_by="id"), "runs")
+
+
+def _set_aside(landed: Landed, quarantine: str, kind: str) -> DataFrame:
+    """Add the rejects that are not there yet to the quarantine, and return the rows."""
+    spark, folder, rejects = landed.rows.sparkSession, files.join(quarantine, kind), landed.rejects
+    if files.exists(spark, folder):
+        logged = json_lines.read_records(spark, folder, _SET_ASIDE).distinct()
+        rejects = rejects.join(logged, _SET_ASIDE.names, "left_anti").select(*rejects.columns)
+    json_lines.write_records(rejects, folder, "append")
+    return landed.rows

@@ -116,10 +116,11 @@ def balanced_sample(
         heads = possible_matches(heads.where(F.col("run_no") == run_no), names, "subreddit_name")
         shortlist = _first_unseen(heads, posts, quota)
 
+    theirs = possible_matches(posts.select("subreddit_name", "fetch_type"), names, "subreddit_name")
     turn = ["visit_order", "listing_rank", "post_id"]
     entry_no = F.row_number().over(Window.partitionBy("subreddit_name", "post_id").orderBy(*turn))
     first_entries = (
-        shortlist.join(listing_order(visited, posts, listings), ["subreddit_name", "fetch_type"])
+        shortlist.join(listing_order(visited, theirs, listings), ["subreddit_name", "fetch_type"])
         .repartition("subreddit_name")  # one shuffle serves both windows
         .withColumn("entry_no", entry_no)
         .where(F.col("entry_no") == 1)

@@ -45,6 +45,16 @@ def collectable_comments(nodes: DataFrame, cap: int = COMMENTS_PER_POST) -> Data
     return _as_comments(valid_comments(_first_roots(nodes, cap)))
 
 
+def collectable_from_fetches(comments: DataFrame, cap: int = COMMENTS_PER_POST) -> DataFrame:
+    """``collectable_comments`` for trees as they landed, in which ids may be missing or repeated.
+
+    In a tree only an id's first comment counts. An id that several posts offer goes to the least.
+    """
+    firsts = one_per_key(comments.dropna(subset="id"), "post_id", "id", prefer=["position"])
+    roots = first_per_group(root_comments(firsts), ["post_id"], ["position"], cap)
+    return one_per_key(_as_comments(valid_comments(roots)), "comment_id", prefer=["post_id"])
+
+
 def _first_roots(nodes: DataFrame, cap: int) -> DataFrame:
     roots = one_per_key(root_comments(nodes), "id")
     return first_per_group(roots, ["post_id"], ["position", "id"], cap)
@@ -60,11 +70,14 @@ def posts_without_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return posts.join(comments.select("post_id").distinct(), "post_id", "left_anti")
 
 
-def first_comments(offers: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """The unseen ones of ``collectable_comments`` whose stored post has no comment yet."""
-    posts, on_them = (_offered("post_id", stored, offers) for stored in (posts, comments))
-    placed = offers.join(posts_without_comments(posts, on_them), "post_id")
-    return placed.join(_offered("comment_id", comments, offers), "comment_id", "left_anti")
+def roots_of(nodes: DataFrame, post_ids: DataFrame) -> DataFrame:
+    """The root comments of these posts only, so that no other tree is deduplicated or ranked."""
+    return lookup_join(root_comments(nodes), post_ids, "post_id", "left_semi", spread_by="id")
+
+
+def unseen_comments(offers: DataFrame, comments: DataFrame) -> DataFrame:
+    """The offers whose id is not stored."""
+    return offers.join(_offered("comment_id", comments, offers), "comment_id", "left_anti")
 
 
 def further_comments(offers: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:

@@ -26,17 +26,21 @@ class Landed(NamedTuple):
 
 
 def read_listings(spark: SparkSession, folder: str) -> Landed:
-    """One row per non-blank line of the ``*.jsonl`` files; null fields where ``is_corrupt``."""
+    """One row per non-blank line of the ``*.jsonl`` files; null fields where ``is_corrupt``.
+
+    ``landed_at`` is the file's modification time.
+    """
     lines = _parse_lines(spark, folder, schemas.LISTING_LINE)
     is_corrupt = F.col("record").isNull()
     rejects = lines.where(is_corrupt).select("file_name", F.lit("corrupt").alias("reason"), "line")
-    return Landed(lines.select("file_name", is_corrupt.alias("is_corrupt"), "record.*"), rejects)
+    rows = lines.select("file_name", "landed_at", is_corrupt.alias("is_corrupt"), "record.*")
+    return Landed(rows, rejects)
 
 
 def read_threads(spark: SparkSession, folder: str) -> Landed:
-    """One row per comment of every fetched tree, with its ``position`` among the tree's nodes.
+    """One row per line, with the ``tree`` of nodes; that is null if the fetch failed or is damaged.
 
-    Stubs are dropped, though they hold a position. A fetch that failed or is damaged is skipped.
+    ``landed_at`` is the file's modification time, and ``place`` orders the lines of a file.
     """
     reason = (
         F.when(F.col("record").isNull(), "corrupt")
@@ -45,28 +49,37 @@ def read_threads(spark: SparkSession, folder: str) -> Landed:
     )
     lines = _parse_lines(spark, folder, schemas.THREAD_LINE).withColumn("reason", reason)
     # A filter here would be pushed below the parsing and parse every line once more.
-    tree = F.when(F.col("reason").isNull(), F.col("record.comments"))
-    trees = lines.select("file_name", "record.post_id", tree.alias("tree"))
-    nodes = trees.select("file_name", "post_id", F.posexplode("tree").alias("at", "node"))
+    tree = F.when(F.col("reason").isNull(), F.col("record.comments")).alias("tree")
+    fetches = lines.select("file_name", "landed_at", "place", "record.post_id", tree)
+    return Landed(fetches, lines.dropna(subset="reason").select("file_name", "reason", "line"))
+
+
+def comments_in(fetches: DataFrame) -> DataFrame:
+    """One row per comment of each ``tree``, with its ``position``; stubs hold one but are dropped."""
+    nodes = fetches.select("file_name", "post_id", F.posexplode("tree").alias("at", "node"))
     nodes = nodes.select("file_name", "post_id", (F.col("at") + 1).alias("position"), "node.*")
-    rejects = lines.dropna(subset="reason").select("file_name", "reason", "line")
-    return Landed(nodes.where(forum.is_comment()).drop("kind"), rejects)
+    return nodes.where(forum.is_comment())
 
 
 def _parse_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """``file_name``, ``line`` and its ``record``, null unless it is one well-typed object."""
-    text = spark.read.text(str(folder), lineSep="\n", pathGlobFilter="*.jsonl")
-    lines = text.select(files.source_file_name(), F.col("value").alias("line"))
-    # Spark stops at the end of the first object and ignores whatever follows it. In a wrapper
-    # that must be read to its end, glued and half-overwritten lines are caught as well.
-    wrapped = F.concat(F.lit('{"records": ['), "line", F.lit('], "ended": true}'))
-    wrapper = schemas.columns(records=ArrayType(schema), ended=schemas.BOOLEAN, fault=schemas.TEXT)
-    is_sound = F.isnull("parsed.fault") & F.col("parsed.ended") & (F.size("parsed.records") == 1)
-    return (
-        lines.where(F.col("line").rlike(r"\S"))
-        .withColumn("parsed", F.from_json(wrapped, wrapper, _STRICT))
-        .select("file_name", "line", F.when(is_sound, F.get("parsed.records", 0)).alias("record"))
+    """Each ``line`` with its origin and its ``record``, null unless it is one well-typed object."""
+    files.refuse_hidden_files(spark, folder, ".jsonl")
+    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter="*.jsonl").select(
+        files.source_file_name(),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("line"),
     )
+    # Spark stops at the end of the first object and ignores whatever follows it. So the line is
+    # put in a list before an object with its hash, which comes second only after one whole value.
+    seal = F.xxhash64("line").cast("string")
+    wrapped = F.concat(F.lit('{"records": ['), "line", F.lit(', {"seal": "'), seal, F.lit('"}]}'))
+    sealed = ArrayType(schemas.columns(schema, seal=schemas.TEXT))
+    parsed = F.from_json(wrapped, schemas.columns(records=sealed, fault=schemas.TEXT), _STRICT)
+    is_sound = F.isnull("parsed.fault") & (F.get("parsed.records", 1)["seal"] == seal)
+    record = F.when(is_sound, F.get("parsed.records", 0).dropFields("seal"))
+    filled = lines.where(F.col("line").rlike(r"\S"))
+    return filled.withColumn("parsed", parsed).select(*lines.columns, record.alias("record"))
 
 
 def write_records(rows: DataFrame, folder: str, mode: str = "error") -> None:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmood.jobs.exports import raw_folder, retire_files
+from threadmood.jobs.landing import with_logged_times
 from threadmood.operators import normalize
 from threadmood.operators.normalize import Export
 from threadmood.scaling.pruning import possible_matches
 from threadmood.scaling.scratch import reusable
-from threadmood.scaling.skew import lookup_join
 from threadmood.schemas import LONG, TEXT, TIMESTAMP, columns
 from threadmood.sources import csv_files, files
 from threadmood.sources.store import Store
@@ -44,11 +44,11 @@ def start_raw_files(
         table, folder = processed_table(store, export), raw_folder(data_dir, export)
 
         def consume(batch: DataFrame, label: str) -> None:
+            files.refuse_hidden_files(store.spark, folder, ".csv")
             arrived = reusable(normalize.best_versions(batch, export, *_ARRIVAL), "arrived")
             versions = arrived.dropna(subset=export.key)
             stored = possible_matches(table.read(), versions, export.key)
-            if landing_log is not None:
-                versions = _with_logged_times(versions, landing_log, export)
+            versions = with_logged_times(versions, landing_log, export.key)
             table.upsert(_first_versions(versions, stored, export), label)
             if retire:
                 consumed = arrived.select("file_name").distinct().toLocalIterator()
@@ -80,12 +80,6 @@ def first_seen(store: Store) -> DataFrame:
     return reduce(DataFrame.union, map(overview, normalize.EXPORTS))
 
 
-def _with_logged_times(versions: DataFrame, landing_log: DataFrame, export: Export) -> DataFrame:
-    times = landing_log.select("file_name", F.col("landed_at").alias("logged_at"))
-    logged = lookup_join(versions, times, "file_name", "left", spread_by=export.key)
-    return logged.withColumn("landed_at", F.coalesce("logged_at", "landed_at"))
-
-
 def _first_versions(arrived: DataFrame, stored: DataFrame, export: Export) -> DataFrame:
     """For each id that arrived: its earliest version, stored or new, and all its records."""
     version = F.struct(*_ARRIVAL, *(name for name in export.raw_schema.names if name != export.key))
