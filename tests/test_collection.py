@@ -90,10 +90,17 @@ def test_inserts_keep_stored_rows_and_log_refusals(store_with, frame):
 
     nodes = [node("a"), node("a", body="another version"), node("b", score=None)]
     for _ in range(2):
-        inserts.offer_comments(store, threads.distinct_comments(frame("thread_nodes", nodes)))
+        inserts.offer_comments(store, threads.distinct_comments(frame("thread_nodes", nodes)), "once")
     assert values(store.comments.read(), "comment_id", "pred_label") == [("a", None)]
-    reasons = values(inserts.refused_comments(store).read().distinct(), "comment_id", "status")
-    assert reasons == [("a", "duplicate"), ("b", "null_field")]
+    reasons = values(inserts.refused_comments(store).read(), "comment_id", "status")
+    assert reasons == [("b", "null_field")]
+
+
+def test_trees_are_narrowed_to_waiting_posts_before_any_ranking(store_with, frame, monkeypatch):
+    monkeypatch.setattr(collection, "add_comments", lambda store, offers, label: offers)
+    offers = collection.backfill_comments(store_with(), frame("thread_nodes", [node("a")]))
+    top_down = offers._jdf.queryExecution().optimizedPlan().toString()
+    assert top_down.index("Window") < top_down.index("Aggregate") < top_down.index("LeftSemi")
 
 
 def admit_one_at_a_time(entries, names, posts, depth, quota):

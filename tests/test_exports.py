@@ -74,6 +74,7 @@ def test_raw_files_are_retired_only_after_both_loads(spark, folder, store_with,
         ("p3", "unknown_parent"),
     ]
     assert values(store.posts.read(), "post_id") == ["p1", "p2"]
+    assert values(inserts.refused_posts(store).read(), "post_id") == ["p3"]
     assert values(store.comments.read(), "comment_id", "pred_label") == [("c1", None)]
     assert file_names(folder / "raw") == ["posts/day 2.csv"]
     assert file_names(folder / "retired") == ["comments/day 1.csv", "posts/day 1.csv"]
@@ -83,8 +84,11 @@ def test_raw_files_are_retired_only_after_both_loads(spark, folder, store_with,
     assert file_names(folder / "raw") == ["posts/day 1.csv", "posts/day 2.csv"]
 
 
-def test_from_raw_files_to_a_trend(folder, store_with, model):
+def test_from_raw_files_to_a_trend_across_a_stop(folder, store_with, model, stop_before_write):
     store = store_with()
+    stop_before_write("forum_comments")
+    with pytest.raises(Stopped):
+        exports.raw_to_trends(store, folder, model, NOW)
     trend = exports.raw_to_trends(store, folder, model, NOW)
     assert values(trend, "day", "comments_count", "loaded_count") == [("2024-01-31", 1, 1)]
     assert values(store.comments.read(), "comment_id", "pred_label") == [("c1", "positive")]

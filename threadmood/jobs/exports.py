@@ -8,7 +8,6 @@
 
 import json
 import posixpath
-import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -81,7 +80,7 @@ def raw_to_trends(
 ) -> DataFrame:
     """Process, load and score the exports, and return the smoothed daily trend of the store."""
     for export in normalize.EXPORTS:
-        _process(store.spark, data_dir, export)
+        _process(store.spark, data_dir, export, is_read_again=False)
     _, checked_comments = _load(store, data_dir, retire)
     score_backlog(store, model)
 
@@ -117,15 +116,20 @@ def retire_files(
         list(pool.map(retire, names))
 
 
-def _process(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
+def _process(
+    spark: SparkSession, data_dir: str, export: Export, is_read_again: bool = True
+) -> DataFrame:
     """Write the processed folder and its list of sources; return the kept version of each id."""
     raw = csv_files.read_raw(spark, raw_folder(data_dir, export), export.raw_schema)
-    versions = materialize(normalize.best_versions(raw, export), f"clean-{export.folder}")
+    batch = files.fingerprint(spark, raw_folder(data_dir, export), ".csv")
+    versions = normalize.best_versions(raw, export)
+    if is_read_again:
+        versions = materialize(versions, f"clean-{export.folder}")
     clean = _processed_rows(versions, export)
     csv_files.write_folder(clean, processed_folder(data_dir, export), "overwrite")
 
     names = [unquote(posixpath.basename(path)) for path in raw.inputFiles()]
-    sources = json.dumps({"batch": uuid.uuid4().hex, "file_names": names})
+    sources = json.dumps({"batch": batch, "file_names": names})
     files.write_bytes(spark, _sources_file(data_dir, export), sources.encode())
     return versions
 
@@ -158,15 +162,20 @@ def _load(store: Store, data_dir: str, retire: bool) -> tuple[DataFrame, DataFra
         read_processed(store.spark, data_dir, export).withColumnsRenamed(STORED_NAMES)
         for export in normalize.EXPORTS
     )
-    checked = inserts.offer_posts(store, posts), inserts.offer_comments(store, comments)
+    sources = [_sources(store.spark, data_dir, export) for export in normalize.EXPORTS]
+    checked = (
+        inserts.offer_posts(store, posts, f"loaded.{sources[0]['batch']}"),
+        inserts.offer_comments(store, comments, f"loaded.{sources[1]['batch']}"),
+    )
     if retire:
-        for export in normalize.EXPORTS:
-            _retire_sources(store.spark, data_dir, export)
+        for export, source in zip(normalize.EXPORTS, sources):
+            retire_files(store.spark, data_dir, export, source["batch"], source["file_names"])
     return checked
 
 
-def _retire_sources(spark: SparkSession, data_dir: str, export: Export) -> None:
-    """Retire the raw files behind a processed folder; files that landed since then stay."""
+def _sources(spark: SparkSession, data_dir: str, export: Export) -> dict:
+    """The ``batch`` of a processed folder and the raw ``file_names`` behind it, if it says."""
     if files.exists(spark, _sources_file(data_dir, export)):
-        sources = json.loads(files.read_bytes(spark, _sources_file(data_dir, export)))
-        retire_files(spark, data_dir, export, sources["batch"], sources["file_names"])
+        return json.loads(files.read_bytes(spark, _sources_file(data_dir, export)))
+    batch = files.fingerprint(spark, processed_folder(data_dir, export), ".csv")
+    return {"batch": batch, "file_names": []}

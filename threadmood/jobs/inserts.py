@@ -10,22 +10,25 @@ from threadmood.sources.store import Store
 from threadmood.sources.table import Table
 
 
-def offer_posts(store: Store, offers: DataFrame) -> DataFrame:
-    """Store the offers, one per id, that keep the rules; return all with their ``status``."""
+def offer_posts(store: Store, offers: DataFrame, label: str | None = None) -> DataFrame:
+    """Store the offers, one per id, that keep the rules; return all with their ``status``.
+
+    Offers that are made again under the same ``label`` add nothing to the log of refusals.
+    """
     offers = reusable(offers.select(*schemas.POSTS.names), "offers")
     checked = integrity.check_posts(offers, store.posts.read(), store.communities.read())
     checked = materialize(checked, "checked-posts")
-    refused_posts(store).append(checked.where(F.col("status") != "inserted"))
+    refused_posts(store).append(checked.where(F.col("status") != "inserted"), label)
     store.posts.append(inserted(checked))
     return checked
 
 
-def offer_comments(store: Store, offers: DataFrame) -> DataFrame:
+def offer_comments(store: Store, offers: DataFrame, label: str | None = None) -> DataFrame:
     """The same for comments, which are stored without sentiment."""
     offers = reusable(offers.select(*schemas.UNSCORED_COMMENTS.names), "offers")
     checked = integrity.check_comments(offers, store.comments.read(), store.posts.read())
     checked = materialize(checked, "checked-comments")
-    refused_comments(store).append(checked.where(F.col("status") != "inserted"))
+    refused_comments(store).append(checked.where(F.col("status") != "inserted"), label)
     store.comments.append(unscored(inserted(checked)))
     return checked
 
