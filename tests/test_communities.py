@@ -56,6 +56,13 @@ def test_a_stopped_purge_leaves_no_orphans_and_resumes(store, requests, stop_bef
     assert left == [["dogs", "quiet"], ["p2"], ["c"]]
 
 
+def test_a_purge_rewrites_only_tables_that_lose_rows(store, requests):
+    communities.purge(store, requests("delete", "unknown", None))
+    assert [table.version() for table in store.tables] == [0, 0, 0]
+    communities.purge(store, requests("delete", "quiet"))
+    assert [table.version() for table in store.tables] == [1, 0, 0]
+
+
 def test_refreshed_priorities_are_stored(store):
     for _ in range(2):
         communities.refresh_priorities(store)

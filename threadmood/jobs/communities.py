@@ -10,6 +10,7 @@ from threadmood.scaling.pruning import without_keys
 from threadmood.scaling.scratch import materialize
 from threadmood.scaling.skew import lookup_join
 from threadmood.sources.store import Store
+from threadmood.sources.table import Table
 
 
 def register(store: Store, requests: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def delete(store: Store, requests: DataFrame) -> DataFrame:
     checked = request_rules.check_deletions(requests, communities, store.posts.read())
     checked = materialize(checked, "deletions")
     deleted = checked.where(F.col("status") == "deleted")
-    store.communities.replace(communities.join(deleted, "name", "left_anti"))
+    if not deleted.isEmpty():
+        store.communities.replace(communities.join(deleted, "name", "left_anti"))
     return checked
 
 
@@ -34,6 +36,7 @@ def purge(store: Store, requests: DataFrame) -> DataFrame:
     """Remove the requested communities with their posts and comments; report on each community.
 
     Children go first, so a stop leaves no orphans and a rerun finds what is still to be removed.
+    A table that loses no row is not rewritten.
     """
     communities, posts, comments = (table.read() for table in store.tables)
     named = request_rules.of_type(requests, "delete").groupBy("name").count()
@@ -43,10 +46,9 @@ def purge(store: Store, requests: DataFrame) -> DataFrame:
     doomed_posts = lookup_join(posts, doomed, "subreddit_name", "left_semi", spread_by="post_id")
     doomed_posts = materialize(doomed_posts.select("post_id"), "purged-posts")
 
-    kept_comments = without_keys(comments, doomed_posts, spread_by="comment_id")
-    comments_left = store.comments.replace(kept_comments)
-    posts_left = store.posts.replace(without_keys(posts, doomed, spread_by="post_id"))
-    store.communities.replace(fates.where(~F.col("purged")))
+    comments_left = _remove(store.comments, comments, doomed_posts)
+    posts_left = _remove(store.posts, posts, doomed)
+    _remove(store.communities, communities, doomed.toDF("name"))
 
     left = holdings(posts_left, comments_left).toDF("name", "posts_left", "comments_left")
     counted = fates.join(holdings(posts, comments), "name", "left").join(left, "name", "left")
@@ -60,6 +62,14 @@ def purge(store: Store, requests: DataFrame) -> DataFrame:
     )
 
 
+def _remove(table: Table, rows: DataFrame, doomed: DataFrame) -> DataFrame:
+    """Make the table its ``rows`` less those that match ``doomed``, and return what is left."""
+    (key,) = table.key
+    if lookup_join(rows, doomed, doomed.columns, "left_semi", spread_by=key).isEmpty():
+        return rows
+    return table.replace(without_keys(rows, doomed, spread_by=key))
+
+
 def refresh_priorities(store: Store) -> DataFrame:
     """Store each community's tier by its post count, and return old and new values."""
     tiers = materialize(priority_tiers(store.communities.read(), store.posts.read()), "tiers")

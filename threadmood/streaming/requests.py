@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmood.operators.requests import NEW_PRIORITY, net_effect
+from threadmood.scaling.sizes import collect_if_small
 from threadmood.scaling.skew import lookup_join
 from threadmood.schemas import COMMUNITIES, COMMUNITY_REQUESTS, LONG, columns
 from threadmood.sources.store import Store
 from threadmood.sources.table import Table
 from threadmood.streaming.batches import for_each_batch
 
+_MAX_FILTER_NAMES = 200
+
 
 def request_log(store: Store) -> Table:
     """Every request so far, since a late one can change what any later one did."""
-    return store.side_table("request_log", COMMUNITY_REQUESTS)
+    return store.side_table("request_log", COMMUNITY_REQUESTS, cluster_by="name")
 
 
 def outcomes_table(store: Store) -> Table:
@@ -28,13 +31,10 @@ def start_requests(store: Store, requests: DataFrame, every: str | None = None)
 
     def settle(batch: DataFrame, label: str) -> None:
         mentioned = history.append(batch, label).select("name").distinct()
-        relevant = lookup_join(history.read(), mentioned, "name", "inner", spread_by="request_id")
         communities = store.communities.read()
-        effects = net_effect(relevant, store.posts.read())
+        effects = net_effect(_requests_for(mentioned, history.read()), store.posts.read())
         settled = outcomes.upsert(_outcomes(effects, communities, outcomes.read()), label)
-        present = settled.dropna(subset="priority").drop("added_by")
-        untouched = communities.join(settled, "name", "left_anti")
-        store.communities.replace(untouched.union(present), label)
+        _update(store.communities, communities, settled.drop("added_by"), label)
 
     return for_each_batch(store, "requests", requests, settle, every)
 
@@ -45,6 +45,23 @@ def current_communities(store: Store) -> DataFrame:
     return store.communities.read().join(added_by, "name", "left")
 
 
+def _requests_for(names: DataFrame, history: DataFrame) -> DataFrame:
+    """A few names become a filter, which skips most files of a log that is sorted by name."""
+    few = collect_if_small(names.dropna(), _MAX_FILTER_NAMES)
+    if few is None:
+        return lookup_join(history, names, "name", "inner", spread_by="request_id")
+    return history.where(F.col("name").isin(few["name"].to_pylist()))
+
+
+def _update(table: Table, communities: DataFrame, settled: DataFrame, label: str) -> None:
+    """Write only the rows that change; the whole list only if a community has to go."""
+    present, absent = settled.dropna(), settled.where(F.isnull("priority"))
+    if not communities.join(absent, "name", "left_semi").isEmpty():
+        table.replace(communities.join(settled, "name", "left_anti").union(present), label)
+    elif not (changed := present.subtract(communities)).isEmpty():
+        table.upsert(changed, label)
+
+
 def _outcomes(effects: DataFrame, communities: DataFrame, earlier: DataFrame) -> DataFrame:
     added_earlier = earlier.select("name", F.col("added_by").alias("added_earlier_by"))
     never_removed = F.isnotnull("priority") & F.isnull("deleted_by")
