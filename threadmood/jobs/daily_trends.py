@@ -1,10 +1,14 @@
-"""A stored table of daily sentiment over all time, kept current as scores are corrected."""
+"""A stored table of daily sentiment over all time, kept current as comments change.
+
+It holds tallies, which add up: a changed comment is taken out as it was and put in as it is. Each
+write is labelled with the version of the comments that it reflects.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood import schemas
-from threadmood.functions.calendar import bucket_start, utc_date
+from threadmood.functions.calendar import utc_date
 from threadmood.jobs.scoring import apply_outputs
 from threadmood.operators import tallies
 from threadmood.operators.trends import MEANS
@@ -14,23 +18,25 @@ from threadmood.sources.store import Store
 from threadmood.sources.table import Table
 
 KEY = ["subreddit_name", "day"]
-SCHEMA = schemas.columns(
-    subreddit_name=schemas.TEXT,
-    day=schemas.DATE,
-    comments_count=schemas.LONG,
-    **dict.fromkeys(MEANS, schemas.DOUBLE),
-)
+SCHEMA = schemas.columns(subreddit_name=schemas.TEXT, day=schemas.DATE, **tallies.TALLY_TYPES)
+
+_THROUGH = "through."
+_TALLIED = ("comment_id", "post_id", "created_datetime", *schemas.SENTIMENT_COLUMNS)
 
 
 def trend_table(store: Store) -> Table:
-    """Labelled comments and their mean scores per community and UTC day."""
-    return store.side_table("daily_trends", SCHEMA, *KEY)
+    """Tallies of the labelled comments per community and UTC day."""
+    return store.side_table("daily_tallies", SCHEMA, *KEY, cluster_by="subreddit_name")
+
+
+def stored_trend(store: Store) -> DataFrame:
+    """The stored table as ``daily_rows``."""
+    return trend_table(store).read().select(*KEY, "comments_count", *tallies.means())
 
 
 def daily_rows(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """The trend table's rows for these comments."""
-    daily = tallies.by_community(posts, comments, day=utc_date("created_datetime"))
-    return daily.select(*KEY, "comments_count", *tallies.means())
+    """Labelled comments and their mean scores per community and UTC day."""
+    return _daily_tallies(posts, comments).select(*KEY, "comments_count", *tallies.means())
 
 
 def daily_counts(posts: DataFrame, comments: DataFrame, name: str) -> DataFrame:
@@ -39,33 +45,45 @@ def daily_counts(posts: DataFrame, comments: DataFrame, name: str) -> DataFrame:
     return tallies.with_community(per_post, posts).groupBy(*KEY).agg(F.sum("count").alias(name))
 
 
-def rebuild(store: Store) -> DataFrame:
-    """Build the trend table from nothing."""
-    return trend_table(store).replace(daily_rows(store.posts.read(), store.comments.read()))
+def catch_up(store: Store) -> None:
+    """Bring the table up to date with whatever any job has written to the comments.
 
-
-def refresh(store: Store, outputs: DataFrame) -> DataFrame:
-    """Merge model outputs into the comments, upsert the days they touch, and report on those.
-
-    Touched days are recomputed rather than adjusted. No error can then build up, and a refresh
-    that is repeated or resumed after a stop ends in the same table.
+    Only changed comments are tallied, and only their days are written. The table is built from
+    nothing the first time, and after the comments were replaced as a whole, as by a purge.
     """
-    table = trend_table(store)
-    before = table.read() if table.exists() else rebuild(store)
-    posts = store.posts.read()
-    updated = apply_outputs(store, outputs)
-    touched = materialize(daily_counts(posts, updated, "updated_count"), "touched-days")
+    table, version = trend_table(store), store.comments.version()
+    label, posts = f"{_THROUGH}{version}", store.posts.read()
+    done = [int(old.removeprefix(_THROUGH)) for old in table.labels() if old.startswith(_THROUGH)]
+    if version in done:
+        return
+    new = store.comments.changed_between(max(done), version) if done else None
+    if new is None:
+        table.replace(_daily_tallies(posts, store.comments.read_at(version)), label)
+        return
+
+    new = materialize(new.select(*_TALLIED), "changed-comments")
+    old = possible_matches(store.comments.read_at(max(done)).select(*_TALLIED), new, "comment_id")
+    pairs = new.select("comment_id", F.struct("*").alias("new")).join(
+        old.select("comment_id", F.struct("*").alias("old")), "comment_id", "left"
+    )
+    pairs = materialize(pairs.where(~F.equal_null("new", "old")), "comment-versions")
+    put_in, taken_out = (_daily_tallies(posts, pairs.select(f"{age}.*")) for age in ("new", "old"))
+    taken_out = taken_out.withColumns({name: -F.col(name) for name in tallies.TALLY_TYPES})
+    moves = materialize(put_in.union(taken_out), "daily-moves")
+    stored = possible_matches(table.read(), moves, *KEY).join(moves, KEY, "left_semi")
+    table.upsert(tallies.merge(stored.unionByName(moves), *KEY), label)
 
-    first_day = updated.agg(bucket_start(F.min("created_datetime"), "day")).scalar()
-    recent = store.comments.read().where(F.col("created_datetime") >= first_day)
-    dated = recent.withColumn("day", utc_date("created_datetime"))
-    recomputed = daily_rows(posts, possible_matches(dated, touched, "day"))
-    after = table.upsert(recomputed.join(touched, KEY))
 
-    counts_before = before.select(*KEY, F.col("comments_count").alias("comments_before"))
+def refresh(store: Store, outputs: DataFrame) -> DataFrame:
+    """Merge model outputs into the comments, update the table, and report on the touched days."""
+    catch_up(store)
+    before = stored_trend(store).select(*KEY, F.col("comments_count").alias("comments_before"))
+    updated = apply_outputs(store, outputs)
+    catch_up(store)
     return (
-        touched.join(after, KEY)
-        .join(counts_before, KEY, "left")
+        daily_counts(store.posts.read(), updated, "updated_count")
+        .join(stored_trend(store), KEY)
+        .join(before, KEY, "left")
         .select(
             "subreddit_name",
             F.col("day").cast("string"),
@@ -75,3 +93,7 @@ def refresh(store: Store, outputs: DataFrame) -> DataFrame:
             *MEANS,
         )
     )
+
+
+def _daily_tallies(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    return tallies.by_community(posts, comments, day=utc_date("created_datetime"))
