@@ -1,18 +1,23 @@
 """Follow watched topics, each a list of keywords, through post titles and comment bodies."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions import calendar
 from threadmood.operators import tallies
+from threadmood.scaling.scratch import materialize
 from threadmood.scaling.sizes import collect_if_small
 from threadmood.scaling.skew import lookup_join
 
-# Up to this many keyword rows are searched for directly; a longer list is joined.
+# Up to this many keyword rows are searched for with Spark's own functions. A longer list becomes
+# an automaton, or several if it has more than so many bytes; each takes one pass over the texts.
 MAX_INLINE_KEYWORDS = 500
+AUTOMATON_BYTES = 4 << 20
 # Candidates are found by at most this many first characters of a keyword, then verified in full.
 _ANCHOR_LENGTH = 8
 
@@ -32,8 +37,12 @@ def mentions(
     topic = keywords.drop("keyword").columns
     watched = keywords.where(F.col("keyword") != "").withColumn("keyword", F.lower("keyword"))
     short_list = collect_if_small(watched, max_inline)
+    if short_list is None:
+        matches = _matches_by_automata(rows, materialize(watched.distinct(), "keywords"), key, text)
+        return lookup_join(rows, matches, key, "inner", spread_by=text)
     if not short_list:
-        return rows.join(_matches_by_join(rows, watched.distinct(), key, text), key)
+        types = dict(keywords.drop("keyword").dtypes, keywords_matched="int")
+        return rows.limit(0).withColumns({name: F.lit(None).cast(types[name]) for name in types})
 
     by_topic = defaultdict(set)
     for entry in short_list.to_pylist():
@@ -65,27 +74,73 @@ def _any_of(words: Iterable[str]) -> str:
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
-def _matches_by_join(rows: DataFrame, watched: DataFrame, key: str, text: str) -> DataFrame:
-    """Join every position of every text to the keywords that begin like it, and verify them."""
-    length = F.length("keyword")
-    shortest, longest = watched.agg(F.min(length), F.max(length)).fillna(1).first()
-    anchor = min(shortest, _ANCHOR_LENGTH)
-    # A look-ahead captures the stretch of text that starts at each position.
-    stretches = F.regexp_extract_all(F.lower(text), F.lit(f"(?s)(?=(.{{{anchor},{longest}}}))."))
-    positions = rows.select(key, F.explode(stretches).alias("stretch"))
-    candidates = lookup_join(
-        positions.withColumn("anchor", F.substring("stretch", 1, anchor)),
-        watched.withColumn("anchor", F.substring("keyword", 1, anchor)),
-        "anchor",
-        "inner",
-        spread_by=key,
-    )
-    found = candidates.where(F.col("stretch").startswith(F.col("keyword")))
-    return found.groupBy(key, *watched.drop("keyword").columns).agg(
+def _matches_by_automata(rows: DataFrame, watched: DataFrame, key: str, text: str) -> DataFrame:
+    """Count the keywords of each topic that each key's text holds."""
+    words = watched.select("keyword").distinct()
+    passes = words.agg(F.sum(F.octet_length("keyword"))).first()[0] // AUTOMATON_BYTES + 1
+    shares = (words.where(F.pmod(F.hash("keyword"), F.lit(passes)) == at) for at in range(passes))
+    hits = (F.explode(_finder(share)(F.lower(text))).alias("keyword") for share in shares)
+    found = materialize(reduce(DataFrame.union, (rows.select(key, hit) for hit in hits)), "found")
+    per_topic = lookup_join(found, watched, "keyword", "inner", spread_by=key)
+    return per_topic.groupBy(key, *watched.drop("keyword").columns).agg(
         F.count_distinct("keyword").cast("int").alias("keywords_matched")
     )
 
 
+def _finder(words: DataFrame) -> Callable[[Column], Column]:
+    """A function for the distinct words that a text holds, found by Aho-Corasick."""
+    shared = words.sparkSession.sparkContext.broadcast(words.toArrow()["keyword"].to_pylist())
+
+    @F.arrow_udf("array<string>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for word in shared.value:
+            automaton.add_word(word, word)
+        automaton.make_automaton()
+        for texts in batches:
+            hits = (automaton.iter(text) if text and automaton else () for text in texts.to_pylist())
+            yield pa.array(({word for _, word in each} for each in hits), pa.list_(pa.string()))
+
+    return find
+
+
+def discover_communities(
+    keywords: DataFrame, entries: DataFrame, communities: DataFrame
+) -> DataFrame:
+    """Rank the listed communities, registered or not, by their posts that mention each topic."""
+    post = F.struct(F.lower("subreddit").alias("subreddit_name"), F.lower("id").alias("post_id"))
+    texts = entries.select(post.alias("post"), F.explode(F.array("title", "selftext")).alias("text"))
+    hits = mentions(texts, keywords.select("topic", "keyword"), "post", "text")
+
+    def count_posts(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        distinct = rows.select(*keys, "post.*").distinct()
+        return distinct.groupBy(*keys, "subreddit_name").agg(F.count("*").alias(name))
+
+    matched = materialize(count_posts(hits, "posts_matched", "topic"), "matched")
+    listed = count_posts(entries.select(post.alias("post")), "posts_listed")
+    # Only a topic's distinct counts are ranked, which are few however many communities it has.
+    ties = matched.groupBy("topic", "posts_matched").count()
+    so_far = F.sum("count").over(Window.partitionBy("topic").orderBy(F.desc("posts_matched")))
+    ranks = ties.withColumn("topic_rank", (so_far - F.col("count") + 1).cast("int"))
+    registered = communities.select(F.col("name").alias("subreddit_name"), "name")
+    return (
+        lookup_join(matched, ranks, ["topic", "posts_matched"], "inner", spread_by="subreddit_name")
+        .join(listed, "subreddit_name")
+        .join(registered, "subreddit_name", "left")
+        .select(
+            "topic",
+            "subreddit_name",
+            "posts_listed",
+            "posts_matched",
+            tallies.percent("posts_matched", "posts_listed").alias("pct_matched"),
+            "topic_rank",
+            F.isnotnull("name").alias("is_registered"),
+        )
+    )
+
+
 def keyword_posts(keywords: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
     """The posts whose title mentions a topic, and how their labelled comments received them."""
     hits = mentions(posts, keywords.select("topic", "keyword"), "post_id", "title")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.functions.text import shouted_word_count
 from threadmood.operators import normalize, terms, topics
-from threadmood.plans.inputs import posts_and_comments, stored_comments
+from threadmood.plans.inputs import posts_and_comments, stored_comments, stored_communities
 from threadmood.sources.parquet import read_table
 
 
@@ -34,6 +34,12 @@ def topic_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.event_impact(_keywords(spark, data_dir), stored_comments(spark, data_dir))
 
 
+def discover_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the listings for communities that discuss each watched topic, to pick some to follow."""
+    entries, known = read_table(spark, data_dir, "listing_entries"), stored_communities(spark, data_dir)
+    return topics.discover_communities(_keywords(spark, data_dir), entries, known)
+
+
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how each community writes, from the cleaned raw exports."""
     posts = normalize.normalize(read_table(spark, data_dir, "raw_posts"), normalize.POSTS)

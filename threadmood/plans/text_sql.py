@@ -68,6 +68,23 @@ SELECT topic, event_time,
 FROM dated GROUP BY topic, event_time
 """
 
+DISCOVER_COMMUNITIES = f"""
+WITH listed AS (
+    SELECT lower(subreddit) AS subreddit_name, count(DISTINCT lower(id)) AS posts_listed
+    FROM listing_entries GROUP BY ALL
+), matched AS (
+    SELECT topic, lower(subreddit) AS subreddit_name, count(DISTINCT lower(id)) AS posts_matched
+    FROM listing_entries
+    JOIN {_KEYWORDS} ON contains(lower(title), keyword) OR contains(lower(selftext), keyword)
+    GROUP BY ALL
+)
+SELECT topic, subreddit_name, posts_listed, posts_matched,
+    100 * posts_matched / posts_listed AS pct_matched,
+    rank() OVER (PARTITION BY topic ORDER BY posts_matched DESC)::INT AS topic_rank,
+    subreddit_name IN (SELECT name FROM communities) AS is_registered
+FROM matched JOIN listed USING (subreddit_name)
+"""
+
 WEEKDAY_HOUR_PROFILE = f"""
 SELECT subreddit, created_dayofweek, hour(created_ts AT TIME ZONE 'UTC')::INT AS created_hour,
     count(*) AS comments_count, count(*) FILTER (url_count > 0) AS with_url,
