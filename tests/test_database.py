@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import NOW_EPOCH, assert_same_table, comment, values
+from tests.support import assert_same_table, comment, community, values
 from threadmood.jobs import transfer
 from threadmood.sources.database import URL_SETTING, Database
 from threadmood.sources.store import Store
@@ -19,19 +19,15 @@ def test_two_copies_out_and_one_back_lose_and_repeat_nothing(spark, awkward_dir,
         assert_same_table(copied.read().toArrow(), table.read().toArrow())
 
 
-@pytest.mark.parametrize(
-    "ages",
-    [[3600 * step**2 for step in range(800)], range(800), range(0, 48_000, 60)],
-    ids=["mostly recent", "all in one hour", "whole minutes"],
-)
-def test_reads_are_shared_out_evenly(spark, frame, ages):
-    comments = [comment(f"c{age}", epoch=NOW_EPOCH - age) for age in ages]
+@pytest.mark.parametrize("pattern", ["{}", "it's {} ", "😀{}" * 40])
+def test_reads_are_shared_out_evenly_by_key(spark, frame, pattern):
+    names = [community(pattern.replace("{}", str(number**3))) for number in range(800)]
     database = Database.of_session(spark)
-    database.replace_tables({"forum_comments": frame("forum_comments", comments)})
-    tasks = database.read_table("forum_comments").selectExpr("spark_partition_id() AS task")
+    database.replace_tables({"communities": frame("communities", names)})
+    tasks = database.read_table("communities").selectExpr("spark_partition_id() AS task")
     sizes = values(tasks.groupBy("task").count(), "count")
     assert sum(sizes) == 800
-    assert sizes == pytest.approx([100] * 8, rel=0.25)
+    assert sizes == pytest.approx([100] * 8, rel=0.1)
 
 
 def test_rows_that_a_repeated_task_wrote_twice_do_not_stay(spark, frame, monkeypatch):

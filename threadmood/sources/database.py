@@ -1,10 +1,14 @@
 """The three tables in a relational database, through JDBC."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmood import schemas
 from threadmood.scaling.scratch import is_local, scratch_folder
@@ -13,14 +17,8 @@ from threadmood.sources.parquet import empty_table
 
 URL_SETTING = "spark.threadmood.jdbc.url"
 
-# Parallel reads share out a table by remainders of this column. Ranges would be uneven, as most
-# rows are recent; dividing by a prime first evens out times that fall on whole minutes.
-_SPLIT_COLUMNS = {
-    "communities": "priority",
-    "forum_posts": "created_utc",
-    "forum_comments": "created_utc",
-}
-_SPLIT_PRIME = 1009
+# Each table's key is its first column. Spark's type for text cannot be indexed in every database.
+_KEY_CHARACTERS = 512
 _WRITE_ATTEMPTS = 3
 
 
@@ -53,22 +51,48 @@ class Database:
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Make the database hold exactly these rows; ``tables`` lists parents before children.
 
-        Missing tables are created. Existing ones are truncated, and so keep their constraints;
-        where foreign keys forbid that, add Spark's ``cascadeTruncate`` to the properties.
+        Missing tables are created, with an index on their key. Existing ones are truncated, and so
+        keep their constraints; where foreign keys forbid that, add Spark's ``cascadeTruncate`` to
+        the properties.
         """
         for name in reversed(tables):
-            self._empty(name)
+            if self._exists(name):
+                self._empty(name)
+            else:
+                self._create(name, tables[name])
         for name, rows in tables.items():
             self._fill(name, rows)
 
     def read_table(self, name: str, stored_as: str | None = None) -> DataFrame:
-        """Read one of the three tables whole, with its schema, over all connections."""
+        """Read one of the three tables whole, with its schema, one range of keys per connection."""
         table, schema = stored_as or name, schemas.TABLES[name]
-        slices = self._slices(_SPLIT_COLUMNS[name])
+        ranges = self._key_ranges(table, self._dialect().quoteIdentifier(schema.names[0]))
         properties = {"fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(self.url, table, predicates=slices, properties=properties)
+        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
         return rows.select(*schema.names).to(schema)
 
+    def _exists(self, name: str) -> bool:
+        try:
+            self._query(f"SELECT * FROM {name}")
+        except (AnalysisException, Py4JJavaError):
+            return False
+        return True
+
+    def _create(self, name: str, rows: DataFrame) -> None:
+        key = schemas.TABLES[name].names[0]
+        width = max(rows.agg(F.max(F.octet_length(key))).first()[0] or 0, _KEY_CHARACTERS)
+        writer = empty_table(self.spark, schemas.TABLES[name]).write
+        writer = writer.option("createTableColumnTypes", f"{key} VARCHAR({width})")
+        writer.jdbc(self.url, name, "error", dict(self.properties))
+
+        properties = self.spark._jvm.java.util.Properties()
+        for setting, value in self.properties.items():
+            properties.setProperty(setting, value)
+        column = self._dialect().quoteIdentifier(key)
+        connect = self.spark._jvm.java.sql.DriverManager.getConnection
+        with closing(connect(self.url, properties)) as connection:
+            connection.createStatement().execute(f"CREATE INDEX {name}_key ON {name} ({column})")
+
     def _empty(self, name: str) -> None:
         writer = empty_table(self.spark, schemas.TABLES[name]).write.option("truncate", True)
         writer.jdbc(self.url, name, "overwrite", dict(self.properties))
@@ -85,12 +109,26 @@ class Database:
         raise RuntimeError(f"Could not write exactly {expected} rows to {name}")
 
     def _count(self, table: str) -> int:
-        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
-        return reader.option("query", f"SELECT COUNT(*) AS n FROM {table}").load().first()[0]
-
-    def _slices(self, column: str) -> list[str]:
-        """One condition per connection; every row meets exactly one of them."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        value = f"COALESCE({dialect.quoteIdentifier(column)}, 0)"
-        slice_no = f"ABS(MOD(MOD({value}, {_SPLIT_PRIME}), {self.connections}))"
-        return [f"{slice_no} = {number}" for number in range(self.connections)]
+        return int(self._query(f"SELECT COUNT(*) AS n FROM {table}").first()[0])
+
+    def _key_ranges(self, table: str, key: str) -> list[str]:
+        """Conditions for equal shares of a table, with limits from one pass over its key index.
+
+        Each repeats the lower limits, so every row meets exactly one however the keys collate.
+        """
+        share = self._count(table) // self.connections + 1
+        in_order = f"SELECT {key} FROM {table} ORDER BY {key}"
+        numbered = f"SELECT {key}, ROW_NUMBER() OVER () AS n FROM ({in_order}) in_order"
+        found = self._query(f"SELECT n, {key} FROM ({numbered}) numbered WHERE MOD(n, {share}) = 0")
+        ranges, past_earlier = [], []
+        for _, limit in sorted(found.dropna().collect()):
+            literal = self._dialect().compileValue(limit)
+            ranges.append(" AND ".join([*past_earlier, f"{key} <= {literal}"]))
+            past_earlier.append(f"{key} > {literal}")
+        return [*ranges, " AND ".join([*past_earlier, f"{key} IS NOT NULL"]), f"{key} IS NULL"]
+
+    def _query(self, sql: str) -> DataFrame:
+        return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self.properties)
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
