@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     DAY,
+    NOW,
     NOW_EPOCH,
     Stopped,
     add_file,
@@ -17,6 +18,7 @@ from tests.support import (
     community,
     entry,
     node,
+    post,
     request,
     run_sql,
     values,
@@ -24,6 +26,7 @@ from tests.support import (
 from threadmood.jobs.collection import Policy, admitted_posts
 from threadmood.models.word_weights import sentiment_model
 from threadmood.plans import streams_sql
+from threadmood.plans.communities import community_summary
 from threadmood.sources import files
 from threadmood.sources.parquet import read_table, stream_table
 from threadmood.sources.store import Store
@@ -103,6 +106,24 @@ def test_scoring_with_a_stop_after_every_write(spark, awkward_dir, run_with_stop
     assert_same_table(scoring.scores_table(store).read().toArrow(), expected)
 
 
+def test_from_arrivals_to_trends_with_a_stop_after_every_write(spark, awkward_dir, run_with_stops):
+    store = Store.working_copy(spark, awkward_dir)
+    model = sentiment_model(read_table(spark, awkward_dir, "model_weights"))
+    arrivals = stream_table(spark, awkward_dir, "thread_nodes", files_per_batch=1)
+    assert run_with_stops(lambda: collection.start_top_up(store, arrivals, model)) >= 5
+    version = store.comments.version()
+    report = collection.stream_to_trends(store, arrivals, model, NOW).toArrow()
+    assert_same_table(report, run_sql(streams_sql.TRENDS_AFTER_TOP_UP, awkward_dir))
+    assert store.comments.version() == version
+
+
+def test_streamed_scores_can_be_written_back(spark, store_with, model):
+    store = store_with(forum_comments=[comment("a"), comment("b", label=None, body="good")])
+    arrivals = stream_table(spark, store.root, "forum_comments")
+    scoring.start_scoring(store, arrivals, model, write_back=True).awaitTermination()
+    assert values(community_summary(spark, store.root)) == [("cats", 1, 2, 50.0, 0.0)]
+
+
 def test_a_comment_that_is_sent_again_is_scored_once(spark, store_with, tmp_path, model):
     store = store_with()
     for ids in ("aab", "bc"):
@@ -127,6 +148,16 @@ def test_trends_are_readable_between_arrivals_and_take_a_year_old_file(spark, st
     assert months_after(late, year_ago) == [("2023-01-01", 1), ("2024-01-01", 1)]
 
 
+def test_a_stream_starts_afresh_after_each_reset(spark, store_with, frame, tmp_path):
+    store = store_with()
+    add_file(tmp_path, "forum_comments", [comment("a")])
+    for _ in range(3):
+        trends.start_trends(store, stream_table(spark, tmp_path, "forum_comments")).awaitTermination()
+        assert values(trends.current_trends(store), "comments_count") == [1] * 4
+        store.reset()
+        store.posts.append(frame("forum_posts", [post("p1")]))
+
+
 def test_ingest_takes_one_quota_per_run_and_trees_from_any_time(
     spark, store_with, model, run_with_stops
 ):
@@ -165,6 +196,7 @@ def test_a_late_request_changes_what_later_ones_did(spark, store_with):
     cats = ("cats", 2, None)
     adds = request(3, "add", "dogs"), request(5, "add", "dogs")
     assert list_after(request(1, "delete", "cats"), *adds) == [cats, ("dogs", 2, None)]
+    assert store.communities.version() == 0
     assert list_after(request(2, "delete", "dogs")) == [cats, ("dogs", 0, 3)]
     assert list_after(request(4, "delete", "dogs")) == [cats, ("dogs", 0, 5)]
 

@@ -33,7 +33,17 @@ def sentiment_trends(
     Each grain counts the labelled comments from ``now`` minus its look-back on. The cut-off is
     not aligned, so the first bucket may be partial; comments dated after ``now`` count too.
     """
-    posts, comments = narrow_to(community, posts, comments)
+    buckets = bucket_tallies(*narrow_to(community, posts, comments), now, look_back_days)
+    return buckets.select(*SERIES, "bucket", *tallies.means())
+
+
+def bucket_tallies(
+    posts: DataFrame,
+    comments: DataFrame,
+    now: datetime | None = None,
+    look_back_days: Mapping[str, int] = LOOK_BACK_DAYS,
+) -> DataFrame:
+    """The tallies behind ``sentiment_trends``."""
     created = F.col("created_datetime")
     cutoffs = {grain: cutoff(now, days) for grain, days in look_back_days.items()}
     starts = {
@@ -41,8 +51,11 @@ def sentiment_trends(
         for grain, since in cutoffs.items()
     }
     recent = comments.where(created >= min(cutoffs.values()))
-    buckets = _merge_per_grain(tallies.by_community(posts, recent, **starts), list(starts))
-    return buckets.select(*SERIES, "bucket", *tallies.means())
+    tallied = tallies.by_community(posts, recent, **starts)
+    if len(starts) > 1:
+        # A community has few rows by now. One shuffle serves the merge and any moving averages.
+        tallied = tallied.repartition("subreddit_name")
+    return _merge_per_grain(tallied, list(starts))
 
 
 def sentiment_trend(

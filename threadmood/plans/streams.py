@@ -1,10 +1,13 @@
 """Run a streaming job until it has caught up with a table's files, and show where it stands."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.jobs.collection import admitted_posts
 from threadmood.models.base import TextModel
 from threadmood.models.word_weights import sentiment_model
+from threadmood.plans.inputs import SNAPSHOT_TIME
 from threadmood.sources.parquet import read_table, stream_table
 from threadmood.sources.store import Store
 from threadmood.streaming import collection, requests, scoring, summary, trends
@@ -27,6 +30,18 @@ def stream_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.topped_up_comments(store)
 
 
+def stream_to_trends(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime | None = SNAPSHOT_TIME,
+    model: TextModel | None = None,
+) -> DataFrame:
+    """Admit comments as they arrive, score them into the store, and show the smoothed trends."""
+    model = model or sentiment_model(read_table(spark, data_dir, "model_weights"))
+    nodes = stream_table(spark, data_dir, "thread_nodes")
+    return collection.stream_to_trends(Store.working_copy(spark, data_dir), nodes, model, now)
+
+
 def stream_scoring(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
     """Score unlabelled comments as they arrive; show the scores table."""
     store = Store.working_copy(spark, data_dir)

@@ -8,6 +8,7 @@ from threadmood.plans.collection_sql import (
 )
 from threadmood.plans.scoring_sql import APPLY_SENTIMENT, BACKLOG
 from threadmood.plans.shared_sql import BUCKET, LABELLED, MEANS, scored
+from threadmood.plans.trends_sql import JOIN_GRAINS, MOVING_AVERAGES
 
 ADMITTED_POSTS = f"""
 SELECT p.*, count(comment_id) AS comments_added
@@ -22,6 +23,25 @@ SEMI JOIN forum_posts USING (post_id) ANTI JOIN forum_comments USING (comment_id
 WHERE is_root AND outcome = 'accepted'
 """
 
+TRENDS_AFTER_TOP_UP = f"""
+WITH waiting AS (
+    SELECT comment_id, post_id, body, created_datetime, false AS is_admitted FROM {BACKLOG}
+    UNION ALL SELECT comment_id, post_id, body, created_datetime, true FROM ({TOPPED_UP_COMMENTS})
+), all_comments AS (
+    SELECT *, true AS is_scored FROM waiting JOIN {scored("waiting")} USING (comment_id)
+    UNION ALL BY NAME SELECT * FROM forum_comments WHERE pred_label IS NOT NULL
+), buckets AS (
+    SELECT subreddit_name, grain, {BUCKET} AS bucket, span, count(*) AS comments_count,
+        count(*) FILTER (is_admitted) AS admitted_count, count(is_scored) AS scored_count, {MEANS}
+    FROM (SELECT *, created_datetime AT TIME ZONE 'UTC' AS created FROM all_comments)
+    JOIN (SELECT post_id, subreddit_name FROM forum_posts) USING (post_id) {JOIN_GRAINS}
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (span), {MOVING_AVERAGES}
+FROM buckets
+WINDOW recent AS (PARTITION BY subreddit_name, grain ORDER BY bucket ROWS span - 1 PRECEDING)
+"""
+
 BACKLOG_SCORES = f"""
 SELECT * FROM (SELECT comment_id, post_id FROM {BACKLOG}) JOIN {scored(BACKLOG)} USING (comment_id)
 """

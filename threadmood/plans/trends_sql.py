@@ -3,11 +3,12 @@
 from threadmood.plans.scoring_sql import APPLY_SENTIMENT
 from threadmood.plans.shared_sql import BUCKET, LABELLED, MEANS
 
+JOIN_GRAINS = """JOIN (VALUES ('hour', 4, 12), ('day', 30, 7), ('week', 90, 4), ('month', 365, 3))
+    AS grains(grain, days, span) ON created >= TIMESTAMP '2024-01-31' - to_days(days)"""
+
 _TRENDS = f"""(
     SELECT subreddit_name, grain, {BUCKET} AS bucket, span, {MEANS}
-    FROM {LABELLED}
-    JOIN (VALUES ('hour', 4, 12), ('day', 30, 7), ('week', 90, 4), ('month', 365, 3))
-        AS grains(grain, days, span) ON created >= TIMESTAMP '2024-01-31' - to_days(days)
+    FROM {LABELLED} {JOIN_GRAINS}
     GROUP BY ALL
 )"""
 

@@ -1,20 +1,24 @@
 """Admit posts and comments as listings and trees arrive."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmood.jobs.collection import DEFAULT_POLICY, Policy, fetch_runs, score_run
 from threadmood.jobs.inserts import unscored
+from threadmood.jobs.scoring import score_backlog
 from threadmood.models.base import TextModel
-from threadmood.operators import threads
+from threadmood.operators import tallies, threads, trends
+from threadmood.operators.scoring import backlog
 from threadmood.scaling.scratch import reusable
 from threadmood.schemas import UNSCORED_COMMENTS
 from threadmood.sources.store import Store
 from threadmood.streaming.batches import for_each_batch
 
-_TOP_UP = "top-up"
+_TOP_UP, _SCORED = "top-up", "scored-on-arrival."
 
 
 def start_ingest(
@@ -40,14 +44,26 @@ def start_ingest(
     return for_each_batch(store, "ingest", entries.drop("selftext"), ingest, every)
 
 
-def start_top_up(store: Store, nodes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Add arriving valid root comments to their stored posts, each id once and without a cap."""
+def start_top_up(
+    store: Store, nodes: DataFrame, model: TextModel | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Add arriving valid root comments to their stored posts, each id once and without a cap.
+
+    With a ``model``, all unlabelled comments are scored at the start and after every batch, in the
+    stored table, so every report shows them from then on.
+    """
+
+    def score() -> None:
+        if model is not None and not backlog(store.comments.read()).isEmpty():
+            score_backlog(store, model, f"{_SCORED}{store.comments.version()}")
 
     def top_up(batch: DataFrame, label: str) -> None:
         offers = reusable(threads.distinct_comments(batch), "offers")
         new = threads.further_comments(offers, store.posts.read(), store.comments.versions())
         store.comments.append(unscored(new), label)
+        score()
 
+    score()
     valid_roots = threads.valid_comments(threads.root_comments(nodes))
     return for_each_batch(store, _TOP_UP, valid_roots, top_up, every)
 
@@ -55,3 +71,27 @@ def start_top_up(store: Store, nodes: DataFrame, every: str | None = None) -> St
 def topped_up_comments(store: Store) -> DataFrame:
     """The comments that ``start_top_up`` has added so far."""
     return store.comments.written(_TOP_UP).select(*UNSCORED_COMMENTS.names)
+
+
+def stream_to_trends(
+    store: Store, nodes: DataFrame, model: TextModel, now: datetime | None = None
+) -> DataFrame:
+    """Admit and score all that has arrived, and return the store's smoothed trends.
+
+    Of a bucket's comments, the stream has admitted ``admitted_count`` and scored ``scored_count``.
+    """
+    start_top_up(store, nodes, model).awaitTermination()
+    now, posts, key = now or datetime.now(UTC), store.posts.read(), [*trends.SERIES, "bucket"]
+
+    def written(prefix: str, name: str) -> DataFrame:
+        # Tallies pass over comments without a label, and these were admitted without one.
+        comments = store.comments.written(prefix).withColumn("pred_label", F.lit(""))
+        buckets = trends.bucket_tallies(posts, comments, now)
+        return buckets.select(*key, F.col("comments_count").alias(name))
+
+    shares = {"admitted_count": _TOP_UP, "scored_count": _SCORED}
+    report = trends.bucket_tallies(posts, store.comments.read(), now)
+    for name, prefix in shares.items():
+        report = report.join(written(prefix, name), key, "left")
+    counts = "comments_count", *map(tallies.or_zero, shares)
+    return trends.with_moving_averages(report.select(*key, *counts, *tallies.means()))

@@ -7,7 +7,7 @@ from threadmood.models.base import TextModel
 from threadmood.operators import scoring
 from threadmood.scaling.pruning import possible_matches
 from threadmood.scaling.skew import one_per_key
-from threadmood.schemas import COMMENT_SCORES
+from threadmood.schemas import COMMENT_SCORES, SENTIMENT_COLUMNS
 from threadmood.sources.store import Store
 from threadmood.sources.table import Table
 from threadmood.streaming.batches import for_each_batch
@@ -19,15 +19,25 @@ def scores_table(store: Store) -> Table:
 
 
 def start_scoring(
-    store: Store, comments: DataFrame, model: TextModel, every: str | None = None
+    store: Store,
+    comments: DataFrame,
+    model: TextModel,
+    every: str | None = None,
+    write_back: bool = False,
 ) -> StreamingQuery:
-    """Append a score for each unlabelled comment; one that is sent again skips the model."""
+    """Append a score for each unlabelled comment; one that is sent again skips the model.
+
+    With ``write_back``, stored comments without a label take their score too, so reports show it.
+    """
     table = scores_table(store)
 
     def score(batch: DataFrame, label: str) -> None:
         done = possible_matches(table.read().select("comment_id"), batch, "comment_id")
         unseen = one_per_key(batch, "comment_id").join(done, "comment_id", "left_anti")
-        table.append(scoring.with_sentiment(unseen, model), label)
+        scores = table.append(scoring.with_sentiment(unseen, model), label).drop("post_id")
+        if write_back:
+            stored = possible_matches(scoring.backlog(store.comments.read()), scores, "comment_id")
+            store.comments.upsert(stored.drop(*SENTIMENT_COLUMNS).join(scores, "comment_id"), label)
 
     waiting = scoring.backlog(comments).select("comment_id", "post_id", "body")
     return for_each_batch(store, "scoring", waiting, score, every)
