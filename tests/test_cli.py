@@ -24,7 +24,7 @@ def test_from_an_empty_store_to_a_report(spark, tmp_path, capsys):
     main(["init", store])
     main(["add", store, "cats", "dogs"])
     main(["delete", store, "dogs"])
-    main(["fetch", store, landed, "1"])
+    main(["fetch", store, landed])
     main(["stream", "comments", store, landed])
     main(["score", store, "--model", f"weights:{landed}"])
     main(["compact", store])
@@ -36,6 +36,10 @@ def test_from_an_empty_store_to_a_report(spark, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "2024-01-31" in shown and "2024-01-30" not in shown
 
+    main(["publish", store, f"{report}-site"])
+    main(["look-up", f"{report}-site", "cats", "--fields", "priority", "posts_count"])
+    assert json.loads(capsys.readouterr().out) == {"priority": 0, "posts_count": 1}
+
     main(["purge", store, "cats"])
     assert [table.read().count() for table in Store(spark, store).tables] == [0, 0, 0]
 

@@ -40,11 +40,13 @@ SQL = {
     "approx_frequent_terms": text_sql.FREQUENT_TERMS,
     "database_roundtrip": maintenance_sql.COMMUNITY_CHECKSUMS,
     "export_posts_json": maintenance_sql.ALL_POSTS,
+    "publish_community_reports": communities_sql.PUBLISHED_FIGURES,
     "stream_comments": streams_sql.TOPPED_UP_COMMENTS,
     "stream_community_requests": streams_sql.COMMUNITIES_AFTER_REQUESTS,
     "stream_ingest": streams_sql.ADMITTED_POSTS,
     "stream_scoring": streams_sql.BACKLOG_SCORES,
     "stream_summary_updates": streams_sql.UPDATED_SUMMARY,
+    "stream_to_trends": streams_sql.TRENDS_AFTER_TOP_UP,
     "stream_trends": streams_sql.ALL_TIME_TRENDS,
 }
 
@@ -78,9 +80,11 @@ def test_on_awkward_tables_with_cluster_plans(spark, awkward_dir, as_if_large, n
     [
         "collection_loop",
         "comment_sentiment",
+        "discover_communities",
         "fetch_cycle",
         "keyword_posts",
         "learn_term_weights",
+        "publish_community_reports",
         "score_kde",
         "scoring_batches",
         "stream_summary_updates",

@@ -15,15 +15,12 @@ from tests.support import (
     run_sql,
     values,
 )
-from threadmood.jobs import daily_trends
 from threadmood.operators import communities, trends
 from threadmood.plans import communities as community_plans
 from threadmood.plans import distributions as distribution_plans
 from threadmood.plans import trends as trend_plans
 from threadmood.plans.maintenance import store_audit
 from threadmood.plans.maintenance_sql import STORE_AUDIT
-from threadmood.sources.parquet import read_table
-from threadmood.sources.store import Store
 
 
 def test_the_cutoff_is_exact_and_there_is_no_upper_bound(spark, data_dir):
@@ -103,13 +100,13 @@ def test_the_audit_finds_every_kind_of_breach(spark, data_dir):
     assert_same_table(audit, run_sql(STORE_AUDIT, folder))
 
 
-def test_a_refreshed_trend_table_equals_a_rebuilt_one(spark, awkward_dir):
-    store = Store.working_copy(spark, awkward_dir)
-    outputs = read_table(spark, awkward_dir, "model_logits")
-    table = daily_trends.trend_table(store)
-    for _ in range(2):
-        changed = daily_trends.refresh(store, outputs).count()
-        rebuilt = daily_trends.daily_rows(store.posts.read(), store.comments.read()).toArrow()
-        assert_same_table(table.read().toArrow(), rebuilt)
-    writes = values(table.read(with_label=True).groupBy("written_by").count(), "count")
-    assert writes == sorted([changed, rebuilt.num_rows - changed])
+def test_lookups_take_one_community(spark, data_dir):
+    posts = [post("p1"), post("p2", "dogs"), post("p3", "dogs", "top")]
+    folder = data_dir(communities=[community("cats", 2), community("dogs", 1)], forum_posts=posts)
+
+    def of_dogs(query):
+        return values(query(spark, folder, community="dogs"))
+
+    assert of_dogs(community_plans.community_status) == [("dogs", 1, "limited", False, 2)]
+    assert of_dogs(community_plans.post_counts) == [("dogs", 2, 3)]
+    assert of_dogs(community_plans.fetch_type_counts) == [("dogs", "hot", 1), ("dogs", "top", 1)]

@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood import schemas
-from threadmood.jobs import collection, communities, exports, landing, scoring, transfer
+from threadmood.jobs import collection, communities, exports, landing, publishing, scoring, transfer
 from threadmood.models.base import TextModel
 from threadmood.models.pretrained import onnx_model, transformers_model
 from threadmood.models.word_weights import sentiment_model
@@ -48,7 +49,7 @@ _ARGUMENTS = {
     "stream": {"choices": _STREAMS},
     "names": {"nargs": "+", "help": "community names, exactly as stored"},
     "url": {"help": "a JDBC URL"},
-    "run_no": {"type": int, "help": "the run's number; repeating one admits nothing more"},
+    "name": {"help": "a community's name, exactly as stored"},
     "--model": {"help": "weights:FOLDER, onnx:FOLDER or transformers:NAME"},
     "--model-dir": {"help": "where the query finds or saves a model"},
     "--community": {"help": "report on this community only"},
@@ -57,6 +58,8 @@ _ARGUMENTS = {
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this size"},
     "--retire": {"action": "store_true", "help": "move consumed raw files to DATA/retired"},
+    "--write-back": {"action": "store_true", "help": "scoring: also label the stored comments"},
+    "--fields": {"nargs": "+", "default": (), "choices": publishing.DOCUMENT.names},
     "--depth": {"type": int, "default": collection.DEFAULT_POLICY.depth},
     "--quota": {"type": int, "default": collection.DEFAULT_POLICY.quota},
     "--comments-per-post": {"type": int, "default": collection.DEFAULT_POLICY.comments_per_post},
@@ -125,10 +128,10 @@ def _load(spark, store, data, retire):
 
 
 @_command("fetch")
-def _fetch(spark, store, data, run_no, depth, quota, comments_per_post):
+def _fetch(spark, store, data, depth, quota, comments_per_post):
     """Admit posts and comments from the JSON lines in DATA/listings and DATA/threads."""
     policy = collection.Policy(depth, quota, comments_per_post)
-    return landing.fetch_landed(Store(spark, store), data, run_no, policy)
+    return landing.fetch_landed(Store(spark, store), data, policy)
 
 
 @_command("score")
@@ -153,6 +156,21 @@ def _export(spark, store, data):
         transfer.to_json(table, data)
 
 
+@_command("publish")
+def _publish(spark, store, data, now):
+    """Publish a JSON document per community in DATA."""
+    publishing.publish(Store(spark, store), data, now)
+
+
+@_command("look-up")
+def _look_up(spark, data, name, fields):
+    """Print a community's document from the publication in DATA."""
+    try:
+        print(json.dumps(publishing.look_up(spark, data, name, *fields)))
+    except LookupError as unknown:
+        raise SystemExit(str(unknown)) from None
+
+
 @_command("to-database")
 def _to_database(spark, store, url):
     """Make a database a copy of the store."""
@@ -166,13 +184,15 @@ def _from_database(spark, store, url, tables):
 
 
 @_command("stream")
-def _stream(spark, stream, store, data, model, every, files_per_batch):
+def _stream(spark, stream, store, data, model, every, files_per_batch, write_back):
     """Run a streaming job on a table's files as they arrive in DATA, and show where it stands."""
     table, start, result = _STREAMS[stream]
     options = {"every": every}
     if stream == "ingest":
         options["read_nodes"] = lambda: read_table(spark, data, "thread_nodes")
-    if stream == "scoring" or (stream == "ingest" and model):
+    if stream == "scoring":
+        options["write_back"] = write_back
+    if stream == "scoring" or (stream in ("ingest", "comments") and model):
         options["model"] = _model(spark, model, data)
     arrivals = stream_table(spark, data, table, files_per_batch)
     start(Store(spark, store), arrivals, **options).awaitTermination()

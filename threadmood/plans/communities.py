@@ -1,33 +1,36 @@
 """Figures per community."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmood.jobs import publishing
 from threadmood.operators import clustering, communities
 from threadmood.plans.inputs import (
+    SNAPSHOT_TIME,
     communities_and_posts,
     posts_and_comments,
     stored_communities,
     stored_posts,
 )
-from threadmood.scaling.scratch import scratch_path
+from threadmood.scaling.scratch import scratch_folder, scratch_path
 from threadmood.sources import json_lines
+from threadmood.sources.store import Store
 
 
 def community_summary(
     spark: SparkSession, data_dir: str, community: str | None = None
 ) -> DataFrame:
     """Per community: posts, analysed comments and the shares of positive and negative ones."""
-    names = stored_communities(spark, data_dir)
-    if community is not None:
-        names = names.where(names["name"] == community)
+    names = _only(community, stored_communities(spark, data_dir), "name")
     return communities.community_summary(names, *posts_and_comments(spark, data_dir, community))
 
 
-def community_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_status(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """Every community's priority, data notice and post count, and whether it is visited next."""
-    return communities.community_status(*communities_and_posts(spark, data_dir))
+    status = communities.community_status(*communities_and_posts(spark, data_dir))
+    return _only(community, status, "name")
 
 
 def comment_sentiment(
@@ -37,14 +40,16 @@ def comment_sentiment(
     return communities.comment_sentiment(*posts_and_comments(spark, data_dir, community))
 
 
-def post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_counts(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
     """Stored posts per community and in all."""
-    return communities.post_counts(stored_posts(spark, data_dir))
+    return _only(community, communities.post_counts(stored_posts(spark, data_dir)))
 
 
-def fetch_type_counts(spark: SparkSession, data_dir: str, json_dir: str | None = None) -> DataFrame:
+def fetch_type_counts(
+    spark: SparkSession, data_dir: str, json_dir: str | None = None, community: str | None = None
+) -> DataFrame:
     """Posts per community and listing; also written as one JSON object per community."""
-    counts = communities.fetch_type_counts(stored_posts(spark, data_dir))
+    counts = communities.fetch_type_counts(_only(community, stored_posts(spark, data_dir)))
     json_dir = json_dir or scratch_path(spark, "fetch-types")
     json_lines.write_records(communities.fetch_type_maps(counts), json_dir)
     return counts
@@ -75,3 +80,15 @@ def cluster_communities(spark: SparkSession, data_dir: str, groups: int = 4) ->
     """Group communities whose mean scores are alike."""
     profiles = clustering.community_profiles(*posts_and_comments(spark, data_dir))
     return clustering.cluster_profiles(profiles, groups)
+
+
+def publish_community_reports(
+    spark: SparkSession, data_dir: str, now: datetime | None = SNAPSHOT_TIME
+) -> DataFrame:
+    """Publish a JSON document per community, and show all its figures as they are read back."""
+    folder = scratch_folder(spark, "publication")
+    return publishing.figures(publishing.publish(Store(spark, data_dir), folder, now))
+
+
+def _only(community: str | None, rows: DataFrame, column: str = "subreddit_name") -> DataFrame:
+    return rows if community is None else rows.where(rows[column] == community)
