@@ -7,13 +7,17 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import WEIGHTS, comment, output, values, weight
+from tests.support import WEIGHTS, assert_same_table, comment, output, run_sql, values, weight
+from tests.tiny_network import export_files
 from threadmood.jobs.scoring import apply_outputs, score_backlog
 from threadmood.models import pretrained
 from threadmood.models.base import PythonModel
 from threadmood.models.word_weights import BIAS_TOKEN, WordWeightModel
-from threadmood.operators import scoring, topics
-from threadmood.schemas import SENTIMENT_COLUMNS, SENTIMENTS
+from threadmood.operators import scoring
+from threadmood.plans.scoring import pretrained_emotions, pretrained_sentiment
+from threadmood.plans.scoring_sql import SCORE_EMOTIONS
+from threadmood.plans.shared_sql import scored as scored_sql
+from threadmood.schemas import EMOTIONS, SENTIMENT_COLUMNS, SENTIMENTS
 from threadmood.sources.parquet import read_table
 
 BODIES = ["", " ", "😀", "GOOD good", "goodbad", "bad3goodébad", " a" * 511 + " bad good"]
@@ -106,14 +110,18 @@ def test_merging_outputs_twice_changes_only_sentiment_once(store_with, frame):
     ]
 
 
-def test_a_long_keyword_list_finds_the_same_mentions(spark, awkward_dir, as_if_large):
-    comments = read_table(spark, awkward_dir, "forum_comments").select("comment_id", "body")
-    keywords = read_table(spark, awkward_dir, "watch_keywords").select("topic", "keyword")
-    direct, joined = (
-        values(topics.mentions(comments, keywords, "comment_id", "body", max_inline))
-        for max_inline in (100, 1)
-    )
-    assert direct and direct == joined
+def test_real_onnx_sessions_give_the_logits_of_their_network(spark, awkward_dir, tmp_path):
+    weights = read_table(spark, awkward_dir, "model_weights").toArrow().to_pylist()
+    for name, labels, query, sql in (
+        ("sentiment", SENTIMENTS, pretrained_sentiment, f"FROM {scored_sql('forum_comments')}"),
+        ("emotion", EMOTIONS, pretrained_emotions, SCORE_EMOTIONS),
+    ):
+        own = [row for row in weights if row["model"] == name and row["label"] in labels]
+        (tmp_path / name).mkdir()
+        for file_name, content in export_files(own, labels).items():
+            (tmp_path / name / file_name).write_bytes(content)
+        found = query(spark, awkward_dir, str(tmp_path / name)).toArrow()
+        assert_same_table(found, run_sql(sql, awkward_dir))
 
 
 def test_onnx_networks_get_truncated_and_padded_batches(spark, tmp_path, monkeypatch):

@@ -1,64 +1,20 @@
-"""A stand-in checkpoint for the pretrained-model queries.
+"""A one-layer network, made up for the tests and saved as an ordinary ONNX export.
 
-This machine has no pretrained network and no way to download one. Unless a Spark setting names a
-real export, the queries build a one-layer network (embedding, masked sum, bias) from
-``model_weights`` and save it as an ordinary ONNX export. That drives the library's real path of
-tokenizer, truncation, padding, batching and ONNX Runtime, but says nothing about accuracy.
+It is an embedding, a masked sum and a bias. That drives the real tokenizer, truncation, padding,
+batching and ONNX Runtime, and says nothing about accuracy.
 """
 
 import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from threadmood.plans import scoring
-from threadmood.plans.shared_sql import scored
-from threadmood.scaling.scratch import scratch_folder
-from threadmood.scaling.sizes import collect_if_small
-from threadmood.schemas import EMOTIONS, SENTIMENTS
-from threadmood.sources import files
-from threadmood.sources.parquet import read_table
-
-STAND_IN_SENTIMENT = f"SELECT * FROM {scored('forum_comments')}"
-
-_MAX_WEIGHTS = 100_000
 _INT64, _DOUBLE = 7, 11
 
 
-def pretrained_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score all comments with the export at ``spark.threadmood.model.sentiment``."""
-    folder = model_folder(spark, sf_dir, "sentiment", SENTIMENTS)
-    return scoring.pretrained_sentiment(spark, sf_dir, folder)
-
-
-def pretrained_emotions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score all comments with the export at ``spark.threadmood.model.emotion``."""
-    folder = model_folder(spark, sf_dir, "emotion", EMOTIONS)
-    return scoring.pretrained_emotions(spark, sf_dir, folder)
-
-
-def model_folder(spark: SparkSession, sf_dir: str, name: str, labels: Sequence[str]) -> str:
-    """The configured export, or else a new stand-in."""
-    configured = spark.conf.get(f"spark.threadmood.model.{name}", None)
-    if configured:
-        return configured
-    weights = read_table(spark, sf_dir, "model_weights")
-    own = weights.where((F.col("model") == name) & F.col("label").isin(*labels))
-    rows = collect_if_small(own, _MAX_WEIGHTS)
-    if rows is None:
-        raise ValueError(f"Too many weights for a stand-in; set spark.threadmood.model.{name}")
-    folder = scratch_folder(spark, f"{name}-network")
-    for file_name, content in export_files(rows.to_pylist(), labels).items():
-        files.write_bytes(spark, files.join(folder, file_name), content)
-    return folder
-
-
 def export_files(weights: list[dict], labels: Sequence[str]) -> dict[str, bytes]:
     """The three files of an export that computes the same logits as the word weights."""
-    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
-
     tokens = ["[UNK]", "[PAD]", *sorted({row["token"] for row in weights})]
     ids = {token: number for number, token in enumerate(tokens)}
     tokenizer = Tokenizer(models.WordLevel(ids, unk_token="[UNK]"))
