@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, by_id, text_table
 from tests.support import assert_same_table, run_sql
-from threadmood.llm import queries, queries_sql
+from threadmood.llm import blocks, queries, queries_sql
 from threadmood.llm.language_model import fit_weights, in_deleted_part, score_documents
 
 
@@ -24,8 +24,9 @@ def counting_text(chance):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_match_a_model_in_plain_python(docs_of, order):
+@pytest.mark.parametrize("order, hops", [(1, 1), (2, 2), (3, 1)])
+def test_scores_match_a_model_in_plain_python(docs_of, monkeypatch, order, hops):
+    monkeypatch.setattr(blocks, "plan_shards", lambda *_: blocks.Shards(10, 4, hops))
     chance = random.Random(order)
     texts = {at: counting_text(chance) for at in range(150)}
     docs = docs_of(texts)

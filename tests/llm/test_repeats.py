@@ -48,8 +48,11 @@ def test_fifty_bytes_go_but_not_forty_nine_nor_any_across_documents(docs_of):
     assert removed(docs_of(texts)) == untouched | {4: ([(1, 51)], b"<>")}
 
 
-@pytest.mark.parametrize("window, hot_count", [(50, 10_000), (50, 3), (9, 20), (1, 5)])
-def test_patchworks_match_the_plain_search(docs_of, window, hot_count):
+@pytest.mark.parametrize(
+    "window, hot_count, hops", [(50, 10_000, 1), (50, 3, 2), (9, 20, 3), (1, 5, 1)]
+)
+def test_patchworks_match_the_plain_search(docs_of, monkeypatch, window, hot_count, hops):
+    monkeypatch.setattr(blocks, "plan_shards", lambda *_: blocks.Shards(20, 3, hops))
     chance = random.Random(window + hot_count)
     source = prose(0, 300) + "a" * 200 + "ab" * 100 + "\x00" * 70
 
@@ -66,12 +69,12 @@ def test_patchworks_match_the_plain_search(docs_of, window, hot_count):
 def test_a_hot_line_is_spread_over_shards(docs_of, monkeypatch):
     asked, answer = [], blocks.answer
 
-    def recording(questions, dtype, respond):
-        sizes = {row.shard: len(blocks.unpack(dtype, row.payload)) for row in questions.collect()}
-        asked.append(sizes)
-        return answer(questions, dtype, respond)
+    def recording(questions, lookup, shards):
+        rows = questions.collect()
+        asked.append({row.shard: len(blocks.unpack(lookup.question, row.payload)) for row in rows})
+        return answer(questions, lookup, shards)
 
-    monkeypatch.setattr(blocks, "shard_count", lambda *_: 16)
+    monkeypatch.setattr(blocks, "plan_shards", lambda *_: blocks.Shards(16, 16, 1))
     monkeypatch.setattr(blocks, "answer", recording)
     line = "This line is in each one of the documents, always."
     docs = docs_of({at: f"{at * 7919:09d}{line}{at * 104729:09d}"[::-1] for at in range(400)})
@@ -79,6 +82,13 @@ def test_a_hot_line_is_spread_over_shards(docs_of, monkeypatch):
     assert max(asked[1].values()) < 2 * sum(asked[1].values()) / 16
 
 
+@pytest.mark.parametrize("block_count, hops", [(0, 1), (100, 1), (10**4, 2), (25 * 10**6, 3)])
+def test_rows_of_questions_stay_full_as_the_corpus_grows(spark, block_count, hops):
+    shards = blocks.plan_shards(spark.range(block_count), block_count * 80_000, 50_000)
+    assert shards.hops == hops and shards.fan_out**hops >= shards.count
+    assert 50_000 / shards.fan_out >= blocks.MIN_KEYS_PER_ROW
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert removed(odd_docs) == plain.repeats(ODD_TEXTS)
     assert removed(no_docs) == {}

@@ -1,14 +1,19 @@
 """Corpus-wide lookups for keys that are too many to shuffle as one row each.
 
-The corpus is stored in blocks of a few megabytes. Each block lists its distinct keys, so a key
-arrives once per block however hot it is, and packs those of one hash range into one row. Spark
-groups these questions by range, the shard, which answers them in the order asked. The replies
-therefore need no keys, and Spark groups them with their block again. That costs about 7 bytes
-per distinct key and block, where an aggregation and a join back cost over 40 per occurrence.
+The corpus is stored in blocks of a few megabytes. Each block lists its distinct keys and packs
+those of one hash range into one row. Spark groups these questions by range, the shard, which
+answers them in the order asked. The replies therefore need no keys, and Spark groups them with
+their block again. That costs about 7 bytes per distinct key and block.
+
+Where shards are so many that a row would hold only a few keys, the questions are first grouped by
+wider ranges, in salted slices, as in a tree aggregation. Each slice merges equal keys and asks on
+as a block of its own. So rows stay full and groups small at any size, however hot a key is.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +22,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm.buffers import offsets_of, portions
-from threadmood.llm.steps import settle
+from threadmood.llm.steps import settle, settle_steps
 from threadmood.scaling.workers import send_module_with_tasks
 
 send_module_with_tasks(__name__)
 
 KEYS_PER_SHARD = 1_000_000
-QUESTIONS = "block long, shard long, payload binary"
+MIN_KEYS_PER_ROW = 64
+QUESTIONS = "block long, shard long, payload binary, routes binary"
+_REPLIES = "block long, shard long, payload binary"
+_ARRAYS = "arrays array<binary>"
+_SENDER = np.dtype([("block", "i8"), ("shard", "i8"), ("size", "i8")])
 
 # A block's arrays, and its replies to earlier questions, each as `pack` made it.
 Packed = Sequence[bytes]
 Replies = Sequence[Packed]
 
 
+class Lookup(NamedTuple):
+    """One kind of question, and how to answer an array of them."""
+
+    question: np.dtype
+    reply: np.dtype
+    # Makes one question of those about the same thing; also returns each one's place among those.
+    merge: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    # Gives a reply to each of a shard's merged questions, and a number to add up over all shards.
+    respond: Callable[[np.ndarray], tuple[np.ndarray, int]]
+    # Gives the replies to questions, from them, what each was merged into and the reply to that.
+    share: Callable[..., np.ndarray] = lambda questions, merged, replies: replies
+
+
+class Shards(NamedTuple):
+    """``count`` shards, reached in ``hops`` steps that each choose among ``fan_out`` ranges."""
+
+    count: int
+    fan_out: int
+    hops: int
+
+    @property
+    def span(self) -> int:
+        """How many shards the next step's ranges cover."""
+        return self.fan_out ** (self.hops - 1)
+
+
 def pack(records: np.ndarray) -> bytes:
     """Compress fixed-size records byte column by byte column, so unused high bytes are free."""
     table = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize)
-    return zstandard.compress(table.T.tobytes(), 1)
+    return zstandard.compress(table.T.ravel(), 1)
 
 
 def unpack(dtype: np.dtype, *payloads: bytes) -> np.ndarray:
@@ -41,7 +76,24 @@ def unpack(dtype: np.dtype, *payloads: bytes) -> np.ndarray:
     width = np.dtype(dtype).itemsize
     tables = [np.frombuffer(zstandard.decompress(payload), np.uint8) for payload in payloads]
     columns = np.hstack([np.empty((width, 0), np.uint8), *(t.reshape(width, -1) for t in tables)])
-    return np.ascontiguousarray(columns.T).reshape(-1).view(dtype)
+    return columns.T.ravel().view(dtype)
+
+
+def records_of(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    """Records from one array per field."""
+    records = np.empty(len(fields[0]), dtype)
+    for name, values in zip(dtype.names, fields, strict=True):
+        records[name] = values
+    return records
+
+
+def add_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge records by their first field, ``key``, in ascending order; the others are summed."""
+    keys, places = np.unique(records["key"], return_inverse=True)
+    sums = np.zeros((len(records.dtype) - 1, len(keys)), np.int64)
+    for total, name in zip(sums, records.dtype.names[1:]):
+        np.add.at(total, places, records[name])
+    return records_of(records.dtype, keys, *sums), places
 
 
 def encode_blocks(
@@ -54,7 +106,7 @@ def encode_blocks(
             totals, arrays = encode(portion)
             yield pa.RecordBatch.from_pylist([totals | {"arrays": list(map(pack, arrays))}])
 
-    return texts.mapInArrow(encode_all, f"{sums}, arrays array<binary>")
+    return texts.mapInArrow(encode_all, f"{sums}, {_ARRAYS}")
 
 
 def store_blocks(encoded: DataFrame) -> DataFrame:
@@ -62,18 +114,19 @@ def store_blocks(encoded: DataFrame) -> DataFrame:
     return settle(encoded.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
-def shard_count(blocks: DataFrame, keys: int, per_shard: int = KEYS_PER_SHARD) -> int:
-    """Enough shards to keep each within ``per_shard`` of the keys, and all cores busy."""
-    return max(keys // per_shard + 1, 2 * blocks.sparkSession.sparkContext.defaultParallelism)
+def plan_shards(blocks: DataFrame, keys: int, per_shard: int = KEYS_PER_SHARD) -> Shards:
+    """Enough shards to keep each within ``per_shard`` of the blocks' keys, and all cores busy."""
+    needed = keys // per_shard + 1
+    count = max(needed, 2 * blocks.sparkSession.sparkContext.defaultParallelism)
+    widest = max(min(keys // max(blocks.count(), 1), per_shard) // MIN_KEYS_PER_ROW, 16)
+    hops = 1 if needed <= widest else math.ceil(math.log(count, widest))
+    return Shards(count, math.ceil(count ** (1 / hops)), hops)
 
 
-def address(block: int, records: np.ndarray, sorted_keys: np.ndarray, shards: int) -> pa.Table:
-    """A block's ``QUESTIONS``: its records, cut where their evenly spread keys change shard."""
-    shard_of = (((sorted_keys >> 32) * np.uint64(shards)) >> 32).astype(np.int64)
-    starts = np.flatnonzero(np.diff(shard_of, prepend=-1))
-    payloads = pa.array(map(pack, np.split(records, starts)[1:]), pa.binary())
-    blocks = np.full(len(starts), block, np.int64)
-    return pa.table({"block": blocks, "shard": shard_of[starts], "payload": payloads})
+def address(block: int, records: np.ndarray, sorted_keys: np.ndarray, shards: Shards) -> pa.Table:
+    """A block's ``QUESTIONS``: its records, cut where their evenly spread keys change range."""
+    routes = ((sorted_keys >> 32) * np.uint64(shards.count)) >> 32
+    return _questions(block, records, routes.astype(np.int64), shards.span)
 
 
 def ask(blocks: DataFrame, questions_of: Callable[[int, Packed], pa.Table]) -> DataFrame:
@@ -87,23 +140,19 @@ def ask(blocks: DataFrame, questions_of: Callable[[int, Packed], pa.Table]) -> D
     return blocks.select("block", "arrays").mapInArrow(ask_all, QUESTIONS)
 
 
-def answer(
-    questions: DataFrame, dtype: np.dtype, respond: Callable[[np.ndarray], tuple[np.ndarray, int]]
-) -> tuple[DataFrame, int]:
-    """The stored replies, and the sum of the shards' tallies.
-
-    ``respond`` gets all records of a shard, and returns one reply for each and a tally.
-    """
+def answer(questions: DataFrame, lookup: Lookup, shards: Shards) -> tuple[DataFrame, int]:
+    """The stored replies, and the sum of the shards' numbers."""
+    if shards.hops > 1:
+        return _answer_in_slices(questions, lookup, shards)
 
     def answer_shard(asked: pa.Table) -> pa.Table:
-        parts = [unpack(dtype, payload.as_py()) for payload in asked["payload"]]
-        offsets = offsets_of(list(map(len, parts)))
-        replies, tally = respond(np.concatenate(parts))
-        payloads = pa.array(map(pack, np.split(replies, offsets[1:-1])), pa.binary())
-        tallies = pa.array([tally] + [0] * (len(parts) - 1), pa.int64())
-        return asked.set_column(2, "payload", payloads).append_column("tally", tallies)
-
-    replies = questions.groupBy("shard").applyInArrow(answer_shard, f"{QUESTIONS}, tally long")
+        senders, records = _received(asked, lookup)
+        merged, places = lookup.merge(records)
+        replies, tally = lookup.respond(merged)
+        rows = _replies(senders, lookup.share(records, merged[places], replies[places]))
+        return rows.append_column("tally", pa.array([tally] + [0] * (len(rows) - 1), pa.int64()))
+
+    replies = questions.groupBy("shard").applyInArrow(answer_shard, f"{_REPLIES}, tally long")
     replies = settle(replies, "replies")
     return replies.drop("tally"), replies.agg(F.sum("tally")).first()[0] or 0
 
@@ -129,8 +178,66 @@ def revisit(
     return stored.cogroup(received).applyInArrow(visit_block, schema)
 
 
-def sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Exact integer sums of ``values`` for the groups numbered below ``size``."""
-    sums = np.zeros(size, np.int64)
-    np.add.at(sums, groups, values.astype(np.int64))
-    return sums
+def _answer_in_slices(questions: DataFrame, lookup: Lookup, shards: Shards) -> tuple[DataFrame, int]:
+    """Cut each range into as many slices as it has shards, and let those ask for their senders."""
+    finer, tally = shards._replace(hops=shards.hops - 1), 0
+
+    def gather(asked: pa.Table) -> pa.Table:
+        arrays = *_received(asked, lookup), unpack(np.int64, *asked["routes"].to_pylist())
+        return pa.table({"arrays": [list(map(pack, arrays))]})
+
+    def merge_by_route(arrays: Packed) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        merged, places = lookup.merge(unpack(lookup.question, arrays[1]))
+        routes = np.empty(len(merged), np.int64)
+        routes[places] = unpack(np.int64, arrays[2])
+        order = np.argsort(routes, kind="stable")
+        return merged[order], routes[order], np.argsort(order)[places]
+
+    def pass_on(block: int, arrays: Packed) -> pa.Table:
+        merged, routes, _ = merge_by_route(arrays)
+        return _questions(block, merged, routes, finer.span)
+
+    def pass_back(_: int, arrays: Packed, replies: Replies) -> pa.Table:
+        merged, _, places = merge_by_route(arrays)
+        asked, answered = unpack(lookup.question, arrays[1]), unpack(lookup.reply, *replies[0])
+        shared = lookup.share(asked, merged[places], answered[places])
+        return _replies(unpack(_SENDER, arrays[0]), shared)
+
+    def replies_to_senders() -> DataFrame:
+        nonlocal tally
+        salted = questions.withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(shards.span)))
+        slices = store_blocks(salted.groupBy("shard", "salt").applyInArrow(gather, _ARRAYS))
+        replies, tally = answer(ask(slices, pass_on), lookup, finer)
+        return revisit(slices, [replies], pass_back, _REPLIES)
+
+    return settle_steps(questions.sparkSession, replies_to_senders, "replies"), tally
+
+
+def _questions(block: int, records: np.ndarray, routes: np.ndarray, span: int) -> pa.Table:
+    """One row per range of ``span`` shards; ``routes`` holds each record's own shard, sorted."""
+    starts = np.flatnonzero(np.diff(routes // span, prepend=-1))
+
+    def packed(values: np.ndarray) -> pa.Array:
+        return pa.array(map(pack, np.split(values, starts)[1:]), pa.binary())
+
+    return pa.table(
+        {
+            "block": np.full(len(starts), block, np.int64),
+            "shard": routes[starts] // span,
+            "payload": packed(records),
+            "routes": packed(routes) if span > 1 else pa.nulls(len(starts), pa.binary()),
+        }
+    )
+
+
+def _received(asked: pa.Table, lookup: Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """Who sent how many of a group's questions, and those questions."""
+    parts = [unpack(lookup.question, payload.as_py()) for payload in asked["payload"]]
+    origins = asked["block"].to_numpy(), asked["shard"].to_numpy()
+    return records_of(_SENDER, *origins, np.array(list(map(len, parts)))), np.concatenate(parts)
+
+
+def _replies(senders: np.ndarray, replies: np.ndarray) -> pa.Table:
+    payloads = map(pack, np.split(replies, offsets_of(senders["size"])[1:-1]))
+    origins = {name: senders[name].copy() for name in ("block", "shard")}
+    return pa.table(origins | {"payload": pa.array(payloads, pa.binary())})

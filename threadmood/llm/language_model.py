@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm import blocks
-from threadmood.llm.blocks import Packed, Replies, address, sum_by, unpack
+from threadmood.llm.blocks import (
+    Lookup,
+    Packed,
+    Replies,
+    Shards,
+    add_up,
+    address,
+    records_of,
+    unpack,
+)
 from threadmood.llm.buffers import offsets_of, scramble
 from threadmood.llm.corpus import document_texts
 from threadmood.llm.steps import broadcast_if_small, settle
@@ -42,7 +51,7 @@ BUCKETS = 128
 
 _DOCUMENT = np.dtype([("doc_id", "i8"), ("n_tokens", "i8"), ("trains", "?")])
 _COUNTS = np.dtype([("count", "i8"), ("deleted", "i8")])
-_QUESTION = np.dtype([("key", "u8"), ("count", "u4"), ("deleted", "u4")])
+_QUESTION = np.dtype([("key", "u8"), *_COUNTS.descr])
 # No word is blank, so these can stand for the two ends of a document.
 _START, _END = (np.uint64(xxhash.xxh3_64_intdigest(blank)) for blank in (b" ", b"\n"))
 _STEPS_PER_DOUBLING = 32
@@ -89,7 +98,7 @@ def score_documents(
     sums = stored.agg(*map(F.sum, ("size", "documents", "tokens", *retained))).first()
     size, *totals = (total or 0 for total in sums)
 
-    shards = blocks.shard_count(stored, size)
+    shards = blocks.plan_shards(stored, size)
     replies, distinct = zip(*(_count(stored, length, shards) for length in range(1, order + 1)))
     weights = _learn_weights(stored, replies, Totals(*totals[2:], distinct[0]))
     score = partial(_score_block, Totals(*totals[:2], distinct[0]), weights)
@@ -121,13 +130,14 @@ def fit_weights(buckets: np.ndarray, ratios: np.ndarray, counts: np.ndarray) ->
     return weights
 
 
-def _count(stored: DataFrame, length: int, shards: int) -> tuple[DataFrame, int]:
+def _count(stored: DataFrame, length: int, shards: Shards) -> tuple[DataFrame, int]:
     """Each block's replies about its n-grams of one length, and how many occur in training."""
     retained, deleted = (
         blocks.ask(stored.where(F.col("deleted") == flag), partial(_ask, length, shards, flag))
         for flag in (False, True)
     )
-    return blocks.answer(retained.union(deleted), _QUESTION, _add_up)
+    lookup = Lookup(_QUESTION, _COUNTS, add_up, _report_counts)
+    return blocks.answer(retained.union(deleted), lookup, shards)
 
 
 def _learn_weights(stored: DataFrame, replies: list[DataFrame], retained: Totals) -> np.ndarray:
@@ -182,20 +192,17 @@ def _ngram_keys(arrays: Packed) -> Iterator[np.ndarray]:
         keys = scramble(contexts) ^ tokens
 
 
-def _ask(length: int, shards: int, is_deleted: bool, block: int, arrays: Packed) -> pa.Table:
+def _ask(length: int, shards: Shards, is_deleted: bool, block: int, arrays: Packed) -> pa.Table:
     documents = unpack(_DOCUMENT, arrays[0])
     (keys,) = islice(_ngram_keys(arrays), length - 1, length)
-    distinct, places = np.unique(keys, return_inverse=True)
-    counts = sum_by(places, documents["trains"].repeat(documents["n_tokens"]), len(distinct))
-    records = np.rec.fromarrays([distinct, counts, counts * is_deleted], dtype=_QUESTION)
-    return address(block, np.asarray(records), distinct, shards)
+    counts = documents["trains"].repeat(documents["n_tokens"])
+    questions, _ = add_up(records_of(_QUESTION, keys, counts, counts & is_deleted))
+    return address(block, questions, questions["key"], shards)
 
 
-def _add_up(questions: np.ndarray) -> tuple[np.ndarray, int]:
-    distinct, places = np.unique(questions["key"], return_inverse=True)
-    sums = [sum_by(places, questions[name], len(distinct)) for name in _COUNTS.names]
-    replies = np.rec.fromarrays([column[places] for column in sums], dtype=_COUNTS)
-    return np.asarray(replies), np.count_nonzero(sums[0])
+def _report_counts(totals: np.ndarray) -> tuple[np.ndarray, int]:
+    counts = totals["count"]
+    return records_of(_COUNTS, counts, totals["deleted"]), np.count_nonzero(counts)
 
 
 def _token_counts(arrays: Packed, replies: Replies, with_deleted: bool) -> Iterator[np.ndarray]:

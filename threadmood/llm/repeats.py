@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm import blocks
-from threadmood.llm.blocks import Packed, Replies, address, sum_by, unpack
+from threadmood.llm.blocks import (
+    Lookup,
+    Packed,
+    Replies,
+    Shards,
+    add_up,
+    address,
+    records_of,
+    unpack,
+)
 from threadmood.llm.buffers import bytes_and_offsets, cut_bytes, offsets_of, places_within, scramble
 from threadmood.llm.corpus import document_texts
 from threadmood.llm.suffix_sort import BASES, powers_of, prefix_hashes, sort_suffixes
@@ -36,7 +45,7 @@ RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long
 
 # An anchor at `place` stands for all windows within `before` and `onward` bytes of it.
 _ANCHOR = np.dtype([("key", "u8"), ("place", "i4"), ("before", "i2"), ("onward", "i2")])
-_TALLY = np.dtype([("key", "u8"), ("count", "u4")])
+_TALLY = np.dtype([("key", "u8"), ("count", "i8")])
 _MAX_WINDOW = 1000
 _STRETCH = 1 << 16
 _PLACE_MASK = np.uint64(2 * _STRETCH - 1)
@@ -91,12 +100,15 @@ def remove_repeats(
     stored = blocks.store_blocks(encoded)
 
     anchors = 2 * (stored.agg(F.sum("size")).first()[0] or 0) // (layout.reach + 2)
-    tallies = blocks.ask(stored, partial(_ask_counts, layout, blocks.shard_count(stored, anchors)))
-    counts, suspects = blocks.answer(tallies, _TALLY, _add_up)
-
-    shards = blocks.shard_count(stored, suspects, _SHARD_BYTES // layout.question.itemsize)
-    asked = blocks.revisit(stored, [counts], partial(_ask_repeats, layout, shards), blocks.QUESTIONS)
-    repeats, _ = blocks.answer(asked, layout.question, partial(_find_repeats, layout))
+    shards = blocks.plan_shards(stored, anchors)
+    asked = blocks.ask(stored, partial(_ask_counts, layout, shards))
+    counts, suspects = blocks.answer(asked, Lookup(_TALLY, np.int64, add_up, _report_counts), shards)
+
+    shards = blocks.plan_shards(stored, suspects, _SHARD_BYTES // layout.question.itemsize)
+    ask, find = partial(_ask_repeats, layout, shards), partial(_find_repeats, layout)
+    asked = blocks.revisit(stored, [counts], ask, blocks.QUESTIONS)
+    lookup = Lookup(layout.question, layout.reply, _keep_earliest, find, _with_later_copies)
+    repeats, _ = blocks.answer(asked, lookup, shards)
     return blocks.revisit(stored, [counts, repeats], partial(_cut_repeats, layout), RESULT)
 
 
@@ -138,7 +150,7 @@ def _anchors(layout: _Layout, block: _Block) -> np.ndarray:
         first, last = edges[:-1][is_anchor], edges[1:][is_anchor] - 1
         pick = picks[first]
         fields = [scramble(hashes[pick]), begin + pick, pick - first, last + window - pick]
-        found.append(np.rec.fromarrays(fields, dtype=_ANCHOR))
+        found.append(records_of(_ANCHOR, *fields))
     return np.concatenate(found)
 
 
@@ -150,15 +162,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _ask_counts(layout: _Layout, shards: int, number: int, arrays: Packed) -> pa.Table:
+def _ask_counts(layout: _Layout, shards: Shards, number: int, arrays: Packed) -> pa.Table:
     keys, counts = np.unique(_anchors(layout, _decode(arrays))["key"], return_counts=True)
-    return address(number, np.asarray(np.rec.fromarrays([keys, counts], _TALLY)), keys, shards)
+    return address(number, records_of(_TALLY, keys, counts), keys, shards)
 
 
-def _add_up(tallies: np.ndarray) -> tuple[np.ndarray, int]:
-    keys, places = np.unique(tallies["key"], return_inverse=True)
-    totals = sum_by(places, tallies["count"], len(keys))[places]
-    return totals, int(tallies["count"][totals > 1].sum())
+def _report_counts(totals: np.ndarray) -> tuple[np.ndarray, int]:
+    counts = totals["count"]
+    return counts, int(counts[counts > 1].sum())
 
 
 class _Suspects(NamedTuple):
@@ -180,8 +191,7 @@ def _suspects(layout: _Layout, block: _Block, counts: Packed) -> _Suspects:
     doc_ids = block.doc_ids[block.document_at(anchors["place"])]
 
     distinct, numbers = _distinct_surroundings(layout, block.text, anchors)
-    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, numbers, doc_ids)
+    earliest = _least_by(numbers, doc_ids, len(distinct))
     keys = np.empty(len(distinct), np.uint64)
     keys[numbers] = anchors["key"]
     spread = np.unique(numbers[len(ordinary) :])
@@ -216,12 +226,36 @@ def _distinct_surroundings(
         rows["before"], rows["onward"] = some["before"], some["onward"]
         is_inside = (columns >= -some["before"][:, None]) & (columns < some["onward"][:, None])
         rows["text"] = views[some["place"]] * is_inside
-        offsets = np.arange(len(rows) + 1) * dtype.itemsize
-        parts.append(cut_bytes(rows.view(np.uint8), offsets).dictionary_encode())
+        parts.append(_as_binary(rows).dictionary_encode())
     encoded = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
     return bytes_and_offsets(encoded.dictionary)[0].view(dtype), encoded.indices.to_numpy()
 
 
+def _as_binary(records: np.ndarray) -> pa.BinaryArray:
+    data = np.ascontiguousarray(records).view(np.uint8)
+    return cut_bytes(data, np.arange(len(records) + 1) * records.itemsize)
+
+
+def _least_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    least = np.full(size, np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, values)
+    return least
+
+
+def _keep_earliest(questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One question per distinct surroundings, asked for the earliest document that has them."""
+    encoded = _as_binary(questions["around"]).dictionary_encode()
+    distinct = bytes_and_offsets(encoded.dictionary)[0].view(questions.dtype["around"])
+    places = encoded.indices.to_numpy()
+    earliest = _least_by(places, questions["doc_id"], len(distinct))
+    return records_of(questions.dtype, earliest, distinct), places
+
+
+def _with_later_copies(asked: np.ndarray, earliest: np.ndarray, replies: np.ndarray) -> np.ndarray:
+    is_later = asked["doc_id"] > earliest["doc_id"]
+    return records_of(replies.dtype, replies["is_repeat"] | is_later[:, None])
+
+
 def _find_repeats(layout: _Layout, questions: np.ndarray) -> tuple[np.ndarray, int]:
     """Sort a shard's suffixes both ways, and find the earliest document of each window."""
     around, reach, rows = questions["around"], layout.reach, np.arange(len(questions))
@@ -234,14 +268,13 @@ def _find_repeats(layout: _Layout, questions: np.ndarray) -> tuple[np.ndarray, i
         pairs = onward.classes(layout.window - shift) * (len(rows) + 1) + before.classes(shift)
         windows, numbers = np.unique(pairs[members], return_inverse=True)
         doc_ids = questions["doc_id"][members]
-        earliest = np.full(len(windows), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, numbers, doc_ids)
+        earliest = _least_by(numbers, doc_ids, len(windows))
         replies["is_repeat"][members, shift] = doc_ids > earliest[numbers]
     return replies, np.count_nonzero(replies["is_repeat"])
 
 
 def _ask_repeats(
-    layout: _Layout, shards: int, number: int, arrays: Packed, replies: Replies
+    layout: _Layout, shards: Shards, number: int, arrays: Packed, replies: Replies
 ) -> pa.Table:
     suspects = _suspects(layout, _decode(arrays), replies[0])
     return address(number, suspects.questions, suspects.keys, shards)
