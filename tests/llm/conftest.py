@@ -13,7 +13,9 @@ def docs_of(spark):
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Null, empty, huge, tied and repeated rows, and columns named like the operators' own."""
-    return samples.with_clashing_columns(spark.createDataFrame(samples.text_table(samples.ODD_ROWS)))
+    return samples.with_clashing_columns(
+        spark.createDataFrame(samples.text_table(samples.ODD_ROWS))
+    )
 
 
 @pytest.fixture(scope="session")

@@ -44,7 +44,9 @@ def contamination(texts, items, window=10):
 def simhash(text, shingle=3):
     tokens = words(text)
     starts = range(max(len(tokens) - shingle + 1, 1) if tokens else 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(tokens[at : at + shingle]).encode(), 42) for at in starts]
+    hashes = [
+        xxhash.xxh64_intdigest(" ".join(tokens[at : at + shingle]).encode(), 42) for at in starts
+    ]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
@@ -128,7 +130,9 @@ def deleted_interpolation(texts, retained, deleted, order):
             events.setdefault(bucket, Counter())[estimate, lower] += 1
         weights.append({bucket: _weight(pairs) for bucket, pairs in events.items() if bucket})
     return {
-        doc_id: sum(math.log10(everything.probability(g, weights, uniform)) for g in part.grams(text))
+        doc_id: sum(
+            math.log10(everything.probability(g, weights, uniform)) for g in part.grams(text)
+        )
         for doc_id, text in texts.items()
     }
 

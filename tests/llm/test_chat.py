@@ -12,7 +12,9 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def read_back(spark, rows, template=Template(), **options):
     """Per conversation: its turns and its trained text, as read from the formatted parts."""
-    chats = format_chats(with_clashing_columns(spark.createDataFrame(rows, TURNS)), template, **options)
+    chats = format_chats(
+        with_clashing_columns(spark.createDataFrame(rows, TURNS)), template, **options
+    )
     text, found = F.col("formatted"), {}
     read = read_turns(text, template), read_trained_text(text, F.col("loss_spans"), template)
     parts = chats.orderBy("part").select("conv_id", text, *read).collect()
@@ -24,7 +26,12 @@ def read_back(spark, rows, template=Template(), **options):
 
 
 def test_turns_of_one_role_share_a_header(spark):
-    rows = [(1, 3, "assistant", "Yes</s>"), (1, 0, "user", "😀"), (1, 1, "user", "?"), (1, 4, "assistant", "")]
+    rows = [
+        (1, 3, "assistant", "Yes</s>"),
+        (1, 0, "user", "😀"),
+        (1, 1, "user", "?"),
+        (1, 4, "assistant", ""),
+    ]
     chats = format_chats(spark.createDataFrame(rows, TURNS))
     text, spans = by_id(chats, "formatted", "loss_spans", key="conv_id")[1]
     assert text == (
@@ -44,7 +51,9 @@ def test_any_text_and_role_reads_back_exactly(spark, template):
         return "".join(chance.choices(parts, k=chance.randrange(8)))
 
     chats = {
-        conv_id: [(chance.choice(["user", "assistant", text()]), text()) for _ in range(conv_id + 1)]
+        conv_id: [
+            (chance.choice(["user", "assistant", text()]), text()) for _ in range(conv_id + 1)
+        ]
         for conv_id in range(40)
     }
     rows = [(at, number, *turn) for at, turns in chats.items() for number, turn in enumerate(turns)]
@@ -57,7 +66,9 @@ def test_any_text_and_role_reads_back_exactly(spark, template):
 
 def test_odd_rows_and_no_rows(spark):
     long = prose(0, 50_000)
-    rows = [(1, None, "user", "last"), (1, 2, "assistant", long), (1, 1, None, None), (None, 0, "", "")]
+    rows = [
+        (1, None, "user", "last"), (1, 2, "assistant", long), (1, 1, None, None), (None, 0, "", "")
+    ]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a")]
     assert read_back(spark, rows) == {
         1: ([("", ""), ("assistant", long), ("user", "last")], long),
@@ -67,12 +78,16 @@ def test_odd_rows_and_no_rows(spark):
 
 
 def test_a_huge_conversation_is_cut_into_parts(spark):
-    turns = spark.range(5000).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "'a' AS text")
+    turns = spark.range(5000).selectExpr(
+        "1L AS conv_id", "id AS turn", "'user' AS role", "'a' AS text"
+    )
     sizes = format_chats(turns).select(F.size(read_turns(F.col("formatted")))).collect()
     assert sorted(size for (size,) in sizes) == [904, 1024, 1024, 1024, 1024]
 
 
-@pytest.mark.parametrize("changes", [{"end": "#"}, {"end": "##"}, {"end": "<|text|>"}, {"escape_sign": "|"}])
+@pytest.mark.parametrize(
+    "changes", [{"end": "#"}, {"end": "##"}, {"end": "<|text|>"}, {"escape_sign": "|"}]
+)
 def test_ambiguous_templates_are_refused(changes):
     with pytest.raises(ValueError):
         Template(**changes)

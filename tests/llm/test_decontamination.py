@@ -18,7 +18,9 @@ def found(docs, items, **options):
 
 def test_ten_shared_words_are_found_and_nine_are_not(docs_of):
     items = [(1, "a b c d e f g h i j k l"), (2, "Red, fox!")]
-    texts = {1: "x B-c d e f g h i j K y", 2: "a b c d e f g h i", 3: "red fox. RED FOX red", 4: "É"}
+    texts = {
+        1: "x B-c d e f g h i j K y", 2: "a b c d e f g h i", 3: "red fox. RED FOX red", 4: "É"
+    }
     assert found(docs_of(texts), [*items, (3, "é")]) == {
         1: (12, [(1, 11)], [1]),
         2: (9, [], []),

@@ -56,7 +56,9 @@ def test_a_declaration_that_is_everywhere_counts_little(spark, model):
 
 def test_foreign_scripts_and_texts_without_letters_are_rejected(spark, model):
     rows = [(1, None, None), (2, "nonsense", "<p>12 34"), (3, "//a.de", "Привет, как дела сегодня")]
-    pages = spark.createDataFrame([*rows, rows[0], (None, "", "")], "page_id long, url string, html string")
+    pages = spark.createDataFrame(
+        [*rows, rows[0], (None, "", "")], "page_id long, url string, html string"
+    )
     found = by_id(identify_languages(page_evidence(pages), model), "language", "accepted")
     assert found == dict.fromkeys([1, 2, 3], ("und", False))
 
@@ -69,7 +71,7 @@ def test_odd_rows_no_rows_and_no_labels(odd_docs):
     assert [found[at] for at in range(1, 8)] == ["und"] * 3 + ["xx"] * 4
     assert identify_languages(document_evidence(docs.limit(0)), model).count() == 0
     blank = language_id.train_text_model(docs.limit(0))
-    assert set(by_id(identify_languages(document_evidence(docs), blank), "accepted").values()) == {False}
+    assert not any(by_id(identify_languages(document_evidence(docs), blank), "accepted").values())
 
 
 def test_held_out_accuracy_on_a_few_words(spark, sample_dir):

@@ -21,7 +21,9 @@ def plain_root(text):
 
 
 def test_roots_equal_plain_hashing_and_tell_all_texts_apart(docs_of):
-    texts = dict(enumerate(["", " ", "\n", "a", "a\n", "a. ", "a. b", "a.\nb", "a\n\nb", "b\n\na", "😀! é"]))
+    texts = dict(
+        enumerate(["", " ", "\n", "a", "a\n", "a. ", "a. b", "a.\nb", "a\n\nb", "b\n\na", "😀! é"])
+    )
     trees = fingerprint_documents(docs_of(texts))
     roots = by_id(trees, "fingerprint")
     assert roots == {at: plain_root(text) for at, text in texts.items()}

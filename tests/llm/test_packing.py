@@ -50,7 +50,10 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
     chance, encoder = random.Random(0), Encoder(definition(name))
     tokenizer = Tokenizer.from_str(definition(name))
     for count in (1, 1, 1, 400, 400, 400, 400):
-        texts = ["".join(chance.choices(parts, k=chance.randrange(count // 25 + 2))) for _ in range(count)]
+        texts = [
+            "".join(chance.choices(parts, k=chance.randrange(count // 25 + 2)))
+            for _ in range(count)
+        ]
         ids, offsets = encoder.encode(pa.array(texts))
         found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -73,7 +76,8 @@ def test_the_fit_is_a_least_squares_optimum():
 
 @pytest.mark.parametrize("median", [3, 40, 150, 400])
 def test_plans_use_every_piece_once_and_about_as_few_sequences_as_best_fit(median):
-    lengths = np.random.default_rng(median).lognormal(np.log(median), 0.8, 2000).astype(int).clip(1, 512)
+    drawn = np.random.default_rng(median).lognormal(np.log(median), 0.8, 2000)
+    lengths = drawn.astype(int).clip(1, 512)
     histogram, used = np.bincount(lengths, minlength=513), Counter()
     plan, needed = pack_plan.plan_packs(histogram), plain.best_fit_sequences(lengths.tolist(), 512)
     for pattern, times in plan:
@@ -89,12 +93,16 @@ def test_odd_rows_are_cut_packed_and_assembled(odd_docs, capacity):
     packed = pack_pieces(tokenize_pieces(odd_docs, capacity=capacity), capacity)
     rows = packed.collect()
     assert sorted(row[:5] for row in rows) == expected_pieces(ODD_TEXTS, capacity)
-    joined = {at: b"".join(r.ids for r in each) for at, each in sequences_in(rows, capacity).items()}
+    joined = {
+        at: b"".join(r.ids for r in each) for at, each in sequences_in(rows, capacity).items()
+    }
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == joined
 
 
 def test_tied_and_repeated_pieces_keep_their_columns(spark):
-    pieces = spark.range(900).selectExpr("id % 450 AS doc_id", "0 AS piece", "3L AS length", "-1 AS offset")
+    pieces = spark.range(900).selectExpr(
+        "id % 450 AS doc_id", "0 AS piece", "3L AS length", "-1 AS offset"
+    )
     rows = pack_pieces(with_clashing_columns(pieces), 10).collect()
     assert len(sequences_in(rows, 10)) == 300 and {row["rank"] for row in rows} == {"clash"}
     for length in (None, 0, 11):

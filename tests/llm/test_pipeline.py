@@ -31,7 +31,9 @@ def corpus_dir(spark, tmp_path_factory):
 def test_every_stage_takes_effect(spark, corpus_dir):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     packed = by_id(corpus_pipeline.run(spark, corpus_dir), "ids")
-    texts = {at: tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for at, ids in packed.items()}
+    texts = {
+        at: tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for at, ids in packed.items()
+    }
     redacted = TEXTS[13].replace("made-up-value", "[REDACTED]")
     assert texts == {at: TEXTS[at] for at in range(10)} | {13: redacted}
 

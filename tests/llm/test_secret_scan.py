@@ -76,7 +76,9 @@ def test_each_kind_is_found_and_a_short_match_hides_what_it_overlaps(docs_of):
 def test_jumbles_match_pythons_search(docs_of, as_if_large, monkeypatch):
     monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", 0)
     chance = random.Random(1)
-    parts = [*FAKES.values(), "token", "PassWD", " = ", ":", '"', " ", "\n", "😀é", "İ", "AKIA", "ab12"]
+    parts = [
+        *FAKES.values(), "token", "PassWD", " = ", ":", '"', " ", "\n", "😀é", "İ", "AKIA", "ab12"
+    ]
     texts = {at: "".join(chance.choices(parts, k=chance.randrange(25))) for at in range(150)}
     texts[150] = prose(0, 30_000) + f" {FAKES['hex']}" * 3000
     assert found(docs_of(texts)) == {at: plain.secrets(text, RULES) for at, text in texts.items()}
@@ -92,7 +94,8 @@ def test_redaction_covers_overlaps_and_keeps_all_else(docs_of):
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     for rules in ([Rule("word", "tako|one")], [Rule("letter", "[xz]")]):
-        assert found(odd_docs, rules) == {at: plain.secrets(t, rules) for at, t in ODD_TEXTS.items()}
+        expected = {at: plain.secrets(t, rules) for at, t in ODD_TEXTS.items()}
+        assert found(odd_docs, rules) == expected
     assert found(no_docs) == {} and redact_secrets(no_docs).count() == 0
 
 

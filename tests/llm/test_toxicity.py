@@ -28,7 +28,9 @@ DISGUISES = {
 def model(spark, docs_of):
     texts = {at: prose(at, 40) + (f" {INSULTS[at % 4]}" if at < 40 else "") for at in range(200)}
     labels = [(at, int(at < 40)) for at in texts] + [(0, 0), (50, None), (None, 1), (999, 1)]
-    return train_toxicity_model(docs_of(texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    return train_toxicity_model(
+        docs_of(texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
 
 
 def test_the_character_model_is_a_distribution(model):
@@ -74,6 +76,8 @@ def test_held_out_accuracy_of_the_report(spark, sample_dir):
     folder = Path(sample_dir).with_name("sf0.1")
     predicted = by_id(queries.toxicity_scores(spark, str(folder)).where("held_out"), "predicted")
     labels = pq.read_table(folder / "labels.parquet").to_pylist()
-    pairs = [(row["toxic"], predicted[row["doc_id"]]) for row in labels if row["doc_id"] in predicted]
+    pairs = [
+        (row["toxic"], predicted[row["doc_id"]]) for row in labels if row["doc_id"] in predicted
+    ]
     caught, missed, mistaken = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) > 0.85 and caught / (caught + mistaken) > 0.95

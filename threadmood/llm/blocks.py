@@ -178,7 +178,9 @@ def revisit(
     return stored.cogroup(received).applyInArrow(visit_block, schema)
 
 
-def _answer_in_slices(questions: DataFrame, lookup: Lookup, shards: Shards) -> tuple[DataFrame, int]:
+def _answer_in_slices(
+    questions: DataFrame, lookup: Lookup, shards: Shards
+) -> tuple[DataFrame, int]:
     """Cut each range into as many slices as it has shards, and let those ask for their senders."""
     finer, tally = shards._replace(hops=shards.hops - 1), 0
 

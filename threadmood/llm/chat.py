@@ -118,8 +118,8 @@ def read_turns(formatted: Column, template: Template = Template()) -> Column:
 
     def turns_of(fields: Column) -> Column:
         role = template.unescape(fields[0]).alias("role")
-        texts = F.filter(fields, lambda _, at: at > 0)
-        return F.transform(texts, lambda text: F.struct(role, template.unescape(text).alias("text")))
+        texts = F.transform(F.filter(fields, lambda _, at: at > 0), template.unescape)
+        return F.transform(texts, lambda text: F.struct(role, text.alias("text")))
 
     run = f"(?s){re.escape(template.role)}(.*?){re.escape(template.end)}"
     runs = F.regexp_extract_all(formatted, F.lit(run), 1)

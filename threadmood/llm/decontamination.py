@@ -31,7 +31,8 @@ def find_contamination(
     once with its greatest text, and other columns are ignored. Either table may be empty.
     """
     texts = document_texts(docs)
-    words_hit = F.transform(F.collect_set(F.array("first", "last")), lambda r: F.sequence(r[0], r[1]))
+    runs = F.collect_set(F.struct("first", "last"))
+    words_hit = F.transform(runs, lambda run: F.sequence(run["first"], run["last"]))
     found = (
         _shared_runs(texts, benchmark, window, min(gram, window))
         .groupBy("doc_id")

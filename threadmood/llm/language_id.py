@@ -166,7 +166,8 @@ def identify_languages(
     )
 
     def likeliest(shares: str) -> Column:
-        return F.get(F.lit(list(names)), F.array_position(shares, F.array_max(shares)).cast("int") - 1)
+        place = F.array_position(shares, F.array_max(shares)).cast("int")
+        return F.element_at(F.lit(list(names)), place)
 
     language, confidence = likeliest("posterior"), F.array_max("posterior")
     return fused.select(
@@ -197,11 +198,12 @@ def _with_groups(rows: DataFrame) -> DataFrame:
         "domain": F.regexp_extract(host, _DOMAIN, 1),
         "host": host,
     }
-    return rows.withColumns({name: F.concat(F.lit(f"{name}:"), key) for name, key in groups.items()})
+    named = {level: F.concat(F.lit(f"{level}:"), key) for level, key in groups.items()}
+    return rows.withColumns(named)
 
 
 def _text_evidence(evidence: DataFrame, model: TextModel) -> DataFrame:
-    """Replace the text by its ``vote``: its likelihoods, scaled to sum to 1, or 0 without letters."""
+    """Replace the text by its ``vote``: likelihoods that sum to 1, or zeros without letters."""
     shared = evidence.sparkSession.sparkContext.broadcast(model.log_odds)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -167,7 +167,7 @@ def _learn_weights(stored: DataFrame, replies: list[DataFrame], retained: Totals
 
 
 def _encode(portion: pa.RecordBatch) -> tuple[dict, list[np.ndarray]]:
-    """A block: its documents, the hashes of its distinct tokens, and each token's place in those."""
+    """A block: its documents, the hashes of its distinct tokens, and each token's place there."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(portion["text"]))
     is_word = pc.binary_length(split.flatten()).to_numpy() > 0
     offsets = offsets_of(is_word)[split.offsets.to_numpy()]

@@ -93,7 +93,7 @@ def likeness(tree: Column, other: Column) -> Column:
 
 
 def edited_paragraphs(tree: Column, other: Column) -> Column:
-    """The numbers of the paragraphs of ``tree`` that are new, looked for in changed sections only."""
+    """The numbers of the new paragraphs of ``tree``, looked for in changed sections only."""
     mine, theirs = (
         F.flatten(_absent_from(one["sections"], two["sections"])["paragraphs"])
         for one, two in ((tree, other), (other, tree))

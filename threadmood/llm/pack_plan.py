@@ -47,7 +47,7 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
     capacity = len(histogram) - 1
     occurs = np.concatenate([[True], histogram[1:] > 0])
     lengths = np.flatnonzero(occurs)
-    least, middle = np.meshgrid(lengths[lengths <= capacity // 3], lengths[lengths <= capacity // 2])
+    least, middle = np.meshgrid(lengths[3 * lengths <= capacity], lengths[2 * lengths <= capacity])
     most = capacity - least - middle
     return np.stack([least, middle, most], -1)[(least <= middle) & (middle <= most) & occurs[most]]
 

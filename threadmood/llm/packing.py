@@ -22,8 +22,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     the slot that its rank among equally long pieces points to. Ties are ranked by a hash and then
     by ``doc_id`` and ``piece``, so a rerun with as many shuffle partitions packs alike.
 
-    Other columns are carried along, except that the two new ones replace any of their name. Repeated
-    rows are each placed. A ``length`` that is null or outside 1 to ``capacity`` is an error.
+    Other columns are carried along, but the two new ones replace any of their name. Repeated rows
+    are each placed. A ``length`` that is null or outside 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
     pieces = settle(pieces.drop("sequence_id", "offset"), "pieces")
@@ -53,7 +53,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

@@ -72,7 +72,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spans = F.transform(found, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spans, ",")
 
     basic = [rule.kind for rule in secret_scan.BASE_RULES]
     return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(

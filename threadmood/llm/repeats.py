@@ -102,7 +102,8 @@ def remove_repeats(
     anchors = 2 * (stored.agg(F.sum("size")).first()[0] or 0) // (layout.reach + 2)
     shards = blocks.plan_shards(stored, anchors)
     asked = blocks.ask(stored, partial(_ask_counts, layout, shards))
-    counts, suspects = blocks.answer(asked, Lookup(_TALLY, np.int64, add_up, _report_counts), shards)
+    lookup = Lookup(_TALLY, np.dtype(np.int64), add_up, _report_counts)
+    counts, suspects = blocks.answer(asked, lookup, shards)
 
     shards = blocks.plan_shards(stored, suspects, _SHARD_BYTES // layout.question.itemsize)
     ask, find = partial(_ask_repeats, layout, shards), partial(_find_repeats, layout)

@@ -119,7 +119,7 @@ class _Grid:
         return walks
 
     def cells(self, classes: DataFrame, walks: list[_Walk]) -> DataFrame:
-        """A row with ``cell`` and the number of the ``walk`` for each walk that starts in bounds."""
+        """For each walk that starts in bounds, its number as ``walk`` and its last ``cell``."""
         fingerprint = F.col("fingerprint")
         terms = (self._count(fingerprint, at) * stride for at, stride in enumerate(self._strides))
         homes = classes.select("node", "fingerprint", reduce(add, terms).alias("home"))
@@ -127,9 +127,9 @@ class _Grid:
         moved = homes.select("*", F.posexplode(shifts).alias("walk", "shift"))
         segment = F.get(F.lit([walk.first_segment for walk in walks]), "walk")
         step = F.get(F.lit([walk.first_step for walk in walks]), "walk")
-        return moved.where((self._count(fingerprint, segment) + step).between(0, self._width)).select(
-            "node", "fingerprint", "walk", (F.col("home") + F.col("shift")).alias("cell")
-        )
+        is_in_bounds = (self._count(fingerprint, segment) + step).between(0, self._width)
+        cell = (F.col("home") + F.col("shift")).alias("cell")
+        return moved.where(is_in_bounds).select("node", "fingerprint", "walk", cell)
 
     def distance(self, one: Column, other: Column) -> Column:
         """The Manhattan distance between the points of two fingerprints."""

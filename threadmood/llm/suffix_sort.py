@@ -49,7 +49,7 @@ def prefix_hashes(text: np.ndarray, powers: np.ndarray) -> np.ndarray:
 def sort_suffixes(
     text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bases: Iterable[int] = BASES
 ) -> SuffixArray:
-    """Sort the suffixes of ``text`` at ``starts``, each cut to its length; ties keep their order."""
+    """Sort the suffixes of ``text`` at ``starts``, each cut to its length, stably."""
     for base in bases:
         suffixes = _Suffixes(text, starts, lengths, base)
         order = _merge_sort(len(starts), suffixes.in_order_by_hash)

@@ -111,7 +111,8 @@ def _never_merges_across_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(map(definition["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
+        and not definition["model"].get("continuing_subword_prefix")
+        and not definition["model"].get("end_of_word_suffix")
         and all(
             all("!" <= character <= "~" for character in token["content"])
             and not (token["lstrip"] or token["rstrip"])

@@ -80,7 +80,10 @@ def _distinct_words(restored: DataFrame) -> DataFrame:
 
 def _terms(word: Column) -> Column:
     """The word and its stems, which end in ``*``; null where the word is too short."""
-    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in STEM_LENGTHS)
+    stems = (
+        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
+        for length in STEM_LENGTHS
+    )
     return F.array(word, *stems)
 
 
@@ -126,7 +129,7 @@ def _typical_terms(terms: DataFrame, rate: float) -> DataFrame:
 
 
 def _cover(cue_lists: pa.ListArray, misses: np.ndarray, rate: float) -> dict[int, float]:
-    """Weighted covering: take the cue that best explains the toxic examples, discount those, repeat.
+    """Weighted covering: take the cue that best explains toxic examples, discount those, repeat.
 
     Words that merely keep a cue company, as all of a much-copied text do, are thus left out.
     """
@@ -160,5 +163,6 @@ def _fit_curve(features: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
     curve = np.array(_PRIOR_CURVE)
     for _ in range(_FITTING_STEPS):
         errors = is_toxic - 1 / (1 + np.exp(-(features @ curve)))
-        curve += np.linalg.solve(bound, errors @ features - _PRIOR_STRENGTH * (curve - _PRIOR_CURVE))
+        gradient = errors @ features - _PRIOR_STRENGTH * (curve - _PRIOR_CURVE)
+        curve += np.linalg.solve(bound, gradient)
     return tuple((centring @ curve).tolist())
