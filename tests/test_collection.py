@@ -90,7 +90,9 @@ def test_inserts_keep_stored_rows_and_log_refusals(store_with, frame):
 
     nodes = [node("a"), node("a", body="another version"), node("b", score=None)]
     for _ in range(2):
-        inserts.offer_comments(store, threads.distinct_comments(frame("thread_nodes", nodes)), "once")
+        inserts.offer_comments(
+            store, threads.distinct_comments(frame("thread_nodes", nodes)), "once"
+        )
     assert values(store.comments.read(), "comment_id", "pred_label") == [("a", None)]
     reasons = values(inserts.refused_comments(store).read(), "comment_id", "status")
     assert reasons == [("b", "null_field")]

@@ -13,7 +13,9 @@ def assert_as_if_rebuilt(store):
     assert_same_table(daily_trends.stored_trend(store).toArrow(), rebuilt.toArrow())
 
 
-def test_the_table_equals_a_rebuilt_one_whatever_happens_in_between(spark, awkward_dir, model, frame):
+def test_the_table_equals_a_rebuilt_one_whatever_happens_in_between(
+    spark, awkward_dir, model, frame
+):
     store = Store.working_copy(spark, awkward_dir)
     outputs = read_table(spark, awkward_dir, "model_logits")
     daily_trends.refresh(store, outputs)
@@ -48,4 +50,5 @@ def test_only_changed_comments_are_tallied_and_only_their_days_written(
     daily_trends.catch_up(store)
     assert tallied == ["c0", "c0"]
     assert values(daily_trends.stored_trend(store), "avg_positive") == pytest.approx([0.25, 0.4])
-    assert len(set(values(daily_trends.trend_table(store).read(with_label=True), "written_by"))) == 2
+    stored = daily_trends.trend_table(store).read(with_label=True)
+    assert len(set(values(stored, "written_by"))) == 2

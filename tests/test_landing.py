@@ -32,7 +32,7 @@ def test_only_the_newest_listing_and_tree_count(store_with, land, as_if_large):
     land("listings/a.jsonl", 2, entry("new"))
     land("listings/c.jsonl", 3, entry("incomplete", title=None))
     land("threads/b.jsonl", 1, tree("p1", node("stale")), tree("p2", node("x"), node("y")))
-    repeats = node(None), node("r", parent="x"), node("r"), node("x"), node("x"), node("z"), node("w")
+    repeats = node(None), node("r", parent="x"), *map(node, "rxxzw")
     newer = tree("p3", node("stale")), tree("p3", *repeats), tree("p1"), {"post_id": "p2"}
     report = fetch_landed(store, land("threads/a.jsonl", 2, *newer), Policy(comments_per_post=2))
     assert values(report, "post_id", "comments_added", "listing_file", "tree_file") == [
@@ -56,4 +56,5 @@ def test_a_retry_admits_no_second_quota_and_logs_no_line_twice(
         fetch_landed(store, folder)
     report = values(fetch_landed(store, folder), "post_id", "is_new", "comments_added")
     assert report == [("n1", True, 1), ("n2", True, 0), ("p1", False, 0)]
-    assert values(spark.read.json(f"{folder}/quarantine/*"), "reason") == ["corrupt", "fetch_failed"]
+    expected = ["corrupt", "fetch_failed"]
+    assert values(spark.read.json(f"{folder}/quarantine/*"), "reason") == expected

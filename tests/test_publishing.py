@@ -20,7 +20,9 @@ def test_documents_are_looked_up_by_exact_name_in_the_newest_edition(
         "fetch_types": [{"fetch_type": "hot", "posts_count": 1}],
     }
     trends = look_up(spark, folder, "cats")["trends"]
-    assert [row["bucket"] for row in trends if row["grain"] == "day"] == ["2024-01-22", "2024-01-31"]
+    assert [row["bucket"] for row in trends if row["grain"] == "day"] == [
+        "2024-01-22", "2024-01-31"
+    ]
     with pytest.raises(LookupError):
         look_up(spark, folder, "Cats")
 

@@ -70,7 +70,9 @@ def test_fill_replaces_only_the_rows_pending_at_the_time(store_with, frame):
 
 @pytest.mark.parametrize("moment", ["after the read", "during the write"])
 @pytest.mark.parametrize("job", ["fill", "replace", "compact"])
-def test_an_overtaken_job_fails_and_loses_no_row(spark, store_with, frame, monkeypatch, job, moment):
+def test_an_overtaken_job_fails_and_loses_no_row(
+    spark, store_with, frame, monkeypatch, job, moment
+):
     store = store_with(forum_comments=[comment("a", label=None)])
     table, rival = store.comments, Store(spark, store.root).comments
     step = "_current_rows" if moment == "after the read" else "_commit"
@@ -103,7 +105,9 @@ def test_no_report_shuffles_comments_by_id_after_a_large_upsert(spark, store_wit
         assert set(values(report, "avg_positive")) == {0.625}
 
 
-def test_a_write_asks_the_file_system_no_more_after_thousands_of_others(store_with, rows, monkeypatch):
+def test_a_write_asks_the_file_system_no_more_after_thousands_of_others(
+    store_with, rows, monkeypatch
+):
     table, calls, locate = store_with().communities, [], files._locate
     monkeypatch.setattr(files, "_locate", lambda *where: calls.append(where) or locate(*where))
 

@@ -152,7 +152,9 @@ def test_a_stream_starts_afresh_after_each_reset(spark, store_with, frame, tmp_p
     store = store_with()
     add_file(tmp_path, "forum_comments", [comment("a")])
     for _ in range(3):
-        trends.start_trends(store, stream_table(spark, tmp_path, "forum_comments")).awaitTermination()
+        trends.start_trends(store, stream_table(spark, tmp_path, "forum_comments")).awaitTermination(
+            
+        )
         assert values(trends.current_trends(store), "comments_count") == [1] * 4
         store.reset()
         store.posts.append(frame("forum_posts", [post("p1")]))

@@ -11,7 +11,9 @@ def keyword(word, topic="pets", event_time=None):
     return {"keyword": word, "topic": topic, "event_time": event_time}
 
 
-@pytest.mark.parametrize("count, automaton_bytes", [(0, 1), (40, 1), (501, 1200), (50_000, 1 << 20)])
+@pytest.mark.parametrize(
+    "count, automaton_bytes", [(0, 1), (40, 1), (501, 1200), (50_000, 1 << 20)]
+)
 def test_any_number_of_keywords_matches_a_plain_search(
     frame, as_if_large, monkeypatch, count, automaton_bytes
 ):

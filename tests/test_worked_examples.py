@@ -34,7 +34,9 @@ def comments_on(epoch=NOW_EPOCH, **moods_by_post):
 @pytest.fixture
 def discussed(data_dir):
     stored = [post("a"), post("b", fetch_type="top"), post("c"), post("d", fetch_type="new")]
-    return data_dir(forum_posts=stored, forum_comments=comments_on(a="+-", b="--?", c="+000", d="?"))
+    return data_dir(
+        forum_posts=stored, forum_comments=comments_on(a="+-", b="--?", c="+000", d="?")
+    )
 
 
 def test_post_features_count_labelled_comments_only(spark, discussed):
@@ -68,7 +70,8 @@ def test_a_bin_holds_its_lower_edge_and_the_last_one_also_1(spark, data_dir):
     scores = [0.0, 0.039, 0.04, 0.97, 1.0, None]
     folder = data_dir(forum_comments=[comment(str(s), scores=(None, None, s)) for s in scores])
     histogram = distributions.score_histogram(spark, folder)
-    assert values(histogram, "bin", "bin_start", "pct") == [(1, 0, 40), (2, 0.04, 20), (25, 0.96, 40)]
+    expected = [(1, 0, 40), (2, 0.04, 20), (25, 0.96, 40)]
+    assert values(histogram, "bin", "bin_start", "pct") == expected
     density = dict(values(distributions.score_density(spark, folder), "bin", "density"))
     assert density == dict.fromkeys(range(1, 51), 0) | dict.fromkeys([1, 2, 3, 49, 50], 10)
 
@@ -76,14 +79,17 @@ def test_a_bin_holds_its_lower_edge_and_the_last_one_also_1(spark, data_dir):
 def test_a_mood_shift_needs_seven_days_within_the_thirty_before(spark, data_dir):
     moods = dict.fromkeys(range(8), "0") | {8: "+", 9: "-", 33: "0", 35: "-"}
     rows = [row for day in moods for row in comments_on(NOW_EPOCH + day * DAY, p1=moods[day])]
-    days = values(trends.mood_shift_days(spark, data_dir(forum_comments=rows)), "day", "baseline_days", "shift")
+    shifts = trends.mood_shift_days(spark, data_dir(forum_comments=rows))
+    days = values(shifts, "day", "baseline_days", "shift")
     expected = [(6, None), (7, "steady"), (8, "down"), (9, "up"), (7, "steady"), (6, None)]
     assert [day[1:] for day in days[6:]] == expected
 
 
 def test_tied_communities_share_a_rank_and_a_silent_month_leaves_none(spark, data_dir):
     rows = comments_on(a="+", b="++", c="+--0")
-    rows += comments_on(NOW_EPOCH - 40 * DAY, a="-", c="0") + comments_on(NOW_EPOCH - 70 * DAY, b="+")
+    rows += comments_on(NOW_EPOCH - 40 * DAY, a="-", c="0") + comments_on(
+        NOW_EPOCH - 70 * DAY, b="+"
+    )
     folder = data_dir(forum_posts=[post(name, name) for name in "abc"], forum_comments=rows)
     january = trends.community_mood_ranking(spark, folder).where("month = '2024-01-01'")
     expected = [("a", 1, 1.0, 1, 2), ("b", 2, 1.0, 1, None), ("c", 4, -0.25, 3, 1)]
@@ -101,7 +107,8 @@ def test_the_first_of_tied_emotions_leads(spark, data_dir):
 def test_the_confusion_table_gives_shares_of_each_stored_label(spark, data_dir, model):
     stored = {"good": "positive", "bad": "positive", "good bad": "neutral", "text": None}
     folder = data_dir(forum_comments=[comment(b, label=stored[b], body=b) for b in stored])
-    assert values(scoring.compare_sentiment_models(spark, folder, model).drop("avg_positive_gap")) == [
+    confusion = scoring.compare_sentiment_models(spark, folder, model)
+    assert values(confusion.drop("avg_positive_gap")) == [
         ("neutral", "negative", 1, 100.0),
         ("positive", "negative", 1, 50.0),
         ("positive", "positive", 1, 50.0),
@@ -140,7 +147,9 @@ def test_comments_on_a_post_that_cannot_be_loaded_are_orphans_too(spark, data_di
 def test_thread_counts_give_each_root_one_outcome(frame):
     changes = [{"author": None, "body": None}, {"author": "AutoModerator"}, {"score": None}, {}, {}]
     roots = [node(f"r{at}", position=at, **change) for at, change in enumerate(changes)]
-    nodes = frame("thread_nodes", [*roots, roots[3], node("x", parent="r0"), node("m", kind="more")])
+    nodes = frame(
+        "thread_nodes", [*roots, roots[3], node("x", parent="r0"), node("m", kind="more")]
+    )
     assert values(threads.thread_counts(nodes, cap=4)) == [("p1", 6, 1, 5, 1, 1, 1, 1, 1)]
 
 

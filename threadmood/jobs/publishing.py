@@ -63,7 +63,7 @@ def look_up(spark: SparkSession, folder: str, name: str, *fields: str) -> dict:
 
 
 def figures(documents: DataFrame) -> DataFrame:
-    """Every number in the documents as a row of ``section``, ``item``, ``measure`` and ``value``."""
+    """Each number of the documents as a row of ``section``, ``item``, ``measure`` and ``value``."""
 
     def figure(*parts: Column | str) -> Column:
         fields = "section: string, item: string, measure: string, value: double"

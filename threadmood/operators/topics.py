@@ -99,8 +99,8 @@ def _finder(words: DataFrame) -> Callable[[Column], Column]:
         for word in shared.value:
             automaton.add_word(word, word)
         automaton.make_automaton()
-        for texts in batches:
-            hits = (automaton.iter(text) if text and automaton else () for text in texts.to_pylist())
+        for texts in map(pa.Array.to_pylist, batches):
+            hits = (automaton.iter(text) if text and automaton else () for text in texts)
             yield pa.array(({word for _, word in each} for each in hits), pa.list_(pa.string()))
 
     return find
@@ -111,7 +111,8 @@ def discover_communities(
 ) -> DataFrame:
     """Rank the listed communities, registered or not, by their posts that mention each topic."""
     post = F.struct(F.lower("subreddit").alias("subreddit_name"), F.lower("id").alias("post_id"))
-    texts = entries.select(post.alias("post"), F.explode(F.array("title", "selftext")).alias("text"))
+    posts = entries.select(post.alias("post"), "title", "selftext")
+    texts = posts.select("post", F.explode(F.array("title", "selftext")).alias("text"))
     hits = mentions(texts, keywords.select("topic", "keyword"), "post", "text")
 
     def count_posts(rows: DataFrame, name: str, *keys: str) -> DataFrame:
@@ -119,7 +120,7 @@ def discover_communities(
         return distinct.groupBy(*keys, "subreddit_name").agg(F.count("*").alias(name))
 
     matched = materialize(count_posts(hits, "posts_matched", "topic"), "matched")
-    listed = count_posts(entries.select(post.alias("post")), "posts_listed")
+    listed = count_posts(posts, "posts_listed")
     # Only a topic's distinct counts are ranked, which are few however many communities it has.
     ties = matched.groupBy("topic", "posts_matched").count()
     so_far = F.sum("count").over(Window.partitionBy("topic").orderBy(F.desc("posts_matched")))

@@ -35,9 +35,9 @@ def topic_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the listings for communities that discuss each watched topic, to pick some to follow."""
-    entries, known = read_table(spark, data_dir, "listing_entries"), stored_communities(spark, data_dir)
-    return topics.discover_communities(_keywords(spark, data_dir), entries, known)
+    """Find listed communities that discuss each watched topic, to choose which to follow."""
+    keywords, entries = _keywords(spark, data_dir), read_table(spark, data_dir, "listing_entries")
+    return topics.discover_communities(keywords, entries, stored_communities(spark, data_dir))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def read_threads(spark: SparkSession, folder: str) -> Landed:
 
 
 def comments_in(fetches: DataFrame) -> DataFrame:
-    """One row per comment of each ``tree``, with its ``position``; stubs hold one but are dropped."""
+    """One row per comment of each ``tree``, with its ``position``, in which stubs count."""
     nodes = fetches.select("file_name", "post_id", F.posexplode("tree").alias("at", "node"))
     nodes = nodes.select("file_name", "post_id", (F.col("at") + 1).alias("position"), "node.*")
     return nodes.where(forum.is_comment())

@@ -50,7 +50,7 @@ class Store:
         return Table(self.spark, files.join(self.root, name), schema, key, cluster_by)
 
     def checkpoint_folder(self, stream: str) -> str:
-        """Where a stream keeps its progress. After a reset that is a new place, so it starts over."""
+        """Where a stream keeps its progress: a new place after each reset, so it starts over."""
         resets = self._resets().version()
         return files.join(self.root, f"checkpoints.{resets}" if resets else "checkpoints", stream)
 

@@ -278,7 +278,8 @@ class Table:
 
 def _live(history: list[_Write]) -> list[_Write]:
     """The writes from the last one that set the whole table on."""
-    return history[max((at for at, write in enumerate(history) if write.is_whole_table), default=0) :]
+    start = max((at for at, write in enumerate(history) if write.is_whole_table), default=0)
+    return history[start:]
 
 
 def _since_last_fill(live: Sequence[_Write]) -> Column:
