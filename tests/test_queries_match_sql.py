@@ -11,6 +11,7 @@ from threadmood.plans import (
     distributions_sql,
     maintenance_sql,
     posts_sql,
+    publication_sql,
     scoring_sql,
     streams_sql,
     text_sql,
@@ -40,7 +41,7 @@ SQL = {
     "approx_frequent_terms": text_sql.FREQUENT_TERMS,
     "database_roundtrip": maintenance_sql.COMMUNITY_CHECKSUMS,
     "export_posts_json": maintenance_sql.ALL_POSTS,
-    "publish_community_reports": communities_sql.PUBLISHED_FIGURES,
+    "publish_community_reports": publication_sql.PUBLISHED_FIGURES,
     "stream_comments": streams_sql.TOPPED_UP_COMMENTS,
     "stream_community_requests": streams_sql.COMMUNITIES_AFTER_REQUESTS,
     "stream_ingest": streams_sql.ADMITTED_POSTS,

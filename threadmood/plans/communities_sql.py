@@ -1,8 +1,6 @@
 """The results of ``plans.communities`` in DuckDB SQL."""
 
-from threadmood.plans.distributions_sql import SCORE_HISTOGRAM
 from threadmood.plans.shared_sql import LABELLED, MEANS
-from threadmood.plans.trends_sql import TREND_REPORT
 
 COMMUNITY_SUMMARY = """
 SELECT name AS subreddit_name, count(DISTINCT p.post_id) AS posts_count,
@@ -61,20 +59,3 @@ SELECT subreddit_name, period, count(*) AS comments_count, count(DISTINCT author
 FROM (SELECT *, unnest([strftime(created, '%Y-%m-01'), 'all']) AS period FROM {LABELLED})
 GROUP BY ALL
 """
-
-PUBLISHED_FIGURES = f"""
-WITH summary AS (
-    SELECT subreddit_name, COLUMNS('priority|_count|pct_')::DOUBLE
-    FROM ({COMMUNITY_SUMMARY}) JOIN communities ON name = subreddit_name
-)
-SELECT subreddit_name, 'summary' AS section, 'all' AS item, measure, "value"
-FROM summary UNPIVOT ("value" FOR measure IN (COLUMNS('priority|_count|pct_')))
-UNION ALL
-SELECT subreddit_name, 'fetch_type', fetch_type, 'posts_count', posts_count
-FROM ({FETCH_TYPE_COUNTS})
-UNION ALL
-SELECT subreddit_name, 'histogram', bin::VARCHAR, sentiment, pct FROM ({SCORE_HISTOGRAM})
-UNION ALL
-SELECT subreddit_name, grain, bucket, measure, "value"
-FROM ({TREND_REPORT}) UNPIVOT INCLUDE NULLS ("value" FOR measure IN (COLUMNS('avg_')))
-"""
