@@ -12,6 +12,7 @@ from threadmood.llm.steps import settle
 
 # Beyond this capacity, lengths are planned in steps of several tokens.
 MAX_SIZES = 2048
+_TIE_BREAK = ("doc_id", "piece", "row_id")
 _SLOT_COLUMNS = ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
 
 
@@ -26,12 +27,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     are each placed. A ``length`` that is null or outside 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
-    pieces = settle(pieces.drop("sequence_id", "offset"), "pieces")
+    wrapped = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")
+    rows = settle(pieces.drop("sequence_id", "offset").select(*wrapped), "pieces")
     step = -(-capacity // MAX_SIZES)
     steps_taken = F.least(F.ceil(F.col("length") / step), F.lit(capacity // step))
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sized = pieces.select(
-        F.struct("*").alias("row"),
+    # Places are worked out on these few columns, so the tokens are shuffled only once, at the end.
+    sized = rows.select("row_id", "row.doc_id", "row.piece", "row.length").select(
+        "*",
         F.when(F.col("length").between(1, capacity), steps_taken).alias("size"),
         F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)).alias("salt"),
     )
@@ -44,12 +47,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     rank = F.col("rank")
     slots = F.broadcast(_slots(spark, plan_packs(histogram)))
     placed = _with_rank(sized).join(slots, "size")
-    placed = placed.where((rank >= F.col("first_rank")) & (rank < F.col("end_rank"))).select(
-        "row", F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id")
+    placed = placed.where((rank >= F.col("first_rank")) & (rank < F.col("end_rank"))).withColumn(
+        "sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence")
     )
-    in_sequence = Window.partitionBy("sequence_id").orderBy("row.doc_id", "row.piece")
-    offset = F.sum("row.length").over(in_sequence.rowsBetween(Window.unboundedPreceding, -1))
-    return placed.select("row.*", "sequence_id", F.coalesce(offset, F.lit(0)).alias("offset"))
+    end = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(*_TIE_BREAK))
+    places = placed.select("row_id", "sequence_id", (end - F.col("length")).alias("offset"))
+    return rows.join(places, "row_id").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -69,9 +72,9 @@ def _with_rank(sized: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("size").orderBy("salt")
     slices = sized.groupBy("size", "salt").count()
     starts = slices.withColumn("start", F.sum("count").over(earlier) - F.col("count"))
-    in_slice = Window.partitionBy("size", "salt").orderBy("row.doc_id", "row.piece")
+    in_slice = Window.partitionBy("size", "salt").orderBy(*_TIE_BREAK)
     rank = F.col("start") + F.row_number().over(in_slice) - 1
-    return sized.join(starts, ["size", "salt"]).select("row", "size", rank.alias("rank"))
+    return sized.join(starts, ["size", "salt"]).select(*sized.columns, rank.alias("rank"))
 
 
 def _slots(spark: SparkSession, plan: Plan) -> DataFrame:
