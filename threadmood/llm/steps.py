@@ -27,7 +27,7 @@ def settle_steps(spark: SparkSession, build: Callable[[], DataFrame], purpose: s
     with scratch_scope(spark):
         rows = build()
         with _freeing_shuffle_files(spark):
-            rows.write.options(**_WRITING).parquet(path)
+            rows.write.options(**_WRITING).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
