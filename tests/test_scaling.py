@@ -62,16 +62,14 @@ def test_share_rank_equals_a_plain_rank(skewed, as_if_large):
     assert values(ranked, "id", "rank") == values(rows.select("id", rank))
 
 
-@pytest.mark.parametrize("words", [16, pruning.FILTER_WORDS])
-def test_pruning_never_loses_a_match(spark, skewed, as_if_large, monkeypatch, words):
-    monkeypatch.setattr(pruning, "FILTER_WORDS", words)
+@pytest.mark.parametrize("max_keys", [249, 250])
+def test_pruning_broadcasts_a_bounded_set_or_nothing(
+    spark, skewed, as_if_large, monkeypatch, max_keys
+):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", max_keys)
     keys = spark.range(0, 5000, 20).toDF("key")
-    matches = set(values(skewed.join(keys, "key", "left_semi"), "id"))
-    kept = set(values(pruning.possible_matches(skewed, keys, "key"), "id"))
-    assert matches <= kept < set(range(ROWS))
-    assert words == 16 or len(kept) < 1.01 * len(matches)
-    others = pruning.without_keys(skewed, keys, spread_by="id")
-    assert values(others, "id") == sorted(set(range(ROWS)) - matches)
+    expected = skewed.join(keys, "key", "left_semi") if max_keys == 250 else skewed
+    assert values(pruning.possible_matches(skewed, keys, "key"), "id") == values(expected, "id")
 
 
 def test_keys_that_would_hash_apart_are_refused(spark, skewed, as_if_large):

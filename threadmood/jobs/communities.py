@@ -1,12 +1,13 @@
 """Maintain the list of communities and their collection priorities."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.jobs.inserts import inserted
 from threadmood.operators import requests as request_rules
 from threadmood.operators.communities import holdings, priority_tiers
-from threadmood.scaling.pruning import without_keys
 from threadmood.scaling.scratch import materialize
 from threadmood.scaling.skew import lookup_join
 from threadmood.sources.store import Store
@@ -64,10 +65,8 @@ def purge(store: Store, requests: DataFrame) -> DataFrame:
 
 def _remove(table: Table, rows: DataFrame, doomed: DataFrame) -> DataFrame:
     """Make the table its ``rows`` less those that match ``doomed``, and return what is left."""
-    (key,) = table.key
-    if lookup_join(rows, doomed, doomed.columns, "left_semi", spread_by=key).isEmpty():
-        return rows
-    return table.replace(without_keys(rows, doomed, spread_by=key))
+    joined = partial(lookup_join, rows, doomed, doomed.columns, spread_by=table.key[0])
+    return rows if joined("left_semi").isEmpty() else table.replace(joined("left_anti"))
 
 
 def refresh_priorities(store: Store) -> DataFrame:

@@ -1,61 +1,31 @@
 """Keep a large stored table out of the shuffle when only a batch's keys are wanted from it.
 
-Spark cannot broadcast the batch for an anti or outer join, and cannot broadcast a large one at
-all. A blocked Bloom filter (Putze, Sanders and Singler, 2007) stands in for it: each key sets a
-few bits of one 64-bit word, so the filter is a table of at most ``FILTER_WORDS`` rows, however
-many keys there are. It errs only by letting too much through, which the exact join then drops.
+Spark cannot broadcast the batch for an anti or outer join. A semi join with the hashes of its keys
+can go first, though; it errs only by letting too much through, which the exact join then drops.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.scaling.sizes import estimated_bytes, fits_broadcast
-from threadmood.scaling.skew import key_hash, lookup_join
+from threadmood.scaling.skew import key_hash
 
-# 16 MB when full. Up to ten million keys, less than a tenth of the other rows get through.
-FILTER_WORDS = 1 << 20
-_BITS_PER_KEY = 3
-# The filter pays only if the stored table is this many times larger than the batch's keys.
+# The hashes of this many keys take 32 MB.
+MAX_BROADCAST_KEYS = 4_000_000
+# Pruning pays only if the stored table is this many times larger than the batch's keys.
 _MIN_SIZE_RATIO = 8
 
 
 def possible_matches(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
-    """All rows of ``stored`` whose ``key`` is in ``batch``, and some others, without a shuffle.
+    """All rows of ``stored`` whose ``key`` is in ``batch``; all others too if the batch is large.
 
-    ``batch`` is read once more for this, so it should be a scan rather than a costly plan.
+    ``batch`` is read twice more for this, so it should be a scan rather than a costly plan.
     """
     keys = batch.select(*key)
-    return _sieve(stored, keys, "left_semi") if _filter_pays(stored, keys) else stored
-
-
-def without_keys(stored: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
-    """``stored`` less the rows with one of the distinct ``keys``; only suspects are shuffled."""
-    (key,) = keys.columns
-    if fits_broadcast(keys) or not _filter_pays(stored, keys):
-        return lookup_join(stored, keys, key, "left_anti", spread_by=spread_by)
-    suspects = _sieve(stored, keys, "left_semi")
-    cleared = lookup_join(suspects, keys, key, "left_anti", spread_by=spread_by)
-    return _sieve(stored, keys, "left_anti").unionByName(cleared)
-
-
-def _filter_pays(stored: DataFrame, keys: DataFrame) -> bool:
-    if fits_broadcast(stored):
-        return False
-    return estimated_bytes(stored) > _MIN_SIZE_RATIO * estimated_bytes(keys)
-
-
-def _sieve(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    word_no, bits = _word_and_bits(key_hash(stored, keys, keys.columns))
-    words = keys.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
-    passes = (word_no == F.col("word_no")) & (F.col("word").bitwiseAND(bits) == bits)
-    return stored.join(F.broadcast(words), passes, how)
-
-
-def _word_and_bits(hashed: Column) -> tuple[Column, Column]:
-    """The word comes from the low end of the hash, and each bit from six bits of its high end."""
-    one = F.lit(1).cast("long")
-    places = (F.shiftright(hashed, 58 - 6 * at).bitwiseAND(63) for at in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-    return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda a, b: a.bitwiseOR(b), bits)
+    if fits_broadcast(stored) or estimated_bytes(stored) <= _MIN_SIZE_RATIO * estimated_bytes(keys):
+        return stored
+    hashed = key_hash(stored, keys, key)
+    wanted = keys.select(hashed.alias("wanted_hash")).distinct()
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return stored
+    return stored.join(F.broadcast(wanted), hashed == F.col("wanted_hash"), "left_semi")
