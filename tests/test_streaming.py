@@ -148,6 +148,16 @@ def test_trends_are_readable_between_arrivals_and_take_a_year_old_file(spark, st
     assert months_after(late, year_ago) == [("2023-01-01", 1), ("2024-01-01", 1)]
 
 
+def test_the_tallies_of_an_hour_are_merged_now_and_then(spark, store_with, tmp_path, monkeypatch):
+    monkeypatch.setattr(trends, "MERGE_EVERY", 4)
+    store = store_with()
+    for name in "abcd":
+        add_file(tmp_path, "forum_comments", [comment(name)])
+    arrivals = stream_table(spark, tmp_path, "forum_comments", files_per_batch=1)
+    trends.start_trends(store, arrivals).awaitTermination()
+    assert values(trends.trend_table(store).read(), "comments_count") == [1, 3]
+
+
 def test_a_stream_starts_afresh_after_each_reset(spark, store_with, frame, tmp_path):
     store = store_with()
     add_file(tmp_path, "forum_comments", [comment("a")])

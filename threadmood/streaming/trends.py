@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmood import schemas
 from threadmood.functions.calendar import GRAINS, bucket_start
 from threadmood.operators import tallies, trends
+from threadmood.scaling.pruning import possible_matches
 from threadmood.sources.store import Store
 from threadmood.sources.table import Table
 from threadmood.streaming.batches import for_each_batch
 
 SCHEMA = schemas.columns(subreddit_name=schemas.TEXT, hour=schemas.TIMESTAMP, **tallies.TALLY_TYPES)
+MERGE_EVERY = 100
 
 
 def trend_table(store: Store) -> Table:
@@ -23,13 +25,18 @@ def trend_table(store: Store) -> Table:
 def start_trends(store: Store, comments: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each batch's hourly tallies.
 
-    A batch never reads the history, so it costs the same on the first day and years later, and a
-    comment that is a year late is one more row for its hour.
+    A comment that is a year late is one more row for its hour. Only every hundredth batch reads the
+    history, to merge the rows of each hour; the others cost the same in the first and tenth year.
     """
+    table = trend_table(store)
 
     def add_tallies(batch: DataFrame, label: str) -> None:
         hour = bucket_start("created_datetime", "hour")
-        trend_table(store).append(tallies.by_community(store.posts.read(), batch, hour=hour), label)
+        homes = store.posts.read().select("post_id", "subreddit_name")
+        homes = possible_matches(homes, batch, "post_id")
+        table.append(tallies.by_community(homes, batch, hour=hour), label)
+        if (table.version() + 1) % MERGE_EVERY == 0:
+            table.replace(tallies.merge(table.read(), "subreddit_name", "hour"))
 
     needed = ["post_id", "created_datetime", *schemas.SENTIMENT_COLUMNS]
     arrivals = tallies.labelled(comments).select(*needed)
