@@ -21,6 +21,9 @@ DISGUISES = {
     "$tuuuuupid": "stupid",
     "w0rth1e$$$$": "worthless",
     "1000ser": "loser",
+    "idiiot": "idiot",
+    "lo_ser": "loser",
+    "w 0 r 7 h l e 5 5": "worthless",
 }
 
 

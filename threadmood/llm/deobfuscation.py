@@ -8,6 +8,7 @@ corpus finds likeliest after those costs. Elsewhere the lattice has one path, wh
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,12 @@ LOOK_ALIKES = {
 }
 SPACERS = " .-_*"
 # What the channel charges, in nats, for each kind of disguise that a reading assumes.
-LOOK_ALIKE_COST, SPACER_COST, REPEAT_COST = 1.5, 1.0, 2.0
+LOOK_ALIKE_COST, SPACER_COST, DOUBLING_COST, STRETCHING_COST = 1.0, 2.0, 7.0, 1.0
+# The model takes all digits and signs for word breaks. This is the charge for keeping one in a
+# word, and for keeping a gap between spaced-out letters.
+SIGN_COST, GAP_COST = 5.0, 3.0
+# A doubled letter is suspicious below this log probability.
+_ODD_DOUBLE = -6.0
 
 # The model's symbols are the word break (0), a to z, and any letter beyond ASCII.
 _SYMBOLS = 28
@@ -76,8 +82,8 @@ def train_character_model(docs: DataFrame) -> np.ndarray:
 def restore_texts(rows: DataFrame, character_model: np.ndarray) -> DataFrame:
     """The same rows and columns, with ``text`` lower-cased and restored; null text is empty.
 
-    A stretch is decoded if it has a letter and also a look-alike, a letter three times in a row,
-    or three characters set apart by spacers.
+    A stretch is decoded if it has a letter and also a look-alike, an unlikely repeated letter, a
+    spacer inside a word, or three characters set apart by blanks.
     """
     shared = rows.sparkSession.sparkContext.broadcast(character_model)
     texts = rows.withColumn("text", or_empty("text"))
@@ -96,7 +102,7 @@ class Decoder:
     """Restores texts under one character model."""
 
     def __init__(self, character_model: np.ndarray):
-        self._log_probabilities = memoryview(character_model)
+        self._model, self._log_probabilities = character_model, memoryview(character_model)
         self._best_reading = lru_cache(_REMEMBERED_STRETCHES)(self.best_reading)
         self._kinds = np.array([chr(point).isalpha() * _LETTER for point in range(1 << 16)], "u1")
         self._kinds[list(map(ord, LOOK_ALIKES))] = _LOOK_ALIKE
@@ -140,17 +146,25 @@ class Decoder:
     def _suspicious(self, text: str) -> list[list[int]]:
         points = np.frombuffer(f"\n\n{text}\n\n".encode("utf-32-le"), np.uint32)
         kinds = self._kinds.take(points, mode="clip")
-        # An exclamation mark hides a letter only if one follows.
-        kinds[:-1][(points[:-1] == ord("!")) & (kinds[1:] != _LETTER)] = _OTHER
-        is_ink, is_letter = kinds >= _LOOK_ALIKE, kinds == _LETTER
+        # An exclamation mark hides a letter only if one follows, perhaps after a spacer.
+        is_letter, is_spacer = kinds == _LETTER, kinds == _SPACER
+        leads_on = is_letter[2:-1] | (is_spacer[2:-1] & (kinds[:-3] < _LOOK_ALIKE))
+        kinds[1:-2][(points[1:-2] == ord("!")) & ~leads_on] = _OTHER
+        is_ink = kinds >= _LOOK_ALIKE
         is_alone = is_ink[1:-1] & ~is_ink[:-2] & ~is_ink[2:]
-        is_gap = (kinds[2:-2] == _SPACER) & is_alone[:-2] & is_alone[2:]
+        is_gap = is_spacer[2:-2] & is_alone[:-2] & is_alone[2:]
+        is_wedge = is_spacer[2:-2] & (points[2:-2] != ord(" ")) & is_ink[1:-3] & is_ink[3:-1]
+
+        symbols = np.minimum(points - (ord("a") - 1), _SYMBOLS - 1) * is_letter
+        is_repeat = is_letter[1:] & (points[1:] == points[:-1])
         is_sign = kinds == _LOOK_ALIKE
-        is_sign[2:] |= is_letter[2:] & (points[2:] == points[1:-1]) & (points[2:] == points[:-2])
+        is_sign[1:] |= is_repeat & (self._model[_with_contexts(symbols)[1:]] < _ODD_DOUBLE)
+        is_sign[2:] |= is_repeat[1:] & is_repeat[:-1]
+        is_sign[2:-2] |= is_wedge
         is_sign[4:-2] |= is_gap[2:] & is_gap[:-2]
         if not is_sign.any():
             return []
-        is_ink[2:-2] |= is_gap
+        is_ink[2:-2] |= is_gap | is_wedge
         stretches = np.flatnonzero(is_ink[1:] != is_ink[:-1]).reshape(-1, 2) + 1
         has_both = np.logical_or.reduceat([is_sign, is_letter], stretches[:, 0], axis=1).all(axis=0)
         return (stretches[has_both] - 2).tolist()
@@ -158,32 +172,38 @@ class Decoder:
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, its readings with their costs; the literal one is first."""
-    for character, run in groupby(stretch):
-        length = len(list(run))
-        choices = [(character * length, 0.0)]
+    is_spaced_out = len(stretch) > 3 and set(stretch[1::2]) <= set(SPACERS)
+    gap = mode(stretch[1::2]) if is_spaced_out else None
+    for character, group in groupby(stretch):
+        run = "".join(group)
         if character in SPACERS:
-            choices.append(("", SPACER_COST))
-        else:
-            cost = LOOK_ALIKE_COST if character in LOOK_ALIKES else 0.0
-            choices += [
-                (letter * times, cost + (REPEAT_COST if times < length else 0.0))
-                for letter in LOOK_ALIKES.get(character, character)
-                for times in range(1, min(length, 2) + 1)
-                if letter * times != choices[0][0]
-            ]
-        yield choices
+            kept, dropped = (GAP_COST, 0.0) if character == gap else (0.0, SPACER_COST)
+            yield [(run, kept), ("", dropped)]
+            continue
+        literal, swapped = (SIGN_COST, LOOK_ALIKE_COST) if character in LOOK_ALIKES else (0.0, 0.0)
+        shortened = DOUBLING_COST if len(run) == 2 else STRETCHING_COST
+        yield [(run, literal)] + [
+            (letter * times, swapped + shortened * (times < len(run)))
+            for letter in LOOK_ALIKES.get(character, character)
+            for times in range(1, min(len(run), 2) + 1)
+            if letter * times != run
+        ]
 
 
 def _four_grams(texts: pa.Array) -> np.ndarray:
-    """The number of each symbol with its context; breaks count once and empty the context."""
+    """The symbols of all texts with their contexts; a run of breaks counts once."""
     lowered = pc.ascii_lower(texts).cast(pa.string())
     data, _ = bytes_and_offsets(pc.binary_join_element_wise(lowered, "", " "))
     symbol_of = np.zeros(256, np.int32)
     symbol_of[ord("a") : ord("z") + 1], symbol_of[0xC0:] = range(1, 27), _SYMBOLS - 1
-    symbols = np.pad(symbol_of[data[data & 0xC0 != 0x80]], (3, 0))
-    grams = symbols[:-3]
-    for back in (2, 1):
-        symbol = symbols[3 - back : -back]
-        grams = (grams * _SYMBOLS + symbol) * (symbol > 0)
-    grams = grams * _SYMBOLS + symbols[3:]
+    grams = _with_contexts(symbol_of[data[data & 0xC0 != 0x80]])
     return grams[grams > 0]
+
+
+def _with_contexts(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol and the three before it as one number; a break empties the context."""
+    padded = np.concatenate([np.zeros(3, symbols.dtype), symbols])
+    contexts = padded[:-3]
+    for earlier in (padded[1:-2], padded[2:-1]):
+        contexts = (contexts * _SYMBOLS + earlier) * (earlier > 0)
+    return contexts * _SYMBOLS + symbols
