@@ -67,7 +67,8 @@ def find_secrets(
     once with its greatest text, and other columns are ignored.
     """
     texts = document_texts(docs)
-    secrets = F.transform("found", lambda at: F.struct(*(at[n].alias(n) for n in _SHOWN)))
+    shown = ("kind", "start", "end")
+    secrets = F.transform("found", lambda one: F.struct(*(one[name].alias(name) for name in shown)))
     every = texts.select("doc_id").join(_scan(texts, rules, index), "doc_id", "left")
     return every.select("doc_id", F.coalesce(secrets, F.array()).alias("secrets"))
 
@@ -92,9 +93,6 @@ def redact_secrets(
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-_SHOWN = ("kind", "start", "end")
-
-
 def _scan(texts: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
     """``doc_id`` and what was ``found``, in order, for the documents that hold secrets."""
     queries = {str(at): trigram_index.query_for(rule.pattern) for at, rule in enumerate(rules)}
