@@ -53,16 +53,17 @@ def catch_up(store: Store) -> None:
     """
     table, version = trend_table(store), store.comments.version()
     label, posts = f"{_THROUGH}{version}", store.posts.read()
-    done = [int(old.removeprefix(_THROUGH)) for old in table.labels() if old.startswith(_THROUGH)]
-    if version in done:
+    latest = table.latest_label(_THROUGH)
+    if latest == label:
         return
-    new = store.comments.changed_between(max(done), version) if done else None
+    done = int(latest.removeprefix(_THROUGH)) if latest else None
+    new = None if done is None else store.comments.changed_between(done, version)
     if new is None:
         table.replace(_daily_tallies(posts, store.comments.read_at(version)), label)
         return
 
     new = materialize(new.select(*_TALLIED), "changed-comments")
-    old = possible_matches(store.comments.read_at(max(done)).select(*_TALLIED), new, "comment_id")
+    old = possible_matches(store.comments.read_at(done).select(*_TALLIED), new, "comment_id")
     pairs = new.select("comment_id", F.struct("*").alias("new")).join(
         old.select("comment_id", F.struct("*").alias("old")), "comment_id", "left"
     )

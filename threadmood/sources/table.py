@@ -14,7 +14,8 @@ fails with ``WriteConflict``, and changes nothing, if another has got in since i
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -80,19 +81,20 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return bool(self._history()) or self._has_starting_rows()
+        return self.version() > 0 or self._has_starting_rows()
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return label in self.labels()
+        return any(self._history(lambda write: write.label == label))
 
-    def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [write.label for write in self._history()]
+    def latest_label(self, prefix: str) -> str | None:
+        """The label of the newest finished write among those with this prefix."""
+        writes = self._history(lambda write: write.label.startswith(prefix))
+        return next((write.label for write in writes), None)
 
     def version(self) -> int:
         """The number of the latest write, which changes whenever the rows may have; 0 if none."""
-        return max((write.number for write in self._history()), default=0)
+        return next((write.number for write in self._history(lambda _: True)), 0)
 
     def read(self, *, with_label: bool = False) -> DataFrame:
         """The current rows; ``with_label`` adds ``written_by``, the label of each row's write."""
@@ -105,17 +107,17 @@ class Table:
 
     def written(self, prefix: str) -> DataFrame:
         """What the writes whose label has this prefix brought, as it was, with ``written_by``."""
-        wanted = [write for write in self._history() if write.label.startswith(prefix)]
+        wanted = list(self._history(lambda write: write.label.startswith(prefix)))
         return self._scan(wanted).drop("write_no")
 
     def read_at(self, version: int) -> DataFrame:
         """The rows as they were at an earlier ``version``."""
-        earlier = [write for write in self._history() if write.number <= version]
-        return self._current_rows(_live(earlier)).drop(*_STAMP)
+        earlier = [write for write in self._attempts() if write.number <= version]
+        return self._current_rows(self._live_writes(earlier)).drop(*_STAMP)
 
     def changed_between(self, old: int, new: int) -> DataFrame | None:
         """The rows written after one version, as of another; None if the table was replaced."""
-        between = [write for write in self._history() if old < write.number <= new]
+        between = self._history(lambda write: old < write.number <= new)
         changes = [write for write in between if not write.label.startswith(_COMPACTED)]
         if any(write.is_whole_table for write in changes):
             return None
@@ -163,14 +165,15 @@ class Table:
 
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
         label, attempts = label or uuid.uuid4().hex, self._attempts()
-        if finished := [write for write in self._history(attempts) if write.label == label]:
+        if finished := list(self._history(lambda write: write.label == label, attempts)):
             self._last_read = None
             return self._scan(finished).drop(*_STAMP)
         # Selecting by name first fails on a missing column, which `to` would fill with nulls.
         typed = rows.select(*self.schema.names).to(self.schema)
         live = self._commit(kind, typed.withColumn("written_by", F.lit(label)), label, attempts)
         if self._is_worth_compacting(live):
-            self.compact()
+            with suppress(WriteConflict):
+                self.compact()
         return self._scan(live[-1:]).drop(*_STAMP)
 
     def _commit(self, kind: str, rows: DataFrame, label: str, before: list[_Write]) -> list[_Write]:
@@ -179,15 +182,15 @@ class Table:
         write = self._parse(f"{number:06d}-{kind}-{label}")
         if write is None:
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
-        basis = _live(self._history(before)) if self._last_read is None else self._last_read
+        basis = self._live_writes(before) if self._last_read is None else self._last_read
         self._last_read = None
         writer = rows.withColumn("write_no", F.lit(number)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(write.path)
         others = [other for other in self._attempts() if other != write]
-        if others != before or _live(self._history(others)) != basis:
+        if others != before or self._live_writes(others) != basis:
             raise WriteConflict(f"Another job has written to {self.folder} meanwhile")
         files.write_bytes(self.spark, files.join(write.path, "_SUCCESS"), b"")
-        return _live([*basis, write])
+        return self._live_writes([*basis, write])
 
     def _is_worth_compacting(self, live: Sequence[_Write]) -> bool:
         if live[-1].kind == "upsert" and not fits_broadcast(self._upserted_keys(live)):
@@ -207,24 +210,33 @@ class Table:
         return sorted(filter(None, map(self._parse, files.names_in(self.spark, self.folder))))
 
     def _is_finished(self, write: _Write) -> bool:
-        if write not in self._known_finished:
-            if files.exists(self.spark, files.join(write.path, "_SUCCESS")):
-                self._known_finished.add(write)
+        marker = files.join(write.path, "_SUCCESS")
+        if write not in self._known_finished and files.exists(self.spark, marker):
+            self._known_finished.add(write)
         return write in self._known_finished
 
-    def _history(self, attempts: list[_Write] | None = None) -> list[_Write]:
-        """The finished writes from the last ``clear`` on, oldest first."""
-        newest_first = []
-        attempts = self._attempts() if attempts is None else attempts
+    def _history(
+        self, is_wanted: Callable[[_Write], bool], attempts: list[_Write] | None = None
+    ) -> Iterator[_Write]:
+        """The wanted, finished writes back to the last ``clear``, newest first."""
+        for write in reversed(self._attempts() if attempts is None else attempts):
+            if is_wanted(write) and self._is_finished(write):
+                yield write
+            if write.kind == "clear" and self._is_finished(write):
+                return
+
+    def _live_writes(self, attempts: list[_Write]) -> list[_Write]:
+        """The finished writes from the last one that set the whole table on, oldest first."""
+        live = []
         for write in filter(self._is_finished, reversed(attempts)):
-            newest_first.append(write)
-            if write.kind == "clear":
+            live.append(write)
+            if write.is_whole_table:
                 break
-        return newest_first[::-1]
+        return live[::-1]
 
     def _snapshot(self) -> list[_Write]:
         """The live writes, which the next write is taken to build on."""
-        self._last_read = _live(self._history())
+        self._last_read = self._live_writes(self._attempts())
         return self._last_read
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
@@ -276,12 +288,6 @@ class Table:
         return rows.join(newer, [*same_key, rows.write_no < newer.write_no], "left_anti")
 
 
-def _live(history: list[_Write]) -> list[_Write]:
-    """The writes from the last one that set the whole table on."""
-    start = max((at for at, write in enumerate(history) if write.is_whole_table), default=0)
-    return history[start:]
-
-
 def _since_last_fill(live: Sequence[_Write]) -> Column:
     last_fill = max((write.number for write in live if write.kind == "fill"), default=0)
     return F.col("write_no") >= last_fill
