@@ -45,7 +45,9 @@ def test_repetitive_texts_match_the_plain_search(
     assert found(docs_of(texts), items, window=window, gram=gram) == expected
 
 
-def test_odd_rows(odd_docs):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_odd_rows(odd_docs, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", broadcast_bytes)
     items = [(1, TWIN[:90]), (1, TWIN[:90]), (2, None), (3, "?!"), (None, "ONE"), (5, "x y İ")]
     assert found(odd_docs, items) == plain.contamination(ODD_TEXTS, items)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm.corpus import document_texts, lower_words, or_empty
-from threadmood.llm.steps import broadcast_if_small, settle
+from threadmood.llm.steps import is_small, settle
 from threadmood.scaling.skew import lookup_join
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -60,15 +60,9 @@ def _shared_runs(texts: DataFrame, benchmark: DataFrame, window: int, gram: int)
     guarantee = F.when(needed == window, window).otherwise(F.array_max(below))
     items = benchmark.select("item_id", words).where(F.size("words") > 0)
     items = items.withColumns({"needed": needed, "guarantee": guarantee})
-    index = settle(_winnow(items, window, gram).drop("position").distinct(), "item-prints")
-
-    guarantees = [row.guarantee for row in index.select("guarantee").distinct().collect()]
-    each_guarantee = F.explode(F.lit(sorted(guarantees) or [window]))
-    prints = _winnow(
-        texts.select("doc_id", words).withColumn("guarantee", each_guarantee), window, gram
-    )
-    wanted = broadcast_if_small(settle(index.select("fingerprint").distinct(), "fingerprints"))
-    hits = settle(prints.drop("guarantee").join(wanted, "fingerprint", "left_semi"), "hits")
+    prints = _with_context(_winnow(items, gram), window, gram)
+    index = settle(prints.drop("position").distinct(), "item-prints")
+    hits = settle(_hits(texts.select("doc_id", words), index, window, gram), "hits")
 
     index = index.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
     extended = lookup_join(hits, index, "fingerprint", "inner", spread_by="doc_id").select(
@@ -81,11 +75,26 @@ def _shared_runs(texts: DataFrame, benchmark: DataFrame, window: int, gram: int)
     return extended.where(F.col("last") - F.col("first") + 1 >= F.col("needed"))
 
 
-def _winnow(rows: DataFrame, window: int, gram: int) -> DataFrame:
-    """Replace ``words`` by fingerprints, at least one within any ``guarantee`` words in a row.
-
-    Each has its ``position``, the words ``before`` it, nearest first, and those ``onward``.
-    """
+def _hits(docs: DataFrame, index: DataFrame, window: int, gram: int) -> DataFrame:
+    """The fingerprints of the documents' ``words`` that some item has too."""
+    guarantees = [row.guarantee for row in index.select("guarantee").distinct().collect()]
+    each_guarantee = F.explode(F.lit(sorted(guarantees) or [window]))
+    picks = _winnow(docs.withColumn("guarantee", each_guarantee), gram)
+    wanted = settle(index.select("fingerprint").distinct(), "fingerprints")
+    if is_small(wanted):
+        hits = picks.join(F.broadcast(wanted), "fingerprint", "left_semi")
+    else:
+        # Fingerprints are shuffled bare, and only those that hit return to their document's words.
+        bare = settle(picks.drop("words"), "document-prints")
+        bare = lookup_join(bare, wanted, "fingerprint", "left_semi", spread_by="doc_id")
+        found = F.collect_list(F.struct("guarantee", "position", "fingerprint")).alias("found")
+        hits = docs.join(bare.groupBy("doc_id").agg(found), "doc_id")
+        hits = hits.select("doc_id", "words", F.inline("found"))
+    return _with_context(hits, window, gram).drop("guarantee")
+
+
+def _winnow(rows: DataFrame, gram: int) -> DataFrame:
+    """A row per ``fingerprint`` and its ``position``; any ``guarantee`` words in a row hold one."""
     words, at, position = F.col("words"), F.col("at"), F.col("position")
     gram_length = F.least("guarantee", F.lit(gram))
 
@@ -98,19 +107,25 @@ def _winnow(rows: DataFrame, window: int, gram: int) -> DataFrame:
         return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
 
     last_start = F.size(words) - F.col("guarantee")
-    reach = F.least(position, window - gram_length)
     return (
         rows.withColumn("grams", F.transform(words, gram_hash))
         .withColumn("at", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
         .withColumn("position", least_from(at))
         .where((at == 0) | (position != least_from(F.greatest(at - 1, F.lit(0)))))
         .withColumn("fingerprint", F.get("grams", position))
-        .withColumn("before", F.reverse(F.slice(words, position - reach + 1, reach)))
-        .withColumn("onward", F.slice(words, position + 1, window))
-        .drop("words", "grams", "at")
+        .drop("grams", "at")
     )
 
 
+def _with_context(picks: DataFrame, window: int, gram: int) -> DataFrame:
+    """Of the ``words``, keep those just ``before`` the position, nearest first, and ``onward``."""
+    position = F.col("position")
+    reach = F.least(position, window - F.least("guarantee", F.lit(gram)))
+    before = F.reverse(F.slice("words", position - reach + 1, reach))
+    context = {"before": before, "onward": F.slice("words", position + 1, window)}
+    return picks.withColumns(context).drop("words")
+
+
 def _common_length(left: str, right: str) -> Column:
     agrees = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
     return F.array_position(F.array_append(agrees, False), False) - 1

@@ -31,13 +31,17 @@ def settle_steps(spark: SparkSession, build: Callable[[], DataFrame], purpose: s
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(settled: DataFrame) -> DataFrame:
-    """Mark a settled table for broadcast if its rows, measured uncompressed, are small enough."""
+def is_small(settled: DataFrame) -> bool:
+    """Whether a settled table's rows, measured uncompressed, are few enough to broadcast."""
     if estimated_bytes(settled) > MAX_BROADCAST_BYTES:
-        return settled
+        return False
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ROW
-    size = settled.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(settled) if size <= MAX_BROADCAST_BYTES else settled
+    return (settled.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(settled: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it ``is_small``."""
+    return F.broadcast(settled) if is_small(settled) else settled
 
 
 @contextmanager
