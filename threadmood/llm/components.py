@@ -16,13 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = links.columns
     downward = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
 
-    def contract() -> DataFrame:
+    def until_stars() -> DataFrame:
         edges = settle(links.where(F.col(one) != F.col(other)).select(*downward), "links")
         while not _are_stars(edges):
             edges = settle(_small_star(_large_star(edges)), "links")
         return edges
 
-    return settle_steps(links.sparkSession, contract, "components")
+    return settle_steps(links.sparkSession, until_stars, "components")
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
