@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already holds, with a sharded sparse suffix array.
 
 Every window of the minimum length has an anchor: the place of its least k-gram hash. Equal windows
-have their anchors at the same offset, so only suffixes that start at anchors, about one in ten,
+have their anchors at the same offset, so only suffixes that start at anchors, one in thirteen,
 need sorting. The job takes three passes over the corpus, which is kept in ``blocks``:
 
 1. Count the anchors' k-grams. One that occurs once lies in no repeated window.
@@ -59,7 +59,7 @@ class _Layout(NamedTuple):
     @property
     def reach(self) -> int:
         """The farthest that an anchor lies from the start of its window."""
-        return self.window * 3 // 8
+        return (self.window - 1) // 2
 
     @property
     def surroundings(self) -> np.dtype:
