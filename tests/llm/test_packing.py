@@ -46,7 +46,7 @@ def sequences_in(rows, capacity):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_words_changes_no_id(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 30_000)
-    parts = [*"    \n\n\t\r\x0b\x1c\x00\x85  aZé😀1.'", "'s", "the", "<|endoftext|>"]
+    parts = [*"    \n\n\t\r\x0b\x1c\x00\x85  aaZé😀1.,'", "'s", "the", "<|endoftext|>"]
     chance, encoder = random.Random(0), Encoder(definition(name))
     tokenizer = Tokenizer.from_str(definition(name))
     for count in (1, 1, 1, 400, 400, 400, 400):

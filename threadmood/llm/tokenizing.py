@@ -21,7 +21,7 @@ send_module_with_tasks(__name__)
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
 _PORTION_BYTES = 4 << 20
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 1000
 
 
@@ -39,15 +39,17 @@ def tokenize_pieces(
     counts once with its greatest text, and other columns are ignored.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"json": path.read_text(encoding="utf-8")})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for portion in portions(batches, _PORTION_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(portion["text"])
+            # A worker keeps the broadcast between tasks, and with it the words seen so far.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(shared.value["json"])
+            ids, offsets = shared.value["encoder"].encode(portion["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _cut(portion["doc_id"].to_numpy(), ended, np.diff(offsets) + 1, capacity)
+        pa.default_memory_pool().release_unused()
 
     return document_texts(docs).mapInArrow(tokenize, PIECES)
 
@@ -81,7 +83,9 @@ class Encoder:
     def _ids_of_words(self, words: pa.Array) -> pa.LargeListArray:
         if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        among_words = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[among_words.drop_null()] = np.flatnonzero(among_words.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         texts = new.cast(pa.string())
@@ -114,7 +118,7 @@ def _never_merges_across_spaces(definition: dict) -> bool:
         and not definition["model"].get("continuing_subword_prefix")
         and not definition["model"].get("end_of_word_suffix")
         and all(
-            all("!" <= character <= "~" for character in token["content"])
+            all("!" <= sign <= "~" and sign not in ".," for sign in token["content"])
             and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
@@ -122,14 +126,16 @@ def _never_merges_across_spaces(definition: dict) -> bool:
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space that surely begins or ends its run of blanks."""
-    follows_ink = (data[:-2] > ord(" ")) & (data[:-2] <= ord("~"))
-    lowered = data[2:] | 0x20
-    precedes_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    """Cut between texts, and at places where the tokenizer's split pattern surely cuts too."""
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[text_offsets] = True
-    precedes_letter &= ~is_edge[2:-1]
-    is_edge[1:-2] |= (data[1:-1] == ord(" ")) & (follows_ink | precedes_letter)
+    is_ink, is_break = (data > ord(" ")) & (data <= ord("~")), data == ord("\n")
+    is_space, is_letter = data == ord(" "), (data | 0x20) - np.uint8(ord("a")) < 26
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_edge[:-2] |= is_space[:-1] & is_letter[1:] & ~is_edge[1:-1]
+    is_edge[1:-1] |= is_ink[:-1] & (is_space | is_break)[1:]
+    is_edge[1:-1] |= is_letter[:-1] & is_stop[1:]
+    is_edge[2:-1] |= is_ink[:-2] & is_break[1:-1] & is_letter[2:]
     return np.flatnonzero(is_edge)
 
 
