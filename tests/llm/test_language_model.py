@@ -12,6 +12,7 @@ from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, by_id, text_table
 from tests.support import assert_same_table, run_sql
 from threadmood.llm import blocks, queries, queries_sql
+from threadmood.llm.buffers import distinct_keys
 from threadmood.llm.language_model import fit_weights, in_deleted_part, score_documents
 
 
@@ -37,6 +38,13 @@ def test_scores_match_a_model_in_plain_python(docs_of, monkeypatch, order, hops)
     assert by_id(scored, "score") == pytest.approx(expected, rel=5e-3)
 
 
+@pytest.mark.parametrize("count, spread", [(0, 1), (1, 1), (512, 40), (1000, 2**64)])
+def test_hashes_are_told_apart_even_by_their_lowest_bits(count, spread):
+    keys = np.random.default_rng(0).integers(spread, size=count, dtype=np.uint64).repeat(2)
+    for found, expected in zip(distinct_keys(keys), np.unique(keys, return_inverse=True)):
+        assert found.tolist() == expected.tolist()
+
+
 def test_em_recovers_the_weight_of_a_mixture():
     higher, lower = np.array([0.9, 0.1, 0.0]), np.array([0.2, 0.3, 0.5])
     weights = fit_weights(np.full(3, 4), higher / lower, 1e6 * (0.3 * higher + 0.7 * lower))

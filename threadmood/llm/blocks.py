@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.llm.buffers import offsets_of, portions
+from threadmood.llm.buffers import distinct_keys, offsets_of, portions
 from threadmood.llm.steps import settle, settle_steps
 from threadmood.scaling.workers import send_module_with_tasks
 
@@ -89,10 +89,11 @@ def records_of(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
 
 def add_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge records by their first field, ``key``, in ascending order; the others are summed."""
-    keys, places = np.unique(records["key"], return_inverse=True)
+    keys, places = distinct_keys(records["key"])
     sums = np.zeros((len(records.dtype) - 1, len(keys)), np.int64)
     for total, name in zip(sums, records.dtype.names[1:]):
-        np.add.at(total, places, records[name])
+        if records[name].any():
+            np.add.at(total, places, records[name])
     return records_of(records.dtype, keys, *sums), places
 
 
@@ -149,7 +150,7 @@ def answer(questions: DataFrame, lookup: Lookup, shards: Shards) -> tuple[DataFr
         senders, records = _received(asked, lookup)
         merged, places = lookup.merge(records)
         replies, tally = lookup.respond(merged)
-        rows = _replies(senders, lookup.share(records, merged[places], replies[places]))
+        rows = _replies(senders, lookup.share(records, merged.take(places), replies.take(places)))
         return rows.append_column("tally", pa.array([tally] + [0] * (len(rows) - 1), pa.int64()))
 
     replies = questions.groupBy("shard").applyInArrow(answer_shard, f"{_REPLIES}, tally long")
@@ -202,7 +203,7 @@ def _answer_in_slices(
     def pass_back(_: int, arrays: Packed, replies: Replies) -> pa.Table:
         merged, _, places = merge_by_route(arrays)
         asked, answered = unpack(lookup.question, arrays[1]), unpack(lookup.reply, *replies[0])
-        shared = lookup.share(asked, merged[places], answered[places])
+        shared = lookup.share(asked, merged.take(places), answered.take(places))
         return _replies(unpack(_SENDER, arrays[0]), shared)
 
     def replies_to_senders() -> DataFrame:

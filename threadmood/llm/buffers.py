@@ -63,3 +63,24 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
     return keys ^ (keys >> 31)
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in ascending order, and each key's place among them.
+
+    Sorting values is much faster than sorting places, so each key carries its place in its low
+    bits. The rare keys that differ only there are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    marked = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    marked.sort()
+    order = (marked & low_bits).view(np.int64)
+    ascending = keys.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = keys.take(order)
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ascending[is_new], places

@@ -11,7 +11,7 @@ Nothing is pruned and no table of counts is ever gathered: they stay spread over
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,7 @@ from threadmood.llm.blocks import (
     records_of,
     unpack,
 )
-from threadmood.llm.buffers import offsets_of, scramble
+from threadmood.llm.buffers import distinct_keys, offsets_of, scramble
 from threadmood.llm.corpus import document_texts
 from threadmood.llm.steps import broadcast_if_small, settle
 from threadmood.scaling.scratch import scratch_scope
@@ -210,7 +210,7 @@ def _token_counts(arrays: Packed, replies: Replies, with_deleted: bool) -> Itera
     for payloads, keys in zip(replies, _ngram_keys(arrays)):
         totals = unpack(_COUNTS, *payloads)
         counts = totals["count"] if with_deleted else totals["count"] - totals["deleted"]
-        yield counts[np.unique(keys, return_inverse=True)[1]]
+        yield counts.take(distinct_keys(keys)[1])
 
 
 def _estimates(
@@ -244,9 +244,10 @@ def _score_block(
     per_document = partial(np.add.reduceat, indices=offsets_of(documents["n_tokens"])[:-1])
     probabilities = 1 / (totals.distinct_tokens + 1)
     counts = _token_counts(arrays, replies, with_deleted=True)
-    for weight, (buckets, estimates) in zip(weights, _estimates(arrays, counts, totals)):
+    unigrams = next(counts)
+    by_order = _estimates(arrays, chain([unigrams], counts), totals)
+    for weight, (buckets, estimates) in zip(weights, by_order):
         probabilities = probabilities + weight[buckets] * (estimates - probabilities)
-    unigrams = next(_token_counts(arrays, replies, with_deleted=True))
     smoothed_total = totals.tokens + BASE_PSEUDO_COUNT * (totals.distinct_tokens + 1)
     return pa.table(
         {

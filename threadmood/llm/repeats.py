@@ -34,7 +34,14 @@ from threadmood.llm.blocks import (
     records_of,
     unpack,
 )
-from threadmood.llm.buffers import bytes_and_offsets, cut_bytes, offsets_of, places_within, scramble
+from threadmood.llm.buffers import (
+    bytes_and_offsets,
+    cut_bytes,
+    distinct_keys,
+    offsets_of,
+    places_within,
+    scramble,
+)
 from threadmood.llm.corpus import document_texts
 from threadmood.llm.suffix_sort import BASES, powers_of, prefix_hashes, sort_suffixes
 from threadmood.scaling.workers import send_module_with_tasks
@@ -185,7 +192,7 @@ class _Suspects(NamedTuple):
 
 def _suspects(layout: _Layout, block: _Block, counts: Packed) -> _Suspects:
     anchors = _anchors(layout, block)
-    totals = unpack(np.int64, *counts)[np.unique(anchors["key"], return_inverse=True)[1]]
+    totals = unpack(np.int64, *counts)[distinct_keys(anchors["key"])[1]]
     is_hot = totals >= layout.hot_count
     ordinary = anchors[(totals > 1) & ~is_hot]
     anchors = np.concatenate([ordinary, _one_per_window(layout, anchors[is_hot])])
