@@ -85,6 +85,28 @@ def test_a_huge_conversation_is_cut_into_parts(spark):
     assert sorted(size for (size,) in sizes) == [904, 1024, 1024, 1024, 1024]
 
 
+def test_parts_are_bounded_and_full_however_turns_are_numbered(spark, as_if_large):
+    numbers = {
+        "unnumbered": [None] * 25,
+        "tied": [7] * 25,
+        "mixed": [None, *range(-4, 20)],
+        "sparse": [at * 10**12 for at in range(10)],
+    }
+    rows = [
+        (conv_id, number, "assistant", f"{at % 3}")
+        for conv_id, turns in enumerate(numbers.values())
+        for at, number in enumerate(turns)
+    ]
+    chats = format_chats(spark.createDataFrame(rows, TURNS), turns_per_part=10)
+    parts = chats.withColumn("turns", read_turns(F.col("formatted"))).orderBy("conv_id", "part")
+    found = parts.collect()
+    sizes = [(row.part, row.n_parts, len(row.turns)) for row in found]
+    assert sizes == [(0, 3, 10), (1, 3, 10), (2, 3, 5)] * 3 + [(0, 1, 10)]
+    in_order = sorted(rows, key=lambda row: (row[0], row[1] is None, row[1] or 0, row[3]))
+    assert [turn.text for row in found for turn in row.turns] == [row[3] for row in in_order]
+    assert runs_no_python(chats)
+
+
 @pytest.mark.parametrize(
     "changes", [{"end": "#"}, {"end": "##"}, {"end": "<|text|>"}, {"escape_sign": "|"}]
 )

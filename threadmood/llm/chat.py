@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm.corpus import or_empty
+from threadmood.llm.steps import settle
+from threadmood.scaling.ordering import with_row_index
+from threadmood.scaling.skew import lookup_join
 
 TURNS_PER_PART = 1024
 
@@ -68,24 +71,23 @@ def format_chats(
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one ``formatted`` text per ``part``.
 
     ``loss_spans`` holds the range of each text of the ``trained_role``, in code points from 0, end
-    exclusive. A conversation is cut into parts by ``part_of`` so that none, however long, has to
-    fit one row; their texts, put together in order, read back as the whole.
+    exclusive. A conversation is cut after every ``turns_per_part`` rows, however they are numbered,
+    so that none has to fit one row. The texts of its ``n_parts``, from 0, read back as the whole.
 
     Null text or role is empty, and rows without ``conv_id`` are left out. Null turns come last,
     ties are ordered by role and text, and repeated rows all stay. Other columns are ignored.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
     turn = F.struct(
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    in_order = (
-        turns.select("conv_id", part_of(turns_per_part).alias("part"), turn.alias("turn"))
-        .where(F.isnotnull("conv_id"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
+    rows = turns.select("conv_id", turn.alias("turn")).where(F.isnotnull("conv_id"))
+    parts = _with_parts(rows, turns_per_part).groupBy("conv_id", "part", "n_parts")
+    in_order = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     def segments(run: Column) -> Column:
         texts = F.transform(
@@ -103,16 +105,12 @@ def format_chats(
     return laid_out.select(
         "conv_id",
         "part",
+        "n_parts",
         F.array_join("segments.text", "").alias("formatted"),
         _trained_spans("segments").alias("loss_spans"),
     )
 
 
-def part_of(turns_per_part: int = TURNS_PER_PART) -> Column:
-    """A row's part: its ``turn`` over ``turns_per_part``, rounded down; 0 for a null turn."""
-    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
-
-
 def read_turns(formatted: Column, template: Template = Template()) -> Column:
     """The ``role`` and original ``text`` of every turn of a formatted text."""
 
@@ -133,6 +131,36 @@ def read_trained_text(formatted: Column, spans: Column, template: Template = Tem
     return template.unescape(F.array_join(texts, ""))
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``n_parts``. Only the rows of conversations that need cutting are ranked."""
+    sizes = rows.groupBy("conv_id").count()
+    long_ids = settle(sizes.where(F.col("count") > turns_per_part).drop("count"), "long-chats")
+    uncut = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    if long_ids.isEmpty():
+        return rows.withColumns(uncut)
+    short, long = (
+        lookup_join(rows, long_ids, "conv_id", how, spread_by="turn")
+        for how in ("left_anti", "left_semi")
+    )
+    return short.withColumns(uncut).unionByName(_cut(long, turns_per_part))
+
+
+def _cut(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Rank the turns in a sort that spreads each conversation over many tasks."""
+    # A written number tells repeated rows apart, so that even those are spread, alike on a retry.
+    key = F.struct("conv_id", "turn", F.monotonically_increasing_id().alias("copy"))
+    ranked = with_row_index(settle(rows.select(key.alias("key")), "long-turns"), "key")
+    ranked = ranked.select("key.conv_id", "key.turn", "row_index")
+    bounds = F.min("row_index").alias("first_index"), F.max("row_index").alias("last_index")
+    extents = settle(ranked.groupBy("conv_id").agg(*bounds), "extents")
+    return lookup_join(ranked, extents, "conv_id", "inner", spread_by="row_index").selectExpr(
+        "conv_id",
+        "turn",
+        f"(row_index - first_index) div {turns_per_part} AS part",
+        f"(last_index - first_index) div {turns_per_part} + 1 AS n_parts",
+    )
+
+
 def _runs(turns: str) -> Column:
     """Merge adjacent turns of one role into a ``role`` with its ``texts``."""
 
