@@ -24,6 +24,9 @@ DISGUISES = {
     "idiiot": "idiot",
     "lo_ser": "loser",
     "w 0 r 7 h l e 5 5": "worthless",
+    "stu pid": "stupid",
+    "wor th less": "worthless",
+    "id\N{ZERO WIDTH SPACE}i\N{SOFT HYPHEN}ot": "idiot",
 }
 
 

@@ -37,7 +37,12 @@ LOOK_ALIKES = {
     "!": "i",
     "+": "t",
 }
-SPACERS = " .-_*"
+# What may be wedged between letters: blanks, signs, and characters that do not show.
+SPACERS = (
+    " .-_*"
+    "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+    "\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}"
+)
 # What the channel charges, in nats, for each kind of disguise that a reading assumes.
 LOOK_ALIKE_COST, SPACER_COST, DOUBLING_COST, STRETCHING_COST = 1.0, 2.0, 7.0, 1.0
 # The model takes all digits and signs for word breaks. This is the charge for keeping one in a
@@ -45,6 +50,8 @@ LOOK_ALIKE_COST, SPACER_COST, DOUBLING_COST, STRETCHING_COST = 1.0, 2.0, 7.0, 1.
 SIGN_COST, GAP_COST = 5.0, 3.0
 # A doubled letter is suspicious below this log probability.
 _ODD_DOUBLE = -6.0
+# A blank is suspicious if the letters around it are likelier by this many nats without it.
+_ODD_BLANK = 10.0
 
 # The model's symbols are the word break (0), a to z, and any letter beyond ASCII.
 _SYMBOLS = 28
@@ -83,7 +90,7 @@ def restore_texts(rows: DataFrame, character_model: np.ndarray) -> DataFrame:
     """The same rows and columns, with ``text`` lower-cased and restored; null text is empty.
 
     A stretch is decoded if it has a letter and also a look-alike, an unlikely repeated letter, a
-    spacer inside a word, or three characters set apart by blanks.
+    spacer inside a word, an unlikely blank between letters, or three characters set apart.
     """
     shared = rows.sparkSession.sparkContext.broadcast(character_model)
     texts = rows.withColumn("text", or_empty("text"))
@@ -158,7 +165,11 @@ class Decoder:
         symbols = np.minimum(points - (ord("a") - 1), _SYMBOLS - 1) * is_letter
         is_repeat = is_letter[1:] & (points[1:] == points[:-1])
         is_sign = kinds == _LOOK_ALIKE
-        is_sign[1:] |= is_repeat & (self._model[_with_contexts(symbols)[1:]] < _ODD_DOUBLE)
+        grams = _with_contexts(symbols)
+        scores = self._model.take(grams)
+        is_sign[1:] |= is_repeat & (scores[1:] < _ODD_DOUBLE)
+        blanks = np.flatnonzero((points[2:-2] == ord(" ")) & is_letter[1:-3] & is_letter[3:-1])
+        is_wedge[blanks] = self._gains_without(blanks + 2, symbols, grams, scores) > _ODD_BLANK
         is_sign[2:] |= is_repeat[1:] & is_repeat[:-1]
         is_sign[2:-2] |= is_wedge
         is_sign[4:-2] |= is_gap[2:] & is_gap[:-2]
@@ -169,6 +180,18 @@ class Decoder:
         has_both = np.logical_or.reduceat([is_sign, is_letter], stretches[:, 0], axis=1).all(axis=0)
         return (stretches[has_both] - 2).tolist()
 
+    def _gains_without(
+        self, blanks: np.ndarray, symbols: np.ndarray, grams: np.ndarray, scores: np.ndarray
+    ) -> np.ndarray:
+        """The log probability won by dropping each blank; the model forgets it after three more."""
+        contexts, gains = grams[blanks] // _SYMBOLS, -scores[blanks]
+        for step in (1, 2, 3):
+            following = symbols[blanks + step]
+            joined = contexts * _SYMBOLS + following
+            gains += self._model.take(joined) - scores[blanks + step]
+            contexts = joined % _CONTEXTS * (following > 0)
+        return gains
+
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, its readings with their costs; the literal one is first."""
