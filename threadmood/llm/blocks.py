@@ -7,7 +7,8 @@ their block again. That costs about 7 bytes per distinct key and block.
 
 Where shards are so many that a row would hold only a few keys, the questions are first grouped by
 wider ranges, in salted slices, as in a tree aggregation. Each slice merges equal keys and asks on
-as a block of its own. So rows stay full and groups small at any size, however hot a key is.
+as a block of its own. So rows stay full and groups small at any size, however hot a key is. The
+slices hold a copy of their questions, so only a few of the ranges go through the tree at a time.
 """
 
 import math
@@ -29,6 +30,7 @@ send_module_with_tasks(__name__)
 
 KEYS_PER_SHARD = 1_000_000
 MIN_KEYS_PER_ROW = 64
+WAVES = 4
 QUESTIONS = "block long, shard long, payload binary, routes binary"
 _REPLIES = "block long, shard long, payload binary"
 _ARRAYS = "arrays array<binary>"
@@ -143,19 +145,20 @@ def ask(blocks: DataFrame, questions_of: Callable[[int, Packed], pa.Table]) -> D
 
 def answer(questions: DataFrame, lookup: Lookup, shards: Shards) -> tuple[DataFrame, int]:
     """The stored replies, and the sum of the shards' numbers."""
-    if shards.hops > 1:
-        return _answer_in_slices(questions, lookup, shards)
+    if shards.hops == 1:
+        return _answer_directly(questions, lookup)
+    tallies = []
 
-    def answer_shard(asked: pa.Table) -> pa.Table:
-        senders, records = _received(asked, lookup)
-        merged, places = lookup.merge(records)
-        replies, tally = lookup.respond(merged)
-        rows = _replies(senders, lookup.share(records, merged.take(places), replies.take(places)))
-        return rows.append_column("tally", pa.array([tally] + [0] * (len(rows) - 1), pa.int64()))
+    def in_waves() -> DataFrame:
+        stored, replies = settle(questions, "questions"), []
+        for wave in range(WAVES):
+            asked = stored.where(F.col("shard") % WAVES == wave)
+            answered, tally = _answer_in_slices(asked, lookup, shards)
+            replies.append(answered)
+            tallies.append(tally)
+        return reduce(DataFrame.union, replies)
 
-    replies = questions.groupBy("shard").applyInArrow(answer_shard, f"{_REPLIES}, tally long")
-    replies = settle(replies, "replies")
-    return replies.drop("tally"), replies.agg(F.sum("tally")).first()[0] or 0
+    return settle_steps(questions.sparkSession, in_waves, "replies"), sum(tallies)
 
 
 def revisit(
@@ -179,10 +182,25 @@ def revisit(
     return stored.cogroup(received).applyInArrow(visit_block, schema)
 
 
+def _answer_directly(questions: DataFrame, lookup: Lookup) -> tuple[DataFrame, int]:
+    def answer_shard(asked: pa.Table) -> pa.Table:
+        senders, records = _received(asked, lookup)
+        merged, places = lookup.merge(records)
+        replies, tally = lookup.respond(merged)
+        rows = _replies(senders, lookup.share(records, merged.take(places), replies.take(places)))
+        return rows.append_column("tally", pa.array([tally] + [0] * (len(rows) - 1), pa.int64()))
+
+    replies = questions.groupBy("shard").applyInArrow(answer_shard, f"{_REPLIES}, tally long")
+    replies = settle(replies, "replies")
+    return replies.drop("tally"), replies.agg(F.sum("tally")).first()[0] or 0
+
+
 def _answer_in_slices(
     questions: DataFrame, lookup: Lookup, shards: Shards
 ) -> tuple[DataFrame, int]:
     """Cut each range into as many slices as it has shards, and let those ask for their senders."""
+    if shards.hops == 1:
+        return _answer_directly(questions, lookup)
     finer, tally = shards._replace(hops=shards.hops - 1), 0
 
     def gather(asked: pa.Table) -> pa.Table:
