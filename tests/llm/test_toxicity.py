@@ -68,6 +68,17 @@ def test_one_disguised_insult_counts_in_a_long_text(docs_of, model):
     assert scores.pop(-1) < 0.05 and min(scores.values()) > 0.5
 
 
+def test_scores_follow_the_curve_over_whole_words_and_stems(docs_of, model):
+    by_hand = model._replace(cues={"idiot": 2.0, "mét*": 0.5}, curve=(-3.0, 1.0, 2.0, -0.5))
+    # Each text with the weight of its cues and the number of its distinct words.
+    cases = [("tako neri", 0, 2), ("idiots komé", 0, 2), ("Idiot, métako méta méta", 3.0, 3)]
+    scores = score_toxicity(docs_of({at: case[0] for at, case in enumerate(cases)}), by_hand)
+    for at, score in by_id(scores, "score").items():
+        _, weight, size = cases[at]
+        logit = -3 + (weight > 0) * (1 - 0.5 * np.log1p(size)) + 2 * np.log1p(weight)
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
 def test_odd_rows_no_rows_and_no_labels(spark, odd_docs, no_docs, model):
     scores = by_id(score_toxicity(odd_docs, model), "score")
     assert scores == dict.fromkeys(ODD_TEXTS, scores[1]) and 0 < scores[1] < 0.02

@@ -86,11 +86,12 @@ def train_character_model(docs: DataFrame) -> np.ndarray:
     return np.log(probabilities).ravel().astype(np.float32)
 
 
-def restore_texts(rows: DataFrame, character_model: np.ndarray) -> DataFrame:
+def restore_texts(rows: DataFrame, character_model: np.ndarray, wanted: str = "") -> DataFrame:
     """The same rows and columns, with ``text`` lower-cased and restored; null text is empty.
 
     A stretch is decoded if it has a letter and also a look-alike, an unlikely repeated letter, a
     spacer inside a word, an unlikely blank between letters, or three characters set apart.
+    A restored text without a match of the ``wanted`` regular expression comes back empty.
     """
     shared = rows.sparkSession.sparkContext.broadcast(character_model)
     texts = rows.withColumn("text", or_empty("text"))
@@ -100,7 +101,8 @@ def restore_texts(rows: DataFrame, character_model: np.ndarray) -> DataFrame:
         decoder = Decoder(shared.value)
         for portion in portions(batches):
             restored = pa.array(map(decoder.restore, portion[at].to_pylist()), portion[at].type)
-            yield portion.set_column(at, portion.field(at), restored)
+            kept = pc.if_else(pc.match_substring_regex(restored, wanted), restored, "")
+            yield portion.set_column(at, portion.field(at), kept)
 
     return texts.mapInArrow(restore, texts.schema)
 

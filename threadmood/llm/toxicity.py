@@ -5,6 +5,7 @@ logistic curve then weighs the cues of a text against its length: one slur count
 the text is, while words that are only sometimes insults must be frequent.
 """
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -68,7 +69,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     rows without ``doc_id`` are left out, a repeated id counts once with its greatest text, and
     other columns are ignored.
     """
-    words = _distinct_words(restore_texts(document_texts(docs), model.characters))
+    # A text without any cue scores like the empty one, so it need not be split into words.
+    any_cue = "|".join(re.escape(cue.removesuffix("*")) for cue in model.cues)
+    words = _distinct_words(restore_texts(document_texts(docs), model.characters, any_cue))
     logit = sum(F.col("features")[at] * factor for at, factor in enumerate(model.curve))
     return _features(words, model.cues).select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
 
