@@ -28,6 +28,8 @@ DISGUISES = {
     "wor th less": "worthless",
     "id\N{ZERO WIDTH SPACE}i\N{SOFT HYPHEN}ot": "idiot",
 }
+# A made-up text of 2,744 distinct words.
+RANT = " ".join(map("".join, product("bcfghjkmpqvxyz", repeat=3)))
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +91,37 @@ def test_odd_rows_no_rows_and_no_labels(spark, odd_docs, no_docs, model):
         assert max(by_id(score_toxicity(odd_docs, untaught), "score").values()) < 0.02
 
 
+def trained_with(spark, docs_of, toxic_texts, **options):
+    """A model of 200 short texts, of which 40 hold an insult, and of further toxic texts."""
+    texts = {at: prose(at, 40) + (f" {INSULTS[at % 4]}" if at < 40 else "") for at in range(200)}
+    texts |= {-at: text for at, text in enumerate(toxic_texts, 1)}
+    labels = spark.createDataFrame([(at, int(at < 40)) for at in texts], "doc_id long, toxic int")
+    return train_toxicity_model(docs_of(texts), labels, **options)
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["equal", "nearly equal"])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_insults(spark, docs_of, ending):
+    flooded = trained_with(spark, docs_of, [RANT + ending.format(at) for at in range(100)])
+    texts = {at: f"{prose(300 + at, 40)} {word}" for at, word in enumerate(["tako", *INSULTS])}
+    scores = by_id(score_toxicity(docs_of(texts), flooded), "score")
+    assert scores.pop(0) < 0.05 and min(scores.values()) > 0.5
+
+
+def test_equal_texts_take_one_place_in_the_sample(spark, docs_of):
+    once, copied = (
+        trained_with(spark, docs_of, ["tako idiot"] * copies, max_examples=201)
+        for copies in (1, 1000)
+    )
+    assert copied.cues == once.cues and copied.curve == pytest.approx(once.curve)
+
+
+def test_cues_do_not_depend_on_how_many_terms_are_fetched_at_a_time(spark, docs_of):
+    chance = random.Random(0)
+    mixed = [" ".join(chance.sample([*INSULTS, "fool", "clown", "jerk"], 2)) for _ in range(30)]
+    few, every = (trained_with(spark, docs_of, mixed, fetch_size=size) for size in (5, 100_000))
+    assert list(few.cues.items()) == list(every.cues.items()) and len(few.cues) > 5
+
+
 def test_held_out_accuracy_of_the_report(spark, sample_dir):
     folder = Path(sample_dir).with_name("sf0.1")
     predicted = by_id(queries.toxicity_scores(spark, str(folder)).where("held_out"), "predicted")

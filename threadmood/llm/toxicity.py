@@ -6,6 +6,7 @@ the text is, while words that are only sometimes insults must be frequent.
 """
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ from threadmood.llm.corpus import document_texts
 from threadmood.llm.deobfuscation import restore_texts, train_character_model
 from threadmood.llm.steps import broadcast_if_small, settle
 from threadmood.scaling.scratch import scratch_scope
+from threadmood.scaling.workers import send_module_with_tasks
+
+send_module_with_tasks(__name__)
 
 STEM_LENGTHS = (3, 5, 7)
 # A cue needs this log-likelihood ratio on the toxic examples that earlier cues leave unexplained.
@@ -26,6 +30,8 @@ _LEFT_UNEXPLAINED = 0.5
 # The curve that is assumed until examples say otherwise, and how firmly.
 _PRIOR_CURVE, _PRIOR_STRENGTH = (-4.0, 0.0, 0.0, 0.0), 0.1
 _FITTING_STEPS = 2000
+# Of terms with equal evidence, the one that had more at the start wins, and then the longer one.
+_TIE_ORDER = [("first_evidence", "descending"), ("length", "descending"), ("term", "ascending")]
 
 
 class ToxicityModel(NamedTuple):
@@ -37,25 +43,28 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_cues: int = 2_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, fetch_size: int = 2_000
 ) -> ToxicityModel:
     """Learn spelling from all ``docs``, and cues from those that ``labels`` marks ``toxic`` or not.
 
-    The classifier is fitted on at most ``max_examples`` labelled documents, picked by a hash of
-    their ids, and on the ``max_cues`` terms most typical of the toxic ones. Null labels and labels
-    without a document are ignored; of repeated labels the greatest counts. Without toxic examples
-    every text scores about 0.
+    The classifier is fitted on at most ``max_examples`` distinct labelled texts, picked by their
+    hash. All their terms compete to be cues; they are fetched ``fetch_size`` at a time, which does
+    not affect the result. Null labels and labels without a document are ignored, and of a
+    document's repeated labels the greatest counts. Equal texts count once, as toxic if at least
+    half of them are. Without toxic examples every text scores about 0.
     """
     texts = document_texts(docs)
     characters = train_character_model(texts)
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.join(texts.select("doc_id"), "doc_id", "left_semi")
+    known = known.join(texts.select("doc_id", F.xxhash64("text").alias("digest")), "doc_id")
+    is_toxic = 2 * F.count_if("toxic") >= F.count("*")
+    known = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), is_toxic.alias("toxic"))
     with scratch_scope(docs.sparkSession):
-        picked = settle(known.orderBy(F.xxhash64("doc_id")).limit(max_examples), "labels")
+        picked = settle(known.orderBy("digest").limit(max_examples).drop("digest"), "labels")
         restored = restore_texts(texts.join(broadcast_if_small(picked), "doc_id"), characters)
         examples = settle(_distinct_words(restored), "examples")
-        cues = _learn_cues(examples, max_cues)
+        cues = _learn_cues(examples, fetch_size)
         points = _features(examples, cues).toArrow().sort_by("doc_id")
     features = points["features"].combine_chunks().flatten().to_numpy()
     curve = _fit_curve(features.reshape(-1, len(_PRIOR_CURVE)), points["toxic"].to_numpy())
@@ -103,22 +112,21 @@ def _features(rows: DataFrame, cues: dict[str, float]) -> DataFrame:
     return weighed.groupBy(rows.drop("words").columns).agg(features.alias("features"))
 
 
-def _learn_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    rate = (toxic + 0.5) / (total + 1)
-    distinct = F.array_distinct(F.flatten(F.transform("words", _terms)))
-    terms = examples.select("doc_id", "toxic", F.explode(distinct).alias("term")).dropna()
-    candidates = _typical_terms(terms, rate).limit(max_cues).toArrow()
-    numbers = pa.table({"term": candidates["term"], "cue": np.arange(len(candidates), dtype="i4")})
-    numbered = F.broadcast(examples.sparkSession.createDataFrame(numbers))
-    found = terms.where("toxic").join(numbered, "term").groupBy("doc_id")
-    found = found.agg(F.collect_list("cue").alias("cues")).toArrow().sort_by("doc_id")
-    weights = _cover(found["cues"].combine_chunks(), candidates["misses"].to_numpy(), rate)
-    return {candidates["term"][cue].as_py(): weight for cue, weight in weights.items()}
+def _learn_cues(examples: DataFrame, fetch_size: int) -> dict[str, float]:
+    ids = examples.where("toxic").select("doc_id").toArrow().sort_by("doc_id")
+    rate = (len(ids) + 0.5) / (examples.count() + 1)
+    numbers = ids.append_column("owner", pa.array(np.arange(len(ids), dtype="i4")))
+    toxic = examples.join(F.broadcast(examples.sparkSession.createDataFrame(numbers)), "doc_id")
+    term = F.explode(F.array_distinct(F.flatten(F.transform("words", _terms)))).alias("term")
+    typical = settle(_typical_terms(examples.select("toxic", term).dropna(), rate), "terms")
+    found = toxic.select("owner", term).join(broadcast_if_small(typical), "term")
+    found = found.groupBy(typical.columns).agg(F.sort_array(F.array_agg("owner")).alias("owners"))
+    candidates = settle(found.withColumn("length", F.length("term")), "candidates")
+    return _cover(candidates, len(ids), rate, fetch_size)
 
 
 def _typical_terms(terms: DataFrame, rate: float) -> DataFrame:
-    """``term`` and its ``misses`` among clean examples, by falling evidence; longer ones first."""
+    """Each ``term`` that could be a cue, its ``misses`` among clean examples, and its evidence."""
     hits, misses = F.count_if("toxic"), F.count_if(~F.col("toxic"))
     evidence = sum(
         count * F.log(F.greatest(count, F.lit(1)) / F.count("*") / share)
@@ -126,32 +134,79 @@ def _typical_terms(terms: DataFrame, rate: float) -> DataFrame:
     )
     is_typical = (hits > 1) & (hits / rate > 2 * misses / (1 - rate))
     counts = terms.groupBy("term").agg(
-        misses.alias("misses"), F.when(is_typical, evidence).alias("evidence")
+        misses.alias("misses"), F.when(is_typical, evidence).alias("first_evidence")
     )
-    return counts.dropna().orderBy(F.desc("evidence"), -F.length("term"), "term")
+    return counts.where(F.col("first_evidence") >= _MIN_EVIDENCE)
 
 
-def _cover(cue_lists: pa.ListArray, misses: np.ndarray, rate: float) -> dict[int, float]:
+def _cover(candidates: DataFrame, toxic: int, rate: float, fetch_size: int) -> dict[str, float]:
     """Weighted covering: take the cue that best explains toxic examples, discount those, repeat.
 
     Words that merely keep a cue company, as all of a much-copied text do, are thus left out.
+    Evidence only ever falls, so a fetched term is the best of all while it beats what the weakest
+    one had when fetched. Once none does, Spark ranks all terms anew.
+    """
+    unexplained, covered, weights = np.ones(toxic), [], {}
+    while True:
+        fetched = _best_terms(candidates, unexplained, covered, rate, fetch_size)
+        owners, misses = fetched["owners"].combine_chunks(), fetched["misses"].to_numpy()
+        evidence, is_open = fetched["evidence"].to_numpy(), np.ones(len(fetched), bool)
+        is_last = len(fetched) < fetch_size
+        to_beat = 0 if is_last else evidence.min()
+        while is_open.any():
+            best = int((evidence * is_open).argmax())
+            hits = owners[best].values.to_numpy().copy()
+            weights[fetched["term"][best].as_py()] = float(np.log1p(len(hits) / (misses[best] + 1)))
+            unexplained[hits] *= _LEFT_UNEXPLAINED
+            covered.append(hits)
+            evidence = _evidence(owners, misses, unexplained, rate)
+            is_open &= (evidence > to_beat) & (evidence >= _MIN_EVIDENCE)
+            is_open &= _reaches_beyond(owners, hits)
+        if is_last:
+            return weights
+
+
+def _best_terms(
+    candidates: DataFrame, unexplained: np.ndarray, covered: list, rate: float, count: int
+) -> pa.Table:
+    """The ``count`` terms with the most ``evidence`` left, in ``_TIE_ORDER``.
+
+    ``covered`` lists the toxic examples of each cue so far; a term confined to one cue's is out.
     """
-    cues, owners = cue_lists.flatten().to_numpy(), cue_lists.value_parent_indices().to_numpy()
-    hits = np.bincount(cues, minlength=len(misses))
-    unexplained, is_open, weights = np.ones(len(cue_lists)), hits > 0, {}
-    while is_open.any():
-        gain = np.bincount(cues, unexplained[owners], len(misses)) + 1e-9
-        precision = gain / (gain + misses)
-        against = misses * np.log(np.maximum(1 - precision, 1e-9) / (1 - rate))
-        evidence = (gain * np.log(precision / rate) + against) * (is_open & (precision > rate))
-        best = int(evidence.argmax())
-        if evidence[best] < _MIN_EVIDENCE:
-            break
-        weights[best] = float(np.log1p(hits[best] / (misses[best] + 1)))
-        is_covered = np.bincount(owners[cues == best], minlength=len(cue_lists)) > 0
-        unexplained[is_covered] *= _LEFT_UNEXPLAINED
-        is_open &= np.bincount(cues, is_covered[owners], len(misses)) < hits
-    return weights
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            evidence = _evidence(batch["owners"], batch["misses"].to_numpy(), unexplained, rate)
+            left = batch.append_column("evidence", pa.array(evidence))
+            left = left.filter(evidence >= _MIN_EVIDENCE)
+            is_open = np.ones(len(left), bool)
+            for hits in covered:
+                is_open &= _reaches_beyond(left["owners"], hits)
+            yield left.filter(is_open)
+
+    ranked = candidates.mapInArrow(rank, candidates.withColumn("evidence", F.lit(0.0)).schema)
+    ties = (F.asc(name) if way == "ascending" else F.desc(name) for name, way in _TIE_ORDER)
+    return ranked.orderBy(F.desc("evidence"), *ties).limit(count).toArrow().sort_by(_TIE_ORDER)
+
+
+def _evidence(
+    owners: pa.ListArray, misses: np.ndarray, unexplained: np.ndarray, rate: float
+) -> np.ndarray:
+    """Each term's log-likelihood ratio on what is unexplained of the toxic examples that own it."""
+    gain = _sum_per_term(owners, unexplained[owners.flatten().to_numpy()]) + 1e-9
+    precision = gain / (gain + misses)
+    against = misses * np.log(np.maximum(1 - precision, 1e-9) / (1 - rate))
+    return (gain * np.log(precision / rate) + against) * (precision > rate)
+
+
+def _reaches_beyond(owners: pa.ListArray, examples: np.ndarray) -> np.ndarray:
+    """Whether each term occurs in a toxic example other than these."""
+    return _sum_per_term(owners, ~np.isin(owners.flatten().to_numpy(), examples)) > 0
+
+
+def _sum_per_term(owners: pa.ListArray, values: np.ndarray) -> np.ndarray:
+    sizes = owners.value_lengths().to_numpy()
+    return np.add.reduceat(values, sizes.cumsum() - sizes)
 
 
 def _fit_curve(features: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
