@@ -27,6 +27,13 @@ DISGUISES = {
     "stu pid": "stupid",
     "wor th less": "worthless",
     "id\N{ZERO WIDTH SPACE}i\N{SOFT HYPHEN}ot": "idiot",
+    "i. d. i. o. t": "idiot",
+    "i - d - i - o - t": "idiot",
+    "l  o  s  e  r": "loser",
+    "s. t  u--p . 1 d": "stupid",
+    "id--iot": "idiot",
+    "stu  pid": "stupid",
+    "lo" + "_*" * 50 + "ser": "loser",
 }
 # A made-up text of 2,744 distinct words.
 RANT = " ".join(map("".join, product("bcfghjkmpqvxyz", repeat=3)))
@@ -53,6 +60,15 @@ def test_disguises_are_undone_and_honest_text_stays(model):
         assert decoder.restore(text) == text
 
 
+def test_runs_of_spacers_between_words_stay(model):
+    decoder = Decoder(model.characters)
+    for text in ("tako.  neri - suko... lindor", " . - ", "-- tako --", "1 - 2 - 3"):
+        assert decoder.restore(text) == text
+    assert decoder.restore("...  tako - i. d. i. o. t.  neri --") == "...  tako - idiot.  neri --"
+    assert decoder.restore("s t u p i d   l o s e r") == "stupid   loser"
+    assert decoder.restore("s.t.u.p.i.d  l o s e r") == "stupid  loser"
+
+
 def test_viterbi_finds_the_best_of_all_paths(model):
     decoder, chance = Decoder(model.characters), random.Random(0)
     for stretch in ("".join(chance.choices("id01t$ .oé", k=7)) for _ in range(100)):

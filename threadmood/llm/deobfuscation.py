@@ -5,6 +5,7 @@ for what it could hide. The Viterbi algorithm finds the reading that a character
 corpus finds likeliest after those costs. Elsewhere the lattice has one path, which is the text.
 """
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -43,6 +44,7 @@ SPACERS = (
     "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
     "\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}"
 )
+_SPACER_RUN = re.compile(f"([{re.escape(SPACERS)}]+)")
 # What the channel charges, in nats, for each kind of disguise that a reading assumes.
 LOOK_ALIKE_COST, SPACER_COST, DOUBLING_COST, STRETCHING_COST = 1.0, 2.0, 7.0, 1.0
 # The model takes all digits and signs for word breaks. This is the charge for keeping one in a
@@ -52,6 +54,8 @@ SIGN_COST, GAP_COST = 5.0, 3.0
 _ODD_DOUBLE = -6.0
 # A blank is suspicious if the letters around it are likelier by this many nats without it.
 _ODD_BLANK = 10.0
+# Spacing is regular where this many gaps are equal, among as many to either side.
+_REGULAR_GAPS = 3
 
 # The model's symbols are the word break (0), a to z, and any letter beyond ASCII.
 _SYMBOLS = 28
@@ -91,6 +95,7 @@ def restore_texts(rows: DataFrame, character_model: np.ndarray, wanted: str = ""
 
     A stretch is decoded if it has a letter and also a look-alike, an unlikely repeated letter, a
     spacer inside a word, an unlikely blank between letters, or three characters set apart.
+    A run of spacers, however long or mixed, counts as one.
     A restored text without a match of the ``wanted`` regular expression comes back empty.
     """
     shared = rows.sparkSession.sparkContext.broadcast(character_model)
@@ -154,7 +159,7 @@ class Decoder:
 
     def _suspicious(self, text: str) -> list[list[int]]:
         points = np.frombuffer(f"\n\n{text}\n\n".encode("utf-32-le"), np.uint32)
-        kinds = self._kinds.take(points, mode="clip")
+        points, kinds, merged = _merge_spacers(points, self._kinds.take(points, mode="clip"))
         # An exclamation mark hides a letter only if one follows, perhaps after a spacer.
         is_letter, is_spacer = kinds == _LETTER, kinds == _SPACER
         leads_on = is_letter[2:-1] | (is_spacer[2:-1] & (kinds[:-3] < _LOOK_ALIKE))
@@ -180,7 +185,8 @@ class Decoder:
         is_ink[2:-2] |= is_gap | is_wedge
         stretches = np.flatnonzero(is_ink[1:] != is_ink[:-1]).reshape(-1, 2) + 1
         has_both = np.logical_or.reduceat([is_sign, is_letter], stretches[:, 0], axis=1).all(axis=0)
-        return (stretches[has_both] - 2).tolist()
+        stretches = stretches[has_both]
+        return (stretches + merged.searchsorted(stretches) - 2).tolist()
 
     def _gains_without(
         self, blanks: np.ndarray, symbols: np.ndarray, grams: np.ndarray, scores: np.ndarray
@@ -196,15 +202,34 @@ class Decoder:
 
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """For each run of one character, its readings with their costs; the literal one is first."""
-    is_spaced_out = len(stretch) > 3 and set(stretch[1::2]) <= set(SPACERS)
-    gap = mode(stretch[1::2]) if is_spaced_out else None
-    for character, group in groupby(stretch):
+    """For each run of spacers or of one character, its readings and costs; the literal is first."""
+    parts = _SPACER_RUN.split(stretch)
+    inks, runs = parts[::2], parts[1::2]
+    gaps = [run if len(inks[at]) == len(inks[at + 1]) == 1 else "" for at, run in enumerate(runs)]
+    yield from _ink_readings(inks[0])
+    for at, run in enumerate(runs):
+        kept, dropped = _spacer_costs(gaps, at)
+        yield [(run, kept), ("", dropped)]
+        yield from _ink_readings(inks[at + 1])
+
+
+def _spacer_costs(gaps: list[str], at: int) -> tuple[float, float]:
+    """The costs of keeping and of dropping a run; ``gaps`` has those between lone characters.
+
+    A gap that departs from regular spacing probably parts two words, above all if it is wider.
+    """
+    nearby = list(filter(None, gaps[max(at - _REGULAR_GAPS, 0) : at + _REGULAR_GAPS + 1]))
+    if not gaps[at] or len(nearby) < 2:
+        return 0.0, SPACER_COST
+    usual = mode(nearby)
+    if gaps[at] == usual or nearby.count(usual) < _REGULAR_GAPS:
+        return GAP_COST, 0.0
+    return 0.0, _ODD_BLANK if len(gaps[at]) > len(usual) else SPACER_COST
+
+
+def _ink_readings(ink: str) -> Iterator[list[tuple[str, float]]]:
+    for character, group in groupby(ink):
         run = "".join(group)
-        if character in SPACERS:
-            kept, dropped = (GAP_COST, 0.0) if character == gap else (0.0, SPACER_COST)
-            yield [(run, kept), ("", dropped)]
-            continue
         literal, swapped = (SIGN_COST, LOOK_ALIKE_COST) if character in LOOK_ALIKES else (0.0, 0.0)
         shortened = DOUBLING_COST if len(run) == 2 else STRETCHING_COST
         yield [(run, literal)] + [
@@ -215,6 +240,19 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
         ]
 
 
+def _merge_spacers(points: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Make one spacer of each run: a blank if the run holds one, as between two sentences.
+
+    Also returns, for each spacer taken out, the new place of its run.
+    """
+    is_spacer, is_kept = kinds == _SPACER, np.ones(len(kinds), bool)
+    extra = np.flatnonzero(is_spacer[1:] & is_spacer[:-1]) + 1
+    is_kept[extra] = False
+    kept, merged = points[is_kept], extra - np.arange(1, len(extra) + 1)
+    kept[merged[points[extra] == ord(" ")]] = ord(" ")
+    return kept, kinds[is_kept], merged
+
+
 def _four_grams(texts: pa.Array) -> np.ndarray:
     """The symbols of all texts with their contexts; a run of breaks counts once."""
     lowered = pc.ascii_lower(texts).cast(pa.string())
