@@ -4,8 +4,10 @@ from tests.support import DAY, NOW_EPOCH, assert_same_table, comment, output, re
 from threadmood.jobs import communities, daily_trends
 from threadmood.jobs.scoring import apply_outputs, score_backlog
 from threadmood.operators import tallies
+from threadmood.sources import files
 from threadmood.sources.parquet import read_table
 from threadmood.sources.store import Store
+from threadmood.sources.table import Table
 
 
 def assert_as_if_rebuilt(store):
@@ -52,3 +54,40 @@ def test_only_changed_comments_are_tallied_and_only_their_days_written(
     assert values(daily_trends.stored_trend(store), "avg_positive") == pytest.approx([0.25, 0.4])
     stored = daily_trends.trend_table(store).read(with_label=True)
     assert len(set(values(stored, "written_by"))) == 2
+
+
+def test_folders_that_a_compaction_replaced_are_not_needed(store_with, frame, monkeypatch):
+    store, names_in = store_with(forum_comments=[comment("c0"), comment("c1")]), files.names_in
+    daily_trends.catch_up(store)
+    apply_outputs(store, frame("model_logits", [output(1, "c0", [0.0, 0.0, 900.0])]), "archived")
+    store.comments.compact()
+    monkeypatch.setattr(
+        files, "names_in", lambda *at: [name for name in names_in(*at) if "archived" not in name]
+    )
+    daily_trends.catch_up(store)
+    assert_as_if_rebuilt(store)
+
+
+def test_a_stop_halfway_counts_nothing_twice(store_with, frame, monkeypatch):
+    store, upsert = store_with(forum_comments=[comment("c0"), comment("c1")]), Table.upsert
+
+    def stopping(table, *arguments):
+        if table.name == "tallied_comments":
+            raise InterruptedError
+        return upsert(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "upsert", stopping)
+        daily_trends.refresh(store, frame("model_logits", [output(1, "c0", [0.0, 0.0, 900.0])]))
+    daily_trends.refresh(store, frame("model_logits", [output(2, "c0", [900.0, 0.0, 0.0])]))
+    assert_as_if_rebuilt(store)
+
+
+def test_a_label_used_again_after_clearing_hides_no_change(store_with):
+    store = store_with(forum_comments=[comment("c0"), comment("c1", epoch=NOW_EPOCH - DAY)])
+    comments = store.comments.read()
+    for kept in ("c0", "c1"):
+        store.comments.clear()
+        store.comments.append(comments.where(comments.comment_id == kept), "loaded")
+        daily_trends.catch_up(store)
+    assert_as_if_rebuilt(store)

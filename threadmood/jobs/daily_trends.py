@@ -1,11 +1,13 @@
 """A stored table of daily sentiment over all time, kept current as comments change.
 
-It holds tallies, which add up: a changed comment is taken out as it was and put in as it is. Each
-write is labelled with the version of the comments that it reflects.
+It holds tallies, which add up: a changed comment is taken out as it was and put in as it is. The
+job notes what it tallied of each comment, so it needs only the current comments, not their history.
+Each write is labelled with the version of the comments that it reflects.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadmood import schemas
 from threadmood.functions.calendar import utc_date
@@ -22,6 +24,7 @@ SCHEMA = schemas.columns(subreddit_name=schemas.TEXT, day=schemas.DATE, **tallie
 
 _THROUGH = "through."
 _TALLIED = ("comment_id", "post_id", "created_datetime", *schemas.SENTIMENT_COLUMNS)
+_AGES = ("new", "old")
 
 
 def trend_table(store: Store) -> Table:
@@ -49,30 +52,28 @@ def catch_up(store: Store) -> None:
     """Bring the table up to date with whatever any job has written to the comments.
 
     Only changed comments are tallied, and only their days are written. The table is built from
-    nothing the first time, and after the comments were replaced as a whole, as by a purge.
+    nothing the first time, after a stop halfway, and after comments were removed, as by a purge.
     """
-    table, version = trend_table(store), store.comments.version()
-    label, posts = f"{_THROUGH}{version}", store.posts.read()
+    table, tallied = trend_table(store), _tallied_table(store)
+    label, posts = f"{_THROUGH}{store.comments.version()}", store.posts.read()
     latest = table.latest_label(_THROUGH)
-    if latest == label:
+    is_in_step = latest is not None and latest == tallied.latest_label(_THROUGH)
+    if is_in_step and latest == label:
         return
-    done = int(latest.removeprefix(_THROUGH)) if latest else None
-    new = None if done is None else store.comments.changed_between(done, version)
-    if new is None:
-        table.replace(_daily_tallies(posts, store.comments.read_at(version)), label)
+    source = F.col("written_by").alias("source")
+    comments = store.comments.read(with_label=True).select(*_TALLIED, source)
+    pairs = _changes(comments, tallied.read()) if is_in_step else None
+    if pairs is None:
+        table.replace(_daily_tallies(posts, tallied.replace(comments, label)), label)
         return
 
-    new = materialize(new.select(*_TALLIED), "changed-comments")
-    old = possible_matches(store.comments.read_at(done).select(*_TALLIED), new, "comment_id")
-    pairs = new.select("comment_id", F.struct("*").alias("new")).join(
-        old.select("comment_id", F.struct("*").alias("old")), "comment_id", "left"
-    )
-    pairs = materialize(pairs.where(~F.equal_null("new", "old")), "comment-versions")
-    put_in, taken_out = (_daily_tallies(posts, pairs.select(f"{age}.*")) for age in ("new", "old"))
+    moved = pairs.where(~F.equal_null(*(F.col(age).dropFields("source") for age in _AGES)))
+    put_in, taken_out = (_daily_tallies(posts, moved.select(f"{age}.*")) for age in _AGES)
     taken_out = taken_out.withColumns({name: -F.col(name) for name in tallies.TALLY_TYPES})
     moves = materialize(put_in.union(taken_out), "daily-moves")
     stored = possible_matches(table.read(), moves, *KEY).join(moves, KEY, "left_semi")
     table.upsert(tallies.merge(stored.unionByName(moves), *KEY), label)
+    tallied.upsert(pairs.select("new.*"), label)
 
 
 def refresh(store: Store, outputs: DataFrame) -> DataFrame:
@@ -96,5 +97,30 @@ def refresh(store: Store, outputs: DataFrame) -> DataFrame:
     )
 
 
+def _tallied_table(store: Store) -> Table:
+    """Each comment as it was tallied; ``source`` is the label of the write that brought it."""
+    fields = StructType([store.comments.schema[name] for name in _TALLIED])
+    schema = schemas.columns(fields, source=schemas.TEXT)
+    return store.side_table("tallied_comments", schema, "comment_id")
+
+
+def _changes(comments: DataFrame, tallied: DataFrame) -> DataFrame | None:
+    """The comments of untallied writes, ``new`` and ``old``; None if more than those changed."""
+    sources = F.broadcast(tallied.select("source").distinct())
+    if comments.join(sources, "source", "left_semi").isEmpty():
+        return None
+    new = comments.join(sources, "source", "left_anti").select(comments.columns)
+    new = materialize(new, "changed-comments")
+    old = possible_matches(tallied, new, "comment_id")
+    pairs = new.select("comment_id", F.struct("*").alias("new")).join(
+        old.select("comment_id", F.struct("*").alias("old")), "comment_id", "left"
+    )
+    pairs = materialize(pairs, "comment-versions")
+    # If the pairs are the whole difference, every row is here twice, and the hashes cancel out.
+    displaced = pairs.where(F.isnotnull("old")).select("old.*")
+    rows = comments.union(tallied).union(pairs.select("new.*")).union(displaced)
+    return None if rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0] else pairs
+
+
 def _daily_tallies(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return tallies.by_community(posts, comments, day=utc_date("created_datetime"))

@@ -110,20 +110,6 @@ class Table:
         wanted = list(self._history(lambda write: write.label.startswith(prefix)))
         return self._scan(wanted).drop("write_no")
 
-    def read_at(self, version: int) -> DataFrame:
-        """The rows as they were at an earlier ``version``."""
-        earlier = [write for write in self._attempts() if write.number <= version]
-        return self._current_rows(self._live_writes(earlier)).drop(*_STAMP)
-
-    def changed_between(self, old: int, new: int) -> DataFrame | None:
-        """The rows written after one version, as of another; None if the table was replaced."""
-        between = self._history(lambda write: old < write.number <= new)
-        changes = [write for write in between if not write.label.startswith(_COMPACTED)]
-        if any(write.is_whole_table for write in changes):
-            return None
-        newest = F.max_by(F.struct(*self.schema.names), "write_no").alias("row")
-        return self._scan(changes).groupBy(*self.key).agg(newest).select("row.*")
-
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys are new, and return them as stored."""
         return self._write("append", rows, label)
