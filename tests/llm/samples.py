@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 CLASHING_NAMES = """
@@ -57,3 +58,15 @@ ODD_TEXTS = {
     2**62 + 1: "one",
 }
 ODD_ROWS = [*(ODD_TEXTS | {1: None}).items(), (None, TWIN), (4, TWIN), (6, "a"), (6, None)]
+
+
+def record_written_plans(monkeypatch):
+    """A list that gains the physical plan of every table written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

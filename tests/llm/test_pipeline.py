@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.samples import ODD_TEXTS, by_id, prose
+from tests.llm.samples import ODD_TEXTS, by_id, prose, record_written_plans
 from threadmood.llm.corpus import DOCUMENT_COLUMNS, TABLES
 
 ITEM = prose(100, 15)
@@ -60,3 +60,12 @@ def test_without_any_language_label_all_documents_stay(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, corpus_dir).count() == len(TEXTS)
+
+
+def test_near_duplicates_go_without_a_broadcast_of_grid_cells(spark, corpus_dir, monkeypatch):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    plans = record_written_plans(monkeypatch)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, corpus_dir)
+    assert by_id(kept).keys() == TEXTS.keys() - {11}
+    (join,) = (line for plan in plans for line in plan.splitlines() if "Join [cell" in line)
+    assert "Broadcast" not in join

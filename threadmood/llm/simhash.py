@@ -84,7 +84,9 @@ def close_pairs(classes: DataFrame, max_distance: int = 2, segments: int = 32) -
     is_halfway = (of("one", "steps") - of("other", "steps")).between(0, 1)
     is_in_order = of("one", "last_segment") <= of("other", "first_segment")
     is_direct = grid.distance(left, right) == of("one", "steps") + of("other", "steps")
-    candidates = one.join(other.alias("other"), "cell").where(
+    # Spark's size estimate overlooks that each fingerprint becomes dozens of cells. Left to choose,
+    # it would broadcast hundreds of megabytes of them.
+    candidates = one.join(other.alias("other").hint("merge"), "cell").where(
         (left < right) & is_halfway & is_in_order & is_direct
     )
     verified = candidates.where(F.bit_count(left.bitwiseXOR(right)) <= max_distance)
