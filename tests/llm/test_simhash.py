@@ -9,6 +9,8 @@ from tests.llm.samples import ODD_TEXTS, by_id
 from threadmood.llm import queries
 from threadmood.llm.components import connected_components
 from threadmood.llm.simhash import close_pairs, near_duplicate_groups
+from threadmood.llm.steps import settle
+from threadmood.scaling.sizes import fits_broadcast
 
 
 @pytest.mark.parametrize("distance, segments", [(2, 32), (2, 4), (3, 16), (1, 64), (0, 1)])
@@ -49,3 +51,11 @@ def test_the_report_matches_comparing_all_pairs(spark, sample_dir, sample_texts)
     roots = plain.components(prints, plain.close_pairs(prints, 2))
     found = by_id(queries.near_duplicates(spark, sample_dir), "fingerprint", "component_id")
     assert found == {at: (f"{prints[at]:016x}", roots[at]) for at in prints}
+
+
+def test_cells_are_shuffled_even_if_the_fingerprints_fit_a_broadcast(spark):
+    classes = settle(spark.range(64).selectExpr("id AS node", "id AS fingerprint"), "classes")
+    assert fits_broadcast(classes)
+    pairs = close_pairs(classes)
+    assert sorted(map(tuple, pairs.collect())) == plain.close_pairs({n: n for n in range(64)}, 2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
