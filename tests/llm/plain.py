@@ -64,10 +64,10 @@ def components(nodes, links):
     return roots
 
 
-def secrets(text, rules):
+def secrets(text, rules, whole_matches=False):
     """(kind, start, end) of every secret, by start and then by rule."""
     found = [
-        (match.start(rule.group), at, rule.kind, match.end(rule.group))
+        (match.start(0 if whole_matches else rule.group), at, rule.kind, match.end(rule.group))
         for at, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length

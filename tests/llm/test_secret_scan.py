@@ -104,6 +104,16 @@ def test_the_report_matches_pythons_search(spark, sample_dir, sample_texts):
     rows = by_id(report, "n_hex", "base_sha256")
     assert runs_no_python(report) and rows.keys() == sample_texts.keys()
     for at, text in sample_texts.items():
-        secrets = plain.secrets(text, BASE_RULES)
+        secrets = plain.secrets(text, BASE_RULES, whole_matches=True)
         listed = ",".join(":".join(map(str, secret)) for secret in secrets)
         assert rows[at] == (listed.count("hex"), hashlib.sha256(listed.encode()).hexdigest())
+
+
+def test_the_report_places_an_assignment_from_its_name_on(spark, docs_of, tmp_path):
+    texts = {1: f'😀 Token = "{FAKES["hex"]}"', 2: "password = short", 3: FAKES["assign"], 4: None}
+    docs_of(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = {1: "assign:2:43,hex:11:43", 2: "", 3: "assign:0:25", 4: ""}
+    assert by_id(queries.secrets(spark, str(tmp_path)), "spans", "n_assign", "base_sha256") == {
+        at: (listed, listed.count("assign"), hashlib.sha256(listed.encode()).hexdigest())
+        for at, listed in spans.items()
+    }

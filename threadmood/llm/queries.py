@@ -66,7 +66,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the places of its credentials, and counts of the three basic kinds."""
+    """Per document, the places of its credentials, and counts of the three basic kinds.
+
+    The place of a basic kind is its whole match, so an assignment starts at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -76,7 +79,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     basic = [rule.kind for rule in secret_scan.BASE_RULES]
-    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+    rules = [rule._replace(spans_match=rule.kind in basic) for rule in secret_scan.RULES]
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in basic),
         F.sha2(listed(of_kinds(*basic)), 256).alias("base_sha256"),

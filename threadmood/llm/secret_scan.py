@@ -18,13 +18,15 @@ from threadmood.llm.steps import broadcast_if_small, settle
 class Rule(NamedTuple):
     """One kind of secret: a ``group`` that ends the match, if it has ``min_length`` characters.
 
-    The pattern is a Java regular expression that never matches the empty text.
+    The pattern is a Java regular expression that never matches the empty text. The secret's span
+    is that group, or with ``spans_match`` the whole match, such as a name and its value.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
 
 BASE_RULES = (
@@ -119,24 +121,25 @@ def _scan(texts: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> D
         (F.col("end_byte") - F.col("length_bytes")).cast("int").alias("start_byte"),
         F.col("end_byte").cast("int").alias("end_byte"),
     )
-    kept = placed.where(F.col("length") >= F.col("min_length"))
+    kept = placed.where("is_long_enough")
     return kept.groupBy("doc_id").agg(F.sort_array(F.collect_list(secret)).alias("found"))
 
 
 def _matches(at: int, rule: Rule) -> Column:
-    """For each match, the size of its secret and how far its end lies past the previous one's."""
+    """For each match, the size of its span and how far its end lies past the previous one's."""
     wholes = F.regexp_extract_all("text", F.lit(rule.pattern), 0).alias("whole")
     secrets = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group).alias("secret")
     parts = F.arrays_zip(F.split("text", rule.pattern).alias("gap"), wholes, secrets)
+    span = "whole" if rule.spans_match else "secret"
     return F.transform(
         F.filter(parts, lambda part: part.whole.isNotNull()),
         lambda part, number: F.struct(
             F.lit(at).alias("rule"),
             F.lit(rule.kind).alias("kind"),
-            F.lit(rule.min_length).alias("min_length"),
+            (F.length(part.secret) >= rule.min_length).alias("is_long_enough"),
             number.alias("number"),
-            F.length(part.secret).alias("length"),
-            F.octet_length(part.secret).alias("length_bytes"),
+            F.length(part[span]).alias("length"),
+            F.octet_length(part[span]).alias("length_bytes"),
             (F.length(part.gap) + F.length(part.whole)).alias("advance"),
             (F.octet_length(part.gap) + F.octet_length(part.whole)).alias("advance_bytes"),
         ),
