@@ -91,3 +91,15 @@ def test_a_label_used_again_after_clearing_hides_no_change(store_with):
         store.comments.append(comments.where(comments.comment_id == kept), "loaded")
         daily_trends.catch_up(store)
     assert_as_if_rebuilt(store)
+
+
+def test_a_refresh_too_large_to_broadcast_rewrites_no_far_larger_table(
+    spark, store_with, frame, as_if_large
+):
+    store = store_with(forum_comments=[comment(f"c{at}") for at in range(20_000)])
+    outputs = [output(at, f"c{at}", [0.0, 0.0, 900.0]) for at in range(200)]
+    report = daily_trends.refresh(store, frame("model_logits", outputs))
+    assert values(report, "updated_count", "comments_after") == [(200, 20_000)]
+    assert_as_if_rebuilt(store)
+    for table in ("forum_comments", "tallied_comments"):
+        assert "-upsert-" in max(files.names_in(spark, files.join(store.root, table)))

@@ -123,3 +123,14 @@ def test_trends_push_their_cutoff_into_one_scan_without_text(spark, sample_dir,
 def test_reports_use_neither_python_nor_cross_joins(spark, sample_dir, as_if_large, name):
     plan = plan_of(all_queries()[name](spark, sample_dir))
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "Broadcast"))
+
+
+@pytest.mark.parametrize("max_keys", [3, 4])
+def test_only_older_rows_of_the_same_key_are_displaced(
+    spark, skewed, as_if_large, monkeypatch, max_keys
+):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", max_keys)
+    batch = spark.createDataFrame([(0, 6), (0, 9), (1, 5002), (None, ROWS)], "key long, id long")
+    kept = pruning.without_displaced(skewed, batch, "key", version="id")
+    assert ("Broadcast" in plan_of(kept)) == (max_keys == 4)
+    assert values(kept, "id") == sorted(set(range(ROWS)) - {0, 1, 3, 6})

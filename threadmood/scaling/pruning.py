@@ -29,3 +29,25 @@ def possible_matches(stored: DataFrame, batch: DataFrame, *key: str) -> DataFram
     if wanted.count() > MAX_BROADCAST_KEYS:
         return stored
     return stored.join(F.broadcast(wanted), hashed == F.col("wanted_hash"), "left_semi")
+
+
+def without_displaced(stored: DataFrame, batch: DataFrame, *key: str, version: str) -> DataFrame:
+    """``stored`` less the rows whose ``key`` is in ``batch`` with a greater ``version``.
+
+    Rows that the hashes rule out bypass the exact join. ``batch`` should be a scan here too.
+    """
+    same_key = [F.col(f"stored.{name}") == F.col(f"batch.{name}") for name in key]
+    is_older = F.col(f"stored.{version}") < F.col(f"batch.{version}")
+
+    def current(rows: DataFrame) -> DataFrame:
+        return rows.alias("stored").join(batch.alias("batch"), [*same_key, is_older], "left_anti")
+
+    if fits_broadcast(batch) or batch.count() > MAX_BROADCAST_KEYS:
+        return current(stored)
+    hashed = key_hash(stored, batch, key)
+    wanted = F.broadcast(batch.select(hashed.alias("wanted_hash")))
+    untouched, candidates = (
+        stored.join(wanted, hashed == F.col("wanted_hash"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return untouched.union(current(candidates))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmood import schemas
+from threadmood.scaling.pruning import without_displaced
 from threadmood.scaling.sizes import estimated_bytes, fits_broadcast
 from threadmood.sources import files
 from threadmood.sources.parquet import empty_table
@@ -31,6 +32,8 @@ from threadmood.sources.parquet import empty_table
 # After every so many changes, a table compacts itself if they make up this share of it.
 COMPACT_AFTER_WRITES = 100
 COMPACT_FROM_SHARE = 0.1
+# Upserts too large to broadcast do not wait for that once the changes make up this share.
+COMPACT_AT_ONCE_FROM_SHARE = 0.25
 
 _FOLDER_NAME = re.compile(r"(\d+)-(append|upsert|fill|replace|clear)-([\w.-]+)", re.ASCII)
 _COMPACTED = "compacted."
@@ -117,8 +120,8 @@ class Table:
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows that take the place of any with the same key, and return them as stored.
 
-        Readers drop the displaced rows with a broadcast join. Once the keys of all upserts outgrow
-        a broadcast the table is compacted, so no reader ever shuffles it by key.
+        Readers drop the displaced rows with a join. The table is compacted only when the changes
+        are a good share of it, so that rewriting it costs a bounded multiple of writing them.
         """
         return self._write("upsert", rows, label)
 
@@ -179,13 +182,15 @@ class Table:
         return self._live_writes([*basis, write])
 
     def _is_worth_compacting(self, live: Sequence[_Write]) -> bool:
-        if live[-1].kind == "upsert" and not fits_broadcast(self._upserted_keys(live)):
-            return True
         changes = [write for write in live if not write.is_whole_table]
-        if not changes or len(changes) % COMPACT_AFTER_WRITES:
+        if changes and len(changes) % COMPACT_AFTER_WRITES == 0:
+            share = COMPACT_FROM_SHARE
+        elif live[-1].kind == "upsert" and not fits_broadcast(self._upserted_keys(live)):
+            share = COMPACT_AT_ONCE_FROM_SHARE
+        else:
             return False
         whole = estimated_bytes(self._stacked_rows(live))
-        return estimated_bytes(self._scan(changes)) >= COMPACT_FROM_SHARE * whole
+        return estimated_bytes(self._scan(changes)) >= share * whole
 
     def _parse(self, name: str) -> _Write | None:
         match = _FOLDER_NAME.fullmatch(name)
@@ -269,9 +274,7 @@ class Table:
         if not any(write.kind == "upsert" for write in live):
             return rows
         # An anti join, unlike picking the newest version, lets filters reach the scans.
-        newer = self._upserted_keys(live)
-        same_key = [rows[name] == newer[name] for name in self.key]
-        return rows.join(newer, [*same_key, rows.write_no < newer.write_no], "left_anti")
+        return without_displaced(rows, self._upserted_keys(live), *self.key, version="write_no")
 
 
 def _since_last_fill(live: Sequence[_Write]) -> Column:
