@@ -189,3 +189,16 @@ def test_reset_is_a_fresh_start(store_with, rows):
     store.reset()
     assert [table.read().count() for table in (*store.tables, side_table)] == [0, 0, 0, 0]
     assert values(store.communities.append(rows(owls=0), "run.1"), "name") == ["owls"]
+
+
+def test_scores_too_many_to_broadcast_do_not_rewrite_a_far_larger_table(
+    store_with, frame, as_if_large
+):
+    store = store_with(forum_comments=[comment(f"c{number}") for number in range(20_000)])
+    starting_files = set(store.comments.read().inputFiles())
+    for count, logits in ((200, [0.0, 0.0, 900.0]), (50, [900.0, 0.0, 0.0])):
+        outputs = [output(number, f"c{number}", logits) for number in range(count)]
+        apply_outputs(store, frame("model_logits", outputs))
+    assert starting_files < set(store.comments.read().inputFiles())
+    labels = values(store.comments.read().groupBy("pred_label").count())
+    assert labels == [("negative", 50), ("neutral", 19_800), ("positive", 150)]
