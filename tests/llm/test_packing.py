@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, with_clashing_columns
 from threadmood.llm import pack_plan, queries, tokenizing
+from threadmood.llm.buffers import PORTION_BYTES
 from threadmood.llm.packing import assemble_sequences, pack_pieces
 from threadmood.llm.tokenizing import Encoder, tokenize_pieces
 
@@ -119,3 +120,12 @@ def test_the_report_wastes_almost_nothing(spark, sample_dir, sample_texts):
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(sample_texts, 2048)]
     assert sorted(row[:5] for row in rows) == expected
     assert len(sequences_in(rows, 2048)) <= 1.01 * sum(row.length for row in rows) / 2048
+
+
+def test_a_worker_tokenizes_a_large_batch_in_small_portions(no_docs, monkeypatch):
+    monkeypatch.setattr(type(no_docs), "mapInArrow", lambda rows, function, schema: function)
+    texts = ["word " * 200] * 3000
+    batch = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    sizes = [len(pieces) for pieces in tokenize_pieces(no_docs)([batch])]
+    assert sum(sizes) == len(texts)
+    assert (max(sizes) - 1) * len(texts[0]) <= PORTION_BYTES
