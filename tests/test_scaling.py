@@ -134,3 +134,27 @@ def test_only_older_rows_of_the_same_key_are_displaced(
     kept = pruning.without_displaced(skewed, batch, "key", version="id")
     assert ("Broadcast" in plan_of(kept)) == (max_keys == 4)
     assert values(kept, "id") == sorted(set(range(ROWS)) - {0, 1, 3, 6})
+
+
+def test_five_million_keys_keep_unrelated_rows_out_of_the_join(spark):
+    keys = spark.range(5_000_000).toDF("key")
+    stored = spark.range(4_999_000, 45_000_000).toDF("key")
+    found = pruning.possible_matches(stored, keys, "key")
+    assert tuple(found.agg(F.count("*"), F.max("key")).first()) == (1000, 4_999_999)
+
+
+def test_five_million_corrections_let_untouched_rows_bypass_the_join(spark, as_if_large):
+    batch = spark.range(5_000_000).selectExpr("id AS key", "1 AS version")
+    stored = spark.range(4_999_996, 5_000_002).selectExpr("id AS key", "id % 2 AS version")
+    kept = pruning.without_displaced(stored, batch, "key", version="version")
+    assert "Broadcast" in plan_of(kept)
+    assert values(kept, "key") == [4_999_997, 4_999_999, 5_000_000, 5_000_001]
+
+
+def test_repeats_of_a_key_do_not_count_against_the_broadcast_limit(
+    spark, skewed, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 3)
+    keys = spark.range(300).selectExpr("id % 3 + 1 AS key")
+    expected = skewed.where("key IN (1, 2, 3)")
+    assert values(pruning.possible_matches(skewed, keys, "key"), "id") == values(expected, "id")

@@ -4,14 +4,16 @@ Spark cannot broadcast the batch for an anti or outer join. A semi join with the
 can go first, though; it errs only by letting too much through, which the exact join then drops.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.scaling.sizes import estimated_bytes, fits_broadcast
 from threadmood.scaling.skew import key_hash
 
-# The hashes of this many keys take 32 MB.
-MAX_BROADCAST_KEYS = 4_000_000
+# A broadcast row costs some 60 bytes however little it holds, so hashes share their rows.
+_HASHES_PER_ROW = 64
+# The hashes of this many keys then make a broadcast of about 140 MB.
+MAX_BROADCAST_KEYS = 20_000_000
 # Pruning pays only if the stored table is this many times larger than the batch's keys.
 _MIN_SIZE_RATIO = 8
 
@@ -19,22 +21,25 @@ _MIN_SIZE_RATIO = 8
 def possible_matches(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """All rows of ``stored`` whose ``key`` is in ``batch``; all others too if the batch is large.
 
-    ``batch`` is read twice more for this, so it should be a scan rather than a costly plan.
+    ``batch`` is read up to three times more, so it should be a scan rather than a costly plan.
     """
     keys = batch.select(*key)
     if fits_broadcast(stored) or estimated_bytes(stored) <= _MIN_SIZE_RATIO * estimated_bytes(keys):
         return stored
     hashed = key_hash(stored, keys, key)
-    wanted = keys.select(hashed.alias("wanted_hash")).distinct()
-    if wanted.count() > MAX_BROADCAST_KEYS:
+    count = keys.count()
+    if count > MAX_BROADCAST_KEYS:
+        count = keys.select(hashed).distinct().count()
+    if count > MAX_BROADCAST_KEYS:
         return stored
-    return stored.join(F.broadcast(wanted), hashed == F.col("wanted_hash"), "left_semi")
+    wanted, is_wanted = _broadcast_hashes(keys, hashed, count)
+    return stored.join(wanted, is_wanted, "left_semi")
 
 
 def without_displaced(stored: DataFrame, batch: DataFrame, *key: str, version: str) -> DataFrame:
     """``stored`` less the rows whose ``key`` is in ``batch`` with a greater ``version``.
 
-    Rows that the hashes rule out bypass the exact join. ``batch`` should be a scan here too.
+    Rows ruled out by their hash or version bypass the exact join. ``batch`` should be a scan too.
     """
     same_key = [F.col(f"stored.{name}") == F.col(f"batch.{name}") for name in key]
     is_older = F.col(f"stored.{version}") < F.col(f"batch.{version}")
@@ -42,12 +47,25 @@ def without_displaced(stored: DataFrame, batch: DataFrame, *key: str, version: s
     def current(rows: DataFrame) -> DataFrame:
         return rows.alias("stored").join(batch.alias("batch"), [*same_key, is_older], "left_anti")
 
-    if fits_broadcast(batch) or batch.count() > MAX_BROADCAST_KEYS:
+    if fits_broadcast(batch):
         return current(stored)
-    hashed = key_hash(stored, batch, key)
-    wanted = F.broadcast(batch.select(hashed.alias("wanted_hash")))
+    count, newest = batch.agg(F.count("*"), F.max(version)).first()
+    if count > MAX_BROADCAST_KEYS:
+        return current(stored)
+    wanted, is_wanted = _broadcast_hashes(batch, key_hash(stored, batch, key), count)
     untouched, candidates = (
-        stored.join(wanted, hashed == F.col("wanted_hash"), how)
+        stored.join(wanted, is_wanted & (F.col(version) < F.lit(newest)), how)
         for how in ("left_anti", "left_semi")
     )
     return untouched.union(current(candidates))
+
+
+def _broadcast_hashes(batch: DataFrame, hashed: Column, count: int) -> tuple[DataFrame, Column]:
+    """The hashes of up to ``count`` keys in buckets, and the join condition that finds one."""
+    buckets = 1 << (count // _HASHES_PER_ROW).bit_length()
+    bucket, upper_half = F.pmod(hashed, F.lit(buckets)), F.shiftright(hashed, 32).cast("int")
+    wanted = batch.groupBy(bucket.alias("wanted_bucket")).agg(
+        F.collect_set(upper_half).alias("wanted_hashes")
+    )
+    is_wanted = (bucket == F.col("wanted_bucket")) & F.array_contains("wanted_hashes", upper_half)
+    return F.broadcast(wanted), is_wanted
