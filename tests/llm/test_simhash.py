@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import plain
-from tests.llm.samples import ODD_TEXTS, by_id
+from tests.llm.samples import ODD_TEXTS, TWIN, by_id, prose, record_written_plans
 from threadmood.llm import queries
 from threadmood.llm.components import connected_components
 from threadmood.llm.simhash import close_pairs, near_duplicate_groups
@@ -59,3 +59,19 @@ def test_cells_are_shuffled_even_if_the_fingerprints_fit_a_broadcast(spark):
     pairs = close_pairs(classes)
     assert sorted(map(tuple, pairs.collect())) == plain.close_pairs({n: n for n in range(64)}, 2)
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_table_of_all_documents_is_broadcast(docs_of, monkeypatch):
+    plans = record_written_plans(monkeypatch)
+    docs = docs_of({1: TWIN, 2: prose(2, 30), 3: TWIN})
+    groups = settle(near_duplicate_groups(docs), "groups")
+    assert by_id(groups, "component_id") == {1: 1, 2: 2, 3: 1}
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_many_links_are_shuffled_however_small_their_files(spark, monkeypatch):
+    plans = record_written_plans(monkeypatch)
+    chains = spark.range(90_000).where("id % 3 > 0").selectExpr("id AS one", "id - 1 AS other")
+    roots = by_id(connected_components(chains), "root", key="node")
+    assert roots == {node: node - node % 3 for node in range(90_000) if node % 3}
+    assert plans and not any("Broadcast" in plan for plan in plans)

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm.steps import settle, settle_steps
-from threadmood.scaling.skew import lookup_join
+from threadmood.scaling.skew import lookup_join, shuffled_lookup_join
+
+# Spark would broadcast links by the size of their files, and a small one may hold millions.
+MAX_BROADCAST_LINKS = 50_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     def until_stars() -> DataFrame:
         edges = settle(links.where(F.col(one) != F.col(other)).select(*downward), "links")
         while not _are_stars(edges):
-            edges = settle(_small_star(_large_star(edges)), "links")
+            are_few = edges.count() <= MAX_BROADCAST_LINKS
+            edges = settle(_small_star(_large_star(edges, are_few), are_few), "links")
         return edges
 
     return settle_steps(links.sparkSession, until_stars, "components")
@@ -29,17 +33,19 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, are_few: bool) -> DataFrame:
     """Every node hands its greater neighbours on to its lowest one. Hubs are salted."""
     onward = _lowest(edges).withColumnRenamed("node", "root")
-    joined = lookup_join(edges, onward, "root", "left", spread_by="node")
+    join = lookup_join if are_few else shuffled_lookup_join
+    joined = join(edges, onward, "root", "left", spread_by="node")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, are_few: bool) -> DataFrame:
     """Every node ties itself and its lesser neighbours to the lowest of them."""
     tied = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest(edges), "node")
+    lowest = _lowest(edges)
+    joined = edges.join(lowest if are_few else lowest.hint("merge"), "node")
     return joined.select(tied.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from threadmood.llm.components import connected_components
 from threadmood.llm.corpus import document_texts, lower_words
 from threadmood.llm.steps import settle
-from threadmood.scaling.skew import lookup_join
+from threadmood.scaling.skew import shuffled_lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -38,9 +38,9 @@ def near_duplicate_groups(
     prints = settle(fingerprints(docs, shingle), "fingerprints")
     classes = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "classes")
     roots = connected_components(close_pairs(classes, max_distance, segments))
-    groups = classes.join(roots, "node", "left")
+    groups = classes.join(roots.hint("merge"), "node", "left")
     groups = groups.select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    members = lookup_join(prints, groups, "fingerprint", "inner", spread_by="doc_id")
+    members = shuffled_lookup_join(prints, groups, "fingerprint", "inner", spread_by="doc_id")
     return members.select("doc_id", "fingerprint", "component_id")
 
 

@@ -25,6 +25,22 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
+    return _salted_join(rows, lookup, keys, how, spread_by)
+
+
+def shuffled_lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str, how: str, *, spread_by: str
+) -> DataFrame:
+    """A ``lookup_join`` that broadcasts neither side.
+
+    Spark goes by the size of files, and a narrow table takes ten times that as a broadcast.
+    """
+    return _salted_join(rows, lookup.hint("merge"), [on], how, spread_by)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
     fingerprint = key_hash(rows, lookup, keys)
     hot_keys = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
