@@ -1,5 +1,7 @@
 """Hot keys are spread, large tables stay out of shuffles, and results stay whole."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -46,6 +48,50 @@ def test_first_per_group_equals_a_plain_window(skewed, count):
     assert values(skew.first_per_group(skewed, ["key"], [F.desc("id")], count)) == values(expected)
 
 
+def test_large_groups_are_split_off_whole(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 100)
+    small, large = skew.split_by_group_size(skewed, "key")
+    assert values(small) == values(skewed.where("key > 0"))
+    assert values(large) == values(skewed.where("key = 0 OR key IS NULL"))
+
+
+def test_no_group_counts_as_small_if_the_large_ones_are_too_many(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 100)
+    monkeypatch.setattr(skew, "MAX_LARGE_GROUPS", 1)
+    assert [side.count() for side in skew.split_by_group_size(skewed, "key")] == [0, ROWS]
+
+
+def test_gathered_partitions_are_merged_only_for_a_small_table(skewed, settings):
+    with settings({"spark.sql.shuffle.partitions": "32"}):
+        assert skew.gather_groups(skewed, "key").rdd.getNumPartitions() < 32
+        with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            assert skew.gather_groups(skewed, "key").rdd.getNumPartitions() == 32
+
+
+@pytest.mark.parametrize(
+    ("keys", "count", "joins"),
+    [
+        (100, 1000, ["BroadcastHashJoin"]),
+        (500, 1000, ["ShuffledHashJoin"]),
+        (ROWS, 1000, ["ShuffledHashJoin", "SortMergeJoin"]),
+        (500, ROWS, ["SortMergeJoin"]),
+    ],
+)
+def test_stored_keys_are_hashed_only_as_the_smaller_side_of_small_partitions(
+    spark, settings, keys, count, joins
+):
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "1000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    }
+    stored = spark.range(keys).selectExpr("nullif(id, 0) AS key")
+    batch = spark.range(2 * count).selectExpr("nullif(id DIV 2, 0) AS key")
+    with settings(limits):
+        unseen = pruning.without_stored(batch, stored, "key")
+        assert [word for word in plan_of(unseen).split() if word.endswith("Join")] == joins
+        assert Counter(values(unseen, "key")) == dict.fromkeys([None, *range(keys, count)], 2)
+
+
 def test_row_index_runs_on_across_ranges(spark, settings):
     names = spark.range(5000).select(F.col("id").cast("string").alias("name"))
     with settings({"spark.sql.adaptive.enabled": "false"}):

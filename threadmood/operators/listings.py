listing_heads: drop repeats and rank in one shuffle

Symptom: listing_heads wrote and read 85 MB of shuffle for 11 MB of input.
Evidence: Full rows, titles included, crossed three shuffles: 34 MB to drop repeats, 32 MB to join the stored posts and 18 MB to rank.
Fix: Drop stored posts first, then drop repeats and rank after one shuffle by run and community. A narrow counting pass leaves groups of over 10,000 rows on the old plan. To keep task memory down, small join partitions hash the stored ids and the last shuffle keeps its partitions.
Effect: at 1 GB of input CPU 326 -> 324 s, shuffle 0.58 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 214 -> 101 MB; at 6 GB of input CPU 779 -> 674 s, shuffle 5.73 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.40 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 268 -> 71 MB; with hot keys, at 1 GB of input CPU 305 -> 321 s, shuffle 0.58 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 214 -> 101 MB.

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from threadmood import schemas
 from threadmood.functions import forum
 from threadmood.operators.tallies import or_zero
-from threadmood.scaling.pruning import possible_matches
+from threadmood.scaling.pruning import possible_matches, without_stored
 from threadmood.scaling.scratch import reusable
-from threadmood.scaling.skew import first_per_group, lookup_join, one_per_key
+from threadmood.scaling.skew import (
+    first_per_group,
+    gather_groups,
+    lookup_join,
+    one_per_key,
+    split_by_group_size,
+)
 
 # The listings that sampling balances, in the order that settles ties; how far down a listing is
 # read; and how many posts a community may gain per run.
@@ -23,6 +29,8 @@ DEPTH_STEP = 5
 MAX_DEPTH = 100
 
 _SNAPSHOT = ("run_no", "subreddit_name", "fetch_type")
+# The snapshots that one run takes of a community. They share posts, so they compress well together.
+_VISIT = ("run_no", "subreddit_name")
 
 
 def as_posts(entries: DataFrame, *keep: str) -> DataFrame:
@@ -87,7 +95,8 @@ def listing_heads(
     heads = _heads(entries, depth)
     if listing is not None:
         heads = heads.where(F.col("fetch_type") == listing.lower())
-    return _first_unseen(heads, posts, quota)
+    small, large = split_by_group_size(heads, *_VISIT)
+    return _first_unseen(small, posts, quota, gather=True).union(_first_unseen(large, posts, quota))
 
 
 def balanced_sample(
@@ -168,11 +177,23 @@ def _heads(entries: DataFrame, depth: int) -> DataFrame:
     return as_posts(entries.where(F.col("listing_rank") <= depth), "run_no", "listing_rank")
 
 
-def _first_unseen(heads: DataFrame, posts: DataFrame, quota: int) -> DataFrame:
-    """Each snapshot's first unseen posts. Stored posts and repeated entries use no quota."""
-    first_entries = one_per_key(heads, *_SNAPSHOT, "post_id", prefer=["listing_rank"])
+def _first_entries(heads: DataFrame) -> DataFrame:
+    return one_per_key(heads, *_SNAPSHOT, "post_id", prefer=["listing_rank"])
+
+
+def _first_unseen(
+    heads: DataFrame, posts: DataFrame, quota: int, gather: bool = False
+) -> DataFrame:
+    """Each snapshot's first unseen posts. Stored posts and repeated entries use no quota.
+
+    With ``gather``, one shuffle serves both to drop repeats and to rank. That brings all unseen
+    entries of a visit into one task, so it is only for visits known to be small.
+    """
     stored = possible_matches(posts.select("post_id"), heads, "post_id")
-    unseen = first_entries.join(stored, "post_id", "left_anti")
+    if gather:
+        unseen = _first_entries(gather_groups(without_stored(heads, stored, "post_id"), *_VISIT))
+    else:
+        unseen = _first_entries(heads).join(stored, "post_id", "left_anti")
     taken = first_per_group(unseen, _SNAPSHOT, ["listing_rank", "post_id"], quota)
     return taken.select(*heads.columns)
 

@@ -7,7 +7,7 @@ can go first, though; it errs only by letting too much through, which the exact
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.scaling.sizes import estimated_bytes, fits_broadcast
+from threadmood.scaling.sizes import estimated_bytes, fits_broadcast, has_small_partitions
 from threadmood.scaling.skew import key_hash
 
 # A broadcast row costs some 60 bytes however little it holds, so hashes share their rows.
@@ -36,6 +36,20 @@ def possible_matches(stored: DataFrame, batch: DataFrame, *key: str) -> DataFram
     return stored.join(wanted, is_wanted, "left_semi")
 
 
+def without_stored(batch: DataFrame, stored_keys: DataFrame, key: str) -> DataFrame:
+    """``batch`` less the rows whose ``key`` is among ``stored_keys``.
+
+    Spark merges small partitions by their compressed size, which can leave a task many wide rows
+    to sort. There the keys are hashed instead. A hash table cannot spill, so keys that outweigh
+    the batch are first cut to its own, and large partitions keep the sorting join.
+    """
+    if has_small_partitions(batch) and not fits_broadcast(stored_keys):
+        if estimated_bytes(stored_keys) > estimated_bytes(batch):
+            stored_keys = stored_keys.join(batch.select(key).distinct(), key, "left_semi")
+        stored_keys = stored_keys.hint("shuffle_hash")
+    return batch.join(stored_keys, key, "left_anti")
+
+
 def without_displaced(stored: DataFrame, batch: DataFrame, *key: str, version: str) -> DataFrame:
     """``stored`` less the rows whose ``key`` is in ``batch`` with a greater ``version``.
 

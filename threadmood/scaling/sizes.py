@@ -18,6 +18,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def has_small_partitions(rows: DataFrame) -> bool:
+    """Whether, by the estimate, two shuffle partitions of ``rows`` fit in Spark's advisory size."""
+    spark = rows.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    advisory = spark._jvm.org.apache.spark.sql.internal.SQLConf.ADVISORY_PARTITION_SIZE_IN_BYTES()
+    return 2 * estimated_bytes(rows) <= settings.getConf(advisory) * settings.numShufflePartitions()
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of ``rows`` if they are few and small enough; else None, and the caller must join."""
     head = rows.limit(max_rows + 1)

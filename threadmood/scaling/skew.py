@@ -12,6 +12,11 @@ from threadmood.scaling.sizes import fits_broadcast
 HOT_SHARE = 0.005
 MAX_SALTS = 1024
 
+# A group of up to this many rows is a light load for one task.
+SMALL_GROUP_ROWS = 10_000
+# How many keys of larger groups a filter may list.
+MAX_LARGE_GROUPS = 1000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, *, spread_by: str
@@ -58,6 +63,32 @@ def key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def split_by_group_size(rows: DataFrame, *group: str) -> tuple[DataFrame, DataFrame]:
+    """The groups that are small enough to gather in one task, and the rest; no group is divided.
+
+    One pass over the ``group`` columns counts them. If the large groups are too many to list, no
+    group counts as small. Spark drops an empty side from the plan.
+    """
+    fingerprint = F.xxhash64(*group)
+    sizes = rows.groupBy(fingerprint.alias("key")).count()
+    large = sizes.where(F.col("count") > SMALL_GROUP_ROWS).take(MAX_LARGE_GROUPS + 1)
+    too_many = len(large) > MAX_LARGE_GROUPS
+    is_large = F.lit(True) if too_many else fingerprint.isin([row.key for row in large])
+    return rows.where(~is_large), rows.where(is_large)
+
+
+def gather_groups(rows: DataFrame, *group: str) -> DataFrame:
+    """Bring each group into one partition, so that the steps within it need no further shuffle.
+
+    Spark merges partitions by their compressed size, which overfills tasks when a group's rows
+    are much alike. Only a small table is left to that; others keep all shuffle partitions.
+    """
+    if fits_broadcast(rows):
+        return rows.repartition(*group)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *group)
+
+
 def first_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
